@@ -6,15 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.dashboards import widgets
-from tallyhouse.functions.cells import integer, is_filled, lenient_integer, number
+from tallyhouse.functions.cells import integer, is_filled, lenient_integer, number, raw
 from tallyhouse.functions.measures import cents_total, ratio
 from tallyhouse.operators.joins import having_key, lookup_join
 from tallyhouse.operators.ranking import largest_first, with_position
+from tallyhouse.operators.reading import Columns, drop_nulls, typed_rows
 from tallyhouse.sources import Tables
 
 DIMENSIONS = {"location": "location_id", "product": "product_id", "lot": "lot_id"}
 TOP_LOTS = 9
 
+_VARIANT: Columns = {"product_id": (integer, "id"), "template_id": (integer, "product_tmpl_id")}
+_LAYER: Columns = {
+    "product_id": (integer, "product_id"),
+    "move_id": (lenient_integer, "stock_move_id"),
+    "value": (number, "value"),
+}
+_MOVE_LOCATION: Columns = {"move_id": (integer, "id"), "member": (integer, "location_dest_id")}
+_MOVE_LOT: Columns = {"move_id": (integer, "move_id"), "member": (raw, "lot_name")}
+
 
 def rankings(stock: DataFrame) -> DataFrame:
     """The leading locations, products and lots by quantity on hand. Stock without a lot is no lot."""
@@ -37,18 +47,8 @@ def by_location(stock: DataFrame) -> DataFrame:
 def stockable_layers(bronze: Tables) -> DataFrame:
     """``(product_id, move_id, value)`` of the valuation layers of products that are kept in stock."""
     templates = bronze["product_template"].where(F.col("type") == "product").select(integer("id").alias("template_id"))
-    variants = bronze["product_product"].select(
-        integer("id").alias("product_id"), integer("product_tmpl_id").alias("template_id")
-    )
-    layers = (
-        bronze["stock_valuation_layer"]
-        .where(is_filled("id"))
-        .select(
-            integer("product_id").alias("product_id"),
-            lenient_integer("stock_move_id").alias("move_id"),
-            number("value").alias("value"),
-        )
-    )
+    variants = typed_rows(bronze["product_product"], _VARIANT, required=list(_VARIANT))
+    layers = typed_rows(bronze["stock_valuation_layer"].where(is_filled("id")), _LAYER, required=["product_id"])
     return having_key(layers, having_key(variants, templates, "template_id"), "product_id")
 
 
@@ -81,7 +81,8 @@ def value_by_choice(bronze: Tables) -> DataFrame:
         .unionByName(_move_lots(bronze).select("move_id", *_choice("lot", "member")))
         .distinct()
     )
-    others = lookup_join(move_choices, layers.groupBy("move_id").agg(*figures), "move_id").drop("move_id")
+    moves = drop_nulls(layers, ["move_id"]).groupBy("move_id").agg(*figures)
+    others = lookup_join(move_choices, moves, "move_id").drop("move_id")
     return (
         products.unionByName(others)
         .groupBy("dimension", "member")
@@ -94,10 +95,8 @@ def _choice(dimension: str, column: str) -> list[Column]:
 
 
 def _move_locations(bronze: Tables) -> DataFrame:
-    moves = bronze["stock_move"].select(integer("id").alias("move_id"), integer("location_dest_id").alias("member"))
-    return moves.where(F.col("member").isNotNull())
+    return typed_rows(bronze["stock_move"], _MOVE_LOCATION, required=list(_MOVE_LOCATION))
 
 
 def _move_lots(bronze: Tables) -> DataFrame:
-    lines = bronze["stock_move_line"].where(is_filled("lot_name"))
-    return lines.select(integer("move_id").alias("move_id"), F.col("lot_name").alias("member"))
+    return typed_rows(bronze["stock_move_line"].where(is_filled("lot_name")), _MOVE_LOT, required=["move_id"])

@@ -12,7 +12,7 @@ from tallyhouse.functions.measures import ratio, total
 from tallyhouse.functions.periods import SECONDS_PER_DAY, Period, midnight, seconds_between
 from tallyhouse.operators.joins import having_key
 from tallyhouse.operators.ranking import ascending, largest_first, top_rows, with_position
-from tallyhouse.silver.typed import Columns, read_columns
+from tallyhouse.operators.reading import Columns, typed_rows
 
 CONFIRMED_STATES = ("purchase", "done")
 REQUEST_STATES = ("draft", "sent", "to approve")
@@ -117,9 +117,8 @@ def late_receipts(pickings: DataFrame, picking_types: DataFrame, period: Period)
         (F.col("has_deadline_issue") == "True") | (time("scheduled_date") < today) | (time("date_deadline") < today)
     )
     is_open = F.col("state").isin(*OPEN_TRANSFER_STATES)
-    transfers = pickings.where(is_filled("id") & is_open & period.holds_text("scheduled_date") & is_late).select(
-        integer("picking_type_id").alias("type_id"), *read_columns(_RECEIPT)
-    )
+    late = pickings.where(is_filled("id") & is_open & period.holds_text("scheduled_date") & is_late)
+    transfers = typed_rows(late, {"type_id": (integer, "picking_type_id"), **_RECEIPT})
     incoming = picking_types.where(F.col("code") == "incoming").select(integer("id").alias("type_id"))
     order = ascending("picking_date", "id_picking", "name", "scheduled_at", "partner_id", "user_id")
     return top_rows(having_key(transfers, incoming, "type_id").drop("type_id"), order, TOP)

@@ -1,6 +1,7 @@
 """Dashboard figures straight from a folder of extracts.
 
-``as_of`` and ``days`` choose the reporting period; ``filters`` are the dashboard's own.
+``as_of`` and ``days`` choose the reporting period; where ``days`` is None, the whole history counts.
+``filters`` are the dashboard's own.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,11 @@ def _lines(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES)
     return filters.apply(Extracts(spark, data_dir)["report_line"])
 
 
+def _history(spark: SparkSession, data_dir: str, as_of: date, days: int | None, filters: LineFilters) -> DataFrame:
+    lines = _lines(spark, data_dir, filters)
+    return lines if days is None else lines.where(Period(as_of, days).holds("doc_date"))
+
+
 def _sale_orders(spark: SparkSession, data_dir: str, filters: LineFilters) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     return filters.apply_to_documents(extracts["sale_order"], sales.all_lines(extracts["report_line"]))
@@ -49,9 +55,11 @@ def sales_rankings(
     return sales.rankings(_lines(spark, data_dir, filters), Period(as_of, days))
 
 
-def sales_filtered_customers(spark: SparkSession, data_dir: str, filters: LineFilters = CORE_MARKETS) -> DataFrame:
-    """The top ten customers by their revenue on the lines that pass the filters, over the whole history."""
-    return sales.top_customers(_lines(spark, data_dir, filters))
+def sales_filtered_customers(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = CORE_MARKETS
+) -> DataFrame:
+    """The top ten customers by their revenue on the lines that pass the filters."""
+    return sales.top_customers(_history(spark, data_dir, as_of, days, filters))
 
 
 def sales_scorecard(
@@ -61,9 +69,12 @@ def sales_scorecard(
     return sales.scorecard(_lines(spark, data_dir, filters), Period(as_of, days))
 
 
-def sales_monthly_series(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES) -> DataFrame:
+def sales_monthly_series(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+) -> DataFrame:
     """Confirmed sales revenue by month."""
-    return widgets.monthly_series(sales.confirmed_lines(_lines(spark, data_dir, filters)), "revenue")
+    lines = _history(spark, data_dir, as_of, days, filters)
+    return widgets.monthly_series(sales.confirmed_lines(lines), "revenue")
 
 
 def sales_top_quotations(
@@ -104,9 +115,11 @@ def product_best_sellers(spark: SparkSession, data_dir: str, filters: LineFilter
     return products.best_sellers(_lines(spark, data_dir, filters))
 
 
-def product_sales_bars(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES) -> DataFrame:
+def product_sales_bars(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+) -> DataFrame:
     """All products, numbered by revenue and by units sold."""
-    return products.sales_bars(_lines(spark, data_dir, filters))
+    return products.sales_bars(_history(spark, data_dir, as_of, days, filters))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,14 +141,19 @@ def purchase_scorecard(
     return purchasing.scorecard(_lines(spark, data_dir, filters), Period(as_of, days))
 
 
-def purchase_monthly_series(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES) -> DataFrame:
+def purchase_monthly_series(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+) -> DataFrame:
     """Purchase spend by month, including orders that await approval."""
-    return widgets.monthly_series(purchasing.committed_lines(_lines(spark, data_dir, filters)), "untaxed_total")
+    lines = _history(spark, data_dir, as_of, days, filters)
+    return widgets.monthly_series(purchasing.committed_lines(lines), "untaxed_total")
 
 
-def purchase_spend_by_vendor(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES) -> DataFrame:
+def purchase_spend_by_vendor(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+) -> DataFrame:
     """All vendors, numbered by the amount of their orders in any state."""
-    return purchasing.spend_by_vendor(_lines(spark, data_dir, filters))
+    return purchasing.spend_by_vendor(_history(spark, data_dir, as_of, days, filters))
 
 
 def purchase_top_requests(
@@ -153,11 +171,13 @@ def purchase_top_orders(
 
 
 def purchase_late_receipts(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
-    """The ten oldest open receipts that are overdue or have a deadline issue."""
+    """The ten oldest open receipts that are overdue or have a deadline issue. Filters apply to their orders."""
     extracts = Extracts(spark, data_dir)
-    return purchasing.late_receipts(extracts["stock_picking"], extracts["stock_picking_type"], Period(as_of, days))
+    order_lines = purchasing.all_lines(extracts["report_line"])
+    pickings = filters.apply_to_documents(extracts["stock_picking"], order_lines, "origin")
+    return purchasing.late_receipts(pickings, extracts["stock_picking_type"], Period(as_of, days))
 
 
 def invoice_rankings(
@@ -174,9 +194,12 @@ def invoice_scorecard(
     return invoicing.scorecard(_lines(spark, data_dir, filters), Period(as_of, days))
 
 
-def invoice_monthly_series(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES) -> DataFrame:
+def invoice_monthly_series(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+) -> DataFrame:
     """Invoiced revenue net of refunds, by month."""
-    return widgets.monthly_series(invoicing.invoiced_lines(_lines(spark, data_dir, filters)), "revenue")
+    lines = _history(spark, data_dir, as_of, days, filters)
+    return widgets.monthly_series(invoicing.invoiced_lines(lines), "revenue")
 
 
 def invoice_top_list(

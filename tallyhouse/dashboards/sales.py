@@ -11,7 +11,7 @@ from tallyhouse.functions.cells import is_filled, number, raw, time
 from tallyhouse.functions.measures import ratio, total
 from tallyhouse.functions.periods import Period
 from tallyhouse.operators.ranking import largest_first, top_rows
-from tallyhouse.silver.typed import read_columns
+from tallyhouse.operators.reading import typed_rows
 
 QUOTATION_STATES = ("draft", "sent")
 UNCONFIRMED_STATES = (*QUOTATION_STATES, "cancel")
@@ -89,7 +89,7 @@ def top_orders(orders: DataFrame, period: Period) -> DataFrame:
 def confirmed_orders(orders: DataFrame) -> DataFrame:
     """All confirmed orders among the raw ``orders``, with their date and whole untaxed amount."""
     columns = {**ORDER_NAME, "date_order": (time, "date_order"), "amount_untaxed": (number, "amount_untaxed")}
-    return orders.where(is_filled("id") & _is_confirmed()).select(*read_columns(columns))
+    return typed_rows(orders.where(is_filled("id") & _is_confirmed()), columns)
 
 
 def _is_confirmed() -> Column:

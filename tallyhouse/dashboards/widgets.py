@@ -9,7 +9,7 @@ from tallyhouse.functions.cells import integer, is_filled, lenient_integer, numb
 from tallyhouse.functions.measures import ratio, total
 from tallyhouse.functions.periods import Period, month_of
 from tallyhouse.operators.ranking import largest_first, top_per_group
-from tallyhouse.silver.typed import Columns, read_columns
+from tallyhouse.operators.reading import Columns, typed_rows
 
 TOP = 10
 
@@ -81,4 +81,4 @@ def scorecard(rows: DataFrame, metrics: Callable[[PeriodTotal], Mapping[str, Col
 
 def listed_orders(orders: DataFrame, period: Period, columns: Columns) -> DataFrame:
     """The raw sales or purchase orders of ``period``, typed for a list."""
-    return orders.where(is_filled("id") & period.holds_text("date_order")).select(*read_columns(columns))
+    return typed_rows(orders.where(is_filled("id") & period.holds_text("date_order")), columns)

@@ -34,15 +34,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_filled(name: str) -> Column:
-    """Whether the cell is neither null nor empty; never null itself."""
-    cell = quoted(name)
-    return F.expr(f"{cell} IS NOT NULL AND {cell} != ''")
+def is_filled(*names: str) -> Column:
+    """Whether none of the cells is null or empty; never null itself."""
+    return F.expr(" AND ".join(f"{cell} IS NOT NULL AND {cell} != ''" for cell in map(quoted, names)))
 
 
 def is_word(name: str, word: str) -> Column:
     """Whether the cell holds ``word`` in any case, with or without spaces around it."""
-    return F.col(quoted(name)).rlike(rf"^ *+(?i:{re.escape(word)}) *+\z")
+    cell = raw(name)
+    return (cell == word) | cell.rlike(rf"^ *+(?i:{re.escape(word)}) *+\z")
 
 
 def raw(name: str) -> Column:
@@ -95,6 +95,11 @@ def time_millis(name: str) -> Column:
     return _leading(quoted(name), _DATE + _CLOCK, _MILLISECOND_WIDTH, "TIMESTAMP_NTZ")
 
 
+def date_of_time(name: str) -> Column:
+    """The date of a cell that :func:`time` can read."""
+    return _leading(quoted(name), _DATE + _CLOCK, _DATE_WIDTH, "DATE")
+
+
 def day(name: str) -> Column:
     """A real ``yyyy-MM-dd``, alone or followed by a time of day."""
     return _leading(quoted(name), f"{_DATE}(?:{_CLOCK})?", _DATE_WIDTH, "DATE")
@@ -111,7 +116,8 @@ def translation(name: str, language: str) -> Column:
 
 
 def _matches(cell: str, shape: str) -> str:
-    return rf"{cell} RLIKE r'^{shape}\z'"
+    """Many cells are empty, and comparing is far cheaper than starting a match."""
+    return rf"({cell} != '' AND {cell} RLIKE r'^{shape}\z')"
 
 
 def _integer(cell: str) -> Column:

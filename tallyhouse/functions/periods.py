@@ -41,6 +41,20 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def is_time_from(name: str, day: date) -> Column:
+    """Whether a text cell is a readable time on or after ``day``; never null.
+
+    Readable times sort like their text, so the bound is put on the raw cell, where the Parquet
+    scan can use it to skip data.
+    """
+    return (cells.raw(name) >= day.isoformat()) & cells.date_of_time(name).isNotNull()
+
+
+def is_time_before(name: str, day: date) -> Column:
+    """Like :func:`is_time_from`, for the readable times before ``day``."""
+    return (cells.raw(name) < day.isoformat()) & cells.date_of_time(name).isNotNull()
+
+
 @dataclass(frozen=True)
 class Period:
     """The ``days`` whole days that end with ``as_of``."""
@@ -70,10 +84,5 @@ class Period:
         return (F.col(name) >= midnight(self.start)) & (F.col(name) < midnight(self.end))
 
     def holds_text(self, name: str) -> Column:
-        """Whether a text cell is a readable time in the period.
-
-        Readable times sort like their text, so the bounds are put on the raw cell, where the
-        Parquet scan can use them to skip data.
-        """
-        cell = cells.raw(name)
-        return (cell >= self.start.isoformat()) & (cell < self.end.isoformat()) & cells.time(name).isNotNull()
+        """Whether a text cell is a readable time in the period."""
+        return (cells.raw(name) < self.end.isoformat()) & is_time_from(name, self.start)

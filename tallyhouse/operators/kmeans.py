@@ -8,6 +8,7 @@ clusterings. Only the summary and one row per centre ever leave the cluster.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -18,13 +19,14 @@ from tallyhouse.session import materialize
 
 Centres = Sequence[Sequence[float]]
 
+MIN_SUMMARY_CELLS = 64
 MAX_SUMMARY_CELLS = 512
 MAX_FIT_PASSES = 300
 SETTLED_SHARE = 0.002
 
 # Ways to put a coordinate into a grid cell, from coarse to exact. Cells widen with the distance
 # from the mean, so outliers get cells of their own without using up the summary.
-_GRIDS = ("rint(asinh({}) * 4)", "rint(asinh({}) * 4096)", "{}")
+_GRIDS = ("rint(asinh({}) * 4)", "rint(asinh({}) * 64)", "rint(asinh({}) * 4096)", "{}")
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,10 @@ class Clustering:
     def cost(self) -> float:
         return sum(cluster.cost for cluster in self.clusters)
 
+    @property
+    def empty_clusters(self) -> list[int]:
+        return [cluster_id for cluster_id, cluster in enumerate(self.clusters) if not cluster.size]
+
     @property
     def moved(self) -> int:
         """How many points were in another cluster one pass earlier."""
@@ -97,43 +103,63 @@ class Points:
     def fit(self, cluster_counts: Sequence[int], seed: int) -> dict[int, Clustering]:
         """A settled clustering for each count; a count above the number of distinct points shrinks to it.
 
-        Settled means that at most ``SETTLED_SHARE`` of the points lie nearer to the mean of
-        another cluster than to that of their own.
+        No cluster is empty, and the cost never rises with the count.
         """
-        cells = self._summary(max(cluster_counts))
+        cells = self._summary()
         if not cells:
             return {}
-        counts = sorted({min(count, len(cells)) for count in cluster_counts})
         means, weights = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], float)
+        counts = sorted({min(count, len(np.unique(means, axis=0))) for count in cluster_counts})
         seeds = seed_centres(means, weights, counts[-1], seed)
-        fits = dict(zip(counts, self._assign([(seeds[count].tolist(), None) for count in counts])))
-        unsettled = set(counts)
+        fits = dict(zip(counts, self.settle([seeds[count].tolist() for count in counts])))
+        for fewer, count in pairwise(counts):
+            if fits[count].cost > fits[fewer].cost:
+                spares = [fits[fewer].centres[0]] * (count - fewer)
+                (fits[count],) = self.settle([[*fits[fewer].centres, *spares]])
+        return fits
+
+    def settle(self, starts: Sequence[Centres]) -> list[Clustering]:
+        """Lloyd's passes from each of ``starts``, none of which may have more centres than there are distinct points.
+
+        A clustering has settled when it has no empty cluster and at most ``SETTLED_SHARE`` of the
+        points lie nearer to the mean of another cluster than to that of their own.
+        """
+        fits = self._assign([(centres, None) for centres in starts])
+        unsettled = list(range(len(fits)))
         for _ in range(MAX_FIT_PASSES):
-            if not unsettled:
-                break
-            active = sorted(unsettled)
-            passes = self._assign([(fits[count].means, fits[count].centres) for count in active])
-            for count, latest in zip(active, passes):
-                settled = latest.moved <= SETTLED_SHARE * latest.size
+            passes = self._assign([(self._next_centres(fits[index]), fits[index].centres) for index in unsettled])
+            for index, latest in zip(tuple(unsettled), passes):
+                settled = not fits[index].empty_clusters and latest.moved <= SETTLED_SHARE * latest.size
                 if settled:
-                    unsettled.remove(count)
+                    unsettled.remove(index)
                 # A pass vouches for the clustering before it, and for itself only if nothing moved.
                 if not settled or latest.moved == 0:
-                    fits[count] = latest
+                    fits[index] = latest
+            if not unsettled:
+                break
         return fits
 
-    def _summary(self, wanted_cells: int) -> list[Row]:
-        """Size and mean of the cells that weigh most in the cost, on the coarsest grid with enough cells."""
+    def _next_centres(self, clustering: Clustering) -> Centres:
+        """The clusters' means. The first cluster without points starts afresh at the point that is served worst."""
+        centres = list(clustering.means)
+        if clustering.empty_clusters:
+            distance = nearest_centre(self._coordinates, centres)["distance_squared"]
+            worst = self._points.orderBy(distance.desc(), *self._coordinates).select(*self._coordinates).first()
+            centres[clustering.empty_clusters[0]] = list(worst)
+        return centres
+
+    def _summary(self) -> list[Row]:
+        """Size and mean of the cells that weigh most in the cost, on the coarsest grid that shows enough detail."""
         influence = F.expr("size * aggregate(mean, 1D, (sum, value) -> sum + value * value)")
         for grid in _GRIDS:
             cells = (
                 self._points.groupBy(*(F.expr(grid.format(name)) for name in self._coordinates))
-                .agg(F.sum("weight").alias("size"), F.expr(self._mean).alias("mean"))
-                .select("size", "mean")
+                .agg(F.count("*").alias("points"), F.sum("weight").alias("size"), F.expr(self._mean).alias("mean"))
+                .select("points", "size", "mean")
                 .orderBy(influence.desc(), "mean")
                 .take(MAX_SUMMARY_CELLS)
             )
-            if len(cells) >= wanted_cells:
+            if len(cells) >= MIN_SUMMARY_CELLS or all(cell.points == 1 for cell in cells):
                 break
         return cells
 

@@ -1,11 +1,11 @@
 """A table with the current version of each sales order, kept up to date by merges."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import time
+from tallyhouse.operators.reading import typed_rows
 from tallyhouse.operators.versions import greatest_per_key
-from tallyhouse.silver.typed import SALES, read_columns
+from tallyhouse.silver.typed import SALES
 from tallyhouse.sources.partitioned import PartitionedTable, id_block
 from tallyhouse.sources.warehouse import Layer
 
@@ -21,8 +21,8 @@ _PRECEDENCE = ("updated_at", "status_transaksi", "total_belanja", "tanggal_trans
 
 def order_versions(orders: DataFrame) -> DataFrame:
     """The raw sales orders that have a readable id and order date, typed, with the time of their last change."""
-    typed = orders.select(*read_columns(SALES.columns), time("write_date").alias("updated_at"))
-    return typed.where(F.col("id_penjualan").isNotNull() & F.col("tanggal_transaksi").isNotNull())
+    columns = {**SALES.columns, "updated_at": (time, "write_date")}
+    return typed_rows(orders, columns, required=["id_penjualan", "tanggal_transaksi"])
 
 
 class CurrentSales:

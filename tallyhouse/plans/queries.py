@@ -3,11 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.bronze.load import extract_sources
-from tallyhouse.functions.cells import time
-from tallyhouse.functions.periods import midnight
+from tallyhouse.functions.periods import is_time_before, is_time_from
 from tallyhouse.plans.current_sales import CurrentSales, order_versions
 from tallyhouse.plans.monthly_features import MonthlyFeatures
 from tallyhouse.plans.refresh import KPI_TABLE, refresh
@@ -36,10 +34,10 @@ def sales_incremental_merge(
     change is always merged, since it may be new.
     """
     sales = CurrentSales((warehouse or Warehouse.scratch(spark)).live)
-    versions = order_versions(Extracts(spark, data_dir)["sale_order"])
-    is_earlier = F.coalesce(F.col("updated_at") < midnight(since), F.lit(False))
-    sales.table.load_once(lambda: sales.merge(versions.where(is_earlier)))
-    sales.merge(versions.where(~is_earlier))
+    orders = Extracts(spark, data_dir)["sale_order"]
+    is_earlier = is_time_before("write_date", since)
+    sales.table.load_once(lambda: sales.merge(order_versions(orders.where(is_earlier))))
+    sales.merge(order_versions(orders.where(~is_earlier)))
     return sales.read()
 
 
@@ -53,7 +51,7 @@ def movement_features_incremental(
     extracts = Extracts(spark, data_dir)
     features = MonthlyFeatures((warehouse or Warehouse.scratch(spark)).live, materialize(delivered_moves_of(extracts)))
     lines = extracts["stock_move_line"]
-    is_new = (F.col("create_date") >= since.isoformat()) & time("create_date").isNotNull()
+    is_new = is_time_from("create_date", since)
     features.table.load_once(lambda: features.load(lines.where(~is_new)))
     features.refresh(lines, lines.where(is_new))
     return features.table.read()

@@ -4,42 +4,39 @@ Each stage reads only stored tables and replaces its own, so a stopped run can s
 or continued with the stage in which it stopped.
 """
 
-import logging
 from collections.abc import Collection
 
 from tallyhouse.bronze.load import Sources, load_bronze, require_loaded
 from tallyhouse.kpi.monthly import kpi_overview
-from tallyhouse.quality.suite import run_suite
+from tallyhouse.quality.suite import SuiteResult, run_suite
 from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows, store_slow_moving
 from tallyhouse.silver.models import FEATURES, build_silver
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
-log = logging.getLogger(__name__)
-
 KPI_TABLE = "monthly_kpis"
 STAGES = ("bronze", "silver", "segments", "tests", "kpis")
 
 
 def refresh(
     sources: Sources, warehouse: Warehouse, rule: SlowMovingRule = STANDARD_RULE, stages: Collection[str] = STAGES
-) -> None:
-    """Run ``stages`` in their proper order.
+) -> SuiteResult | None:
+    """Run ``stages`` in their proper order, and return the result of the data tests if they are among them.
 
     A source that silver needs and that can't be loaded ends the run after the bronze stage, so
     that old and new data are never mixed. Failing data tests are reported and end nothing.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
-    silver = warehouse.silver
-    steps = {
-        "bronze": lambda: require_loaded(load_bronze(sources, warehouse)),
-        "silver": lambda: build_silver(warehouse.bronze, silver),
-        "segments": lambda: store_slow_moving(slow_moving_rows(silver[FEATURES], rule), silver),
-        "tests": lambda: run_suite(silver, warehouse.audit),
-        "kpis": lambda: warehouse.gold.replace(KPI_TABLE, kpi_overview(silver, silver[SLOW_MOVING])),
-    }
-    for stage in STAGES:
-        if stage in stages:
-            log.info("Starting stage %s", stage)
-            steps[stage]()
+    silver, tests = warehouse.silver, None
+    if "bronze" in stages:
+        require_loaded(load_bronze(sources, warehouse, count_empty_cells=False))
+    if "silver" in stages:
+        build_silver(warehouse.bronze, silver)
+    if "segments" in stages:
+        store_slow_moving(slow_moving_rows(silver[FEATURES], rule), silver)
+    if "tests" in stages:
+        tests = run_suite(silver, warehouse.audit)
+    if "kpis" in stages:
+        warehouse.gold.replace(KPI_TABLE, kpi_overview(silver, silver[SLOW_MOVING]))
+    return tests

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +45,15 @@ def repeated_rows(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _rejected(table: TypedTable, rows: DataFrame) -> DataFrame:
-    faults = (
-        F.when(~need.is_met(), F.struct(F.lit(need.reason).alias("reason"), raw(need.column).alias("raw_value")))
-        for need in table.requirements
+    faults = table.faults()
+    details = (
+        F.when(fault.applies, F.struct(F.lit(fault.reason).alias("reason"), raw(fault.column).alias("raw_value")))
+        for fault in faults
     )
     cells = F.map_from_arrays(F.lit(rows.columns), F.array(*(raw(name).cast("string") for name in rows.columns)))
     return (
-        rows.where(~table.keeps())
-        .select(F.col("id").alias("raw_id"), F.coalesce(*faults).alias("fault"), cells.alias("cells"))
+        rows.where(reduce(or_, (fault.applies for fault in faults)))
+        .select(F.col("id").alias("raw_id"), F.coalesce(*details).alias("fault"), cells.alias("cells"))
         .select(F.lit(table.source).alias("table_name"), "raw_id", "fault.*", "cells")
     )
 
@@ -82,7 +84,8 @@ def _parse_loss(table: str, rows: DataFrame) -> DataFrame:
 
 
 def _repeats(table: str, rows: DataFrame) -> DataFrame:
-    content = F.xxhash64(F.to_json(F.struct("*")))
+    # The hash skips nulls, so each cell also says whether it is one.
+    content = F.xxhash64(*(part for name in rows.columns for part in (raw(name), raw(name).isNull())))
     versions = rows.select(integer("id").alias("record"), content.alias("content")).groupBy("record", "content").count()
     records = versions.groupBy("record").agg(F.count("*").alias("versions"), F.sum("count").alias("row_count"))
     return records.selectExpr(

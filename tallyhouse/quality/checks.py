@@ -1,18 +1,31 @@
-"""The kinds of data test.
+"""The kinds of data test, and their evaluation.
 
-Each kind can list its ``findings`` as a DataFrame and count its ``failures``. All of them count
-before they shuffle or join, so a value that fills a third of a table costs one row per task.
+Every kind reduces a row to a suspect value, or to null if the row is fine, and decides from the
+number of rows behind each value. Any number of tests therefore share one scan of their table and
+one aggregation, and a value that fills a third of a table costs the shuffle one row per task.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.cells import quoted
 from tallyhouse.sources import Tables
 
+# The name of the tested table, or a function that gathers the tested rows from several.
+Source = str | Callable[[Tables], DataFrame]
+
+# How many failures a suspect value stands for.
+_EACH_ROW = "row_count"
+_EACH_VALUE = "1"
+_EACH_REPEATED_VALUE = "IF(row_count > 1, 1, 0)"
+_EACH_ORPHAN_ROW = "IF(in_parent, 0, row_count)"
+
 
 class Subject(NamedTuple):
     """What one line of the test report is about."""
@@ -22,144 +35,108 @@ class Subject(NamedTuple):
     column_name: str = ""
 
 
-class Check(Protocol):
-    """One Spark job that decides one or more tests."""
-
-    def subjects(self) -> list[Subject]: ...
-
-    def findings(self, silver: Tables) -> DataFrame: ...
-
-    def failures(self, silver: Tables) -> list[int]:
-        """One count per subject; 0 is a pass."""
-
-
 @dataclass(frozen=True)
-class NotNull:
-    """Columns that must be filled. All columns of a model share one scan."""
-
-    model: str
-    columns: Sequence[str]
+class Check:
+    """One test. ``suspect`` is SQL on the rows of ``source``, and on those of ``parent`` if there is one."""
 
-    def subjects(self) -> list[Subject]:
-        return [Subject("not_null", self.model, column) for column in self.columns]
+    subject: Subject
+    source: Source
+    suspect: str
+    failures: str
+    parent: str | None = None
 
-    def findings(self, silver: Tables) -> DataFrame:
-        counts = ", ".join(
-            f"struct('{name}' AS column_name, count(*) AS rows_checked, count(*) - count({name}) AS failures)"
-            for name in self.columns
-        )
-        totals = silver[self.model].selectExpr(f"array({counts}) AS counts")
-        return totals.select(F.lit(self.model).alias("model"), F.inline("counts"))
 
-    def failures(self, silver: Tables) -> list[int]:
-        nulls = {row.column_name: row.failures for row in self.findings(silver).collect()}
-        return [nulls[column] for column in self.columns]
+def not_null(model: str, *columns: str) -> list[Check]:
+    """Columns that must be filled. Each null is one failure."""
+    return [
+        Check(Subject("not_null", model, column), model, f"IF({quoted(column)} IS NULL, 'null', NULL)", _EACH_ROW)
+        for column in columns
+    ]
 
 
-@dataclass(frozen=True)
-class Unique:
+def unique(model: str, column: str) -> Check:
     """A column in which no value may repeat; nulls may. Each repeated value is one failure."""
+    return Check(Subject("unique", model, column), model, quoted(column), _EACH_REPEATED_VALUE)
 
-    model: str
-    column: str
-
-    def subjects(self) -> list[Subject]:
-        return [Subject("unique", self.model, self.column)]
-
-    def findings(self, silver: Tables) -> DataFrame:
-        return _value_counts(silver[self.model], self.model, self.column).where("row_count > 1")
-
-    def failures(self, silver: Tables) -> list[int]:
-        return [self.findings(silver).count()]
 
-
-@dataclass(frozen=True)
-class AcceptedValues:
+def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
     """A column that may hold only the listed values or null. Each other value is one failure."""
+    unaccepted = f"IF({quoted(column)} IN ({', '.join(map(_literal, accepted))}), NULL, {quoted(column)})"
+    return Check(Subject("accepted_values", model, column), model, unaccepted, _EACH_VALUE)
 
-    model: str
-    column: str
-    accepted: Sequence[str]
-
-    def subjects(self) -> list[Subject]:
-        return [Subject("accepted_values", self.model, self.column)]
 
-    def findings(self, silver: Tables) -> DataFrame:
-        unaccepted = silver[self.model].where(~F.col(self.column).isin(*self.accepted))
-        return _value_counts(unaccepted, self.model, self.column)
+def relationship(model: str, column: str, parent: str) -> Check:
+    """A key that must be null or occur in the same column of ``parent``. Each orphan row is one failure."""
+    return Check(Subject("relationships", model, column), model, quoted(column), _EACH_ORPHAN_ROW, parent)
 
-    def failures(self, silver: Tables) -> list[int]:
-        return [self.findings(silver).count()]
 
+def unique_key(test: str, source: Source, columns: Sequence[str]) -> Check:
+    """A named assertion that no combination of ``columns`` repeats. Each repeated one is one failure."""
+    return Check(Subject(test), source, f"struct({', '.join(map(quoted, columns))})", _EACH_REPEATED_VALUE)
 
-@dataclass(frozen=True)
-class Relationship:
-    """A key that must be null or occur in the ``parent`` model. Each orphan row is one failure."""
 
-    model: str
-    key: str
-    parent: str
+def non_negative(test: str, source: Source, columns: Sequence[str]) -> Check:
+    """A named assertion that none of ``columns`` is below zero. Each row in which one is, is one failure."""
+    first_negative = " ".join(f"WHEN {quoted(column)} < 0 THEN {_literal(column)}" for column in columns)
+    return Check(Subject(test), source, f"CASE {first_negative} END", _EACH_ROW)
 
-    def subjects(self) -> list[Subject]:
-        return [Subject("relationships", self.model, self.key)]
 
-    def findings(self, silver: Tables) -> DataFrame:
-        uses = silver[self.model].groupBy(self.key).agg(F.count(self.key).alias("row_count")).where("row_count > 0")
-        orphans = uses.join(silver[self.parent].select(self.key).distinct(), self.key, "left_anti")
-        return orphans.select(F.lit(self.model).alias("model"), self.key, "row_count")
+def by_source(checks: Sequence[Check]) -> dict[Source, list[Check]]:
+    """The checks that share a scan, by what they scan."""
+    groups = defaultdict(list)
+    for check in checks:
+        groups[check.source].append(check)
+    return dict(groups)
 
-    def failures(self, silver: Tables) -> list[int]:
-        return [self.findings(silver).agg(F.sum("row_count")).first()[0] or 0]
 
+def outcomes(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """One row per check with ``rows_checked`` and ``failures``, also for checks that pass or find no rows."""
+    totals = _judged_values(checks, tables).groupBy("check")
+    return _named(totals.agg(F.sum("row_count").alias("rows_checked"), F.sum("failures").alias("failures")), checks)
 
-@dataclass(frozen=True)
-class UniqueKey:
-    """A named assertion that no combination of ``keys`` repeats in some rows."""
 
-    test: str
-    rows: Callable[[Tables], DataFrame]
-    keys: Sequence[str]
+def findings(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """One row per check and failing ``value``, as text, with the ``row_count`` behind it."""
+    return _named(_judged_values(checks, tables).where("failures > 0").drop("failures"), checks)
 
-    def subjects(self) -> list[Subject]:
-        return [Subject(self.test)]
 
-    def findings(self, silver: Tables) -> DataFrame:
-        counts = self.rows(silver).groupBy(*self.keys).agg(F.count("*").alias("copies"))
-        return _outcome(counts, self.test, F.expr("coalesce(sum(copies), 0)"), F.col("copies") > 1)
+def suspect_rows(check: Check, tables: Tables) -> DataFrame:
+    """The whole rows that fail a check which judges each row on its own."""
+    return _rows(check.source, tables).where(f"{check.suspect} IS NOT NULL")
 
-    def failures(self, silver: Tables) -> list[int]:
-        return [self.findings(silver).first().failures]
-
-
-@dataclass(frozen=True)
-class NonNegative:
-    """A named assertion that none of ``columns`` is below zero in some rows."""
-
-    test: str
-    rows: Callable[[Tables], DataFrame]
-    columns: Sequence[str]
 
-    def subjects(self) -> list[Subject]:
-        return [Subject(self.test)]
+def _judged_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """``(check, value, row_count, failures)``, where ``check`` is the position in ``checks``."""
 
-    def findings(self, silver: Tables) -> DataFrame:
-        return _outcome(self.rows(silver), self.test, F.count("*"), self._is_negative())
+    def suspects(source: Source, chosen: Sequence[Check], weight: int) -> DataFrame:
+        values = (f"struct({checks.index(check)} AS check, string({check.suspect}) AS value)" for check in chosen)
+        return _rows(source, tables).selectExpr(f"inline(array({', '.join(values)}))", f"{weight} AS weight")
 
-    def failures(self, silver: Tables) -> list[int]:
-        return [self.findings(silver).first().failures]
+    tested = [suspects(source, chosen, weight=1) for source, chosen in by_source(checks).items()]
+    # Rows of weight 0 add to no count: the keys of parents, which spare a join, and one row that keeps each check listed.
+    parent_keys = [suspects(check.parent, [check], weight=0) for check in checks if check.parent]
+    listed = tested[0].sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "string(NULL)", "0")
+    rules = " ".join(f"WHEN check = {index} THEN {check.failures}" for index, check in enumerate(checks))
+    return (
+        reduce(DataFrame.union, [*tested, *parent_keys, listed])
+        .groupBy("check", "value")
+        .agg(F.sum("weight").alias("row_count"), (F.min("weight") == 0).alias("in_parent"))
+        .selectExpr("check", "value", "row_count", f"CASE WHEN value IS NULL THEN 0 {rules} END AS failures")
+    )
 
-    def failing_rows(self, silver: Tables) -> DataFrame:
-        return self.rows(silver).where(self._is_negative())
 
-    def _is_negative(self) -> Column:
-        return F.expr(" OR ".join(f"{name} < 0" for name in self.columns))
+def _named(results: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Replace ``check`` by the columns of that check's subject."""
+    subjects = (
+        f"array({', '.join(_literal(getattr(check.subject, field)) for check in checks)})[check] AS {field}"
+        for field in Subject._fields
+    )
+    return results.selectExpr(*subjects, "*").drop("check")
 
 
-def _value_counts(rows: DataFrame, model: str, column: str) -> DataFrame:
-    """How often each value occurs. Null gets the count 0, which spares a filter that would parse each cell twice."""
-    counts = rows.groupBy(column).agg(F.count(column).alias("row_count"))
-    return counts.selectExpr(f"'{model}' AS model", f"'{column}' AS column_name", f"string({column}) AS value", "row_count")
+def _rows(source: Source, tables: Tables) -> DataFrame:
+    return tables[source] if isinstance(source, str) else source(tables)
 
 
-def _outcome(rows: DataFrame, test: str, rows_checked: Column, fails: Column) -> DataFrame:
-    return rows.agg(F.lit(test).alias("test"), rows_checked.alias("rows_checked"), F.count_if(fails).alias("failures"))
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

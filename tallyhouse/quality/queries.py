@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.quality import audits, rules
-from tallyhouse.quality.suite import all_findings, run_suite
+from tallyhouse.quality.checks import findings, outcomes, suspect_rows
+from tallyhouse.quality.suite import run_suite
 from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows
 from tallyhouse.session import materialize, run_concurrently
 from tallyhouse.silver.models import FEATURES, SilverViews, silver_views
@@ -15,11 +16,10 @@ _STOCK_TABLES = ("stock_picking", "stock_move", "stock_move_line", "stock_valuat
 _TRANSACTION_TABLES = tuple(table.source for table in audits.TRANSACTION_TABLES)
 
 
-def _with_slow_moving(spark: SparkSession, data_dir: str, *also_materialized: str) -> SilverViews:
-    """The silver views and the slow-moving table, with the aggregated models that several tests read computed once."""
+def _with_slow_moving(spark: SparkSession, data_dir: str) -> SilverViews:
+    """The silver views and the slow-moving table, with the features behind that computed only once."""
     silver = silver_views(spark, data_dir)
-    shared = {name: silver[name] for name in (FEATURES, "silver_stock_value", *also_materialized)}
-    silver.update(zip(shared, run_concurrently(spark, materialize, shared.values())))
+    silver[FEATURES] = materialize(silver[FEATURES])
     silver[SLOW_MOVING] = slow_moving_rows(silver[FEATURES], STANDARD_RULE)
     return silver
 
@@ -30,43 +30,43 @@ def _whole_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...]) ->
 
 def dq_test_suite(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Run all 62 tests of the silver layer, and store and return the failures of each."""
-    silver = _with_slow_moving(spark, data_dir, "silver_purchase_on_time")
-    return run_suite(silver, (warehouse or Warehouse.scratch(spark)).audit).report
+    return run_suite(_with_slow_moving(spark, data_dir), (warehouse or Warehouse.scratch(spark)).audit).report
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each silver column that must be filled."""
-    return all_findings(rules.NOT_NULL, silver_views(spark, data_dir))
+    return outcomes(rules.NOT_NULL, silver_views(spark, data_dir)).drop("test")
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and plan months that occur more than once, with their counts."""
-    return all_findings(rules.UNIQUE, silver_views(spark, data_dir))
+    return findings(rules.UNIQUE, silver_views(spark, data_dir)).drop("test")
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order states and kinds of transfer that lie outside their accepted lists, with their counts."""
-    return all_findings(rules.ACCEPTED_VALUES, silver_views(spark, data_dir))
+    return findings(rules.ACCEPTED_VALUES, silver_views(spark, data_dir)).drop("test")
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that silver tables name but the product dimension lacks, with their row counts."""
-    return all_findings(rules.RELATIONSHIPS, silver_views(spark, data_dir))
+    orphans = findings(rules.RELATIONSHIPS, silver_views(spark, data_dir))
+    return orphans.selectExpr("model", "bigint(value) AS id_produk", "row_count")
 
 
 def dq_monthly_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six assertions on the monthly tables: one row per product and month, and nothing negative."""
-    return all_findings(rules.MONTHLY_ASSERTIONS, _with_slow_moving(spark, data_dir))
+    return outcomes(rules.MONTHLY_ASSERTIONS, _with_slow_moving(spark, data_dir)).drop("model", "column_name")
 
 
 def dq_non_negative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly feature rows with a negative metric, as when corrections outweigh sales."""
-    return rules.NON_NEGATIVE_FEATURES.failing_rows(silver_views(spark, data_dir))
+    return suspect_rows(rules.NON_NEGATIVE_FEATURES, silver_views(spark, data_dir))
 
 
 def dq_non_negative_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative sales targets and purchase budgets."""
-    return rules.NON_NEGATIVE_PLANS.failing_rows(silver_views(spark, data_dir))
+    return suspect_rows(rules.NON_NEGATIVE_PLANS, silver_views(spark, data_dir))
 
 
 def dq_rejected_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,10 +1,8 @@
 """The 62 tests of the silver layer."""
 
-from operator import itemgetter
-
 from pyspark.sql import DataFrame
 
-from tallyhouse.quality.checks import AcceptedValues, NonNegative, NotNull, Relationship, Unique, UniqueKey
+from tallyhouse.quality.checks import accepted_values, non_negative, not_null, relationship, unique, unique_key
 from tallyhouse.segments.table import SLOW_MOVING
 from tallyhouse.silver.models import FEATURES
 from tallyhouse.silver.movement import FREQUENCY, IDLE_DAYS, METRICS, PRODUCT_MONTH, TOTAL_QTY
@@ -23,46 +21,46 @@ def plan_amounts(silver: Tables) -> DataFrame:
 
 
 NOT_NULL = (
-    NotNull("silver_sales", ["id_penjualan", "tanggal_transaksi", "total_belanja", "status_transaksi"]),
-    NotNull("silver_purchase", ["id_pembelian", "tanggal_transaksi", "total_belanja", "status_transaksi"]),
-    NotNull("silver_purchase_on_time", ["id_purchase", "po_date_order", "po_date_planned"]),
-    NotNull("silver_target_penjualan", ["periode_bulan", "target_penjualan"]),
-    NotNull("silver_alokasi_anggaran", ["periode_bulan", "jumlah_anggaran"]),
-    NotNull("silver_products", ["id_produk"]),
-    NotNull("silver_inventory", ["id_stok", "id_produk", "jumlah_stok"]),
-    NotNull("silver_stock_picking_type", ["id_tipe_picking"]),
-    NotNull("silver_stock_picking", ["id_picking"]),
-    NotNull("silver_stock_move", ["id_move"]),
-    NotNull("silver_stock_move_line", ["id_move_line"]),
-    NotNull("silver_stock_valuation", ["id_valuation_layer", "id_produk", "created_at", "remaining_value"]),
-    NotNull("silver_stock_value", [*PRODUCT_MONTH, "nilai_stok"]),
-    NotNull(FEATURES, [*PRODUCT_MONTH, FREQUENCY, TOTAL_QTY, IDLE_DAYS]),
+    *not_null("silver_sales", "id_penjualan", "tanggal_transaksi", "total_belanja", "status_transaksi"),
+    *not_null("silver_purchase", "id_pembelian", "tanggal_transaksi", "total_belanja", "status_transaksi"),
+    *not_null("silver_purchase_on_time", "id_purchase", "po_date_order", "po_date_planned"),
+    *not_null("silver_target_penjualan", "periode_bulan", "target_penjualan"),
+    *not_null("silver_alokasi_anggaran", "periode_bulan", "jumlah_anggaran"),
+    *not_null("silver_products", "id_produk"),
+    *not_null("silver_inventory", "id_stok", "id_produk", "jumlah_stok"),
+    *not_null("silver_stock_picking_type", "id_tipe_picking"),
+    *not_null("silver_stock_picking", "id_picking"),
+    *not_null("silver_stock_move", "id_move"),
+    *not_null("silver_stock_move_line", "id_move_line"),
+    *not_null("silver_stock_valuation", "id_valuation_layer", "id_produk", "created_at", "remaining_value"),
+    *not_null("silver_stock_value", *PRODUCT_MONTH, "nilai_stok"),
+    *not_null(FEATURES, *PRODUCT_MONTH, FREQUENCY, TOTAL_QTY, IDLE_DAYS),
 )
 
 UNIQUE = (
-    Unique("silver_sales", "id_penjualan"),
-    Unique("silver_purchase", "id_pembelian"),
-    Unique("silver_purchase_on_time", "id_purchase"),
-    Unique("silver_target_penjualan", "periode_bulan"),
-    Unique("silver_alokasi_anggaran", "periode_bulan"),
-    Unique("silver_products", "id_produk"),
-    Unique("silver_inventory", "id_stok"),
-    Unique("silver_stock_picking_type", "id_tipe_picking"),
-    Unique("silver_stock_picking", "id_picking"),
-    Unique("silver_stock_move", "id_move"),
-    Unique("silver_stock_move_line", "id_move_line"),
-    Unique("silver_stock_valuation", "id_valuation_layer"),
+    unique("silver_sales", "id_penjualan"),
+    unique("silver_purchase", "id_pembelian"),
+    unique("silver_purchase_on_time", "id_purchase"),
+    unique("silver_target_penjualan", "periode_bulan"),
+    unique("silver_alokasi_anggaran", "periode_bulan"),
+    unique("silver_products", "id_produk"),
+    unique("silver_inventory", "id_stok"),
+    unique("silver_stock_picking_type", "id_tipe_picking"),
+    unique("silver_stock_picking", "id_picking"),
+    unique("silver_stock_move", "id_move"),
+    unique("silver_stock_move_line", "id_move_line"),
+    unique("silver_stock_valuation", "id_valuation_layer"),
 )
 
 # The order states and kinds of transfer that the KPIs were designed for.
 ACCEPTED_VALUES = (
-    AcceptedValues("silver_sales", "status_transaksi", ["draft", "sent", "sale", "done", "cancel"]),
-    AcceptedValues("silver_purchase", "status_transaksi", ["draft", "purchase", "done", "cancel"]),
-    AcceptedValues("silver_stock_picking_type", "kode_tipe_picking", ["incoming", "outgoing", "internal"]),
+    accepted_values("silver_sales", "status_transaksi", ["draft", "sent", "sale", "done", "cancel"]),
+    accepted_values("silver_purchase", "status_transaksi", ["draft", "purchase", "done", "cancel"]),
+    accepted_values("silver_stock_picking_type", "kode_tipe_picking", ["incoming", "outgoing", "internal"]),
 )
 
 RELATIONSHIPS = tuple(
-    Relationship(model, "id_produk", parent="silver_products")
+    relationship(model, "id_produk", parent="silver_products")
     for model in (
         "silver_inventory",
         "silver_stock_move",
@@ -73,16 +71,17 @@ RELATIONSHIPS = tuple(
     )
 )
 
-NON_NEGATIVE_FEATURES = NonNegative("non_negative_movement_features", itemgetter(FEATURES), METRICS)
-NON_NEGATIVE_PLANS = NonNegative("non_negative_targets_budget", plan_amounts, ["value"])
+NON_NEGATIVE_FEATURES = non_negative("non_negative_movement_features", FEATURES, METRICS)
+NON_NEGATIVE_PLANS = non_negative("non_negative_targets_budget", plan_amounts, ["value"])
 
 MONTHLY_ASSERTIONS = (
-    UniqueKey("unique_movement_bulanan", itemgetter(FEATURES), PRODUCT_MONTH),
-    UniqueKey("unique_stock_value", itemgetter("silver_stock_value"), PRODUCT_MONTH),
-    UniqueKey("unique_slow_moving", itemgetter(SLOW_MOVING), PRODUCT_MONTH),
+    unique_key("unique_movement_bulanan", FEATURES, PRODUCT_MONTH),
+    unique_key("unique_stock_value", "silver_stock_value", PRODUCT_MONTH),
+    unique_key("unique_slow_moving", SLOW_MOVING, PRODUCT_MONTH),
     NON_NEGATIVE_FEATURES,
-    NonNegative("non_negative_stock_value", itemgetter("silver_stock_value"), ["nilai_stok"]),
+    non_negative("non_negative_stock_value", "silver_stock_value", ["nilai_stok"]),
     NON_NEGATIVE_PLANS,
 )
 
+# The largest tables come first, so that a concurrent run doesn't end by waiting for one of them.
 ALL_CHECKS = (*RELATIONSHIPS, *UNIQUE, *MONTHLY_ASSERTIONS, *NOT_NULL, *ACCEPTED_VALUES)

@@ -1,17 +1,15 @@
-"""Running data tests and reporting on them."""
+"""Running all data tests and reporting on them."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tallyhouse.quality.checks import Check
+from tallyhouse.quality.checks import Check, by_source, outcomes
 from tallyhouse.quality.rules import ALL_CHECKS
-from tallyhouse.session import run_concurrently, small_frame
+from tallyhouse.session import SPARK_ERRORS, run_concurrently, small_frame
 from tallyhouse.sources import Tables
 from tallyhouse.sources.warehouse import Layer
 
@@ -29,29 +27,24 @@ class SuiteResult:
     passed: bool
 
 
-def all_findings(checks: Iterable[Check], silver: Tables) -> DataFrame:
-    """The findings of several checks with equal columns, as one table."""
-    return reduce(DataFrame.unionByName, (check.findings(silver) for check in checks))
+def run_suite(silver: Tables, audit: Layer, checks: Sequence[Check] = ALL_CHECKS) -> SuiteResult:
+    """Run every check and store one report line for each.
 
-
-def run_suite(silver: Tables, audit: Layer, checks: Iterable[Check] = ALL_CHECKS) -> SuiteResult:
-    """Run every check and store one report line per test.
-
-    Each check is a job of its own. One that can't run, say for a missing table, gives its tests the
-    status 'error' and leaves the others alone.
+    The checks of one table share one job. If that can't run, say because the table is missing,
+    they get the status 'error', and the other tables are tested all the same.
     """
-    lines = [line for found in run_concurrently(audit.spark, partial(_report, silver), checks) for line in found]
+    per_table = run_concurrently(audit.spark, partial(_report_lines, silver), by_source(checks).values())
+    lines = [line for table_lines in per_table for line in table_lines]
     passes = sum(status == "pass" for *_, status in lines)
     passed = passes == len(lines)
     log.log(logging.INFO if passed else logging.WARNING, "%d of %d data tests passed", passes, len(lines))
     return SuiteResult(audit.replace(REPORT_TABLE, small_frame(audit.spark, lines, _REPORT_COLUMNS)), passed)
 
 
-def _report(silver: Tables, check: Check) -> list[tuple]:
+def _report_lines(silver: Tables, checks: Sequence[Check]) -> list[tuple]:
     try:
-        counts = check.failures(silver)
-    except (LookupError, PySparkException, Py4JJavaError):
-        log.exception("Could not run %s", check)
-        return [(*subject, None, "error") for subject in check.subjects()]
-    outcomes = zip(check.subjects(), counts, strict=True)
-    return [(*subject, failures, "fail" if failures else "pass") for subject, failures in outcomes]
+        results = outcomes(checks, silver).drop("rows_checked").collect()
+    except (LookupError, *SPARK_ERRORS):
+        log.exception("Could not test %s", checks[0].source)
+        return [(*check.subject, None, "error") for check in checks]
+    return [(*result, "fail" if result.failures else "pass") for result in results]

@@ -9,7 +9,9 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +22,9 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# What a failed read, plan or job raises.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -87,7 +92,7 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A few rows of run results as a DataFrame; going through Arrow starts no Python workers."""
+    """A few rows of run results as a DataFrame that is stored as one file. Arrow spares it the Python workers."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

@@ -9,9 +9,10 @@ the number of paths behind it, and lines are aggregated with that number as thei
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import is_filled, is_word, lenient_integer, number, padded_integer, time
+from tallyhouse.functions.cells import date_of_time, is_filled, is_word, lenient_integer, number, padded_integer
 from tallyhouse.functions.periods import days_to_next_month, month_of
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.reading import Columns, typed_rows
 from tallyhouse.sources import Tables
 
 PRODUCT_MONTH = ["id_produk", "periode_bulan"]
@@ -30,6 +31,16 @@ FEATURE_COLUMNS = (
 # The transfer id that stands for a move's missing or unreadable one.
 NO_PICKING = -1
 
+_TYPE: Columns = {"type_id": (padded_integer, "id")}
+_PICKING: Columns = {"picking_id": (padded_integer, "id"), "type_id": (padded_integer, "picking_type_id")}
+_MOVE: Columns = {"move_id": (padded_integer, "id"), "picking_id": (lenient_integer, "picking_id")}
+_LINE: Columns = {
+    "move_id": (padded_integer, "move_id"),
+    "id_produk": (padded_integer, "product_id"),
+    "moved_on": (date_of_time, "date"),
+    "quantity": (number, "quantity"),
+}
+
 
 def movement_features(lines: DataFrame, moves: DataFrame, pickings: DataFrame, picking_types: DataFrame) -> DataFrame:
     """Count, quantities and days since the last movement, for each product and month with a sale."""
@@ -38,19 +49,11 @@ def movement_features(lines: DataFrame, moves: DataFrame, pickings: DataFrame, p
 
 def delivered_moves(moves: DataFrame, pickings: DataFrame, picking_types: DataFrame) -> DataFrame:
     """``(move_id, weight)`` for each move of a finished delivery; the weight counts its paths."""
-    outgoing_types = (
-        picking_types.where(is_word("code", "outgoing"))
-        .groupBy(padded_integer("id").alias("type_id"))
-        .agg(F.count("*").alias("weight"))
-    )
-    done_pickings = pickings.where(is_word("state", "done")).select(
-        padded_integer("id").alias("picking_id"), padded_integer("picking_type_id").alias("type_id")
-    )
-    typed_moves = moves.select(
-        padded_integer("id").alias("move_id"),
-        F.coalesce(lenient_integer("picking_id"), F.lit(NO_PICKING)).alias("picking_id"),
-    )
-    deliveries = _inherit_weights(done_pickings, outgoing_types, child="picking_id", parent="type_id")
+    outgoing_types = typed_rows(picking_types.where(is_word("code", "outgoing")), _TYPE)
+    done_pickings = typed_rows(pickings.where(is_word("state", "done")), _PICKING, required=list(_PICKING))
+    typed_moves = typed_rows(moves, _MOVE, required=["move_id"]).fillna({"picking_id": NO_PICKING})
+    type_weights = outgoing_types.groupBy("type_id").agg(F.count("*").alias("weight"))
+    deliveries = _inherit_weights(done_pickings, type_weights, child="picking_id", parent="type_id")
     return _inherit_weights(typed_moves, deliveries, child="move_id", parent="picking_id")
 
 
@@ -65,17 +68,9 @@ def outgoing_lines(lines: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def done_lines(lines: DataFrame) -> DataFrame:
-    """The raw move lines that are done and have a product and a date, typed."""
-    return (
-        lines.where(is_filled("id") & is_word("state", "done"))
-        .select(
-            padded_integer("move_id").alias("move_id"),
-            padded_integer("product_id").alias("id_produk"),
-            time("date").cast("date").alias("moved_on"),
-            number("quantity").alias("quantity"),
-        )
-        .dropna(subset=["id_produk", "moved_on"])
-    )
+    """The raw move lines that are done and have a move, a product and a date, typed."""
+    done = lines.where(is_filled("id") & is_word("state", "done"))
+    return typed_rows(done, _LINE, required=["move_id", "id_produk", "moved_on"])
 
 
 def weighted_lines(done: DataFrame, delivered: DataFrame) -> DataFrame:

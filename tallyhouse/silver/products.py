@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import integer, is_filled, number, raw, text, time, translation
-from tallyhouse.silver.typed import Columns, read_columns
+from tallyhouse.operators.reading import Columns, typed_rows
 
 _VARIANT: Columns = {
     "id_produk": (integer, "id"),
@@ -29,10 +29,8 @@ _TEMPLATE_TIMES: Columns = {"dibuat_pada_template": (time, "create_date"), "diub
 
 def product_dimension(variants: DataFrame, templates: DataFrame) -> DataFrame:
     """Each variant with what its template says. Inactive variants and those without a template stay."""
-    typed_variants = variants.where(is_filled("id")).select(*read_columns({**_VARIANT, **_VARIANT_TIMES}))
-    typed_templates = templates.select(
-        integer("id").alias("id_template_produk"), *read_columns({**_TEMPLATE, **_TEMPLATE_TIMES})
-    )
+    typed_variants = typed_rows(variants.where(is_filled("id")), {**_VARIANT, **_VARIANT_TIMES})
+    typed_templates = typed_rows(templates, {"id_template_produk": (integer, "id"), **_TEMPLATE, **_TEMPLATE_TIMES})
     joined = typed_variants.join(typed_templates, "id_template_produk", "left")
     return joined.select(*_VARIANT, *_TEMPLATE, *_VARIANT_TIMES, *_TEMPLATE_TIMES)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import integer, is_filled, text, time
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.silver.typed import Columns, read_columns
+from tallyhouse.operators.reading import Columns, typed_rows
 
 _ORDER: Columns = {
     "id_purchase": (integer, "id"),
@@ -25,9 +25,7 @@ def orders_with_receipts(purchase_orders: DataFrame, pickings: DataFrame) -> Dat
     first and their counts multiplied.
     """
     orders = (
-        purchase_orders.where(is_filled("id"))
-        .select(*read_columns(_ORDER))
-        .dropna(subset=["po_date_order", "po_date_planned"])
+        typed_rows(purchase_orders.where(is_filled("id")), _ORDER, required=["po_date_order", "po_date_planned"])
         .groupBy(*_ORDER)
         .agg(F.count("*").alias("copies"))
     )

@@ -4,17 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.periods import month_of
+from tallyhouse.operators.reading import drop_nulls
 from tallyhouse.operators.versions import greatest_per_key
 
+VALUE_COLUMNS = ("periode_bulan", "id_produk", "nilai_stok")
+
+# Layers can share a millisecond; the higher id, then the higher value, settles such a tie.
+_PRECEDENCE = ("created_at", "id_valuation_layer", "remaining_value")
+
 
 def monthly_stock_value(valuation: DataFrame) -> DataFrame:
-    """The remaining value of each product's latest layer in each month, but not below zero.
-
-    Layers can share a millisecond; the higher id, then the higher value, settles such a tie.
-    ``valuation`` is the typed layer table, as a batch or a stream.
-    """
-    layers = valuation.dropna(subset=["id_produk", "created_at"]).withColumn("periode_bulan", month_of("created_at"))
-    latest = greatest_per_key(
-        layers, ["id_produk", "periode_bulan"], ["created_at", "id_valuation_layer", "remaining_value"]
+    """The remaining value of each product's latest layer in each month, but not below zero."""
+    return latest_layers(dated_layers(valuation)).select(*VALUE_COLUMNS)
+
+
+def dated_layers(valuation: DataFrame) -> DataFrame:
+    """The typed valuation layers that have a product and a time, with their month."""
+    return drop_nulls(valuation, ["id_produk", "created_at"]).select(
+        "id_produk", month_of("created_at").alias("periode_bulan"), *_PRECEDENCE
     )
-    return latest.select("periode_bulan", "id_produk", F.greatest("remaining_value", F.lit(0.0)).alias("nilai_stok"))
+
+
+def latest_layers(layers: DataFrame) -> DataFrame:
+    """The latest of the :func:`dated_layers` of each product and month, with the stock value that it gives."""
+    latest = greatest_per_key(layers, ["id_produk", "periode_bulan"], _PRECEDENCE)
+    return latest.withColumn("nilai_stok", F.greatest("remaining_value", F.lit(0.0)))

@@ -4,62 +4,50 @@ These are single scans without a shuffle. Repeated rows and ids stay, and an unr
 null without costing its row: finding such things is the job of the quality tests.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.functions.cells import Reader, day, integer, is_filled, number, raw, text, time, time_millis
+from tallyhouse.functions.cells import day, integer, is_filled, number, raw, text, time, time_millis
+from tallyhouse.operators.reading import Columns, typed_rows
 
-# Output column -> how to read it, and from which bronze column.
-Columns = Mapping[str, tuple[Reader, str]]
 
-
-def read_columns(columns: Columns) -> list[Column]:
-    return [reader(source).alias(name) for name, (reader, source) in columns.items()]
-
-
-@dataclass(frozen=True)
-class Requirement:
-    """What one cell must satisfy for its row to be kept, and the reason recorded if it doesn't."""
+class Fault(NamedTuple):
+    """A reason to leave a bronze row out, the column that it concerns, and whether a row has it."""
 
     reason: str
     column: str
-    accepts: Callable[[str], Column]
-
-    def is_met(self) -> Column:
-        return self.accepts(self.column)
+    applies: Column
 
 
 @dataclass(frozen=True)
 class TypedTable:
-    """The recipe for one typed table. It applies to batches and streams alike."""
+    """The recipe for one typed table. It applies to batches and streams alike.
+
+    A row is kept if its ``filled`` bronze cells aren't empty and its ``required`` typed cells are readable.
+    """
 
     source: str
-    requirements: Sequence[Requirement]
     columns: Columns
-
-    def keeps(self) -> Column:
-        """Whether a bronze row meets all requirements; never null."""
-        return reduce(and_, (requirement.is_met() for requirement in self.requirements))
+    filled: Sequence[str] = ("id",)
+    required: Sequence[str] = ()
 
     def clean(self, bronze: DataFrame) -> DataFrame:
-        return bronze.where(self.keeps()).select(*read_columns(self.columns))
-
-
-def _filled(column: str) -> Requirement:
-    return Requirement(f"missing_{column}", column, is_filled)
-
+        return typed_rows(bronze.where(is_filled(*self.filled)), self.columns, self.required)
 
-def _readable(column: str, reader: Reader) -> Requirement:
-    return Requirement(f"bad_{column}", column, lambda name: reader(name).isNotNull())
+    def faults(self) -> list[Fault]:
+        """Every reason for which :meth:`clean` leaves a row out."""
+        readings = (self.columns[name] for name in self.required)
+        return [
+            *(Fault(f"missing_{column}", column, ~is_filled(column)) for column in self.filled),
+            *(Fault(f"bad_{column}", column, reader(column).isNull()) for reader, column in readings),
+        ]
 
 
 SALES = TypedTable(
     "sale_order",
-    [_filled("id"), _readable("date_order", time)],
     {
         "id_penjualan": (integer, "id"),
         "nomor_nota": (raw, "name"),
@@ -67,11 +55,11 @@ SALES = TypedTable(
         "total_belanja": (number, "amount_total"),
         "status_transaksi": (raw, "state"),
     },
+    required=["tanggal_transaksi"],
 )
 
 PURCHASES = TypedTable(
     "purchase_order",
-    [_filled("id"), _readable("date_order", time)],
     {
         "id_pembelian": (integer, "id"),
         "nomor_nota_beli": (raw, "name"),
@@ -79,22 +67,22 @@ PURCHASES = TypedTable(
         "total_belanja": (number, "amount_total"),
         "status_transaksi": (raw, "state"),
     },
+    required=["tanggal_transaksi"],
 )
 
 INVENTORY = TypedTable(
     "stock_quant",
-    [_filled("id"), _readable("quantity", number)],
     {
         "id_stok": (integer, "id"),
         "id_produk": (integer, "product_id"),
         "id_lokasi": (integer, "location_id"),
         "jumlah_stok": (number, "quantity"),
     },
+    required=["jumlah_stok"],
 )
 
 PICKINGS = TypedTable(
     "stock_picking",
-    [_filled("id")],
     {
         "id_picking": (integer, "id"),
         "id_picking_type": (integer, "picking_type_id"),
@@ -122,7 +110,6 @@ PICKINGS = TypedTable(
 
 PICKING_TYPES = TypedTable(
     "stock_picking_type",
-    [_filled("id")],
     {
         "id_tipe_picking": (integer, "id"),
         "nama_tipe_picking": (text, "name"),
@@ -137,7 +124,6 @@ PICKING_TYPES = TypedTable(
 
 MOVES = TypedTable(
     "stock_move",
-    [_filled("id")],
     {
         "id_move": (integer, "id"),
         "id_picking": (integer, "picking_id"),
@@ -166,7 +152,6 @@ MOVES = TypedTable(
 
 MOVE_LINES = TypedTable(
     "stock_move_line",
-    [_filled("id")],
     {
         "id_move_line": (integer, "id"),
         "id_picking": (integer, "picking_id"),
@@ -189,7 +174,6 @@ MOVE_LINES = TypedTable(
 
 VALUATION = TypedTable(
     "stock_valuation_layer",
-    [_filled("id"), _filled("product_id"), _readable("remaining_value", number)],
     {
         "id_valuation_layer": (integer, "id"),
         "id_produk": (integer, "product_id"),
@@ -207,16 +191,18 @@ VALUATION = TypedTable(
         "created_at": (time_millis, "create_date"),
         "updated_at": (time_millis, "write_date"),
     },
+    filled=["id", "product_id"],
+    required=["remaining_value"],
 )
 
 TARGETS = TypedTable(
     "target_penjualan",
-    [_filled("month")],
     {"periode_bulan": (day, "month"), "target_penjualan": (number, "target_sales")},
+    filled=["month"],
 )
 
 BUDGETS = TypedTable(
     "alokasi_anggaran",
-    [_filled("month")],
     {"periode_bulan": (day, "month"), "jumlah_anggaran": (number, "budget")},
+    filled=["month"],
 )

@@ -1,5 +1,6 @@
 """The warehouse: layers of Parquet tables that are also listed in Spark's catalog."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from tallyhouse.functions.cells import quoted
 from tallyhouse.session import scratch_name, shared_folder
 from tallyhouse.sources.files import StoragePath
 
+log = logging.getLogger(__name__)
+
 
 class TableNotBuilt(LookupError):
     """A table was never written, or its last write didn't finish."""
@@ -41,6 +44,7 @@ class Layer:
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
         writer.saveAsTable(self.catalog_name(table), format="parquet", mode="overwrite", **options)
+        log.info("Replaced %s", self.path(table))
         return self.spark.table(self.catalog_name(table))
 
     def __contains__(self, table: str) -> bool:

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import integer, is_word, lenient_integer, time
+from tallyhouse.functions.cells import integer, is_filled, is_word, lenient_integer, raw, time
 from tallyhouse.functions.periods import days_between
 from tallyhouse.operators.forest import trace_roots
 from tallyhouse.operators.joins import having_key, lookup_join
+from tallyhouse.operators.reading import Columns, typed_rows
+
+_LINK: Columns = {"node": (integer, "id"), "parent": (lenient_integer, "backorder_id")}
+_PROGRESS: Columns = {
+    "node": (integer, "id"),
+    "state": (raw, "state"),
+    "scheduled_at": (time, "scheduled_date"),
+    "done_at": (time, "date_done"),
+}
 
 
 def chain_roots(pickings: DataFrame) -> DataFrame:
@@ -15,7 +24,7 @@ def chain_roots(pickings: DataFrame) -> DataFrame:
     All three are null for transfers whose backorder links run in a circle. Only the transfers that
     continue another, usually a small share, take part in the iteration.
     """
-    transfers = pickings.select(integer("id").alias("node")).dropna().distinct()
+    transfers = _transfer_ids(pickings, "node").distinct()
     backorders = _traced_backorders(pickings)
     sizes = backorders.groupBy(F.col("root").alias("root_id")).agg(F.count("*").alias("backorders"))
     return lookup_join(_with_root(transfers, backorders), sizes, "root_id", "left").selectExpr(
@@ -33,13 +42,13 @@ def split_deliveries(pickings: DataFrame) -> DataFrame:
     ``days_late``, which is negative if its last transfer came early.
     """
     transfers = (
-        pickings.groupBy(integer("id").alias("node"))
+        typed_rows(pickings, _PROGRESS, required=["node"])
+        .groupBy("node")
         .agg(
-            F.min(time("scheduled_date")).alias("scheduled_at"),
-            F.max(time("date_done")).alias("done_at"),
+            F.min("scheduled_at").alias("scheduled_at"),
+            F.max("done_at").alias("done_at"),
             (F.count_if(is_word("state", "done") | is_word("state", "cancel")) == 0).alias("is_open"),
         )
-        .dropna(subset=["node"])
     )
     return (
         _with_root(transfers, _traced_backorders(pickings))
@@ -57,11 +66,15 @@ def split_deliveries(pickings: DataFrame) -> DataFrame:
 
 def _traced_backorders(pickings: DataFrame) -> DataFrame:
     """The transfers that continue an existing one. Where versions of a row disagree, the lowest parent counts."""
-    claims = pickings.select(integer("id").alias("node"), lenient_integer("backorder_id").alias("parent")).dropna()
-    links = having_key(claims, pickings.select(integer("id").alias("parent")), "parent")
+    claims = typed_rows(pickings.where(is_filled("backorder_id")), _LINK, required=list(_LINK))
+    links = having_key(claims, _transfer_ids(pickings, "parent"), "parent")
     return trace_roots(links.groupBy("node").agg(F.min("parent").alias("parent")))
 
 
+def _transfer_ids(pickings: DataFrame, name: str) -> DataFrame:
+    return typed_rows(pickings, {name: (integer, "id")}, required=[name])
+
+
 def _with_root(transfers: DataFrame, backorders: DataFrame) -> DataFrame:
     traces = backorders.select("node", F.struct("root", "depth").alias("trace"))
     return transfers.join(traces, "node", "left").selectExpr(

@@ -5,12 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import integer, is_filled, number, time
+from tallyhouse.functions.cells import date_of_time, integer, is_filled, number
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.periods import month_of
 from tallyhouse.operators.months import carry_forward
+from tallyhouse.operators.reading import Columns, typed_rows
 from tallyhouse.silver.movement import PRODUCT_MONTH
 
+_LAYER: Columns = {
+    "id_produk": (integer, "product_id"),
+    "created_on": (date_of_time, "create_date"),
+    "quantity": (number, "quantity"),
+    "value": (number, "value"),
+}
+
 
 def month_end_balances(layers: DataFrame, first: date, as_of: date) -> DataFrame:
     """Each product's closing quantity and value for every month from its first layer to ``as_of``.
@@ -18,14 +26,8 @@ def month_end_balances(layers: DataFrame, first: date, as_of: date) -> DataFrame
     Layers are summed per month first, so the running totals see one row per product and month.
     """
     changes = (
-        layers.where(is_filled("id"))
-        .select(
-            integer("product_id").alias("id_produk"),
-            time("create_date").cast("date").alias("created_on"),
-            number("quantity").alias("quantity"),
-            number("value").alias("value"),
-        )
-        .where(F.col("id_produk").isNotNull() & (F.col("created_on") <= as_of))
+        typed_rows(layers.where(is_filled("id")), _LAYER, required=["id_produk", "created_on"])
+        .where(F.col("created_on") <= as_of)
         .groupBy("id_produk", month_of("created_on").alias("periode_bulan"))
         .agg(F.count("*").alias("layers"), total("quantity").alias("quantity"), total("value").alias("value"))
     )

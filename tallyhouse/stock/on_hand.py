@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import integer, is_filled, lenient_integer, number
 from tallyhouse.functions.periods import days_to_next_month
+from tallyhouse.operators.reading import Columns, typed_rows
 from tallyhouse.silver.movement import TOTAL_QTY, last_movement_date
 
+_QUANT: Columns = {
+    "product_id": (integer, "product_id"),
+    "location_id": (integer, "location_id"),
+    "lot_id": (lenient_integer, "lot_id"),
+    "quantity": (number, "quantity"),
+    "reserved_quantity": (number, "reserved_quantity"),
+}
+
 
 def internal_stock(quants: DataFrame) -> DataFrame:
     """The typed quants in the company's own locations, where their quantity is readable."""
-    return (
-        quants.where(is_filled("id") & (F.col("location_usage") == "internal"))
-        .select(
-            integer("product_id").alias("product_id"),
-            integer("location_id").alias("location_id"),
-            lenient_integer("lot_id").alias("lot_id"),
-            number("quantity").alias("quantity"),
-            number("reserved_quantity").alias("reserved_quantity"),
-        )
-        .dropna(subset=["quantity"])
-    )
+    internal = quants.where(is_filled("id") & (F.col("location_usage") == "internal"))
+    return typed_rows(internal, _QUANT, required=["quantity"])
 
 
 def months_of_cover(stock: DataFrame, features: DataFrame, as_of: date, months: int, idle_days: int) -> DataFrame:

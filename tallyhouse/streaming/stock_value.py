@@ -3,34 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.silver.movement import PRODUCT_MONTH
-from tallyhouse.silver.stock_value import monthly_stock_value
+from tallyhouse.silver.stock_value import VALUE_COLUMNS, dated_layers, latest_layers
 from tallyhouse.silver.typed import VALUATION
 from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
 
 TABLE = "silver_stock_value"
-_COLUMNS = "periode_bulan date, id_produk bigint, nilai_stok double"
+
+# The last three columns describe the winning layer, against which later ones are compared.
+_COLUMNS = (
+    "periode_bulan date, id_produk bigint, nilai_stok double, "
+    "created_at timestamp_ntz, id_valuation_layer bigint, remaining_value double"
+)
 
 
 class StockValueUpdates:
-    """Runs the batch model as a stateful aggregation and upserts the product-months that a batch touches.
+    """Upserts the product-months that a batch of valuation layers touches.
 
-    The state holds the winning layer of each product and month, so an older layer that arrives
-    later changes nothing.
+    No month is ever closed, so a state store could never drop a key; the table itself holds each
+    winner instead. An older layer that arrives later, or a replayed batch, changes nothing.
     """
 
     def __init__(self, layers: DataFrame, warehouse: Warehouse) -> None:
-        self._layers = layers
+        self._layers = dated_layers(VALUATION.clean(layers))
         self._table = PartitionedTable(warehouse.live, TABLE, _COLUMNS, "periode_bulan")
         self._checkpoint = warehouse.stream_checkpoint(TABLE)
 
     def writer(self) -> DataStreamWriter:
-        updates = monthly_stock_value(VALUATION.clean(self._layers)).writeStream.outputMode("update")
-        return updates.option("checkpointLocation", self._checkpoint).foreachBatch(self._upsert)
+        return self._layers.writeStream.option("checkpointLocation", self._checkpoint).foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().select(*VALUE_COLUMNS)
 
-    def _upsert(self, updates: DataFrame, _batch_id: int) -> None:
-        self._table.merge(updates, lambda stored, new: stored.join(new, PRODUCT_MONTH, "left_anti").unionByName(new))
+    def _upsert(self, layers: DataFrame, _batch_id: int) -> None:
+        self._table.merge(latest_layers(layers), lambda stored, batch: latest_layers(stored.unionByName(batch)))
