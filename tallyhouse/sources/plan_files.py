@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.schemas import PLAN_AMOUNTS
+from tallyhouse.sources.workbook import read_workbook
 
 # CSV as spreadsheets export it: quotes are doubled, and a quoted cell may span lines.
 _CSV_OPTIONS = {
@@ -16,10 +17,12 @@ _CSV_OPTIONS = {
 
 
 def read_plan_file(spark: SparkSession, plan: str, path: str) -> DataFrame:
-    """The CSV export of a plan with every cell as unchanged text.
+    """A plan's ``.xlsx`` workbook or CSV export, with every cell as text.
 
-    A wrong header or a record with too few or too many cells is an error, because an amount that
-    slipped into another column would otherwise pass for a valid plan.
+    A wrong header or a CSV record with too few or too many cells is an error, because an amount
+    that slipped into another column would otherwise pass for a valid plan.
     """
-    schema = f"month string, {PLAN_AMOUNTS[plan]} string"
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    amount = PLAN_AMOUNTS[plan]
+    if path.lower().endswith(".xlsx"):
+        return read_workbook(spark, path, ["month", amount], times=["month"])
+    return spark.read.schema(f"month string, {amount} string").options(**_CSV_OPTIONS).csv(path)
