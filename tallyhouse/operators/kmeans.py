@@ -111,7 +111,7 @@ class Points:
         means, weights = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], float)
         counts = sorted({min(count, len(np.unique(means, axis=0))) for count in cluster_counts})
         seeds = seed_centres(means, weights, counts[-1], seed)
-        fits = dict(zip(counts, self.settle([seeds[count].tolist() for count in counts])))
+        fits = dict(zip(counts, self.settle([seeds[count] for count in counts])))
         for fewer, count in pairwise(counts):
             if fits[count].cost > fits[fewer].cost:
                 spares = [fits[fewer].centres[0]] * (count - fewer)

@@ -6,11 +6,12 @@ RESTARTS = 16
 MAX_STEPS = 100
 
 
-def seed_centres(cells: np.ndarray, weights: np.ndarray, max_count: int, seed: int) -> dict[int, np.ndarray]:
+def seed_centres(cells: np.ndarray, weights: np.ndarray, max_count: int, seed: int) -> dict[int, list[list[float]]]:
     """The best of several k-means++ runs for every count of centres from 1 to ``max_count``.
 
     Half of the runs extend the best centres of the count before, so the cost can't rise with the
-    count. ``cells`` must hold at least ``max_count`` distinct rows.
+    count. The centres are sorted, so their numbers don't depend on which of several equally good
+    runs wins. ``cells`` must hold at least ``max_count`` distinct rows.
     """
     random = np.random.default_rng(seed)
     best = {0: cells[:0]}
@@ -18,8 +19,7 @@ def seed_centres(cells: np.ndarray, weights: np.ndarray, max_count: int, seed: i
         starts = [best[0], best[count - 1]] * (RESTARTS // 2)
         runs = [_settle(cells, weights, _extend(cells, weights, start, count, random)) for start in starts]
         best[count] = min(runs, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
-    del best[0]
-    return best
+    return {count: sorted(centres.tolist()) for count, centres in best.items() if count}
 
 
 def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:

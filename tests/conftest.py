@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import session_builder
+from tallyhouse.session import scratch_name, session_builder
+from tallyhouse.sources.warehouse import Warehouse
 from tests.hostile_data import hostile_tables
 from tests.support import write_extracts
 
@@ -19,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "catalog"),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
         # A zone with daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -27,6 +30,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "ware house"), scratch_name())
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

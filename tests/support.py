@@ -2,15 +2,21 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
+from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import small_frame
 from tallyhouse.sources.schemas import EXTRACTS
 from tallyhouse.sql_specs import statement
 
@@ -26,12 +32,64 @@ def write_extracts(folder: Path, **tables: Sequence[Mapping]) -> str:
 
 def add_file(folder: Path | str, table: str, rows: Sequence[Mapping]) -> None:
     """Let one more file of ``table`` arrive."""
-    connection = duckdb.connect()
-    connection.execute(f"CREATE TABLE t ({EXTRACTS[table].replace('`', '').replace('_ntz', '')})")
-    schema = connection.table("t").arrow().schema
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), target / f"{uuid.uuid4().hex}.parquet")
+
+
+def raw_table(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:
+    """An extract with the given rows, and null for omitted cells."""
+    names = _arrow_schema(table).names
+    assert all(set(row) <= set(names) for row in rows)
+    return small_frame(spark, ([row.get(name) for name in names] for row in rows), EXTRACTS[table])
+
+
+def month(text: str) -> date:
+    """The first day of a month written as ``yyyy-MM``."""
+    return date.fromisoformat(f"{text}-01")
+
+
+def local_path(location: str) -> Path:
+    return Path(location.removeprefix("file:"))
+
+
+def data_files(location: str) -> set[Path]:
+    return set(local_path(location).rglob("*.parquet"))
+
+
+def deliveries(*move_ids: str) -> dict[str, list[dict]]:
+    """The tables that make the given moves part of one finished delivery."""
+    return {
+        "stock_picking_type": [{"id": "1", "code": "outgoing"}],
+        "stock_picking": [{"id": "1", "picking_type_id": "1", "state": "done"}],
+        "stock_move": [{"id": move_id, "picking_id": "1.0"} for move_id in move_ids],
+    }
+
+
+def move_line(day: str, quantity: str | None, product: str = "1", move: str = "1", **cells: str) -> dict:
+    """A done move line at noon of ``day``."""
+    line = {"id": "1", "state": "done", "move_id": move, "product_id": product, "quantity": quantity}
+    return {**line, "date": f"{day} 12:00:00", **cells}
+
+
+class Stopped(Exception):
+    """Stands for a job's process being killed."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, when: Callable[..., object] = lambda *_: True) -> Iterator[None]:
+    """Expect the block to be stopped right after a call of ``owner.name`` whose arguments satisfy ``when``."""
+    original = getattr(owner, name)
+
+    def call_and_stop(*arguments, **keywords):
+        result = original(*arguments, **keywords)
+        if when(*arguments):
+            raise Stopped("stopped on purpose")
+        return result
+
+    with mock.patch.object(owner, name, call_and_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
@@ -81,6 +139,13 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
             spark.conf.set(key, value)
 
 
+@cache
+def _arrow_schema(table: str) -> pa.Schema:
+    connection = duckdb.connect()
+    connection.execute(f"CREATE TABLE t ({EXTRACTS[table].replace('`', '').replace('_ntz', '')})")
+    return connection.table("t").arrow().schema
+
+
 def _is_same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float | int):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
