@@ -44,26 +44,18 @@ def by_location(stock: DataFrame) -> DataFrame:
     )
 
 
-def stockable_layers(bronze: Tables) -> DataFrame:
-    """``(product_id, move_id, value)`` of the valuation layers of products that are kept in stock."""
-    templates = bronze["product_template"].where(F.col("type") == "product").select(integer("id").alias("template_id"))
-    variants = typed_rows(bronze["product_product"], _VARIANT, required=list(_VARIANT))
-    layers = typed_rows(bronze["stock_valuation_layer"].where(is_filled("id")), _LAYER, required=["product_id"])
-    return having_key(layers, having_key(variants, templates, "template_id"), "product_id")
-
-
 def total_value(
     bronze: Tables, products: Sequence[int] = (), locations: Sequence[int] = (), lots: Sequence[str] = ()
 ) -> DataFrame:
-    """The number and value of the stockable layers, narrowed by each choice that isn't empty."""
-    layers = stockable_layers(bronze)
+    """The number and value of the layers of stockable products, narrowed by each choice that isn't empty."""
+    layers = _layers(bronze)
     if products:
         layers = layers.where(F.col("product_id").isin(*products))
     if locations:
         layers = having_key(layers, _move_locations(bronze).where(F.col("member").isin(*locations)), "move_id")
     if lots:
         layers = having_key(layers, _move_lots(bronze).where(F.col("member").isin(*lots)), "move_id")
-    return layers.agg(F.count("*").alias("layers"), cents_total("value").alias("total_value"))
+    return _stockable(bronze, _summed(layers, "product_id")).agg(*_card())
 
 
 def value_by_choice(bronze: Tables) -> DataFrame:
@@ -72,24 +64,42 @@ def value_by_choice(bronze: Tables) -> DataFrame:
     A layer counts once for each distinct location and lot of its move. Layers are summed per move
     before they meet those, so many layers and many lots on one move never multiply.
     """
-    layers = stockable_layers(bronze)
-    figures = [F.count("*").alias("layers"), F.sum("value").alias("value")]
-    products = layers.groupBy("product_id").agg(*figures).select(*_choice("product", "product_id"), "layers", "value")
+    layers = _layers(bronze)
+    products = _stockable(bronze, _summed(layers, "product_id"))
+    moves = _summed(_stockable(bronze, drop_nulls(layers, ["move_id"])), "move_id")
     move_choices = (
         _move_locations(bronze)
         .select("move_id", *_choice("location", "member"))
         .unionByName(_move_lots(bronze).select("move_id", *_choice("lot", "member")))
         .distinct()
     )
-    moves = drop_nulls(layers, ["move_id"]).groupBy("move_id").agg(*figures)
-    others = lookup_join(move_choices, moves, "move_id").drop("move_id")
     return (
-        products.unionByName(others)
+        products.select(*_choice("product", "product_id"), "layers", "value")
+        .unionByName(lookup_join(move_choices, moves, "move_id").drop("move_id"))
         .groupBy("dimension", "member")
-        .agg(F.sum("layers").alias("layers"), cents_total("value").alias("total_value"))
+        .agg(*_card())
     )
 
 
+def _layers(bronze: Tables) -> DataFrame:
+    return typed_rows(bronze["stock_valuation_layer"].where(is_filled("id")), _LAYER, required=["product_id"])
+
+
+def _summed(layers: DataFrame, key: str) -> DataFrame:
+    return layers.groupBy(key).agg(F.count("*").alias("layers"), F.sum("value").alias("value"))
+
+
+def _stockable(bronze: Tables, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of products that are kept in stock, as opposed to consumables and services."""
+    templates = bronze["product_template"].where(F.col("type") == "product").select(integer("id").alias("template_id"))
+    variants = typed_rows(bronze["product_product"], _VARIANT, required=list(_VARIANT))
+    return having_key(rows, having_key(variants, templates, "template_id"), "product_id")
+
+
+def _card() -> list[Column]:
+    return [total("layers").alias("layers"), cents_total("value").alias("total_value")]
+
+
 def _choice(dimension: str, column: str) -> list[Column]:
     return [F.lit(dimension).alias("dimension"), F.col(column).cast("string").alias("member")]
 

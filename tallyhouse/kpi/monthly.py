@@ -20,13 +20,13 @@ CONFIRMED_PURCHASE_STATES = ("purchase", "done")
 def sales_achievement(sales: DataFrame, targets: DataFrame) -> DataFrame:
     """Confirmed sales against the target, for each month that has a target."""
     plan = _planned(targets, "target_penjualan", "target")
-    return _against_plan("sales_achievement", plan, _confirmed(sales, CONFIRMED_SALE_STATES, "actual"))
+    return _against_plan("sales_achievement", plan, confirmed_by_month(sales, CONFIRMED_SALE_STATES, "actual"))
 
 
 def budget_adherence(purchases: DataFrame, budgets: DataFrame) -> DataFrame:
     """Confirmed purchases against the budget, for each month that has a budget."""
     plan = _planned(budgets, "jumlah_anggaran", "budget")
-    return _against_plan("budget_adherence", plan, _confirmed(purchases, CONFIRMED_PURCHASE_STATES, "spend"))
+    return _against_plan("budget_adherence", plan, confirmed_by_month(purchases, CONFIRMED_PURCHASE_STATES, "spend"))
 
 
 def sales_conversion(sales: DataFrame, count_cancelled: bool = True) -> DataFrame:
@@ -86,6 +86,15 @@ def month_over_month(overview: DataFrame) -> DataFrame:
     )
 
 
+def confirmed_by_month(orders: DataFrame, states: Sequence[str], name: str) -> DataFrame:
+    """The monthly amount of the typed sales or purchase orders in ``states``, as the column ``name``."""
+    return (
+        orders.where(F.col("status_transaksi").isin(*states))
+        .groupBy(month_of("tanggal_transaksi").alias("periode_bulan"))
+        .agg(F.sum("total_belanja").alias(name))
+    )
+
+
 def _planned(plan: DataFrame, amount: str, name: str) -> DataFrame:
     """One amount per month. The plans are kept by hand; of several entries for a month the largest holds."""
     return (
@@ -95,14 +104,6 @@ def _planned(plan: DataFrame, amount: str, name: str) -> DataFrame:
     )
 
 
-def _confirmed(orders: DataFrame, states: Sequence[str], name: str) -> DataFrame:
-    return (
-        orders.where(F.col("status_transaksi").isin(*states))
-        .groupBy(month_of("tanggal_transaksi").alias("periode_bulan"))
-        .agg(F.sum("total_belanja").alias(name))
-    )
-
-
 def _against_plan(kpi: str, plan: DataFrame, actuals: DataFrame) -> DataFrame:
     """Compare two ``(periode_bulan, amount)`` series. A plan that isn't positive gives no ratio."""
     planned, actual = plan.columns[1], actuals.columns[1]

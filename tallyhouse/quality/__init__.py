@@ -1,4 +1,4 @@
-"""Data quality: tests of the silver layer, and audits of what is lost on the way there.
+"""Data quality: tests of the silver layer, audits of what is lost on the way there, and reconciliations.
 
 Tests report; they never change or hold back data.
 """

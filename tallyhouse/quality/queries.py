@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.quality import audits, rules
+from tallyhouse.quality import audits, reconciliation, rules
 from tallyhouse.quality.checks import findings, outcomes, suspect_rows
 from tallyhouse.quality.suite import run_suite
 from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows
@@ -83,3 +83,13 @@ def dq_parse_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the uniqueness tests fail: each transaction table's exact copies and further versions."""
     return audits.repeated_rows(_whole_tables(spark, data_dir, _TRANSACTION_TABLES))
+
+
+def dq_order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders on which the KPIs' source and the dashboards' source disagree, each with its problem."""
+    return reconciliation.order_mismatches(Extracts(spark, data_dir))
+
+
+def dq_plan_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months with confirmed business whose sales target or budget is missing, unusable or ambiguous."""
+    return reconciliation.plan_gaps(silver_views(spark, data_dir))

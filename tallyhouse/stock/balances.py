@@ -1,4 +1,4 @@
-"""Month-end stock balances from the valuation layers."""
+"""Month-end stock balances and turnover from the valuation layers."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import date_of_time, integer, is_filled, number
-from tallyhouse.functions.measures import total
+from tallyhouse.functions.measures import cents_total, total
 from tallyhouse.functions.periods import month_of
 from tallyhouse.operators.months import carry_forward
 from tallyhouse.operators.reading import Columns, typed_rows
@@ -14,6 +14,7 @@ from tallyhouse.silver.movement import PRODUCT_MONTH
 
 _LAYER: Columns = {
     "id_produk": (integer, "product_id"),
+    "id_kategori": (integer, "categ_id"),
     "created_on": (date_of_time, "create_date"),
     "quantity": (number, "quantity"),
     "value": (number, "value"),
@@ -21,28 +22,51 @@ _LAYER: Columns = {
 
 
 def month_end_balances(layers: DataFrame, first: date, as_of: date) -> DataFrame:
-    """Each product's closing quantity and value for every month from its first layer to ``as_of``.
+    """Each product's closing quantity and value for every month from its first layer to ``as_of``."""
+    return _rolled_forward(layers, "id_produk", first, as_of).selectExpr(
+        *PRODUCT_MONTH, "IF(observed, layers, 0) AS layers", "closing_qty", "closing_value"
+    )
+
+
+def as_stock_value(balances: DataFrame) -> DataFrame:
+    """Month-end balances in the shape of the monthly stock value table, where no value is negative."""
+    return balances.select(*PRODUCT_MONTH, F.greatest("closing_value", F.lit(0.0)).alias("nilai_stok"))
+
 
-    Layers are summed per month first, so the running totals see one row per product and month.
+def turnover_by_category(layers: DataFrame, first: date, as_of: date) -> DataFrame:
+    """The value issued in each category and month, divided by the mean of its opening and closing value.
+
+    Where that mean isn't positive there is no turnover.
     """
+    months = _rolled_forward(layers, "id_kategori", first, as_of).selectExpr(
+        "id_kategori",
+        "periode_bulan",
+        "IF(observed, opening_value, closing_value) AS opening_value",
+        "IF(observed, issued_value, 0) AS issued_value",
+        "closing_value",
+    )
+    held = (F.col("opening_value") + F.col("closing_value")) / 2
+    return months.withColumn("turnover", F.when(held > 0, F.col("issued_value") / held))
+
+
+def _rolled_forward(layers: DataFrame, key: str, first: date, as_of: date) -> DataFrame:
+    """Layers are summed per month first, so the running totals see one row per ``key`` and month."""
     changes = (
         typed_rows(layers.where(is_filled("id")), _LAYER, required=["id_produk", "created_on"])
         .where(F.col("created_on") <= as_of)
-        .groupBy("id_produk", month_of("created_on").alias("periode_bulan"))
-        .agg(F.count("*").alias("layers"), total("quantity").alias("quantity"), total("value").alias("value"))
+        .groupBy(key, month_of("created_on").alias("periode_bulan"))
+        .agg(
+            F.count("*").alias("layers"),
+            total("quantity").alias("quantity"),
+            total("value").alias("value"),
+            cents_total(F.when(F.col("quantity") < 0, -F.col("value"))).alias("issued_value"),
+        )
     )
-    so_far = Window.partitionBy("id_produk").orderBy("periode_bulan")
-    closing = changes.withColumns(
+    so_far = Window.partitionBy(key).orderBy("periode_bulan")
+    balances = changes.withColumns(
         {
             "closing_qty": F.round(F.sum("quantity").over(so_far), 2),
             "closing_value": F.round(F.sum("value").over(so_far), 2),
         }
-    )
-    return carry_forward(closing, "id_produk", first, as_of).selectExpr(
-        *PRODUCT_MONTH, "IF(observed, layers, 0) AS layers", "closing_qty", "closing_value"
-    )
-
-
-def as_stock_value(balances: DataFrame) -> DataFrame:
-    """Month-end balances in the shape of the monthly stock value table, where no value is negative."""
-    return balances.select(*PRODUCT_MONTH, F.greatest("closing_value", F.lit(0.0)).alias("nilai_stok"))
+    ).withColumn("opening_value", F.lag("closing_value", default=0.0).over(so_far))
+    return carry_forward(balances, key, first, as_of)

@@ -1,5 +1,6 @@
 """Stock reports computed straight from a folder of extracts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from tallyhouse.defaults import AS_OF, HISTORY_START
 from tallyhouse.silver.models import FEATURES, silver_views
 from tallyhouse.silver.movement import IDLE_DAYS, PRODUCT_MONTH, TOTAL_QTY
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.stock import backorders, balances, on_hand, slow_moving
+from tallyhouse.stock import aging, backorders, balances, on_hand, slow_moving
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
 
@@ -70,6 +71,20 @@ def inventory_value_month_end(
     return balances.month_end_balances(Extracts(spark, data_dir)["stock_valuation_layer"], since, as_of)
 
 
+def inventory_turnover(
+    spark: SparkSession, data_dir: str, since: date = HISTORY_START, as_of: date = AS_OF
+) -> DataFrame:
+    """How much of each category's stock value is issued per month."""
+    return balances.turnover_by_category(Extracts(spark, data_dir)["stock_valuation_layer"], since, as_of)
+
+
+def stock_aging(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, bands: Sequence[int] = aging.AGE_BANDS
+) -> DataFrame:
+    """The remaining stock of each category, by how long ago it was received."""
+    return aging.value_by_age(silver_views(spark, data_dir)["silver_stock_valuation"], as_of, bands)
+
+
 def backorder_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transfer traced through its backorders to the original one."""
     return backorders.chain_roots(Extracts(spark, data_dir)["stock_picking"])

@@ -138,7 +138,8 @@ def _move_line(cells: _Cells) -> dict:
 
 
 def _layer(cells: _Cells) -> dict:
-    return cells.row(40, "", "quantity value remaining_value", product_id=cells.link(30), stock_move_id=cells.link(65))
+    links = {"product_id": cells.link(30), "stock_move_id": cells.link(65), "categ_id": cells.link(5)}
+    return cells.row(40, "", "quantity value remaining_qty remaining_value", **links)
 
 
 def _quant(cells: _Cells) -> dict:
