@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.dashboards import widgets
 from tallyhouse.functions.cells import integer, is_filled, lenient_integer, number, raw
-from tallyhouse.functions.measures import cents_total, ratio
+from tallyhouse.functions.measures import cents_total, ratio, total
 from tallyhouse.operators.joins import having_key, lookup_join
 from tallyhouse.operators.ranking import largest_first, with_position
 from tallyhouse.operators.reading import Columns, drop_nulls, typed_rows
