@@ -19,7 +19,7 @@ def bronze_full_load(
     optional_tables: Sequence[str] = OPTIONAL_TABLES,
 ) -> DataFrame:
     """Reload all ERP tables and both plans as text, and report rows, empty cells or the error of each."""
-    sources = extract_sources(Extracts(spark, data_dir), (*optional_tables, *BRONZE_TABLES))
+    sources = extract_sources(spark, data_dir, (*optional_tables, *BRONZE_TABLES))
     return load_bronze(sources, warehouse or Warehouse.scratch(spark))
 
 
@@ -28,4 +28,4 @@ def bronze_stringify(
 ) -> DataFrame:
     """Land one typed extract as an all-text bronze table, and return that table."""
     bronze = (warehouse or Warehouse.scratch(spark)).bronze
-    return bronze.replace(table, stringify(Extracts(spark, data_dir).with_all_columns(table)))
+    return bronze.replace(table, stringify(Extracts(spark, data_dir, all_columns=True)[table]))

@@ -14,7 +14,6 @@ from tallyhouse.options import add_option, option_value
 from tallyhouse.plans.refresh import STAGES, refresh
 from tallyhouse.session import session_builder
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.warehouse import TableNotBuilt, Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
@@ -64,11 +63,11 @@ def _parser() -> argparse.ArgumentParser:
     jobs = commands.add_parser("run", help="run one job").add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         single = jobs.add_parser(name, description=inspect.getdoc(job))
-        single.add_argument("extracts", help="the folder of Parquet extracts")
+        single.add_argument("folder", help="Parquet extracts or, for reports on silver, a refreshed warehouse")
         single.add_argument("--output", metavar="FOLDER", help="a new folder for the result, in place of a preview")
         single.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         if "warehouse" in inspect.signature(job).parameters:
-            single.add_argument("--warehouse", metavar="FOLDER", help="where to store tables; default: a scratch folder")
+            single.add_argument("--warehouse", metavar="FOLDER", help="where to store tables; default: a new folder")
         for setting in _settings_of(job):
             add_option(single, setting.name, setting.annotation, setting.default)
     return parser
@@ -93,11 +92,12 @@ def _names_all_sources(options: argparse.Namespace) -> bool:
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
-    sources = dict(extract_sources(Extracts(spark, options.extracts))) if options.extracts else {}
+    sources = dict(extract_sources(spark, options.extracts)) if options.extracts else {}
     if options.jdbc_url:
         login = _given(user=options.jdbc_user, password=os.environ.get(PASSWORD_VARIABLE))
         sources |= database_sources(Database(spark, options.jdbc_url, login))
-    return sources | plan_file_sources(spark, _given(target_penjualan=options.targets, alokasi_anggaran=options.budgets))
+    plan_files = _given(target_penjualan=options.targets, alokasi_anggaran=options.budgets)
+    return sources | plan_file_sources(spark, plan_files)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -105,7 +105,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     arguments = {setting.name: option_value(options, setting.name, setting.annotation) for setting in _settings_of(job)}
     if getattr(options, "warehouse", None):
         arguments["warehouse"] = Warehouse(spark, options.warehouse)
-    result = job(spark, options.extracts, **arguments)
+    result = job(spark, options.folder, **arguments)
     if options.output:
         result.write.save(options.output, options.format, header=True)
     else:

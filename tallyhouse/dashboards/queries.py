@@ -56,7 +56,11 @@ def sales_rankings(
 
 
 def sales_filtered_customers(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = CORE_MARKETS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    days: int | None = None,
+    filters: LineFilters = CORE_MARKETS,
 ) -> DataFrame:
     """The top ten customers by their revenue on the lines that pass the filters."""
     return sales.top_customers(_history(spark, data_dir, as_of, days, filters))

@@ -1,52 +1,52 @@
-"""KPIs computed straight from a folder of extracts."""
+"""KPIs from a warehouse or a folder of extracts."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import AS_OF, HISTORY_START
+from tallyhouse.inputs import bronze_tables, silver_tables
 from tallyhouse.kpi import monthly, vendors
-from tallyhouse.silver.models import FEATURES, silver_views
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.silver.models import FEATURES
 from tallyhouse.stock.balances import as_stock_value, month_end_balances
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
 
 def kpi_sales_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's confirmed sales against its target; the goal is at least 100%."""
-    silver = silver_views(spark, data_dir)
+    silver = silver_tables(spark, data_dir)
     return monthly.sales_achievement(silver["silver_sales"], silver["silver_target_penjualan"])
 
 
 def kpi_sales_conversion(spark: SparkSession, data_dir: str, count_cancelled: bool = True) -> DataFrame:
     """Each month's share of quotations that became orders; the goal is at least 70%."""
-    return monthly.sales_conversion(silver_views(spark, data_dir)["silver_sales"], count_cancelled)
+    return monthly.sales_conversion(silver_tables(spark, data_dir)["silver_sales"], count_cancelled)
 
 
 def kpi_vendor_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's share of purchase orders delivered on time; the goal is at least 90%."""
-    return vendors.on_time_by_month(silver_views(spark, data_dir)["silver_purchase_on_time"])
+    return vendors.on_time_by_month(silver_tables(spark, data_dir)["silver_purchase_on_time"])
 
 
 def kpi_vendor_on_time_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's reliability and average lateness over the whole history."""
-    return vendors.on_time_by_vendor(silver_views(spark, data_dir)["silver_purchase_on_time"])
+    return vendors.on_time_by_vendor(silver_tables(spark, data_dir)["silver_purchase_on_time"])
 
 
 def approx_receipt_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of each month's delivery delays, in days."""
-    return vendors.delay_quantiles(silver_views(spark, data_dir)["silver_purchase_on_time"])
+    return vendors.delay_quantiles(silver_tables(spark, data_dir)["silver_purchase_on_time"])
 
 
 def kpi_budget_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's confirmed purchases against its budget; the goal is at most 90%."""
-    silver = silver_views(spark, data_dir)
+    silver = silver_tables(spark, data_dir)
     return monthly.budget_adherence(silver["silver_purchase"], silver["silver_alokasi_anggaran"])
 
 
 def kpi_slow_moving_share(spark: SparkSession, data_dir: str, rule: SlowMovingRule = STANDARD_RULE) -> DataFrame:
     """Each month's share of stock value held in slow movers; the goal is at most 25%."""
-    silver = silver_views(spark, data_dir)
+    silver = silver_tables(spark, data_dir)
     return monthly.slow_moving_share(silver["silver_stock_value"], rule.flag(silver[FEATURES]))
 
 
@@ -58,13 +58,13 @@ def kpi_slow_moving_share_month_end(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """The slow-moving share of month-end balances, in which stock that didn't sell at all counts as slow."""
-    stock = as_stock_value(month_end_balances(Extracts(spark, data_dir)["stock_valuation_layer"], since, as_of))
-    return monthly.slow_moving_share(stock, rule.flag(silver_views(spark, data_dir)[FEATURES]), unsold_is_slow=True)
+    stock = as_stock_value(month_end_balances(bronze_tables(spark, data_dir)["stock_valuation_layer"], since, as_of))
+    return monthly.slow_moving_share(stock, rule.flag(silver_tables(spark, data_dir)[FEATURES]), unsold_is_slow=True)
 
 
 def kpi_overview(spark: SparkSession, data_dir: str, rule: SlowMovingRule = STANDARD_RULE) -> DataFrame:
     """All five monthly KPIs with their goals, without storing any table."""
-    silver = silver_views(spark, data_dir)
+    silver = silver_tables(spark, data_dir)
     return monthly.kpi_overview(silver, rule.flag(silver[FEATURES]))
 
 

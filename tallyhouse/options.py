@@ -15,7 +15,8 @@ def add_option(parser: argparse.ArgumentParser, name: str, hint: Any, default: A
         for field in fields(hint):
             add_option(parser, field.name, field.type, getattr(default, field.name))
     else:
-        parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=f"default: {default}", **_parsing(hint))
+        flag = "--" + name.replace("_", "-")
+        parser.add_argument(flag, default=default, help=f"default: {default}", **_parsing(hint))
 
 
 def option_value(options: argparse.Namespace, name: str, hint: Any) -> Any:

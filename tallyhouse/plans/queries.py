@@ -21,7 +21,7 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Run the whole batch (bronze, silver, segments, tests, KPIs) and return the stored KPI table."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    refresh(extract_sources(Extracts(spark, data_dir)), warehouse, rule)
+    refresh(extract_sources(spark, data_dir), warehouse, rule)
     return warehouse.gold[KPI_TABLE]
 
 

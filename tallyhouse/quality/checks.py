@@ -113,7 +113,7 @@ def _judged_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
         return _rows(source, tables).selectExpr(f"inline(array({', '.join(values)}))", f"{weight} AS weight")
 
     tested = [suspects(source, chosen, weight=1) for source, chosen in by_source(checks).items()]
-    # Rows of weight 0 add to no count: the keys of parents, which spare a join, and one row that keeps each check listed.
+    # Rows of weight 0 change no count. The parents' keys spare a join, and one row per check keeps it listed.
     parent_keys = [suspects(check.parent, [check], weight=0) for check in checks if check.parent]
     listed = tested[0].sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "string(NULL)", "0")
     rules = " ".join(f"WHEN check = {index} THEN {check.failures}" for index, check in enumerate(checks))

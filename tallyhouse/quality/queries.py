@@ -1,13 +1,17 @@
-"""Data tests and audits straight from a folder of extracts."""
+"""Data tests and audits of a warehouse or a folder of extracts."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.inputs import bronze_tables, silver_tables
 from tallyhouse.quality import audits, reconciliation, rules
 from tallyhouse.quality.checks import findings, outcomes, suspect_rows
 from tallyhouse.quality.suite import run_suite
 from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows
 from tallyhouse.session import materialize, run_concurrently
-from tallyhouse.silver.models import FEATURES, SilverViews, silver_views
+from tallyhouse.silver.models import FEATURES, SilverViews
+from tallyhouse.sources import Tables
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE
@@ -16,16 +20,18 @@ _STOCK_TABLES = ("stock_picking", "stock_move", "stock_move_line", "stock_valuat
 _TRANSACTION_TABLES = tuple(table.source for table in audits.TRANSACTION_TABLES)
 
 
-def _with_slow_moving(spark: SparkSession, data_dir: str) -> SilverViews:
-    """The silver views and the slow-moving table, with the features behind that computed only once."""
-    silver = silver_views(spark, data_dir)
-    silver[FEATURES] = materialize(silver[FEATURES])
-    silver[SLOW_MOVING] = slow_moving_rows(silver[FEATURES], STANDARD_RULE)
+def _with_slow_moving(spark: SparkSession, data_dir: str) -> Tables:
+    """The silver models and the slow-moving table, which is computed here unless a warehouse holds it."""
+    silver = silver_tables(spark, data_dir)
+    if isinstance(silver, SilverViews):
+        silver[FEATURES] = materialize(silver[FEATURES])
+        silver[SLOW_MOVING] = slow_moving_rows(silver[FEATURES], STANDARD_RULE)
     return silver
 
 
-def _whole_tables(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> dict[str, DataFrame]:
-    return dict(zip(names, run_concurrently(spark, Extracts(spark, data_dir).with_all_columns, names)))
+def _whole_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    bronze = bronze_tables(spark, data_dir, all_columns=True)
+    return dict(zip(names, run_concurrently(spark, lambda name: bronze[name], names)))
 
 
 def dq_test_suite(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -35,22 +41,22 @@ def dq_test_suite(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each silver column that must be filled."""
-    return outcomes(rules.NOT_NULL, silver_views(spark, data_dir)).drop("test")
+    return outcomes(rules.NOT_NULL, silver_tables(spark, data_dir)).drop("test")
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids and plan months that occur more than once, with their counts."""
-    return findings(rules.UNIQUE, silver_views(spark, data_dir)).drop("test")
+    return findings(rules.UNIQUE, silver_tables(spark, data_dir)).drop("test")
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order states and kinds of transfer that lie outside their accepted lists, with their counts."""
-    return findings(rules.ACCEPTED_VALUES, silver_views(spark, data_dir)).drop("test")
+    return findings(rules.ACCEPTED_VALUES, silver_tables(spark, data_dir)).drop("test")
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that silver tables name but the product dimension lacks, with their row counts."""
-    orphans = findings(rules.RELATIONSHIPS, silver_views(spark, data_dir))
+    orphans = findings(rules.RELATIONSHIPS, silver_tables(spark, data_dir))
     return orphans.selectExpr("model", "bigint(value) AS id_produk", "row_count")
 
 
@@ -61,12 +67,12 @@ def dq_monthly_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_non_negative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly feature rows with a negative metric, as when corrections outweigh sales."""
-    return suspect_rows(rules.NON_NEGATIVE_FEATURES, silver_views(spark, data_dir))
+    return suspect_rows(rules.NON_NEGATIVE_FEATURES, silver_tables(spark, data_dir))
 
 
 def dq_non_negative_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The negative sales targets and purchase budgets."""
-    return suspect_rows(rules.NON_NEGATIVE_PLANS, silver_views(spark, data_dir))
+    return suspect_rows(rules.NON_NEGATIVE_PLANS, silver_tables(spark, data_dir))
 
 
 def dq_rejected_rows(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -86,10 +92,13 @@ def dq_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on which the KPIs' source and the dashboards' source disagree, each with its problem."""
+    """The orders on which the KPIs' source and the dashboards' source disagree, each with its problem.
+
+    This needs extracts, since a warehouse holds no report lines.
+    """
     return reconciliation.order_mismatches(Extracts(spark, data_dir))
 
 
 def dq_plan_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months with confirmed business whose sales target or budget is missing, unusable or ambiguous."""
-    return reconciliation.plan_gaps(silver_views(spark, data_dir))
+    return reconciliation.plan_gaps(silver_tables(spark, data_dir))

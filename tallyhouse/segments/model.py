@@ -1,5 +1,6 @@
 """The demand model: a scaling of four movement features, and centres in the scaled space."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -44,11 +45,11 @@ class Scaling:
         return cls(*statistics.first())
 
     def apply(self, features: DataFrame) -> DataFrame:
-        """Add the standardized features. One that didn't vary is 0."""
+        """Add the standardized features. One that didn't vary, or whose deviation overflowed, is 0."""
         statistics = zip(SCALED_FEATURES.items(), self.means, self.deviations, strict=True)
         return features.withColumns(
             {
-                scaled: (F.coalesce(name, F.lit(0.0)) - mean) / deviation if deviation else F.lit(0.0)
+                scaled: (F.coalesce(name, F.lit(0.0)) - mean) / deviation if 0 < deviation < math.inf else F.lit(0.0)
                 for (scaled, name), mean, deviation in statistics
             }
         )

@@ -11,6 +11,7 @@ from tallyhouse.silver.movement import FREQUENCY, MAX_QTY, MEAN_QTY, TOTAL_QTY
 
 _AVERAGES = {"avg_frequency": FREQUENCY, "avg_total": TOTAL_QTY, "avg_mean": MEAN_QTY, "avg_max": MAX_QTY}
 
+UNKNOWN_SEGMENT = "unknown"
 NO_SALES = -1
 
 
@@ -26,7 +27,7 @@ def cluster_profiles(clustered: DataFrame, *further_measures: Column) -> DataFra
         *(F.avg(feature).alias(name) for name, feature in _AVERAGES.items()),
     )
     segment = (
-        F.when(F.col("cluster_id") == UNCLUSTERED, "unknown")
+        F.when(F.col("cluster_id") == UNCLUSTERED, UNKNOWN_SEGMENT)
         .when(_stands_out(highest="avg_frequency", lowest="avg_mean"), "frequent_small")
         .when(_stands_out(highest="avg_mean", lowest="avg_frequency"), "rare_bulk")
         .otherwise("balanced_regular")

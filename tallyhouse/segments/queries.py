@@ -1,4 +1,4 @@
-"""Demand segmentation straight from a folder of extracts."""
+"""Demand segmentation from a warehouse or a folder of extracts."""
 
 from datetime import date
 
@@ -6,23 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import AS_OF
+from tallyhouse.inputs import stored_features
 from tallyhouse.operators.kmeans import Centres
 from tallyhouse.segments import profiles, table, tuning
 from tallyhouse.segments.model import COORDINATES, SEED, TYPICAL_CENTRES, DemandModel, Scaling
-from tallyhouse.session import materialize
-from tallyhouse.silver.models import FEATURES, silver_views
 from tallyhouse.silver.movement import PRODUCT_MONTH
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every job here reads the features more than once, so the four-table join runs only this once."""
-    return materialize(silver_views(spark, data_dir)[FEATURES])
-
-
 def _assigned(spark: SparkSession, data_dir: str, centres: Centres) -> DataFrame:
-    features = _features(spark, data_dir)
+    features = stored_features(spark, data_dir)
     return DemandModel(Scaling.fit(features), centres).assign(features)
 
 
@@ -30,17 +24,18 @@ def silver_slow_moving_bulanan(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rule: SlowMovingRule = STANDARD_RULE
 ) -> DataFrame:
     """Store each product-month's slow-moving flag and learned demand segment beside its metrics."""
-    return table.build_slow_moving(_features(spark, data_dir), rule, (warehouse or Warehouse.scratch(spark)).silver)
+    features = stored_features(spark, data_dir)
+    return table.build_slow_moving(features, rule, (warehouse or Warehouse.scratch(spark)).silver)
 
 
 def segment_summary(spark: SparkSession, data_dir: str, rule: SlowMovingRule = STANDARD_RULE) -> DataFrame:
     """The size, mean features and slow months of each learned demand segment."""
-    return table.segment_summary(table.flag_and_cluster(_features(spark, data_dir), rule))
+    return table.segment_summary(table.flag_and_cluster(stored_features(spark, data_dir), rule))
 
 
 def segment_feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four movement features of each product-month, scaled to mean 0 and deviation 1."""
-    features = _features(spark, data_dir)
+    features = stored_features(spark, data_dir)
     return Scaling.fit(features).apply(features).select(*PRODUCT_MONTH, *COORDINATES)
 
 
@@ -65,12 +60,12 @@ def segment_refine_centres(
     spark: SparkSession, data_dir: str, centres: Centres = TYPICAL_CENTRES, max_passes: int = 50
 ) -> DataFrame:
     """The given centres moved until they settle on the current data, keeping their numbers."""
-    return tuning.refined_centres(_features(spark, data_dir), centres, max_passes)
+    return tuning.refined_centres(stored_features(spark, data_dir), centres, max_passes)
 
 
 def segment_choose_k(spark: SparkSession, data_dir: str, max_segments: int = 6, seed: int = SEED) -> DataFrame:
     """How much of the variance one to six segments explain, to weigh the choice of three."""
-    return tuning.cost_by_cluster_count(_features(spark, data_dir), max_segments, seed)
+    return tuning.cost_by_cluster_count(stored_features(spark, data_dir), max_segments, seed)
 
 
 def segment_score_new_months(
@@ -78,6 +73,6 @@ def segment_score_new_months(
 ) -> DataFrame:
     """Fit and store the demand model on the months before ``new_from``, then score all months with the stored one."""
     gold = (warehouse or Warehouse.scratch(spark)).gold
-    features = _features(spark, data_dir).withColumn("is_new", F.col("periode_bulan") >= new_from)
+    features = stored_features(spark, data_dir).withColumn("is_new", F.col("periode_bulan") >= new_from)
     DemandModel.fit(features.where("NOT is_new")).save(gold)
     return DemandModel.load(gold).assign(features).select(*PRODUCT_MONTH, "is_new", *COORDINATES, "cluster_id")

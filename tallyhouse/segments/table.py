@@ -1,12 +1,14 @@
 """The monthly table that holds both the slow-moving flag and the demand segment."""
 
 import logging
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.segments.model import SCALED_FEATURES, DemandModel
-from tallyhouse.segments.profiles import cluster_profiles
+from tallyhouse.segments.profiles import UNKNOWN_SEGMENT, cluster_profiles
 from tallyhouse.silver.movement import IDLE_DAYS
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.stock.slow_moving import IS_SLOW, SlowMovingRule
@@ -31,17 +33,11 @@ def segment_summary(clustered: DataFrame) -> DataFrame:
 def slow_moving_rows(features: DataFrame, rule: SlowMovingRule) -> DataFrame:
     """The table's rows. The counts per flag and per segment are logged on the way."""
     clustered = flag_and_cluster(features, rule)
-    segment = F.lit("unknown")
-    for cluster in sorted(segment_summary(clustered).collect()):
+    clusters = segment_summary(clustered).collect()
+    _log_counts(clusters)
+    segment = F.lit(UNKNOWN_SEGMENT)
+    for cluster in clusters:
         segment = F.when(F.col("cluster_id") == cluster.cluster_id, cluster.demand_segment).otherwise(segment)
-        log.info(
-            "Cluster %d (%s): %d product-months, %d slow moving and %d not",
-            cluster.cluster_id,
-            cluster.demand_segment,
-            cluster.product_months,
-            cluster.slow_months,
-            cluster.product_months - cluster.slow_months,
-        )
     return clustered.select(
         "periode_bulan",
         "id_produk",
@@ -66,3 +62,12 @@ def build_slow_moving(features: DataFrame, rule: SlowMovingRule, silver: Layer)
         log.warning("%s was not written: there are no movement features. Load and build silver first.", SLOW_MOVING)
         return rows
     return store_slow_moving(rows, silver)
+
+
+def _log_counts(clusters: Sequence[Row]) -> None:
+    per_segment = Counter()
+    for cluster in clusters:
+        per_segment[cluster.demand_segment] += cluster.product_months
+    slow = sum(cluster.slow_months for cluster in clusters)
+    log.info("Rows per flag: %d slow moving, %d not", slow, per_segment.total() - slow)
+    log.info("Rows per segment: %s", ", ".join(f"{rows} {name}" for name, rows in sorted(per_segment.items())))

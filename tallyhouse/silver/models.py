@@ -12,7 +12,6 @@ from tallyhouse.silver.products import product_dimension
 from tallyhouse.silver.receipts import orders_with_receipts
 from tallyhouse.silver.stock_value import monthly_stock_value
 from tallyhouse.sources import Tables
-from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.warehouse import Layer
 
 FEATURES = "silver_fitur_movement_bulanan"
@@ -66,11 +65,6 @@ class SilverViews(dict[str, DataFrame]):
         return self[name]
 
 
-def silver_views(spark: SparkSession, data_dir: str) -> SilverViews:
-    """The silver models over the extracts in ``data_dir``, without storing anything."""
-    return SilverViews(Extracts(spark, data_dir))
-
-
 def build_silver(bronze: Tables, silver: Layer) -> dict[str, DataFrame]:
     """Replace all silver tables, each after the silver tables that it reads, and return them as stored."""
     stored: dict[str, DataFrame] = {}

@@ -1,18 +1,20 @@
 """Building silver tables straight from a folder of extracts.
 
-Each job replaces its table in ``warehouse``, or in a scratch one, and returns it as stored.
+Each ``silver_`` job replaces its table in ``warehouse``, or in a scratch one, and returns it as stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.inputs import bronze_tables, silver_tables
 from tallyhouse.silver import movement, products
-from tallyhouse.silver.models import FEATURES, build_silver, content_report, silver_views
+from tallyhouse.silver.models import FEATURES, SilverViews, build_silver, content_report
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def _rebuild(model: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
-    return (warehouse or Warehouse.scratch(spark)).silver.replace(model, silver_views(spark, data_dir)[model])
+    rows = SilverViews(Extracts(spark, data_dir))[model]
+    return (warehouse or Warehouse.scratch(spark)).silver.replace(model, rows)
 
 
 def silver_build_all(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -94,10 +96,10 @@ def silver_fitur_movement_bulanan(spark: SparkSession, data_dir: str, warehouse:
 
 def outgoing_movement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The move lines behind the monthly features; a weight above 1 shows where repeated rows inflate them."""
-    extracts = Extracts(spark, data_dir)
-    return movement.outgoing_lines(extracts["stock_move_line"], movement.delivered_moves_of(extracts))
+    bronze = bronze_tables(spark, data_dir)
+    return movement.outgoing_lines(bronze["stock_move_line"], movement.delivered_moves_of(bronze))
 
 
 def product_labels(spark: SparkSession, data_dir: str, language: str = "en_US") -> DataFrame:
     """Readable product names and labels, taken out of the ERP's translation maps."""
-    return products.product_labels(silver_views(spark, data_dir)["silver_products"], language)
+    return products.product_labels(silver_tables(spark, data_dir)["silver_products"], language)

@@ -7,27 +7,31 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import EXTRACTS, PLAN_AMOUNTS
 
+# By default a file stream skips a file whose timestamp lies a week behind the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Extracts:
-    """The extracts in ``folder``. The two plans are handed out as tables of their own."""
+    """The extracts in ``folder``. The two plans are handed out as tables of their own.
+
+    A table has its declared columns, which spares Spark a job to find them, or with ``all_columns``
+    whatever columns and types its files have.
+    """
 
     spark: SparkSession
     folder: str
+    all_columns: bool = False
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table with its declared columns, which spares Spark a job to find them."""
         if name in PLAN_AMOUNTS:
             return self["plan_sheet"].where(F.col("sheet") == name).select("month", PLAN_AMOUNTS[name])
-        return self.spark.read.schema(EXTRACTS[name]).parquet(self._path(name))
-
-    def with_all_columns(self, name: str) -> DataFrame:
-        """The table with whatever columns and types its files have."""
-        return self[name] if name in PLAN_AMOUNTS else self.spark.read.parquet(self._path(name))
+        reader = self.spark.read if self.all_columns else self.spark.read.schema(EXTRACTS[name])
+        return reader.parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream, which also picks up files that arrive later."""
-        reader = self.spark.readStream.schema(EXTRACTS[name])
+        """The table's declared columns as a stream, which also picks up files that arrive later."""
+        reader = self.spark.readStream.schema(EXTRACTS[name]).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a plain path only if it is a folder; a pattern may match a single file too.

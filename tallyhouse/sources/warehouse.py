@@ -75,6 +75,12 @@ class Warehouse:
             for layer in ("bronze", "silver", "gold", "audit", "live")
         )
 
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str) -> "Warehouse | None":
+        """The warehouse in ``folder``, if a silver layer was built there."""
+        warehouse = cls(spark, folder)
+        return warehouse if StoragePath(spark, warehouse.silver.location).exists() else None
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder, for a job that was given none."""

@@ -1,4 +1,4 @@
-"""Stock reports computed straight from a folder of extracts."""
+"""Stock reports from a warehouse or a folder of extracts."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,16 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import AS_OF, HISTORY_START
-from tallyhouse.silver.models import FEATURES, silver_views
+from tallyhouse.inputs import bronze_tables, silver_tables
+from tallyhouse.silver.models import FEATURES
 from tallyhouse.silver.movement import IDLE_DAYS, PRODUCT_MONTH, TOTAL_QTY
-from tallyhouse.sources.extracts import Extracts
 from tallyhouse.stock import aging, backorders, balances, on_hand, slow_moving
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
 
 def slow_moving_kpi(spark: SparkSession, data_dir: str, rule: SlowMovingRule = STANDARD_RULE) -> DataFrame:
     """Each product-month with a sale, flagged as slow moving or not, with the reason."""
-    return rule.flag(silver_views(spark, data_dir)[FEATURES].select(*PRODUCT_MONTH, TOTAL_QTY, IDLE_DAYS))
+    return rule.flag(silver_tables(spark, data_dir)[FEATURES].select(*PRODUCT_MONTH, TOTAL_QTY, IDLE_DAYS))
 
 
 def slow_moving_summary(spark: SparkSession, data_dir: str, rule: SlowMovingRule = STANDARD_RULE) -> DataFrame:
@@ -31,7 +31,7 @@ def slow_moving_dense(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Slow-moving flags for every month since a product's first sale, also those without sales."""
-    return slow_moving.dense_flags(silver_views(spark, data_dir)[FEATURES], rule, since, as_of)
+    return slow_moving.dense_flags(silver_tables(spark, data_dir)[FEATURES], rule, since, as_of)
 
 
 def slow_moving_streaks(
@@ -47,7 +47,7 @@ def slow_moving_streaks(
 
 def slow_stock_by_category(spark: SparkSession, data_dir: str, rule: SlowMovingRule = STANDARD_RULE) -> DataFrame:
     """Each month's stock value and its slow-moving part, by product category."""
-    silver = silver_views(spark, data_dir)
+    silver = silver_tables(spark, data_dir)
     flagged = rule.flag(silver[FEATURES])
     return slow_moving.slow_stock_by_category(silver["silver_stock_value"], flagged, silver["silver_products"])
 
@@ -60,36 +60,36 @@ def stock_cover(
     idle_days: int = STANDARD_RULE.recency_days,
 ) -> DataFrame:
     """How many months each product's stock on hand lasts, and how long it has gone unsold."""
-    stock = on_hand.internal_stock(Extracts(spark, data_dir)["stock_quant"])
-    return on_hand.months_of_cover(stock, silver_views(spark, data_dir)[FEATURES], as_of, months, idle_days)
+    stock = on_hand.internal_stock(bronze_tables(spark, data_dir)["stock_quant"])
+    return on_hand.months_of_cover(stock, silver_tables(spark, data_dir)[FEATURES], as_of, months, idle_days)
 
 
 def inventory_value_month_end(
     spark: SparkSession, data_dir: str, since: date = HISTORY_START, as_of: date = AS_OF
 ) -> DataFrame:
     """Each product's quantity and value at the end of every month, rolled forward from its layers."""
-    return balances.month_end_balances(Extracts(spark, data_dir)["stock_valuation_layer"], since, as_of)
+    return balances.month_end_balances(bronze_tables(spark, data_dir)["stock_valuation_layer"], since, as_of)
 
 
 def inventory_turnover(
     spark: SparkSession, data_dir: str, since: date = HISTORY_START, as_of: date = AS_OF
 ) -> DataFrame:
     """How much of each category's stock value is issued per month."""
-    return balances.turnover_by_category(Extracts(spark, data_dir)["stock_valuation_layer"], since, as_of)
+    return balances.turnover_by_category(bronze_tables(spark, data_dir)["stock_valuation_layer"], since, as_of)
 
 
 def stock_aging(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, bands: Sequence[int] = aging.AGE_BANDS
 ) -> DataFrame:
     """The remaining stock of each category, by how long ago it was received."""
-    return aging.value_by_age(silver_views(spark, data_dir)["silver_stock_valuation"], as_of, bands)
+    return aging.value_by_age(silver_tables(spark, data_dir)["silver_stock_valuation"], as_of, bands)
 
 
 def backorder_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transfer traced through its backorders to the original one."""
-    return backorders.chain_roots(Extracts(spark, data_dir)["stock_picking"])
+    return backorders.chain_roots(bronze_tables(spark, data_dir)["stock_picking"])
 
 
 def backorder_split_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer that was split into backorders: whether it is complete, and how late as a whole."""
-    return backorders.split_deliveries(Extracts(spark, data_dir)["stock_picking"])
+    return backorders.split_deliveries(bronze_tables(spark, data_dir)["stock_picking"])

@@ -14,7 +14,13 @@ _EDGE_DAYS = (
     "2025-12-02 2025-12-30 2025-12-31 2026-01-01"
 ).split()
 _CLOCKS = ("00:00:00", "02:30:00", "12:00:00.5", "12:00:00.500900", "23:59:59", "23:59:59.999999")
-_BAD_TIMES = ("2025-02-30 10:00:00", "2025-11-05", "2025-11-05T10:00:00", "2025-11-05 24:00:00", "2025-11-05 10:00:00\n")
+_BAD_TIMES = (
+    "2025-02-30 10:00:00",
+    "2025-11-05",
+    "2025-11-05T10:00:00",
+    "2025-11-05 24:00:00",
+    "2025-11-05 10:00:00\n",
+)
 _BAD_NUMBERS = ("nan", "inf", "5d", "1,5", " 5", "1e999", "0x10", "٣", "5\n", ".")
 _ODD_IDS = ("{}.0", " {} ", "+{}", "00{}", "{}.7", "{}e0", "#{}", "{}\t", "-1", "9223372036854775808")
 _LABELS = ("West", "west", "West ", "Île Varne", "～", "\U0001f600", "", None)

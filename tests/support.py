@@ -30,11 +30,12 @@ def write_extracts(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path | str, table: str, rows: Sequence[Mapping]) -> None:
+def add_file(folder: Path | str, table: str, rows: Sequence[Mapping]) -> Path:
     """Let one more file of ``table`` arrive."""
-    target = Path(folder) / f"{table}.parquet"
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), target / f"{uuid.uuid4().hex}.parquet")
+    path = Path(folder) / f"{table}.parquet" / f"{uuid.uuid4().hex}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), path)
+    return path
 
 
 def raw_table(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:

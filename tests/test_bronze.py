@@ -102,7 +102,9 @@ def test_csv_cells_arrive_unchanged(spark, tmp_path, warehouse):
     assert_rows(warehouse.bronze["target_penjualan"], expected)
 
 
-@pytest.mark.parametrize("content", [None, "target_sales,month\n5,2024-01-01\n", "month,target_sales\n2024-01-01,1,250\n"])
+@pytest.mark.parametrize(
+    "content", [None, "target_sales,month\n5,2024-01-01\n", "month,target_sales\n2024-01-01,1,250\n"]
+)
 def test_a_missing_or_malformed_csv_is_reported(spark, tmp_path, warehouse, content):
     paths = {"target_penjualan": str(tmp_path / "targets.csv"), "alokasi_anggaran": str(tmp_path / "budgets.csv")}
     Path(paths["alokasi_anggaran"]).write_text("month,budget\n2024-01-01,5\n")

@@ -111,13 +111,15 @@ def test_a_word_may_differ_in_case_and_outer_spaces_only(spark):
 
 def test_translation_falls_back_to_the_first_entry_and_to_plain_text(spark):
     names = ["{'id_ID': 'Meja', 'en_US': 'Desk'}", "{'id_ID': 'Kursi'}", "Lamp", "{broken", ""]
-    assert read(spark, lambda name: cells.translation(name, "en_US"), names) == ["Desk", "Kursi", "Lamp", "{broken", None]
+    english = read(spark, lambda name: cells.translation(name, "en_US"), names)
+    assert english == ["Desk", "Kursi", "Lamp", "{broken", None]
 
 
 def test_a_period_covers_whole_days(spark):
     period = Period(date(2025, 12, 31), 90)
-    times = ["2025-10-02 23:59:59.9", "2025-10-03 00:00:00", "2025-12-31 23:59:59.9", "2026-01-01 00:00:00", "2025-11-01"]
-    assert read(spark, period.holds_text, times) == [False, True, True, False, False]
+    inside = ["2025-10-03 00:00:00", "2025-12-31 23:59:59.9"]
+    outside = ["2025-10-02 23:59:59.9", "2026-01-01 00:00:00", "2025-11-01"]
+    assert read(spark, period.holds_text, inside + outside) == [True, True, False, False, False]
     assert period.with_previous().start == date(2025, 7, 5)
     with pytest.raises(ValueError, match="at least one day"):
         Period(date(2025, 12, 31), 0)

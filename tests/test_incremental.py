@@ -29,8 +29,9 @@ FAR_ID = 3 * IDS_PER_BLOCK
 
 def versions(spark, *changes: tuple[int, str, int]):
     """One order version for each ``(id, state, day of the change)``."""
+    ordered = {"date_order": "2024-01-01 00:00:00"}
     rows = (
-        {"id": str(key), "state": state, "date_order": "2024-01-01 00:00:00", "write_date": f"2024-02-{day:02} 00:00:00"}
+        {"id": str(key), "state": state, "write_date": f"2024-02-{day:02} 00:00:00", **ordered}
         for key, state, day in changes
     )
     return order_versions(raw_table(spark, "sale_order", *rows))

@@ -59,7 +59,8 @@ def test_a_fit_is_as_good_as_that_of_spark_ml_and_ignores_the_partitioning(spark
 
 def test_counts_shrink_to_the_number_of_distinct_points(spark):
     fits = Points(frame_of(spark, [(0, 0), (0, 0), (1e-9, 0)]), AXES).fit(range(1, 7), seed=1)
-    assert {count: sorted(cluster.size for cluster in fit.clusters) for count, fit in fits.items()} == {1: [3], 2: [1, 2]}
+    sizes = {count: sorted(cluster.size for cluster in fit.clusters) for count, fit in fits.items()}
+    assert sizes == {1: [3], 2: [1, 2]}
     assert Points(frame_of(spark, []), AXES).fit([3], seed=1) == {}
 
 
@@ -79,7 +80,8 @@ def test_refining_repeats_lloyd_exactly_and_leaves_an_empty_centre(spark, max_pa
     assert np.allclose(refined.means, centres)
     for cluster_id, cluster in enumerate(refined.clusters):
         own = points[owners == cluster_id]
-        assert (cluster.size, cluster.cost_at_mean) == (len(own), pytest.approx(((own - centres[cluster_id]) ** 2).sum()))
+        assert cluster.size == len(own)
+        assert cluster.cost_at_mean == pytest.approx(((own - centres[cluster_id]) ** 2).sum())
 
 
 def test_ties_go_to_the_lowest_centre(spark):

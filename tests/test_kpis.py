@@ -17,9 +17,11 @@ def orders(spark, *rows: tuple[str, float | None, str | None]):
 
 
 def test_the_largest_target_of_a_month_holds_and_only_a_positive_one_gives_a_ratio(spark):
-    sales = orders(spark, ("2024-01", 60, "sale"), ("2024-01", 40, "done"), ("2024-01", 9, "Sale"), ("2024-05", 9, "sale"))
+    ignored = [("2024-01", 9, "Sale"), ("2024-05", 9, "sale")]
+    sales = orders(spark, ("2024-01", 60, "sale"), ("2024-01", 40, "done"), *ignored)
     planned = [(month("2024-01"), 80), (month("2024-01").replace(day=15), 100), (month("2024-02"), 50)]
-    targets = small_frame(spark, [*planned, (month("2024-03"), 0), (None, 5)], "periode_bulan date, target_penjualan double")
+    unusable = [(month("2024-03"), 0), (None, 5)]
+    targets = small_frame(spark, planned + unusable, "periode_bulan date, target_penjualan double")
     assert_rows(
         monthly.sales_achievement(sales, targets),
         [
@@ -33,7 +35,8 @@ def test_the_largest_target_of_a_month_holds_and_only_a_positive_one_gives_a_rat
 def test_the_budget_goal_is_an_upper_limit(spark):
     purchases = orders(spark, ("2024-01", 90, "purchase"), ("2024-02", 91, "done"), ("2024-01", 9, "to approve"))
     planned = [(month("2024-01"), 100), (month("2024-02"), 100)]
-    adherence = monthly.budget_adherence(purchases, small_frame(spark, planned, "periode_bulan date, jumlah_anggaran double"))
+    budgets = small_frame(spark, planned, "periode_bulan date, jumlah_anggaran double")
+    adherence = monthly.budget_adherence(purchases, budgets)
     assert_rows(adherence.select("ratio", "goal_met"), [(0.9, True), (0.91, False)])
 
 
@@ -47,7 +50,7 @@ def test_conversion_with_and_without_cancelled_quotations(spark, count_cancelled
 def test_a_delivery_is_on_time_up_to_the_promised_second(spark):
     promise = datetime(2024, 1, 10)
     receipts = [(promise, 1), (datetime(2024, 1, 11, 12), 2), (None, 1), (promise, 0)]
-    columns = "id_vendor bigint, po_date_planned timestamp_ntz, receipt_done_max timestamp_ntz, receipt_docs_count bigint"
+    columns = "id_vendor int, po_date_planned timestamp_ntz, receipt_done_max timestamp_ntz, receipt_docs_count int"
     purchases = small_frame(spark, [(None, promise, *receipt) for receipt in receipts], columns)
     assert_rows(vendors.on_time_by_vendor(purchases), [(None, 3, 1, 1, 1 / 3, False, 1.5)])
 
@@ -55,7 +58,8 @@ def test_a_delivery_is_on_time_up_to_the_promised_second(spark):
 def test_a_gap_or_an_unknown_month_ends_a_run_of_missed_goals(spark):
     history = {"2023-12": 0.5, "2024-01": 0.6, "2024-03": 0.4, "2024-04": None, "2024-05": 0.2, "2024-06": 0.9}
     rows = [("kpi", month(period), ratio, ratio and ratio >= 0.7) for period, ratio in history.items()]
-    trend = monthly.month_over_month(small_frame(spark, rows, "kpi string, periode_bulan date, ratio double, goal_met boolean"))
+    overview = small_frame(spark, rows, "kpi string, periode_bulan date, ratio double, goal_met boolean")
+    trend = monthly.month_over_month(overview)
     assert [tuple(row) for row in trend.orderBy("periode_bulan").select("change", "months_missed").collect()] == [
         (None, 1),
         (0.1, 2),

@@ -3,9 +3,10 @@
 import pytest
 
 from tallyhouse.dashboards import queries as dashboards
+from tallyhouse.inputs import silver_tables
 from tallyhouse.kpi import queries as kpi
 from tallyhouse.quality import checks, rules
-from tallyhouse.silver.models import FEATURES, silver_views
+from tallyhouse.silver.models import FEATURES
 from tallyhouse.silver.movement import movement_features
 from tallyhouse.silver.receipts import orders_with_receipts
 from tests.support import assert_rows, executed_plan, month, settings
@@ -72,7 +73,7 @@ def test_the_kpis_need_no_python_no_cross_join_no_broadcast_and_no_single_task(s
 
 
 def test_each_key_of_a_move_line_is_parsed_once(spark, small_extracts):
-    plan = executed_plan(silver_views(spark, small_extracts)[FEATURES])
+    plan = executed_plan(silver_tables(spark, small_extracts)[FEATURES])
     assert [plan.count(f"RLIKE({cell}#") for cell in ("trim(move_id", "trim(product_id", "date")] == [1, 1, 1]
 
 
@@ -93,4 +94,4 @@ def test_all_dimensions_are_ranked_from_one_scan_with_a_limit_in_each_task(spark
 def test_all_tests_of_a_table_share_one_scan(spark, small_extracts):
     table_checks = checks.by_source(rules.ALL_CHECKS)["silver_sales"]
     assert len(table_checks) == 6
-    assert len(scans(executed_plan(checks.outcomes(table_checks, silver_views(spark, small_extracts))))) == 1
+    assert len(scans(executed_plan(checks.outcomes(table_checks, silver_tables(spark, small_extracts))))) == 1

@@ -3,19 +3,19 @@
 import pytest
 
 from tallyhouse.bronze.load import BRONZE_TABLES, LoadFailed, extract_sources
+from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.refresh import KPI_TABLE, refresh
 from tallyhouse.segments.table import SLOW_MOVING
 from tallyhouse.session import SPARK_ERRORS, scratch_name
 from tallyhouse.silver.models import MODELS
-from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.warehouse import Layer, TableNotBuilt, Warehouse
 from tallyhouse.sql_specs import statement
-from tests.support import assert_matches_sql, stopping
+from tests.support import assert_matches_sql, local_path, stopping
 
 
 def test_a_stopped_refresh_is_continued_from_the_stored_tables_alone(spark, small_extracts, warehouse):
     with stopping(Layer, "replace", when=lambda _, table, rows: table == SLOW_MOVING):
-        refresh(extract_sources(Extracts(spark, small_extracts)), warehouse)
+        refresh(extract_sources(spark, small_extracts), warehouse)
     assert KPI_TABLE not in warehouse.gold
 
     unknown_to_the_catalog = Warehouse(spark, warehouse.root, scratch_name())
@@ -28,7 +28,7 @@ def test_a_stopped_refresh_is_continued_from_the_stored_tables_alone(spark, smal
 
 def test_silver_is_not_built_on_an_incomplete_load(spark, tmp_path, warehouse):
     with pytest.raises(LoadFailed, match="stock_move"):
-        refresh(extract_sources(Extracts(spark, str(tmp_path)), ["stock_move"]), warehouse)
+        refresh(extract_sources(spark, str(tmp_path), ["stock_move"]), warehouse)
     assert not any(table in warehouse.silver for table in MODELS)
 
 
@@ -45,3 +45,27 @@ def test_a_table_whose_write_broke_off_is_not_handed_out_until_it_is_replaced(sp
         warehouse.silver["numbers"]
     assert not spark.catalog.tableExists(warehouse.silver.catalog_name("numbers"))
     assert warehouse.silver.replace("numbers", spark.range(5)).count() == warehouse.silver["numbers"].count() == 5
+
+
+@pytest.fixture(scope="module")
+def refreshed(spark, hostile_extracts) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    refresh(extract_sources(spark, hostile_extracts), warehouse, stages=["bronze", "silver", "segments"])
+    return warehouse
+
+
+@pytest.mark.parametrize(
+    ("name", "layers"),
+    [
+        ("kpi_month_over_month", {"silver"}),
+        ("slow_moving_streaks", {"silver"}),
+        ("segment_transitions", {"silver"}),
+        ("dq_monthly_assertions", {"silver"}),
+        ("stock_cover", {"bronze", "silver"}),
+        ("dq_parse_loss", {"bronze"}),
+    ],
+)
+def test_a_report_on_a_warehouse_reads_its_stored_tables(spark, refreshed, hostile_extracts, name, layers):
+    report = all_jobs()[name](spark, refreshed.root)
+    assert {local_path(path).parents[1].name for path in report.inputFiles()} == layers
+    assert_matches_sql(report, statement(name), hostile_extracts)

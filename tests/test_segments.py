@@ -62,7 +62,8 @@ def test_clear_patterns_get_their_names_and_are_reported(spark, warehouse, caplo
     segments = ["frequent_small"] * 2 + ["rare_bulk"] * 2 + ["balanced_regular"] * 2
     expected = [(product, segment, int(product == 0)) for product, segment in enumerate(segments)]
     assert_rows(table.select("id_produk", "demand_segment", "is_slow_moving_kpi"), expected)
-    assert "(frequent_small): 2 product-months, 1 slow moving and 1 not" in caplog.text
+    assert "Rows per flag: 1 slow moving, 5 not" in caplog.text
+    assert "Rows per segment: 2 balanced_regular, 2 frequent_small, 2 rare_bulk" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -90,6 +91,11 @@ def test_equal_rows_form_one_cluster_with_constant_features(spark):
     assert_rows(assigned.select("cluster_id", *COORDINATES).distinct(), [(0, 0.0, 0.0, 0.0, 0.0)])
 
 
+def test_a_quantity_whose_total_overflows_does_not_stop_the_fit(spark):
+    features = features_of(spark, (2, 1e308), (20, 1.0), (40, 2.0))
+    assert_rows(DemandModel.fit(features).assign(features).select("id_produk", "cluster_id"), [(0, 0), (1, 1), (2, 2)])
+
+
 def test_without_features_nothing_is_written(spark, empty_extracts, warehouse, caplog):
     assert queries.silver_slow_moving_bulanan(spark, empty_extracts, warehouse).isEmpty()
     assert SLOW_MOVING not in warehouse.silver

@@ -20,20 +20,27 @@ def test_an_order_needs_an_id_and_a_date_but_nothing_else(spark):
     orders = raw_table(
         spark,
         "sale_order",
-        {"id": "5000000000", "name": "", "date_order": "2024-01-31 10:00:00.9", "amount_total": "1e3", "state": " Sale"},
+        {"id": "5000000000", "name": "", "date_order": "2024-01-31 10:00:00.9", "amount_total": "1e3", "state": " X"},
         {"id": "5.0", "date_order": "2024-01-31 10:00:00", "amount_total": "1,5"},
         {"id": "", "date_order": "2024-01-31 10:00:00"},
         {"id": "7", "date_order": "2024-01-31"},
     )
     ten = datetime(2024, 1, 31, 10)
     cleaned = typed.SALES.clean(orders.withColumn("further_column", F.lit("x")))
-    assert_rows(cleaned, [(5_000_000_000, "", ten, 1000.0, " Sale"), (None, None, ten, None, None)])
+    assert_rows(cleaned, [(5_000_000_000, "", ten, 1000.0, " X"), (None, None, ten, None, None)])
 
 
 def test_movement_features_count_every_path_to_a_finished_delivery(spark):
     kinds = raw_table(spark, "stock_picking_type", {"id": " 1", "code": "OUTGOING "}, {"id": "2", "code": "incoming"})
-    transfers = [("10", "1", "Done"), ("11", "1", "done"), ("11", "1", "done"), ("12", "2", "done"), ("13", "1", "draft")]
-    pickings = raw_table(spark, "stock_picking", *({"id": i, "picking_type_id": t, "state": s} for i, t, s in transfers))
+    pickings = raw_table(
+        spark,
+        "stock_picking",
+        {"id": "10", "picking_type_id": "1", "state": "Done"},
+        {"id": "11", "picking_type_id": "1", "state": "done"},
+        {"id": "11", "picking_type_id": "1", "state": "done"},
+        {"id": "12", "picking_type_id": "2", "state": "done"},
+        {"id": "13", "picking_type_id": "1", "state": "draft"},
+    )
     links = [("1", "10.0"), ("2", "11"), ("2", "11.7"), ("3", "12"), ("4", "13"), ("5", "")]
     moves = raw_table(spark, "stock_move", *({"id": move, "picking_id": picking} for move, picking in links))
     lines = raw_table(
@@ -82,7 +89,8 @@ def test_the_latest_layer_by_millisecond_then_id_gives_the_stock_value(spark):
         ("13", "2", "2024-01-01 10:00:00", "5"),
         ("14", "2", "2024-01-01 11:00:00", "-3"),
     ]
-    valuation = typed.VALUATION.clean(raw_table(spark, "stock_valuation_layer", *(dict(zip(cells, row)) for row in layers)))
+    bronze = raw_table(spark, "stock_valuation_layer", *(dict(zip(cells, row)) for row in layers))
+    valuation = typed.VALUATION.clean(bronze)
     assert_rows(monthly_stock_value(valuation), [(date(2024, 1, 1), 1, 2.0), (date(2024, 1, 1), 2, 0.0)])
 
 

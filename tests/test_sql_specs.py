@@ -3,10 +3,14 @@
 import pytest
 
 from tallyhouse.jobs import all_jobs
+from tallyhouse.session import run_concurrently
 from tallyhouse.sql_specs import spec_files, statement
 from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", [name for name in all_jobs() if name in spec_files()])
-def test_job_matches_its_statement(spark, any_extracts, name):
-    assert_matches_sql(all_jobs()[name](spark, any_extracts), statement(name), any_extracts)
+def test_job_matches_its_statement(spark, sample_extracts, hostile_extracts, empty_extracts, name):
+    def compare(extracts: str) -> None:
+        assert_matches_sql(all_jobs()[name](spark, extracts), statement(name), extracts)
+
+    run_concurrently(spark, compare, [sample_extracts, hostile_extracts, empty_extracts])

@@ -1,5 +1,8 @@
 """The streaming jobs give the batch result whatever the batches are and wherever they were stopped."""
 
+import os
+import time
+
 import pytest
 
 from tallyhouse.sources.partitioned import PartitionedTable
@@ -49,6 +52,14 @@ def test_batches_restarts_and_a_replay_change_nothing(spark, tmp_path, warehouse
         assert_matches_sql(job(spark, extracts, warehouse), statement(job.__name__), extracts)
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_path, warehouse):
+    extracts = write_extracts(tmp_path / "extracts", stock_move_line=[{"id": "1"}])
+    queries.stream_move_line_cleaning(spark, extracts, warehouse)
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(add_file(extracts, "stock_move_line", [{"id": "2"}]), (a_year_ago, a_year_ago))
+    assert_rows(queries.stream_move_line_cleaning(spark, extracts, warehouse).select("id_move_line"), [(1,), (2,)])
+
+
 def test_a_late_line_is_added_once_and_can_clear_a_flag(spark, tmp_path, warehouse):
     extracts = write_extracts(tmp_path / "extracts", stock_move_line=[move_line("2020-01-01", "4")], **deliveries("1"))
     first = queries.stream_slow_moving(spark, extracts, warehouse)
