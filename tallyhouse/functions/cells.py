@@ -4,7 +4,8 @@ Spark's casts are forgiving: they accept ' 5 ', '5d', 'nan' or a bare year. Each
 checks the shape of the whole cell first, and gives null for anything else. The check also keeps
 dirty cells away from ``try_cast``, which pays for a Java exception on every failure.
 
-A reader takes the name of a text column and stays inside whole-stage code generation.
+A reader takes the name of a text column and stays inside whole-stage code generation. It is written
+as SQL text, which takes one call into the JVM where the Column API would take one per operator.
 """
 
 import re
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 
 Reader = Callable[[str], Column]
 
-# The shapes of readable cells.
-_INTEGER = r"[+-]?[0-9]++"
-_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+# The shapes of readable cells. They avoid backslashes, whose meaning in SQL text depends on a session setting.
+_INTEGER = "[+-]?[0-9]++"
+_NUMBER = "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:[.][0-9]{1,6})?"
+_END = "(?!(?s:.))"
 
 # Nearly all numbers look like this. They can't overflow, so they skip the range check.
-_SHORT_NUMBER = r"[+-]?[0-9]{1,18}+(?:\.[0-9]*+)?"
+_SHORT_NUMBER = "[+-]?[0-9]{1,18}+(?:[.][0-9]*+)?"
 
 _DATE_WIDTH = len("yyyy-MM-dd")
 _SECOND_WIDTH = len("yyyy-MM-dd HH:mm:ss")
@@ -117,7 +119,7 @@ def translation(name: str, language: str) -> Column:
 
 def _matches(cell: str, shape: str) -> str:
     """Many cells are empty, and comparing is far cheaper than starting a match."""
-    return rf"({cell} != '' AND {cell} RLIKE r'^{shape}\z')"
+    return f"({cell} != '' AND {cell} RLIKE '^{shape}{_END}')"
 
 
 def _integer(cell: str) -> Column:

@@ -139,4 +139,5 @@ def _rows(source: Source, tables: Tables) -> DataFrame:
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as SQL. Anything but plain words goes in hexadecimal, since escapes depend on a session setting."""
+    return f"'{text}'" if text.isidentifier() else f"string(X'{text.encode().hex()}')"

@@ -2,8 +2,8 @@
 
 A move line is a sale if it is done and its move belongs to a done transfer of an outgoing type.
 The extracts repeat rows and ids, and a line counts once for every path through those four tables.
-Joining them row by row would multiply the copies, so each hop is reduced to one row per id with
-the number of paths behind it, and lines are aggregated with that number as their weight.
+Joining them row by row would multiply the copies, so transfers and moves are reduced to one row per
+id with the number of paths behind it, and lines are aggregated with that number as their weight.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -52,9 +52,8 @@ def delivered_moves(moves: DataFrame, pickings: DataFrame, picking_types: DataFr
     outgoing_types = typed_rows(picking_types.where(is_word("code", "outgoing")), _TYPE)
     done_pickings = typed_rows(pickings.where(is_word("state", "done")), _PICKING, required=list(_PICKING))
     typed_moves = typed_rows(moves, _MOVE, required=["move_id"]).fillna({"picking_id": NO_PICKING})
-    type_weights = outgoing_types.groupBy("type_id").agg(F.count("*").alias("weight"))
-    deliveries = _inherit_weights(done_pickings, type_weights, child="picking_id", parent="type_id")
-    return _inherit_weights(typed_moves, deliveries, child="move_id", parent="picking_id")
+    deliveries = done_pickings.join(outgoing_types, "type_id").groupBy("picking_id").agg(F.count("*").alias("weight"))
+    return lookup_join(typed_moves, deliveries, "picking_id").groupBy("move_id").agg(F.sum("weight").alias("weight"))
 
 
 def delivered_moves_of(bronze: Tables) -> DataFrame:
@@ -128,7 +127,3 @@ def totals_of(features: DataFrame, *kept: str) -> DataFrame:
 def last_movement_date() -> Column:
     """The day of the latest movement behind a feature row."""
     return F.date_sub(F.add_months("periode_bulan", 1), F.col(IDLE_DAYS))
-
-
-def _inherit_weights(children: DataFrame, parents: DataFrame, child: str, parent: str) -> DataFrame:
-    return lookup_join(children, parents, parent).groupBy(child).agg(F.sum("weight").alias("weight"))

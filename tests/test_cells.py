@@ -50,11 +50,11 @@ def read(spark, reader, texts):
     return [value for (value,) in frame.select(reader("odd. name")).collect()]
 
 
-@pytest.mark.parametrize("ansi", [True, False])
+@pytest.mark.parametrize("legacy", [False, True])
 @pytest.mark.parametrize("reader", EXAMPLES)
-def test_reader_examples(spark, reader, ansi):
+def test_reader_examples(spark, reader, legacy):
     examples = {**EXAMPLES[reader], None: None}
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with settings(spark, {"spark.sql.ansi.enabled": not legacy, "spark.sql.parser.escapedStringLiterals": legacy}):
         assert dict(zip(examples, read(spark, reader, examples))) == examples
 
 
