@@ -1,4 +1,4 @@
-"""Loading extracts, database tables and plan files into bronze."""
+"""Loading extracts, database tables and plan files into bronze. The malformed files are made up for the tests."""
 
 from datetime import date, datetime
 from decimal import Decimal

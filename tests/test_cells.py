@@ -13,6 +13,7 @@ from tests.support import settings
 
 NOON = datetime(2024, 2, 29, 12, 0, 5)
 
+# Made-up cells, many of them deliberately corrupted, and what each must read as.
 EXAMPLES = {
     cells.text: {"a": "a", " ": " ", "": None},
     cells.integer: {

@@ -1,12 +1,14 @@
-"""Where intermediate results are kept."""
+"""Where intermediate results are kept, and that they outlive the executors."""
 
 from unittest import mock
 
 import pytest
 
+from tallyhouse.jobs import all_jobs
 from tallyhouse.session import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import local_path
+from tallyhouse.sql_specs import statement
+from tests.support import assert_matches_sql, local_path
 
 
 def test_checkpoints_and_scratch_tables_lie_in_the_configured_shared_folder(spark):
@@ -25,3 +27,19 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_stand_in():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster)
     cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
+def lose_all_executor_data(spark) -> None:
+    """Forget every cached block and every shuffle output, as Spark does for an executor that has died."""
+    for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+        rdd.unpersist(True)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.parametrize("name", ["backorder_chain_roots", "product_sales_bars", "segment_transitions"])
+def test_a_result_with_cut_lineage_survives_the_loss_of_all_executors(spark, hostile_extracts, name):
+    result = all_jobs()[name](spark, hostile_extracts)
+    result.collect()
+    lose_all_executor_data(spark)
+    assert_matches_sql(result, statement(name), hostile_extracts)
