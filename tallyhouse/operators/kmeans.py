@@ -1,33 +1,25 @@
 """K-means over standardized points, as plain DataFrame aggregations.
 
-``pyspark.ml``'s estimator can't start from given centres, fits one k at a time, and seeds from
-per-partition samples, so its result changes with the file layout. Here the seeds come from a grid
-summary that Spark aggregates, and one Lloyd pass over the points serves any number of candidate
-clusterings. Only the summary and one row per centre ever leave the cluster.
+``pyspark.ml``'s estimator can't start from given centres, and it tries one count and one start per
+run, which on heavy-tailed demand can end at several times the best cost. Here one pass over the
+points serves any number of candidate clusterings, and returns one row per centre.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.seeding import seed_centres
+from tallyhouse.operators.seeding import mean_point, seed_centres
 from tallyhouse.session import materialize
 
 Centres = Sequence[Sequence[float]]
 
-MIN_SUMMARY_CELLS = 64
-MAX_SUMMARY_CELLS = 512
 MAX_FIT_PASSES = 300
 SETTLED_SHARE = 0.002
 
-# Ways to put a coordinate into a grid cell, from coarse to exact. Cells widen with the distance
-# from the mean, so outliers get cells of their own without using up the summary.
-_GRIDS = ("rint(asinh({}) * 4)", "rint(asinh({}) * 64)", "rint(asinh({}) * 4096)", "{}")
-
 
 @dataclass(frozen=True)
 class Cluster:
@@ -89,7 +81,6 @@ class Points:
     def __init__(self, frame: DataFrame, coordinates: Sequence[str]) -> None:
         self._coordinates = coordinates
         self._points = materialize(frame.groupBy(*coordinates).agg(F.count("*").alias("weight")))
-        self._mean = f"array({', '.join(f'sum(weight * {name}) / sum(weight)' for name in coordinates)})"
 
     def refine(self, centres: Centres, max_passes: int) -> Clustering:
         """Lloyd's passes from ``centres``, until one moves no point or ``max_passes`` are made."""
@@ -105,15 +96,14 @@ class Points:
 
         No cluster is empty, and the cost never rises with the count.
         """
-        cells = self._summary()
-        if not cells:
+        seeds = seed_centres(self._points, self._coordinates, max(cluster_counts), seed)
+        if not seeds:
             return {}
-        means, weights = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], float)
-        counts = sorted({min(count, len(np.unique(means, axis=0))) for count in cluster_counts})
-        seeds = seed_centres(means, weights, counts[-1], seed)
+        counts = sorted({min(count, max(seeds)) for count in cluster_counts})
         fits = dict(zip(counts, self.settle([seeds[count] for count in counts])))
         for fewer, count in pairwise(counts):
             if fits[count].cost > fits[fewer].cost:
+                # Copies of a centre get no points, so settling moves them to where they lower the cost.
                 spares = [fits[fewer].centres[0]] * (count - fewer)
                 (fits[count],) = self.settle([[*fits[fewer].centres, *spares]])
         return fits
@@ -148,21 +138,6 @@ class Points:
             centres[clustering.empty_clusters[0]] = list(worst)
         return centres
 
-    def _summary(self) -> list[Row]:
-        """Size and mean of the cells that weigh most in the cost, on the coarsest grid that shows enough detail."""
-        influence = F.expr("size * aggregate(mean, 1D, (sum, value) -> sum + value * value)")
-        for grid in _GRIDS:
-            cells = (
-                self._points.groupBy(*(F.expr(grid.format(name)) for name in self._coordinates))
-                .agg(F.count("*").alias("points"), F.sum("weight").alias("size"), F.expr(self._mean).alias("mean"))
-                .select("points", "size", "mean")
-                .orderBy(influence.desc(), "mean")
-                .take(MAX_SUMMARY_CELLS)
-            )
-            if len(cells) >= MIN_SUMMARY_CELLS or all(cell.points == 1 for cell in cells):
-                break
-        return cells
-
     def _assign(self, candidates: Sequence[tuple[Centres, Centres | None]]) -> list[Clustering]:
         """Assign the points to each candidate's centres, and compare with its earlier centres, in one job."""
         choices = ", ".join(self._choice(index, *candidate) for index, candidate in enumerate(candidates))
@@ -170,7 +145,7 @@ class Points:
             self._points.selectExpr("*", f"inline(array({choices}))")
             .groupBy("candidate", "nearest.cluster_id")
             .agg(
-                F.expr(f"{self._mean} AS mean"),
+                mean_point(self._coordinates).alias("mean"),
                 F.expr("sum(weight) AS size"),
                 F.expr("sum(weight * nearest.distance_squared) AS cost"),
                 F.expr("sum(IF(nearest.cluster_id = earlier_id, 0, weight)) AS newcomers"),

@@ -1,27 +1,63 @@
-"""Starting centres for k-means, chosen on a small weighted summary of the points."""
+"""Starting centres for k-means.
+
+One start often ends in a poor optimum, and trying many on all points is too costly. So Spark reduces
+the points to a grid summary of bounded size, and the starts are tried on that.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+MIN_SUMMARY_CELLS = 64
+MAX_SUMMARY_CELLS = 512
 RESTARTS = 16
 MAX_STEPS = 100
 
+# Ways to put a standardized coordinate into a grid cell, from coarse to exact. Cells widen with the
+# distance from the mean, so outliers get cells of their own without using up the summary.
+_GRIDS = ("rint(asinh({}) * 4)", "rint(asinh({}) * 64)", "rint(asinh({}) * 4096)", "{}")
+
+
+def mean_point(coordinates: Sequence[str]) -> Column:
+    """The aggregate that gives the mean of points with a ``weight``, as an array."""
+    return F.expr(f"array({', '.join(f'sum(weight * {name}) / sum(weight)' for name in coordinates)})")
 
-def seed_centres(cells: np.ndarray, weights: np.ndarray, max_count: int, seed: int) -> dict[int, list[list[float]]]:
-    """The best of several k-means++ runs for every count of centres from 1 to ``max_count``.
 
-    Half of the runs extend the best centres of the count before, so the cost can't rise with the
-    count. The centres are sorted, so their numbers don't depend on which of several equally good
-    runs wins. ``cells`` must hold at least ``max_count`` distinct rows.
+def seed_centres(points: DataFrame, coordinates: Sequence[str], max_count: int, seed: int) -> dict[int, list]:
+    """The best of several k-means++ runs for each count up to ``max_count`` or the number of distinct points.
+
+    Half of the runs extend the best centres of the count before. The centres are sorted, so their
+    numbers don't depend on which of several equally good runs wins.
     """
+    summary = _summary(points, coordinates)
+    cells, weights = np.array([cell.mean for cell in summary]), np.array([cell.size for cell in summary], float)
     random = np.random.default_rng(seed)
     best = {0: cells[:0]}
-    for count in range(1, max_count + 1):
+    for count in range(1, min(max_count, len(np.unique(cells, axis=0))) + 1):
         starts = [best[0], best[count - 1]] * (RESTARTS // 2)
         runs = [_settle(cells, weights, _extend(cells, weights, start, count, random)) for start in starts]
         best[count] = min(runs, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
     return {count: sorted(centres.tolist()) for count, centres in best.items() if count}
 
 
+def _summary(points: DataFrame, coordinates: Sequence[str]) -> list[Row]:
+    """Size and mean of the cells that weigh most in the cost, on the coarsest grid that shows enough detail."""
+    influence = F.expr("size * aggregate(mean, 1D, (sum, value) -> sum + value * value)")
+    for grid in _GRIDS:
+        cells = (
+            points.groupBy(*(F.expr(grid.format(name)) for name in coordinates))
+            .agg(F.count("*").alias("points"), F.sum("weight").alias("size"), mean_point(coordinates).alias("mean"))
+            .select("points", "size", "mean")
+            .orderBy(influence.desc(), "mean")
+            .take(MAX_SUMMARY_CELLS)
+        )
+        if len(cells) >= MIN_SUMMARY_CELLS or all(cell.points == 1 for cell in cells):
+            break
+    return cells
+
+
 def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 

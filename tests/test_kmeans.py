@@ -87,3 +87,11 @@ def test_refining_repeats_lloyd_exactly_and_leaves_an_empty_centre(spark, max_pa
 def test_ties_go_to_the_lowest_centre(spark):
     (nearest,) = frame_of(spark, [(0, 0)]).select(nearest_centre(AXES, [(5, 5), (0, -2), (2, 0)])).first()
     assert (nearest.cluster_id, nearest.distance_squared) == (1, 4.0)
+
+
+def test_a_count_that_ends_worse_than_a_lower_one_is_fitted_again_from_that(spark, monkeypatch):
+    rungs = [(x, y) for x in (0, 100) for y in (0, 1, 2)]
+    seeds = {2: [[0, 1], [100, 1]], 3: [[50, 0], [50, 1], [50, 2]]}
+    monkeypatch.setattr("tallyhouse.operators.kmeans.seed_centres", lambda *_: seeds)
+    fits = Points(frame_of(spark, rungs), AXES).fit([2, 3], seed=1)
+    assert [fit.cost for fit in fits.values()] == [4.0, 2.5]
