@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallyhouse.bronze.load import LoadFailed, Sources, database_sources, extract_sources, plan_file_sources
-from tallyhouse.jobs import AREAS, Job, all_jobs, jobs_in
+from tallyhouse.jobs import AREAS, Job, all_jobs, jobs_in, takes
 from tallyhouse.options import add_option, option_value
 from tallyhouse.plans.refresh import STAGES, refresh
 from tallyhouse.session import session_builder
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.warehouse import TableNotBuilt, Warehouse
+from tallyhouse.sources.warehouse import DEFAULT_NAME, TableNotBuilt, Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description="A Spark warehouse for ERP data.")
+    parser.add_argument("--name", default=DEFAULT_NAME, help="the prefix of the warehouse's namespaces in the catalog")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe all jobs")
 
@@ -66,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         single.add_argument("folder", help="Parquet extracts or, for reports on silver, a refreshed warehouse")
         single.add_argument("--output", metavar="FOLDER", help="a new folder for the result, in place of a preview")
         single.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
-        if "warehouse" in inspect.signature(job).parameters:
+        if takes(job, "warehouse"):
             single.add_argument("--warehouse", metavar="FOLDER", help="where to store tables; default: a new folder")
         for setting in _settings_of(job):
             add_option(single, setting.name, setting.annotation, setting.default)
@@ -83,7 +84,8 @@ def _list_jobs() -> int:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     rule = option_value(options, "rule", SlowMovingRule)
-    tests = refresh(_sources(spark, options), Warehouse(spark, options.warehouse), rule, options.stages)
+    warehouse = Warehouse(spark, options.warehouse, options.name)
+    tests = refresh(_sources(spark, options), warehouse, rule, options.stages)
     return TESTS_FAILED if options.strict and tests and not tests.passed else SUCCESS
 
 
@@ -104,7 +106,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     job = all_jobs()[options.job]
     arguments = {setting.name: option_value(options, setting.name, setting.annotation) for setting in _settings_of(job)}
     if getattr(options, "warehouse", None):
-        arguments["warehouse"] = Warehouse(spark, options.warehouse)
+        arguments["warehouse"] = Warehouse(spark, options.warehouse, options.name)
     result = job(spark, options.folder, **arguments)
     if options.output:
         result.write.save(options.output, options.format, header=True)

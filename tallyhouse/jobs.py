@@ -23,3 +23,7 @@ def jobs_in(area: str) -> dict[str, Job]:
 
 def all_jobs() -> dict[str, Job]:
     return {name: job for area in AREAS for name, job in jobs_in(area).items()}
+
+
+def takes(job: Job, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters

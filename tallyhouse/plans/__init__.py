@@ -1 +1 @@
-"""Load plans: the full nightly refresh, and incremental loads that rewrite only what changed."""
+"""Load plans: the full refresh, the dashboards' refresh, and incremental loads that rewrite only what changed."""

@@ -1,12 +1,15 @@
 """Load plans run on a folder of extracts. Without a ``warehouse`` they write to a scratch one."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.bronze.load import extract_sources
+from tallyhouse.defaults import AS_OF
 from tallyhouse.functions.periods import is_time_before, is_time_from
 from tallyhouse.plans.current_sales import CurrentSales, order_versions
+from tallyhouse.plans.dashboards import DASHBOARDS, publish
 from tallyhouse.plans.monthly_features import MonthlyFeatures
 from tallyhouse.plans.refresh import KPI_TABLE, refresh
 from tallyhouse.session import materialize
@@ -25,6 +28,17 @@ def warehouse_refresh(
     return warehouse.gold[KPI_TABLE]
 
 
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date = AS_OF,
+    dashboards: Sequence[str] = tuple(DASHBOARDS),
+) -> DataFrame:
+    """Store every figure of the dashboards as a gold table, and report the rows of each."""
+    return publish(data_dir, (warehouse or Warehouse.scratch(spark)).gold, as_of, dashboards)
+
+
 def sales_incremental_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, since: date = date(2025, 7, 1)
 ) -> DataFrame:

@@ -39,13 +39,7 @@ class PartitionedTable:
         self._catalog_name = layer.catalog_name(name)
         self._staging_path = layer.path(f"_staging/{name}")
         self._pending = StoragePath(self._spark, layer.path(f"_staging/{name}.pending"))
-        layer.create()
-        StoragePath(self._spark, self._path).make_folder()
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._catalog_name} ({columns}) "
-            f"USING parquet PARTITIONED BY ({partition}) LOCATION ?",
-            [self._path],
-        )
+        layer.declare(name, columns, partition)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""

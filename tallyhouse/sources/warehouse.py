@@ -11,6 +11,8 @@ from tallyhouse.sources.files import StoragePath
 
 log = logging.getLogger(__name__)
 
+DEFAULT_NAME = "erp"
+
 
 class TableNotBuilt(LookupError):
     """A table was never written, or its last write didn't finish."""
@@ -34,6 +36,14 @@ class Layer:
         """Create the namespace if it is absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)} LOCATION ?", [self.location])
 
+    def declare(self, table: str, columns: str, partition_by: str | None = None) -> None:
+        """Create, unless it exists, an empty table whose files a job will manage itself."""
+        self.create()
+        StoragePath(self.spark, self.path(table)).make_folder()
+        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        definition = f"{self.catalog_name(table)} ({columns}) USING parquet {partitioning}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [self.path(table)])
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of ``table``, and return the table as stored."""
         self.create()
@@ -62,12 +72,12 @@ class Warehouse:
 
     bronze  the sources as text
     silver  typed and derived tables, rebuilt in full
-    gold    the monthly KPIs and the fitted demand model
+    gold    the monthly KPIs, the dashboards' figures and the fitted demand model
     audit   load reports, test reports and rejected rows
     live    tables that incremental and streaming jobs keep current
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "erp") -> None:
+    def __init__(self, spark: SparkSession, root: str, name: str = DEFAULT_NAME) -> None:
         self.spark = spark
         self.root = StoragePath(spark, root).absolute()
         self.bronze, self.silver, self.gold, self.audit, self.live = (

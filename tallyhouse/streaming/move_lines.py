@@ -15,6 +15,7 @@ class MoveLineCleaning:
     def __init__(self, lines: DataFrame, warehouse: Warehouse) -> None:
         self._cleaned = MOVE_LINES.clean(lines)
         self._warehouse = warehouse
+        warehouse.live.declare(TABLE, self._cleaned.schema.toDDL())
 
     def writer(self) -> DataStreamWriter:
         return self._cleaned.writeStream.format("parquet").options(

@@ -41,7 +41,9 @@ def test_options_reach_the_job(spark, small_extracts, tmp_path, job, options, ar
 
 
 def test_a_job_stores_its_table_in_the_named_warehouse(spark, small_extracts, tmp_path, capsys):
-    assert cli.main(["run", "silver_sales", small_extracts, "--warehouse", str(tmp_path)], spark) == cli.SUCCESS
+    command = ["--name", "trial", "run", "silver_sales", small_extracts, "--warehouse", str(tmp_path)]
+    assert cli.main(command, spark) == cli.SUCCESS
+    assert spark.catalog.tableExists("trial_silver.silver_sales")
     assert "silver_sales" in Warehouse(spark, str(tmp_path)).silver
     assert "id_penjualan" in capsys.readouterr().out
 

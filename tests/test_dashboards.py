@@ -1,4 +1,4 @@
-"""The dashboards' periods and filters. Their default views are held against SQL elsewhere."""
+"""The dashboards' periods, filters and stored tables. Their default views are held against SQL elsewhere."""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -7,7 +7,9 @@ import pytest
 
 from tallyhouse.dashboards import queries
 from tallyhouse.dashboards.filters import LineFilters, StockFilters
-from tests.support import assert_rows, expected_rows, month, write_extracts
+from tallyhouse.plans.queries import dashboard_refresh
+from tallyhouse.sql_specs import statement
+from tests.support import assert_matches_sql, assert_rows, expected_rows, month, write_extracts
 
 LAST_DAY = date(2024, 3, 10)
 
@@ -113,3 +115,19 @@ def test_the_value_card_under_one_filter_equals_that_choice(spark, hostile_extra
     choices = {row[:2]: row[2:] for row in expected_rows("inventory_value_by_filter", hostile_extracts)}
     card = queries.inventory_value(spark, hostile_extracts, **{parameter: [member]})
     assert_rows(card, [choices[dimension, str(member)]])
+
+
+def test_every_figure_of_the_six_dashboards_is_stored(spark, hostile_extracts, warehouse):
+    report = dashboard_refresh(spark, hostile_extracts, warehouse).collect()
+    assert len({row.dashboard for row in report}) == 6
+    for table, row_count in {row[1:] for row in report}:
+        assert_matches_sql(warehouse.gold[table], statement(table), hostile_extracts)
+        assert row_count == len(expected_rows(table, hostile_extracts))
+
+
+def test_a_single_dashboard_is_stored_as_of_the_given_day(spark, extracts, warehouse):
+    dashboard_refresh(spark, extracts, warehouse, LAST_DAY, ["invoicing"])
+    assert_rows(warehouse.gold["invoice_scorecard"], [(75, 3, 25.0, 0)])
+    assert "sales_scorecard" not in warehouse.gold
+    with pytest.raises(ValueError, match="payroll"):
+        dashboard_refresh(spark, extracts, warehouse, dashboards=["payroll"])

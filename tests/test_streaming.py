@@ -57,7 +57,8 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_not_skipped(spark, tmp_pat
     queries.stream_move_line_cleaning(spark, extracts, warehouse)
     a_year_ago = time.time() - 365 * 86_400
     os.utime(add_file(extracts, "stock_move_line", [{"id": "2"}]), (a_year_ago, a_year_ago))
-    assert_rows(queries.stream_move_line_cleaning(spark, extracts, warehouse).select("id_move_line"), [(1,), (2,)])
+    queries.stream_move_line_cleaning(spark, extracts, warehouse)
+    assert_rows(spark.table(warehouse.live.catalog_name("silver_stock_move_line")).select("id_move_line"), [(1,), (2,)])
 
 
 def test_a_late_line_is_added_once_and_can_clear_a_flag(spark, tmp_path, warehouse):
