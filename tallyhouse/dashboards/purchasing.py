@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import having_key
 from tallyhouse.operators.ranking import ascending, largest_first, top_rows, with_position
 from tallyhouse.operators.reading import Columns, typed_rows
 
+# The ERP's states of purchase orders and transfers, as the figures group them.
 CONFIRMED_STATES = ("purchase", "done")
 REQUEST_STATES = ("draft", "sent", "to approve")
 UNCOMMITTED_STATES = ("draft", "sent", "cancel")
@@ -21,6 +22,7 @@ OPEN_TRANSFER_STATES = ("assigned", "waiting", "confirmed")
 
 TOP_ORDERS = 40
 
+# Ranked dimension -> its column in the report lines.
 DIMENSIONS = {
     "country": "country",
     "vendor": "partner_id",

@@ -13,9 +13,11 @@ from tallyhouse.functions.periods import Period
 from tallyhouse.operators.ranking import largest_first, top_rows
 from tallyhouse.operators.reading import typed_rows
 
+# The ERP's states of sales orders that bring no revenue, yet or ever.
 QUOTATION_STATES = ("draft", "sent")
 UNCONFIRMED_STATES = (*QUOTATION_STATES, "cancel")
 
+# Ranked dimension -> its column in the report lines.
 DIMENSIONS = {
     "category": "category",
     "customer": "partner_id",

@@ -19,6 +19,7 @@ class Goal:
         return figures.withColumns({"ratio": ratio, "goal_met": met})
 
 
+# The lowest or highest acceptable monthly ratio of each KPI.
 GOALS = {
     "sales_achievement": Goal(1.0),
     "sales_conversion": Goal(0.7),

@@ -13,6 +13,7 @@ from tallyhouse.kpi.vendors import on_time_by_month
 from tallyhouse.sources import Tables
 from tallyhouse.stock.slow_moving import slow_stock
 
+# The order states that count as business done.
 CONFIRMED_SALE_STATES = ("sale", "done")
 CONFIRMED_PURCHASE_STATES = ("purchase", "done")
 

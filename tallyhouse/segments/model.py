@@ -16,8 +16,11 @@ from tallyhouse.sources.warehouse import Layer
 SCALED_FEATURES = {"z_frequency": FREQUENCY, "z_total": TOTAL_QTY, "z_mean": MEAN_QTY, "z_max": MAX_QTY}
 COORDINATES = tuple(SCALED_FEATURES)
 
+# The k-means settings of the standard segmentation.
 SEGMENT_COUNT = 3
 SEED = 42
+
+# The cluster of all rows when there are too few to fit a model.
 UNCLUSTERED = -1
 
 # Ordinary demand, many small sales, and few large ones, in the order of COORDINATES.

@@ -12,6 +12,8 @@ from tallyhouse.silver.movement import FREQUENCY, MAX_QTY, MEAN_QTY, TOTAL_QTY
 _AVERAGES = {"avg_frequency": FREQUENCY, "avg_total": TOTAL_QTY, "avg_mean": MEAN_QTY, "avg_max": MAX_QTY}
 
 UNKNOWN_SEGMENT = "unknown"
+
+# Where a transition leads if the product has no sales in the next month.
 NO_SALES = -1
 
 

@@ -46,6 +46,7 @@ class TypedTable:
         ]
 
 
+# Each table's columns in their stored order: silver name -> reader and ERP column.
 SALES = TypedTable(
     "sale_order",
     {

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import EXTRACTS, PLAN_AMOUNTS
 
+# A long backlog is worked off in batches of this many files, which bounds what a stop can undo.
+FILES_PER_BATCH = 10_000
+
 # By default a file stream skips a file whose timestamp lies a week behind the newest that it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -29,11 +32,10 @@ class Extracts:
         reader = self.spark.read if self.all_columns else self.spark.read.schema(EXTRACTS[name])
         return reader.parquet(self._path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's declared columns as a stream, which also picks up files that arrive later."""
-        reader = self.spark.readStream.schema(EXTRACTS[name]).option("maxFileAge", _ANY_FILE_AGE)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(EXTRACTS[name])
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
         # A file stream takes a plain path only if it is a folder; a pattern may match a single file too.
         return reader.parquet(self._path(f"{{{name}}}"))
 

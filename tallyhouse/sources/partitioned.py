@@ -37,8 +37,8 @@ class PartitionedTable:
         self._partition = partition
         self._path = layer.path(name)
         self._catalog_name = layer.catalog_name(name)
-        self._staging_path = layer.path(f"_staging/{name}")
-        self._pending = StoragePath(self._spark, layer.path(f"_staging/{name}.pending"))
+        self._staging_path = f"{layer.location}/_staging/{name}"
+        self._pending = StoragePath(self._spark, f"{self._staging_path}.pending")
         layer.declare(name, columns, partition)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:

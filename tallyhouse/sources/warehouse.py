@@ -27,6 +27,9 @@ class Layer:
     location: str
 
     def path(self, table: str) -> str:
+        """The table's folder. Only a plain name is accepted, so no write can reach outside the layer."""
+        if not table.isidentifier():
+            raise ValueError(f"{table!r} is not a table name.")
         return f"{self.location}/{table}"
 
     def catalog_name(self, table: str) -> str:
@@ -48,6 +51,7 @@ class Layer:
         """Make ``rows`` the whole content of ``table``, and return the table as stored."""
         self.create()
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        # Whatever the cluster's defaults are, the whole table goes, and a finished write leaves its marker.
         options = {
             "path": self.path(table),
             "partitionOverwriteMode": "static",
@@ -99,4 +103,4 @@ class Warehouse:
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a streaming job records its progress. It belongs with the live tables: move both or neither."""
-        return self.live.path(f"_checkpoints/{job}")
+        return f"{self.live.location}/_checkpoints/{job}"

@@ -1,7 +1,6 @@
 """The streaming jobs run over a folder of extracts until they have caught up; each returns its table.
 
 Called again with the same ``warehouse``, a job takes in only the files that have arrived since.
-``files_per_batch`` limits how much work a stop can undo.
 """
 
 from typing import Protocol
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.silver.movement import delivered_moves_of
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import FILES_PER_BATCH, Extracts
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 from tallyhouse.streaming.move_lines import MoveLineCleaning
@@ -31,7 +30,7 @@ def _catch_up(job: StreamingJob) -> DataFrame:
 
 
 def stream_move_line_cleaning(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Type newly arrived move lines and append each of them exactly once."""
     lines = Extracts(spark, data_dir).stream("stock_move_line", files_per_batch)
@@ -39,7 +38,7 @@ def stream_move_line_cleaning(
 
 
 def stream_stock_value(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Update each product's monthly stock value from valuation layers that arrive in any order."""
     layers = Extracts(spark, data_dir).stream("stock_valuation_layer", files_per_batch)
@@ -50,7 +49,7 @@ def stream_slow_moving(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     rule: SlowMovingRule = STANDARD_RULE,
 ) -> DataFrame:
     """Update monthly movement features and slow-moving flags from newly arrived move lines."""
@@ -61,7 +60,7 @@ def stream_slow_moving(
 
 
 def stream_sales_conversion(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Update monthly quotations, orders and revenue from order versions, counting each order's latest."""
     orders = Extracts(spark, data_dir).stream("sale_order", files_per_batch)

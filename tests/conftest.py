@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
     }
     session = session_builder("tallyhouse-tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture

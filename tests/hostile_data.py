@@ -1,7 +1,7 @@
 """Small random extracts, made up for the tests and deliberately corrupted.
 
 Ids come from narrow ranges, so they repeat on both sides of every join, and id 1 holds a third of
-the references. Dates cluster on the edges of months and reporting periods.
+the links. Dates cluster on the edges of months and reporting periods.
 """
 
 import random

@@ -37,6 +37,12 @@ def test_an_unknown_stage_is_refused(warehouse):
         refresh({}, warehouse, stages=["platinum"])
 
 
+@pytest.mark.parametrize("name", ["", "..", "../gold"])
+def test_a_table_name_cannot_lead_a_write_out_of_its_layer(spark, warehouse, name):
+    with pytest.raises(ValueError, match="not a table name"):
+        warehouse.silver.replace(name, spark.range(1))
+
+
 def test_a_table_whose_write_broke_off_is_not_handed_out_until_it_is_replaced(spark, warehouse):
     warehouse.silver.replace("numbers", spark.range(3))
     with pytest.raises(SPARK_ERRORS):
