@@ -12,8 +12,9 @@ from tallyhouse.bronze.load import LoadFailed, Sources, database_sources, extrac
 from tallyhouse.jobs import AREAS, Job, all_jobs, jobs_in, takes
 from tallyhouse.options import add_option, option_value
 from tallyhouse.plans.refresh import STAGES, refresh
-from tallyhouse.session import session_builder
+from tallyhouse.session import session_builder, size_shuffles
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.files import StoragePath
 from tallyhouse.sources.warehouse import DEFAULT_NAME, TableNotBuilt, Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
@@ -85,6 +86,7 @@ def _list_jobs() -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     rule = option_value(options, "rule", SlowMovingRule)
     warehouse = Warehouse(spark, options.warehouse, options.name)
+    size_shuffles(spark, StoragePath(spark, options.extracts or warehouse.bronze.location).size())
     tests = refresh(_sources(spark, options), warehouse, rule, options.stages)
     return TESTS_FAILED if options.strict and tests and not tests.passed else SUCCESS
 
@@ -107,6 +109,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     arguments = {setting.name: option_value(options, setting.name, setting.annotation) for setting in _settings_of(job)}
     if getattr(options, "warehouse", None):
         arguments["warehouse"] = Warehouse(spark, options.warehouse, options.name)
+    size_shuffles(spark, StoragePath(spark, options.folder).size())
     result = job(spark, options.folder, **arguments)
     if options.output:
         result.write.save(options.output, options.format, header=True)

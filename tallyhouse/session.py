@@ -20,8 +20,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
+# This much Parquet, over all extracts, gives a task of the largest join about four million narrow rows.
+INPUT_BYTES_PER_PARTITION = 512 * 2**20
+
 # What a failed read, plan or job raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -44,6 +48,13 @@ def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the session's shuffle partitions to what the input needs. Adaptive execution merges small ones again."""
+    needed = input_bytes // INPUT_BYTES_PER_PARTITION
+    if needed > int(spark.conf.get(PARTITIONS_SETTING)):
+        spark.conf.set(PARTITIONS_SETTING, needed)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for checkpoints.
 

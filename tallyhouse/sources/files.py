@@ -17,8 +17,8 @@ class StoragePath:
         return self._files.exists(self._path)
 
     def size(self) -> int:
-        """The file's length in bytes, 0 if it is absent."""
-        return self._files.getFileStatus(self._path).getLen() if self.exists() else 0
+        """The bytes in the file, or in all files below the folder; 0 if it is absent."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

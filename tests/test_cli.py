@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -8,9 +9,10 @@ from tallyhouse import cli
 from tallyhouse.dashboards.filters import LineFilters
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.refresh import KPI_TABLE
+from tallyhouse.session import PARTITIONS_SETTING
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import SlowMovingRule
-from tests.support import assert_rows, month
+from tests.support import assert_rows, month, settings
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -48,6 +50,17 @@ def test_a_job_stores_its_table_in_the_named_warehouse(spark, small_extracts, tm
     assert "id_penjualan" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("configured", "expected"), [(8, 12), (20, 20)])
+def test_shuffle_partitions_grow_with_the_input_but_never_shrink(
+    spark, small_extracts, monkeypatch, configured, expected
+):
+    input_bytes = sum(path.stat().st_size for path in Path(small_extracts).rglob("*") if path.is_file())
+    monkeypatch.setattr("tallyhouse.session.INPUT_BYTES_PER_PARTITION", input_bytes // 12)
+    with settings(spark, {PARTITIONS_SETTING: configured}):
+        cli.main(["run", "kpi_sales_conversion", small_extracts], spark)
+        assert spark.conf.get(PARTITIONS_SETTING) == str(expected)
+
+
 def test_a_strict_refresh_finishes_and_then_reports_failed_tests(spark, small_extracts, tmp_path):
     targets = tmp_path / "targets.csv"
     targets.write_text("month,target_sales\n1999-01-01,500\n")
