@@ -25,10 +25,13 @@ def trace_roots(links: DataFrame) -> DataFrame:
             F.lit(False).alias("rooted"),
         )
     )
-    open_before, open_now = None, pointers.count()
-    while open_now not in (0, open_before):
+    open_before = None
+    while True:
         pointers = materialize(_jump(pointers))
-        open_before, open_now = open_now, pointers.where("NOT rooted").count()
+        open_now = pointers.where("NOT rooted").count()
+        if open_now in (0, open_before):
+            break
+        open_before = open_now
     rooted = F.col("rooted")
     return pointers.select(
         "node", F.when(rooted, F.col("ancestor")).alias("root"), F.when(rooted, F.col("depth")).alias("depth")

@@ -9,7 +9,8 @@ from tallyhouse import cli
 from tallyhouse.dashboards.filters import LineFilters
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.refresh import KPI_TABLE
-from tallyhouse.session import PARTITIONS_SETTING
+from tallyhouse.session import PARTITIONS_SETTING, scratch_name
+from tallyhouse.sources.schemas import ERP_TABLES
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import SlowMovingRule
 from tests.support import assert_rows, month, settings
@@ -71,6 +72,22 @@ def test_a_strict_refresh_finishes_and_then_reports_failed_tests(spark, small_ex
     assert_rows(achievement, [("sales_achievement", month("1999-01"), 0.0, 1.0, False)])
 
 
+def test_bronze_is_loaded_from_the_database_and_the_plan_files(spark, tmp_path):
+    url = f"jdbc:derby:memory:{scratch_name()};create=true"
+    # The login is made up for the test. Tables are found only by the user who made them.
+    for table in ERP_TABLES:
+        spark.range(2, numPartitions=1).toDF("ID").write.jdbc(url, table, properties={"user": "reader"})
+    targets, budgets = tmp_path / "targets.csv", tmp_path / "budgets.csv"
+    targets.write_text("month,target_sales\n")
+    budgets.write_text("month,budget\n2024-01-01,7\n")
+
+    root = str(tmp_path / "warehouse")
+    sources = ["--jdbc-url", url, "--jdbc-user", "reader", "--targets", str(targets), "--budgets", str(budgets)]
+    assert cli.main(["refresh", root, *sources, "--stages", "bronze"], spark) == cli.SUCCESS
+    assert_rows(Warehouse(spark, root).bronze["stock_move"], [("0",), ("1",)])
+    assert_rows(Warehouse(spark, root).bronze["alokasi_anggaran"], [("2024-01-01", "7")])
+
+
 def test_a_stage_without_its_input_stops_with_a_message(spark, tmp_path, caplog):
     assert cli.main(["refresh", str(tmp_path), "--stages", "kpis"], spark) == cli.STOPPED
     assert "run the job that writes it" in caplog.text

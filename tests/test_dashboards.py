@@ -5,11 +5,12 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.dashboards import queries
+from tallyhouse.dashboards import purchasing, queries
 from tallyhouse.dashboards.filters import LineFilters, StockFilters
+from tallyhouse.functions.periods import Period
 from tallyhouse.plans.queries import dashboard_refresh
 from tallyhouse.sql_specs import statement
-from tests.support import assert_matches_sql, assert_rows, expected_rows, month, write_extracts
+from tests.support import assert_matches_sql, assert_rows, expected_rows, month, raw_table, write_extracts
 
 LAST_DAY = date(2024, 3, 10)
 
@@ -97,6 +98,25 @@ def test_lists_keep_whole_documents_in_which_different_lines_pass_the_filters(sp
     assert_rows(queries.purchase_late_receipts(spark, extracts, **choice).select("id_picking"), [(1,)])
 
 
+def test_an_unknown_vendor_is_ranked_but_no_other_unknown_member(spark):
+    lines = raw_table(spark, "report_line", line("purchase", "A", 10, 30))
+    assert_rows(purchasing.rankings(lines, Period(LAST_DAY, 1)), [("vendor", 1, None, 1, 0, 30)])
+
+
+def test_a_receipt_due_today_is_late_only_by_its_deadline_or_its_flag(spark):
+    due = {"state": "waiting", "picking_type_id": "1", "scheduled_date": "2024-03-10 00:00:00"}
+    pickings = raw_table(
+        spark,
+        "stock_picking",
+        {**due, "id": "1", "date_deadline": "2024-03-09 23:59:59"},
+        {**due, "id": "2", "date_deadline": "2024-03-10 00:00:00"},
+        {**due, "id": "3", "has_deadline_issue": "True"},
+        {**due, "id": "4", "has_deadline_issue": "true"},
+    )
+    kinds = raw_table(spark, "stock_picking_type", {"id": "1", "code": "incoming"})
+    assert_rows(purchasing.late_receipts(pickings, kinds, Period(LAST_DAY, 5)).select("id_picking"), [(1,), (3,)])
+
+
 def test_stock_filters_narrow_the_locations(spark, hostile_extracts):
     filters = StockFilters(product_id=[1], location_id=[1, 2])
     quantities = {1: 0.0, 2: 0.0}

@@ -52,6 +52,17 @@ def test_a_merge_leaves_the_files_of_other_id_blocks_alone(spark, warehouse):
     assert spark.table(warehouse.live.catalog_name(TABLE)).count() == 4
 
 
+def test_versions_changed_in_the_same_second_are_decided_by_state_amount_date_and_name(spark, warehouse):
+    cells = ("id", "state", "amount_total", "date_order", "name")
+    early, late = "2024-01-01 00:00:00", "2024-01-02 00:00:00"
+    winners = [("1", "sent", "1", early, "A"), ("2", "sale", "10", early, "B"), ("3", "sale", "1", late, "C")]
+    losers = [("1", "sale", "9", late, "Z"), ("2", "sale", "9", late, "Z"), ("3", "sale", "1", early, "Z")]
+    rows = [{**dict(zip(cells, row)), "write_date": f"{late}.{tenth}"} for tenth, row in enumerate(winners + losers)]
+    sales = CurrentSales(warehouse.live)
+    sales.merge(order_versions(raw_table(spark, "sale_order", *rows)))
+    assert_rows(sales.read().select("id_penjualan", "nomor_nota"), [(1, "A"), (2, "B"), (3, "C")])
+
+
 def test_batches_may_repeat_and_come_in_any_order(spark, hostile_extracts, warehouse):
     sales = CurrentSales(warehouse.live)
     everything = order_versions(Extracts(spark, hostile_extracts)["sale_order"])

@@ -61,6 +61,16 @@ def test_movement_features_count_every_path_to_a_finished_delivery(spark):
     )
 
 
+def test_a_move_without_a_readable_transfer_belongs_to_transfer_minus_one(spark):
+    features = movement_features(
+        raw_table(spark, "stock_move_line", move_line("2024-01-31", "3")),
+        raw_table(spark, "stock_move", {"id": "1", "picking_id": "n/a"}),
+        raw_table(spark, "stock_picking", {"id": "-1", "picking_type_id": "1", "state": "done"}),
+        raw_table(spark, "stock_picking_type", {"id": "1", "code": "outgoing"}),
+    )
+    assert_rows(features, [(1, month("2024-01"), 1, 3.0, 3.0, 3.0, 1)])
+
+
 def test_receipts_match_by_exact_name_and_copies_multiply_their_count(spark):
     dates = {"date_order": "2024-01-01 00:00:00", "date_planned": "2024-01-09 00:00:00"}
     named, unnamed = {"id": "1", "name": "P1", **dates}, {"id": "2", "name": "", **dates}
@@ -94,6 +104,14 @@ def test_the_latest_layer_by_millisecond_then_id_gives_the_stock_value(spark):
     assert_rows(monthly_stock_value(valuation), [(date(2024, 1, 1), 1, 2.0), (date(2024, 1, 1), 2, 0.0)])
 
 
+def test_empty_text_of_a_product_becomes_null_except_in_its_raw_flags(spark):
+    variants = raw_table(spark, "product_product", {"id": "1", "product_tmpl_id": "7", "barcode": ""})
+    empty_cells = dict.fromkeys(["name", "sale_ok", "purchase_ok", "active"], "")
+    product = product_dimension(variants, raw_table(spark, "product_template", {"id": "7", **empty_cells})).first()
+    assert (product.barcode, product.nama_produk) == (None, None)
+    assert (product.boleh_dijual_raw, product.boleh_dibeli_raw, product.aktif_raw) == ("", "", "")
+
+
 def test_labels_come_from_the_code_and_the_translated_name(spark):
     variants = raw_table(
         spark,
