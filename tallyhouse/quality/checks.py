@@ -6,7 +6,7 @@ one aggregation, and a value that fills a third of a table costs the shuffle one
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -109,22 +109,34 @@ def _judged_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """``(check, value, row_count, failures)``, where ``check`` is the position in ``checks``."""
 
     def suspects(source: Source, chosen: Sequence[Check], weight: int) -> DataFrame:
-        values = (f"struct({checks.index(check)} AS check, string({check.suspect}) AS value)" for check in chosen)
-        return _rows(source, tables).selectExpr(f"inline(array({', '.join(values)}))", f"{weight} AS weight")
+        return _suspects(_rows(source, tables), {checks.index(check): check.suspect for check in chosen}, weight)
 
     tested = [suspects(source, chosen, weight=1) for source, chosen in by_source(checks).items()]
     # Rows of weight 0 change no count. The parents' keys spare a join, and one row per check keeps it listed.
     parent_keys = [suspects(check.parent, [check], weight=0) for check in checks if check.parent]
-    listed = tested[0].sparkSession.range(len(checks), numPartitions=1).selectExpr("int(id)", "string(NULL)", "0")
+    listed = _suspects(tested[0].sparkSession.sql("SELECT 1"), dict.fromkeys(range(len(checks)), "NULL"), weight=0)
     rules = " ".join(f"WHEN check = {index} THEN {check.failures}" for index, check in enumerate(checks))
+    failures = f"CASE WHEN id IS NULL AND text IS NULL THEN 0 {rules} END"
     return (
-        reduce(DataFrame.union, [*tested, *parent_keys, listed])
-        .groupBy("check", "value")
+        reduce(DataFrame.unionByName, [*tested, *parent_keys, listed])
+        .groupBy("check", "id", "text")
         .agg(F.sum("weight").alias("row_count"), (F.min("weight") == 0).alias("in_parent"))
-        .selectExpr("check", "value", "row_count", f"CASE WHEN value IS NULL THEN 0 {rules} END AS failures")
+        .selectExpr("check", "coalesce(text, string(id)) AS value", "row_count", f"{failures} AS failures")
     )
 
 
+def _suspects(rows: DataFrame, expressions: Mapping[int, str], weight: int) -> DataFrame:
+    """Each row once per check. An id stays a number, which groups faster; any other value becomes text."""
+    values = rows.selectExpr(*(f"{sql} AS value_{index}" for index, sql in expressions.items()))
+    tagged = (
+        f"struct({index} AS check, {name} AS id, string(NULL) AS text)"
+        if sql_type == "bigint"
+        else f"struct({index} AS check, bigint(NULL) AS id, string({name}) AS text)"
+        for index, (name, sql_type) in zip(expressions, values.dtypes)
+    )
+    return values.selectExpr(f"inline(array({', '.join(tagged)}))", f"{weight} AS weight")
+
+
 def _named(results: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Replace ``check`` by the columns of that check's subject."""
     subjects = (
