@@ -11,6 +11,7 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.files import StoragePath
 from tallyhouse.sources.partitioned import IDS_PER_BLOCK, PartitionedTable
 from tallyhouse.sql_specs import statement
+from tests.stops import stopping
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -20,7 +21,6 @@ from tests.support import (
     month,
     move_line,
     raw_table,
-    stopping,
     write_extracts,
 )
 

@@ -10,7 +10,8 @@ from tallyhouse.session import SPARK_ERRORS, scratch_name
 from tallyhouse.silver.models import MODELS
 from tallyhouse.sources.warehouse import Layer, TableNotBuilt, Warehouse
 from tallyhouse.sql_specs import statement
-from tests.support import assert_matches_sql, local_path, stopping
+from tests.stops import stopping
+from tests.support import assert_matches_sql, local_path
 
 
 def test_a_stopped_refresh_is_continued_from_the_stored_tables_alone(spark, small_extracts, warehouse):

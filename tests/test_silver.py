@@ -13,7 +13,8 @@ from tallyhouse.silver.receipts import orders_with_receipts
 from tallyhouse.silver.stock_value import monthly_stock_value
 from tallyhouse.sources.warehouse import Layer
 from tallyhouse.sql_specs import statement
-from tests.support import assert_matches_sql, assert_rows, expected_rows, month, move_line, raw_table, stopping
+from tests.stops import stopping
+from tests.support import assert_matches_sql, assert_rows, expected_rows, month, move_line, raw_table
 
 
 def test_an_order_needs_an_id_and_a_date_but_nothing_else(spark):

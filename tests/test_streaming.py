@@ -9,6 +9,7 @@ from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sql_specs import statement
 from tallyhouse.streaming import queries
 from tests.hostile_data import hostile_tables
+from tests.stops import stopping
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -17,7 +18,6 @@ from tests.support import (
     local_path,
     month,
     move_line,
-    stopping,
     write_extracts,
 )
 
