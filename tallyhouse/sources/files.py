@@ -23,6 +23,10 @@ class StoragePath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the file or folder. It is only for what the caller has made itself in this run."""
+        self._files.delete(self._path, True)
+
     def write_text(self, content: str) -> None:
         stream = self._files.create(self._path, True)
         try:
