@@ -56,6 +56,11 @@ def row_codes(matrix: np.ndarray) -> np.ndarray:
     return rows.dictionary_encode().indices.to_numpy()
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there on as one big-endian number; zeros follow the data."""
+    return np.ndarray(len(data), ">u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``, and the rows cover all values."""

@@ -29,11 +29,17 @@ def id_and_bytes(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
 
 
-def per_text(compute: Callable[[Ragged], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function over the bytes of texts, from a function that gives one value per text of a slice."""
+def per_text(compute: Callable[..., pa.Array], returns: str, size: int = SLICE_SIZE) -> Callable[..., Column]:
+    """A column function over the bytes of texts and any further columns.
 
-    def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in Ragged.of_binary(texts).slices()])
+    ``compute`` gets a slice of the texts as ``Ragged`` and the same rows of the other columns, and
+    gives one value for each text.
+    """
+
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        texts = Ragged.of_binary(columns[0])
+        slices = row_slices(texts.offsets, size)
+        return pa.concat_arrays([compute(texts[rows], *(column[rows] for column in columns[1:])) for rows in slices])
 
     # The mark keeps Spark from evaluating the function again for each use of its result.
     return F.arrow_udf(over_batch, returns).asNondeterministic()
