@@ -5,12 +5,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.examples import is_held_out
 from tallyhouse.llm.packing.sequences import cut_pieces, pack
 from tallyhouse.llm.quality.filtering import fit_rules, judge
+from tallyhouse.llm.repeats import substrings, suffix_array
 from tallyhouse.llm.simhash.dedup import near_duplicates
 from tallyhouse.llm.tokens import bpe, merges
 from tallyhouse.llm.tokens.pretrained import read_tokenizer
 from tallyhouse.llm.tokens.vocabulary import read_ranks
+from tallyhouse.llm.toxicity import scoring
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -22,6 +25,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels without the third that is held out."""
+    return table(spark, folder, "labels").where(~is_held_out(F.col("doc_id")))
+
+
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A file in ``tokenizer_dir``, or else in the folder that the variable TOKENIZER_DIR names."""
     if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
@@ -60,3 +68,33 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     verdicts = judge(documents, fit_rules(documents, table(spark, folder, "labels")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity with its evidence. A third of the labels is held out, to measure the scores on."""
+    documents, held_out = table(spark, folder, "documents"), is_held_out(F.col("doc_id"))
+    model = scoring.fit_model(documents, training_labels(spark, folder))
+    predicted = (F.col("score") >= scoring.THRESHOLD).cast("int")
+    return scoring.score(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "terms", "evidence"
+    )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when runs of twenty words stay only where they first occur."""
+    # White space other than a single space between two words.
+    irregular = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), irregular, " "))
+    cut = substrings.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("document.doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every string of 200 bytes that occurs twice is removed."""
+    return suffix_array.remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
