@@ -84,7 +84,8 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, max_sizes: int
     slots = numbered.join(F.broadcast(_slot_blocks(spark, plan(histogram, depth))), "size").select(
         "piece", number.alias("number"), block.alias("block")
     )
-    placed = slots.selectExpr("piece", "block.first_sequence + (number - block.first_piece) div block.each AS sequence_id")
+    sequence_id = F.expr("block.first_sequence + (number - block.first_piece) div block.each")
+    placed = slots.select("piece", sequence_id.alias("sequence_id"))
     in_sequence = Window.partitionBy("sequence_id").orderBy("piece.doc_id", "piece.start", "piece.length")
     return placed.select("piece.*", "sequence_id", _before("piece.length", in_sequence).alias("offset"))
 

@@ -25,7 +25,9 @@ def near_duplicates(
     return link_fingerprints(fingerprints, max_distance)
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """``near_duplicates`` for a stored table of ``(doc_id, fingerprint)``. Equal fingerprints are searched once."""
     with workspace(fingerprints.sparkSession) as space:
         distinct = space.store(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -40,6 +42,6 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows, with all their columns, whose id is the smallest of its group. Rows that share an id stay or go together."""
+    """The rows, with all their columns, whose id is the smallest of its group or null. Repeated rows stay."""
     copies = near_duplicates(documents, shingle_words, max_distance).where("doc_id != component_id")
     return documents.join(copies, documents.doc_id == copies.doc_id, "left_anti")

@@ -17,7 +17,7 @@ from tallyhouse.llm.text.columns import Columns, map_batches
 TILE_SIZE = 4096
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, space: Workspace, tile_size: int = TILE_SIZE) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, max_distance: int, space: Workspace, tile_size: int) -> DataFrame:
     """Links ``(high, low)`` that connect just what the pairs within ``max_distance`` bits connect.
 
     ``fingerprints`` holds distinct values in its column ``fingerprint``. Every pair that shares a key
