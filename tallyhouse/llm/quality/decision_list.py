@@ -57,14 +57,15 @@ def first_match(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column
 def learn_rules(examples: Examples, wanted: np.ndarray, min_precision: float = 0.8) -> list[Rule]:
     """Rules, in order, that pick out the examples flagged in ``wanted``.
 
-    Examples should come in random order. A rule is accepted if its precision on the examples still
-    open, with one made-up hit and miss added, reaches ``min_precision``. Learning ends when no choice
-    of the pruning third gives such a rule. Ties go to the earlier feature and the lower threshold.
+    Examples should come in random order. A rule is accepted if it explains more than it takes to state,
+    and its precision on the examples still open, with one made-up hit and miss added, reaches
+    ``min_precision``. Learning ends when no choice of the pruning third gives such a rule. Ties go to
+    the earlier feature and the lower threshold.
     """
     rules = []
     while wanted.any():
         candidates = (_grow_and_prune(examples, wanted, fold) for fold in range(_FOLDS))
-        good = (rule for rule in candidates if rule and _precision(rule.holds(examples), wanted) >= min_precision)
+        good = (rule for rule in candidates if rule and _is_acceptable(rule, examples, wanted, min_precision))
         if not (rule := next(good, None)):
             break
         rules.append(rule)
@@ -72,6 +73,18 @@ def learn_rules(examples: Examples, wanted: np.ndarray, min_precision: float = 0
     return rules
 
 
+def _is_acceptable(rule: Rule, examples: Examples, wanted: np.ndarray, min_precision: float) -> bool:
+    covered = rule.holds(examples)
+    explained = _information(wanted) - _information(wanted[covered]) - _information(wanted[~covered])
+    statement = len(rule.conditions) * np.log(len(examples) * len(wanted))
+    return explained > statement and _precision(covered, wanted) >= min_precision
+
+
+def _information(flags: np.ndarray) -> float:
+    """The nats that it takes to spell out ``flags``, given how many are set."""
+    return sum(count * np.log(len(flags) / count) for count in np.bincount(flags) if count)
+
+
 def _grow_and_prune(examples: Examples, wanted: np.ndarray, fold: int) -> Rule | None:
     """The best leading part of a grown rule, unless the pruning examples speak against all of them."""
     pruning = np.arange(len(wanted)) % _FOLDS == fold
