@@ -2,7 +2,8 @@
 
 A few words make a text toxic, and among all its words they would hardly move a cosine. So only the
 terms that the labels single out get a dimension of their own. All other words share dimension 0,
-which makes one slur in a long text count for less than the same in a short one.
+which makes one slur in a long text count for less than the same in a short one. Counts enter by their
+square root, so a vector's direction depends on the shares of its terms and not on the text's length.
 """
 
 import string
@@ -29,6 +30,9 @@ TYPOGRAPHIC_MARKS = "¡¿«»‘’‚“”„…–—"
 MIN_TOXIC_SHARE = 0.5
 MIN_G = 10.83
 
+# The shared dimension counts this much, since it holds most words of any text.
+SHARED_WEIGHT = 0.5
+
 SLICE_BYTES = 2**21
 
 
@@ -61,9 +65,9 @@ class TermSpace:
     idf: np.ndarray
 
     def vectors(self, texts: Ragged) -> Vectors:
-        """Weights of ``(1 + ln count) * idf``, scaled to length 1. A text without words has no entries."""
+        """Weights of ``sqrt(count) * idf``, scaled to length 1. A text without words has no entries."""
         dimensions, counts = _count_dimensions(texts, self.terms)
-        weights, owners = (1 + np.log(counts)) * self.idf[dimensions.values], dimensions.owners()
+        weights, owners = np.sqrt(counts) * self.idf[dimensions.values], dimensions.owners()
         return Vectors(dimensions, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
 
 
@@ -103,7 +107,9 @@ def weigh_terms(documents: DataFrame, terms: pa.Array) -> TermSpace:
     totals = np.zeros(len(terms) + 2)
     for dimension, texts in counts.groupBy("dimension").sum("texts").collect():
         totals[dimension] = texts
-    return TermSpace(terms, 1 + np.log((1 + totals[-1]) / (1 + totals[:-1])))
+    idf = 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
+    idf[0] *= SHARED_WEIGHT
+    return TermSpace(terms, idf)
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
@@ -116,7 +122,7 @@ def _words_and_forms(texts: Ragged) -> tuple[Ragged, pa.Array]:
     words = Words.of(Ragged(blanked.take(texts.values), texts.offsets))
     coded = words.spaced().to_binary().dictionary_encode()
     whole = pc.utf8_lower(pc.utf8_trim(coded.dictionary.cast(pa.string()), " " + TYPOGRAPHIC_MARKS))
-    forms = [whole]
+    forms = [pc.if_else(pc.equal(whole, ""), None, whole)]
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, length), "-", "")
         forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(whole), length), stems, None))
@@ -126,7 +132,8 @@ def _words_and_forms(texts: Ragged) -> tuple[Ragged, pa.Array]:
 def _count_dimensions(texts: Ragged, terms: pa.Array) -> tuple[Ragged, np.ndarray]:
     words, forms = _words_and_forms(texts)
     dimensions = (pc.index_in(forms, terms).fill_null(-2).to_numpy() + 1).reshape(1 + len(STEM_LENGTHS), -1)
-    dimensions[0, dimensions.max(axis=0) < 0] = 0
+    is_word = forms[: dimensions.shape[1]].is_valid().to_numpy(zero_copy_only=False)
+    dimensions[0, is_word & (dimensions.max(axis=0) < 0)] = 0
     return _count_terms(words, pa.array(dimensions.ravel()))
 
 
