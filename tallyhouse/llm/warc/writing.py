@@ -50,7 +50,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, archive
     marked = lookup_join(rows.select("*", _digest("text")), payloads.where("copies > 1"), "digest", "left")
     original_id = F.when(F.col("page_id") > F.col("first_id"), F.col("first_id")).alias("original_id")
     archives = map_batches(marked.select("page_id", "url", "text", original_id), compress, "content binary")
-    archives.select(F.col("content").cast("string")).write.text(folder, compression="none")
+    archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(folder, "none")
 
 
 def page_id_of(record_id: Column) -> Column:
