@@ -5,20 +5,38 @@ run, which on heavy-tailed demand can end at several times the best cost. Here o
 points serves any number of candidate clusterings, and returns one row per centre.
 """
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.seeding import mean_point, seed_centres
+from tallyhouse.operators.centres import Centres, collect_pass, with_nearest
+from tallyhouse.operators.seeding import draw_starts
 from tallyhouse.session import materialize
 
-Centres = Sequence[Sequence[float]]
+log = logging.getLogger(__name__)
 
-MAX_FIT_PASSES = 300
-SETTLED_SHARE = 0.002
+
+@dataclass(frozen=True)
+class Effort:
+    """How hard a fit tries.
+
+    restarts       independent starts for each count, which all share each pass
+    max_passes     after this many the best clustering so far is returned as unsettled, with a warning
+    settled_share  the share of the points that may still lie nearer to another cluster's mean
+    patience       a start is given up once this many passes at its present pace wouldn't make it the best
+    """
+
+    restarts: int = 16
+    max_passes: int = 300
+    settled_share: float = 0.002
+    patience: int = 4
+
+
+STANDARD_EFFORT = Effort()
 
 
 @dataclass(frozen=True)
@@ -43,6 +61,7 @@ class Clustering:
     """One assignment of all points to a set of centres."""
 
     clusters: Sequence[Cluster]
+    settled: bool = False
 
     @property
     def centres(self) -> Centres:
@@ -72,7 +91,11 @@ class Clustering:
 
 def nearest_centre(coordinates: Sequence[str], centres: Centres) -> Column:
     """``(distance_squared, cluster_id)`` of the nearest centre; ties go to the lowest number."""
-    return F.expr(_nearest(coordinates, centres))
+    options = ", ".join(
+        f"struct({_squared_distance(coordinates, centre)} AS distance_squared, {cluster_id} AS cluster_id)"
+        for cluster_id, centre in enumerate(centres)
+    )
+    return F.expr(f"array_min(array({options}))")
 
 
 class Points:
@@ -84,49 +107,54 @@ class Points:
 
     def refine(self, centres: Centres, max_passes: int) -> Clustering:
         """Lloyd's passes from ``centres``, until one moves no point or ``max_passes`` are made."""
-        (latest,) = self._assign([(centres, None)])
+        (latest,) = self._assign([(centres, [])])
         for _ in range(max_passes - 1):
             if latest.moved == 0:
                 break
             (latest,) = self._assign([(latest.means, latest.centres)])
         return latest
 
-    def fit(self, cluster_counts: Sequence[int], seed: int) -> dict[int, Clustering]:
-        """A settled clustering for each count; a count above the number of distinct points shrinks to it.
+    def fit(self, cluster_counts: Sequence[int], seed: int, effort: Effort = STANDARD_EFFORT) -> dict[int, Clustering]:
+        """The best of several starts for each count; a count above the number of distinct points shrinks to it.
 
-        No cluster is empty, and the cost never rises with the count.
+        No cluster is empty, and the cost never rises with the count. Clusters are numbered in the order
+        of their centres, so the numbers don't depend on which of several equally good starts wins.
         """
-        seeds = seed_centres(self._points, self._coordinates, max(cluster_counts), seed)
-        if not seeds:
+        draws = draw_starts(self._points, self._coordinates, max(cluster_counts), effort.restarts, seed)
+        if not draws[0]:
             return {}
-        counts = sorted({min(count, max(seeds)) for count in cluster_counts})
-        fits = dict(zip(counts, self.settle([seeds[count] for count in counts])))
+        counts = sorted({min(count, len(draws[0])) for count in cluster_counts})
+        fits = self.settle([draw[:count] for count in counts for draw in draws], effort)
         for fewer, count in pairwise(counts):
             if fits[count].cost > fits[fewer].cost:
                 # Copies of a centre get no points, so settling moves them to where they lower the cost.
                 spares = [fits[fewer].centres[0]] * (count - fewer)
-                (fits[count],) = self.settle([[*fits[fewer].centres, *spares]])
-        return fits
+                fits |= self.settle([[*fits[fewer].centres, *spares]], effort)
+        return {count: replace(fit, clusters=sorted(fit.clusters, key=_centre_of)) for count, fit in fits.items()}
 
-    def settle(self, starts: Sequence[Centres]) -> list[Clustering]:
-        """Lloyd's passes from each of ``starts``, none of which may have more centres than there are distinct points.
+    def settle(self, starts: Sequence[Centres], effort: Effort = STANDARD_EFFORT) -> dict[int, Clustering]:
+        """Lloyd's passes from all ``starts`` at once; returns the cheapest outcome for each number of centres.
 
-        A clustering has settled when it has no empty cluster and at most ``SETTLED_SHARE`` of the
-        points lie nearer to the mean of another cluster than to that of their own.
+        No start may have more centres than there are distinct points. A clustering has settled when it
+        has no empty cluster and few enough points lie nearer to the mean of another cluster than to their own.
         """
-        fits = self._assign([(centres, None) for centres in starts])
-        unsettled = list(range(len(fits)))
-        for _ in range(MAX_FIT_PASSES):
-            passes = self._assign([(self._next_centres(fits[index]), fits[index].centres) for index in unsettled])
-            for index, latest in zip(tuple(unsettled), passes):
-                settled = not fits[index].empty_clusters and latest.moved <= SETTLED_SHARE * latest.size
-                if settled:
-                    unsettled.remove(index)
-                # A pass vouches for the clustering before it, and for itself only if nothing moved.
-                if not settled or latest.moved == 0:
-                    fits[index] = latest
-            if not unsettled:
+        running, settled = self._assign([(centres, []) for centres in starts]), []
+        for _ in range(effort.max_passes - 1):
+            passes = self._assign([(self._next_centres(fit), fit.centres) for fit in running])
+            moving = []
+            for before, latest in zip(running, passes, strict=True):
+                if before.empty_clusters or latest.moved > effort.settled_share * latest.size:
+                    moving.append((latest, latest.cost - effort.patience * max(before.cost - latest.cost, 0)))
+                else:
+                    # A pass vouches for the clustering before it, and for itself only if nothing moved.
+                    settled.append(replace(before if latest.moved else latest, settled=True))
+            best = _cheapest([*settled, *(fit for fit, _ in moving)])
+            running = [fit for fit, prospect in moving if prospect <= best[len(fit.clusters)].cost]
+            if not running:
                 break
+        fits = _cheapest([*settled, *running])
+        if unsettled := [count for count, fit in fits.items() if not fit.settled]:
+            log.warning("K-means for k in %s had not settled after %d passes", unsettled, effort.max_passes)
         return fits
 
     def _next_centres(self, clustering: Clustering) -> Centres:
@@ -138,37 +166,34 @@ class Points:
             centres[clustering.empty_clusters[0]] = list(worst)
         return centres
 
-    def _assign(self, candidates: Sequence[tuple[Centres, Centres | None]]) -> list[Clustering]:
+    def _assign(self, candidates: Sequence[tuple[Centres, Centres]]) -> list[Clustering]:
         """Assign the points to each candidate's centres, and compare with its earlier centres, in one job."""
-        choices = ", ".join(self._choice(index, *candidate) for index, candidate in enumerate(candidates))
-        rows = (
-            self._points.selectExpr("*", f"inline(array({choices}))")
-            .groupBy("candidate", "nearest.cluster_id")
+        present, earlier = zip(*candidates, strict=True)
+        means = ", ".join(f"sum(weight * {name}) / sum(weight)" for name in self._coordinates)
+        rows = collect_pass(
+            with_nearest(self._points, self._coordinates, present=present, earlier=earlier)
+            .groupBy("candidate", "present_id")
             .agg(
-                mean_point(self._coordinates).alias("mean"),
+                F.expr(f"array({means}) AS mean"),
                 F.expr("sum(weight) AS size"),
-                F.expr("sum(weight * nearest.distance_squared) AS cost"),
-                F.expr("sum(IF(nearest.cluster_id = earlier_id, 0, weight)) AS newcomers"),
+                F.expr("sum(weight * present_distance) AS cost"),
+                F.expr("sum(IF(present_id = earlier_id, 0, weight)) AS newcomers"),
             )
-            .collect()
         )
-        clusters = [[Cluster(centre, mean=centre) for centre in centres] for centres, _ in candidates]
+        clusters = [[Cluster(centre, mean=centre) for centre in centres] for centres in present]
         for index, cluster_id, *findings in rows:
             clusters[index][cluster_id] = Cluster(clusters[index][cluster_id].centre, *findings)
         return [Clustering(found) for found in clusters]
 
-    def _choice(self, index: int, centres: Centres, earlier: Centres | None) -> str:
-        earlier_id = f"{_nearest(self._coordinates, earlier)}.cluster_id" if earlier else "-1"
-        nearest = _nearest(self._coordinates, centres)
-        return f"struct({index} AS candidate, {nearest} AS nearest, {earlier_id} AS earlier_id)"
 
+def _centre_of(cluster: Cluster) -> tuple[float, ...]:
+    return tuple(cluster.centre)
 
-def _nearest(coordinates: Sequence[str], centres: Centres) -> str:
-    options = ", ".join(
-        f"struct({_squared_distance(coordinates, centre)} AS distance_squared, {cluster_id} AS cluster_id)"
-        for cluster_id, centre in enumerate(centres)
-    )
-    return f"array_min(array({options}))"
+
+def _cheapest(fits: Sequence[Clustering]) -> dict[int, Clustering]:
+    counts = sorted({len(fit.clusters) for fit in fits})
+    by_cost = sorted(fits, key=lambda fit: fit.cost)
+    return {count: next(fit for fit in by_cost if len(fit.clusters) == count) for count in counts}
 
 
 def _squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> str:

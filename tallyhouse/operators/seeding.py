@@ -1,84 +1,31 @@
-"""Starting centres for k-means.
-
-One start often ends in a poor optimum, and trying many on all points is too costly. So Spark reduces
-the points to a grid summary of bounded size, and the starts are tried on that.
-"""
+"""Starting centres for k-means, drawn by k-means++ from all points."""
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_SUMMARY_CELLS = 64
-MAX_SUMMARY_CELLS = 512
-RESTARTS = 16
-MAX_STEPS = 100
-
-# Ways to put a standardized coordinate into a grid cell, from coarse to exact. Cells widen with the
-# distance from the mean, so outliers get cells of their own without using up the summary.
-_GRIDS = ("rint(asinh({}) * 4)", "rint(asinh({}) * 64)", "rint(asinh({}) * 4096)", "{}")
-
-
-def mean_point(coordinates: Sequence[str]) -> Column:
-    """The aggregate that gives the mean of points with a ``weight``, as an array."""
-    return F.expr(f"array({', '.join(f'sum(weight * {name}) / sum(weight)' for name in coordinates)})")
+from tallyhouse.operators.centres import Centres, collect_pass, with_nearest
 
 
-def seed_centres(points: DataFrame, coordinates: Sequence[str], max_count: int, seed: int) -> dict[int, list]:
-    """The best of several k-means++ runs for each count up to ``max_count`` or the number of distinct points.
+def draw_starts(points: DataFrame, coordinates: Sequence[str], count: int, restarts: int, seed: int) -> list[Centres]:
+    """Independent draws of ``count`` centres, or of all points if there are fewer. Any leading part is a draw too.
 
-    Half of the runs extend the best centres of the count before. The centres are sorted, so their
-    numbers don't depend on which of several equally good runs wins.
+    ``points`` are distinct and have a ``weight``. A point's chance is its weight times its squared
+    distance from the centres drawn so far: each waits a random time at that rate, and the first wins.
+    So one aggregate draws the next centre for all restarts, and only the winners are collected. The
+    times come from a hash of the point, so they depend on neither partitioning nor retries.
     """
-    summary = _summary(points, coordinates)
-    cells, weights = np.array([cell.mean for cell in summary]), np.array([cell.size for cell in summary], float)
-    random = np.random.default_rng(seed)
-    best = {0: cells[:0]}
-    for count in range(1, min(max_count, len(np.unique(cells, axis=0))) + 1):
-        starts = [best[0], best[count - 1]] * (RESTARTS // 2)
-        runs = [_settle(cells, weights, _extend(cells, weights, start, count, random)) for start in starts]
-        best[count] = min(runs, key=lambda centres: weights @ _squared_distances(cells, centres).min(axis=1))
-    return {count: sorted(centres.tolist()) for count, centres in best.items() if count}
-
-
-def _summary(points: DataFrame, coordinates: Sequence[str]) -> list[Row]:
-    """Size and mean of the cells that weigh most in the cost, on the coarsest grid that shows enough detail."""
-    influence = F.expr("size * aggregate(mean, 1D, (sum, value) -> sum + value * value)")
-    for grid in _GRIDS:
-        cells = (
-            points.groupBy(*(F.expr(grid.format(name)) for name in coordinates))
-            .agg(F.count("*").alias("points"), F.sum("weight").alias("size"), mean_point(coordinates).alias("mean"))
-            .select("points", "size", "mean")
-            .orderBy(influence.desc(), "mean")
-            .take(MAX_SUMMARY_CELLS)
-        )
-        if len(cells) >= MIN_SUMMARY_CELLS or all(cell.points == 1 for cell in cells):
-            break
-    return cells
-
-
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _extend(
-    cells: np.ndarray, weights: np.ndarray, centres: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw further centres, each cell with a chance in proportion to its present cost."""
-    while len(centres) < count:
-        odds = weights * _squared_distances(cells, centres).min(axis=1) if len(centres) else weights
-        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-    return centres
-
-
-def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_STEPS):
-        owners = _squared_distances(cells, centres).argmin(axis=1)
-        membership = (owners == np.arange(len(centres))[:, None]) * weights
-        sizes = membership.sum(axis=1, keepdims=True)
-        means = np.divide(membership @ cells, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(means, centres):
+    starts: list[list] = [[] for _ in range(restarts)]
+    for draw in range(count):
+        bits = F.xxhash64(F.lit([seed, draw]), "candidate", *coordinates)
+        uniform = (F.shiftrightunsigned(bits, 12) + 0.5) / 2**52
+        rate = F.col("weight") * F.coalesce("drawn_distance", F.lit(1.0))
+        winner = F.min_by(F.array(*coordinates), F.ln(-F.ln(uniform)) - F.ln(rate))
+        eligible = with_nearest(points, coordinates, drawn=starts).where(rate > 0)
+        winners = collect_pass(eligible.groupBy("candidate").agg(winner))
+        if len(winners) < restarts:
             break
-        centres = means
-    return centres
+        for restart, point in winners:
+            starts[restart].append(point)
+    return starts

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.kmeans import Centres, Points, nearest_centre
+from tallyhouse.operators.centres import Centres
+from tallyhouse.operators.kmeans import STANDARD_EFFORT, Effort, Points, nearest_centre
 from tallyhouse.session import small_frame
 from tallyhouse.silver.movement import FREQUENCY, MAX_QTY, MEAN_QTY, TOTAL_QTY
 from tallyhouse.sources.warehouse import Layer
@@ -69,12 +70,14 @@ class DemandModel:
     centres: Centres
 
     @classmethod
-    def fit(cls, features: DataFrame, segments: int = SEGMENT_COUNT, seed: int = SEED) -> "DemandModel":
+    def fit(
+        cls, features: DataFrame, segments: int = SEGMENT_COUNT, seed: int = SEED, effort: Effort = STANDARD_EFFORT
+    ) -> "DemandModel":
         """Learn from ``features``, which are read twice and should be stored or materialized."""
         scaling = Scaling.fit(features)
         if scaling.rows < segments:
             return cls(Scaling(scaling.rows), [])
-        (clustering,) = scaling.points(features).fit([segments], seed).values()
+        (clustering,) = scaling.points(features).fit([segments], seed, effort).values()
         return cls(scaling, clustering.centres)
 
     def assign(self, features: DataFrame) -> DataFrame:

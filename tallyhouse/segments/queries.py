@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import AS_OF
 from tallyhouse.inputs import stored_features
-from tallyhouse.operators.kmeans import Centres
+from tallyhouse.operators.centres import Centres
+from tallyhouse.operators.kmeans import STANDARD_EFFORT, Effort
 from tallyhouse.segments import profiles, table, tuning
 from tallyhouse.segments.model import COORDINATES, SEED, TYPICAL_CENTRES, DemandModel, Scaling
 from tallyhouse.silver.movement import PRODUCT_MONTH
@@ -21,11 +22,15 @@ def _assigned(spark: SparkSession, data_dir: str, centres: Centres) -> DataFrame
 
 
 def silver_slow_moving_bulanan(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rule: SlowMovingRule = STANDARD_RULE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    rule: SlowMovingRule = STANDARD_RULE,
+    effort: Effort = STANDARD_EFFORT,
 ) -> DataFrame:
     """Store each product-month's slow-moving flag and learned demand segment beside its metrics."""
     features = stored_features(spark, data_dir)
-    return table.build_slow_moving(features, rule, (warehouse or Warehouse.scratch(spark)).silver)
+    return table.build_slow_moving(features, rule, (warehouse or Warehouse.scratch(spark)).silver, effort)
 
 
 def segment_summary(spark: SparkSession, data_dir: str, rule: SlowMovingRule = STANDARD_RULE) -> DataFrame:
@@ -63,9 +68,11 @@ def segment_refine_centres(
     return tuning.refined_centres(stored_features(spark, data_dir), centres, max_passes)
 
 
-def segment_choose_k(spark: SparkSession, data_dir: str, max_segments: int = 6, seed: int = SEED) -> DataFrame:
+def segment_choose_k(
+    spark: SparkSession, data_dir: str, max_segments: int = 6, seed: int = SEED, effort: Effort = STANDARD_EFFORT
+) -> DataFrame:
     """How much of the variance one to six segments explain, to weigh the choice of three."""
-    return tuning.cost_by_cluster_count(stored_features(spark, data_dir), max_segments, seed)
+    return tuning.cost_by_cluster_count(stored_features(spark, data_dir), max_segments, seed, effort)
 
 
 def segment_score_new_months(

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.segments.model import SCALED_FEATURES, DemandModel
+from tallyhouse.operators.kmeans import STANDARD_EFFORT, Effort
+from tallyhouse.segments.model import SCALED_FEATURES, DemandModel, Scaling
 from tallyhouse.segments.profiles import UNKNOWN_SEGMENT, cluster_profiles
 from tallyhouse.silver.movement import IDLE_DAYS
 from tallyhouse.sources.warehouse import Layer
@@ -18,9 +19,9 @@ log = logging.getLogger(__name__)
 SLOW_MOVING = "silver_slow_moving_bulanan"
 
 
-def flag_and_cluster(features: DataFrame, rule: SlowMovingRule) -> DataFrame:
+def flag_and_cluster(features: DataFrame, rule: SlowMovingRule, effort: Effort = STANDARD_EFFORT) -> DataFrame:
     """Stored or materialized ``features`` with their flag and their cluster in a newly fitted model."""
-    return DemandModel.fit(features).assign(rule.flag(features))
+    return DemandModel.fit(features, effort=effort).assign(rule.flag(features))
 
 
 def segment_summary(clustered: DataFrame) -> DataFrame:
@@ -30,11 +31,30 @@ def segment_summary(clustered: DataFrame) -> DataFrame:
     return profiles.select(*leading, *profiles.drop(*leading).columns)
 
 
-def slow_moving_rows(features: DataFrame, rule: SlowMovingRule) -> DataFrame:
+def slow_moving_rows(features: DataFrame, rule: SlowMovingRule, effort: Effort = STANDARD_EFFORT) -> DataFrame:
     """The table's rows. The counts per flag and per segment are logged on the way."""
-    clustered = flag_and_cluster(features, rule)
+    clustered = flag_and_cluster(features, rule, effort)
     clusters = segment_summary(clustered).collect()
     _log_counts(clusters)
+    return _with_segments(clustered, clusters)
+
+
+def store_slow_moving(rows: DataFrame, silver: Layer) -> DataFrame:
+    """Replace the table, sorted by month and product so that readers of a few months skip the rest."""
+    return silver.replace(SLOW_MOVING, rows.orderBy("periode_bulan", "id_produk"))
+
+
+def build_slow_moving(
+    features: DataFrame, rule: SlowMovingRule, silver: Layer, effort: Effort = STANDARD_EFFORT
+) -> DataFrame:
+    """Compute and store the table. Without feature rows this stops with a warning and writes nothing."""
+    if features.isEmpty():
+        log.warning("%s was not written: there are no movement features. Load and build silver first.", SLOW_MOVING)
+        return _with_segments(DemandModel(Scaling(), []).assign(rule.flag(features)), [])
+    return store_slow_moving(slow_moving_rows(features, rule, effort), silver)
+
+
+def _with_segments(clustered: DataFrame, clusters: Sequence[Row]) -> DataFrame:
     segment = F.lit(UNKNOWN_SEGMENT)
     for cluster in clusters:
         segment = F.when(F.col("cluster_id") == cluster.cluster_id, cluster.demand_segment).otherwise(segment)
@@ -50,20 +70,6 @@ def slow_moving_rows(features: DataFrame, rule: SlowMovingRule) -> DataFrame:
     )
 
 
-def store_slow_moving(rows: DataFrame, silver: Layer) -> DataFrame:
-    """Replace the table, sorted by month and product so that readers of a few months skip the rest."""
-    return silver.replace(SLOW_MOVING, rows.orderBy("periode_bulan", "id_produk"))
-
-
-def build_slow_moving(features: DataFrame, rule: SlowMovingRule, silver: Layer) -> DataFrame:
-    """Compute and store the table. Without feature rows this stops with a warning and writes nothing."""
-    rows = slow_moving_rows(features, rule)
-    if features.isEmpty():
-        log.warning("%s was not written: there are no movement features. Load and build silver first.", SLOW_MOVING)
-        return rows
-    return store_slow_moving(rows, silver)
-
-
 def _log_counts(clusters: Sequence[Row]) -> None:
     per_segment = Counter()
     for cluster in clusters:

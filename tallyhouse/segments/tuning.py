@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.kmeans import Centres
+from tallyhouse.operators.centres import Centres
+from tallyhouse.operators.kmeans import STANDARD_EFFORT, Effort
 from tallyhouse.segments.model import COORDINATES, Scaling
 from tallyhouse.session import small_frame
 
@@ -20,9 +21,11 @@ def refined_centres(features: DataFrame, centres: Centres, max_passes: int) -> D
     return small_frame(features.sparkSession, rows, columns).withColumn("cost", F.round("cost", 6))
 
 
-def cost_by_cluster_count(features: DataFrame, max_count: int, seed: int) -> DataFrame:
+def cost_by_cluster_count(
+    features: DataFrame, max_count: int, seed: int, effort: Effort = STANDARD_EFFORT
+) -> DataFrame:
     """The k-means cost for 1 to ``max_count`` clusters, and the share of the variance that each explains."""
-    fits = Scaling.fit(features).points(features).fit(range(1, max_count + 1), seed)
+    fits = Scaling.fit(features).points(features).fit(range(1, max_count + 1), seed, effort)
     rows = [
         (count, fit.size, fit.cost, 1 - fit.cost / fits[1].cost if fits[1].cost else None)
         for count, fit in fits.items()

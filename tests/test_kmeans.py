@@ -3,11 +3,13 @@
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 
-from tallyhouse.operators.kmeans import Points, nearest_centre
+from tallyhouse.operators.kmeans import Effort, Points, nearest_centre
+from tallyhouse.operators.seeding import draw_starts
 from tallyhouse.session import small_frame
 from tests.plain_kmeans import best_cost, lloyd, share_nearest_to_own_mean, squared_distances
 
@@ -66,7 +68,7 @@ def test_counts_shrink_to_the_number_of_distinct_points(spark):
 
 def test_settling_refills_empty_clusters(spark):
     points = Points(frame_of(spark, [(0, 0), (0, 1), (5, 5), (9, 0)]), AXES)
-    (fit,) = points.settle([[(0, 0), (0, 0), (-50, -50)]])
+    fit = points.settle([[(0, 0), (0, 0), (-50, -50)]])[3]
     assert sorted(cluster.size for cluster in fit.clusters) == [1, 1, 2]
     assert fit.cost == pytest.approx(0.5)
 
@@ -91,7 +93,32 @@ def test_ties_go_to_the_lowest_centre(spark):
 
 def test_a_count_that_ends_worse_than_a_lower_one_is_fitted_again_from_that(spark, monkeypatch):
     rungs = [(x, y) for x in (0, 100) for y in (0, 1, 2)]
-    seeds = {2: [[0, 1], [100, 1]], 3: [[50, 0], [50, 1], [50, 2]]}
-    monkeypatch.setattr("tallyhouse.operators.kmeans.seed_centres", lambda *_: seeds)
+    settle, rigged = Points.settle, [[[[0, 1], [100, 1]], [[50, 0], [50, 1], [50, 2]]]]
+    monkeypatch.setattr(Points, "settle", lambda self, starts, _: settle(self, rigged.pop() if rigged else starts))
     fits = Points(frame_of(spark, rungs), AXES).fit([2, 3], seed=1)
     assert [fit.cost for fit in fits.values()] == [4.0, 2.5]
+
+
+def test_a_large_heavy_tailed_table_in_four_dimensions_is_fitted_well(spark):
+    random = np.random.default_rng(6)
+    sales, sizes = random.pareto(2.5, 200_000) + 1, random.lognormal(1, 1, 200_000)
+    points = standardized(np.column_stack([sales, sales * sizes, sizes, sizes * (1 + random.random(200_000))]))
+    axes = ["a", "b", "c", "d"]
+    frame = spark.createDataFrame(pa.table(list(points.T), axes))
+    for count, fit in Points(frame, axes).fit([3, 6], seed=42).items():
+        assert fit.settled and fit.size == len(points)
+        assert fit.cost <= 1.15 * best_cost(points, count, runs=3)
+        assert share_nearest_to_own_mean(points, squared_distances(points, fit.centres).argmin(axis=1)) >= 0.99
+
+
+def test_starts_are_drawn_by_weight_and_squared_distance(spark):
+    points = small_frame(spark, [(0.0, 10**9), (1.0, 4), (-2.0, 3)], "x double, weight bigint")
+    starts = draw_starts(points, ["x"], count=2, restarts=2000, seed=1)
+    assert {first for (first,), _ in starts} == {0.0}
+    assert np.mean([second == -2.0 for _, (second,) in starts]) == pytest.approx(12 / 16, abs=0.04)
+
+
+def test_hitting_the_limit_of_passes_is_reported(spark, caplog):
+    points = Points(frame_of(spark, point_clouds()["no_structure"]), AXES)
+    assert not points.fit([5], seed=1, effort=Effort(max_passes=2))[5].settled
+    assert "had not settled after 2 passes" in caplog.text
