@@ -1,11 +1,16 @@
 """A table with the current version of each sales order, kept up to date by merges."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.cells import time
+from tallyhouse.functions.periods import is_time_before
 from tallyhouse.operators.reading import typed_rows
 from tallyhouse.operators.versions import greatest_per_key
 from tallyhouse.silver.typed import SALES
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.intake import Intake
 from tallyhouse.sources.partitioned import PartitionedTable, id_block
 from tallyhouse.sources.warehouse import Layer
 
@@ -30,6 +35,21 @@ class CurrentSales:
 
     def __init__(self, layer: Layer, name: str = TABLE) -> None:
         self.table = PartitionedTable(layer, name, _COLUMNS, "id_block")
+        self._layer, self._name = layer, name
+
+    def update(self, extracts: Extracts, since: date) -> None:
+        """Merge the versions in every file that has arrived or changed, whatever their time of change.
+
+        The first run loads the versions changed before ``since``, and then merges all others.
+        """
+        intake = Intake(self._layer, self._name, extracts, ["sale_order"])
+        orders = intake.new_rows("sale_order")
+        if intake.is_first:
+            is_earlier = is_time_before("write_date", since)
+            self.merge(order_versions(orders.where(is_earlier)))
+            orders = orders.where(~is_earlier)
+        self.merge(order_versions(orders))
+        intake.record()
 
     def merge(self, versions: DataFrame) -> list[int]:
         """Insert new orders and update changed ones, and return the id blocks that were rewritten.

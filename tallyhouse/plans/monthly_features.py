@@ -5,44 +5,58 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.periods import is_time_from
+from tallyhouse.plans.delivered_moves import DeliveredMoves, KeptLines, changes_every_move
 from tallyhouse.silver.models import FEATURES
-from tallyhouse.silver.movement import FEATURE_COLUMNS, features_of, monthly_totals, outgoing_lines
+from tallyhouse.silver.movement import DELIVERY_TABLES, FEATURE_COLUMNS, done_lines, features_of, monthly_totals
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.intake import Intake
 from tallyhouse.sources.partitioned import PartitionedTable, partition_values
 from tallyhouse.sources.warehouse import Layer
 
+_LINES = "stock_move_line"
 
-class MonthlyFeatures:
-    """The stored table, partitioned by month. ``refreshed`` marks the months rewritten since the first load.
 
-    ``delivered`` holds the delivered moves. It is read several times, so it should be materialized.
-    """
+class MonthlyFeatures:
+    """The stored table, partitioned by month. ``refreshed`` marks the months rewritten since the first load."""
 
-    def __init__(self, layer: Layer, delivered: DataFrame) -> None:
+    def __init__(self, layer: Layer) -> None:
         self.table = PartitionedTable(layer, FEATURES, f"{FEATURE_COLUMNS}, refreshed boolean", "periode_bulan")
-        self._delivered = delivered
-
-    def load(self, lines: DataFrame) -> None:
-        """The first load: every month of the raw move ``lines``."""
-        self._write(lines, refreshed=False)
+        self._layer = layer
+        self._delivered = DeliveredMoves(layer)
+        self._lines = KeptLines(layer, FEATURES)
 
-    def refresh(self, lines: DataFrame, new_lines: DataFrame) -> list[date]:
-        """Recompute the months in which ``new_lines`` count, however far back, and return those months.
+    def update(self, extracts: Extracts, since: date) -> None:
+        """Take in the files that have arrived, and recompute the months that they touch, however far back.
 
-        ``lines`` are all raw move lines, the new ones included. Months are rebuilt from them and not
-        from the stored rows, which makes it safe to repeat a refresh, finished or stopped.
+        The first run loads the lines created before ``since``, and treats the others as its increment.
+        Months are rebuilt from the kept lines and not from the stored rows, which makes it safe to
+        repeat a stopped run. Rewritten files rebuild everything, and without new ones nothing is written.
         """
-        months = sorted(partition_values(outgoing_lines(new_lines, self._delivered), "periode_bulan"))
-        if months:
-            self._write(_dated_in(lines, months), refreshed=True)
-        return months
-
-    def _write(self, lines: DataFrame, refreshed: bool) -> None:
-        features = features_of(monthly_totals(outgoing_lines(lines, self._delivered)))
-        self.table.overwrite_partitions(features.withColumn("refreshed", F.lit(refreshed)))
-
-
-def _dated_in(lines: DataFrame, months: list[date]) -> DataFrame:
-    """Select by the raw text, whose bounds let the scan skip files and which needs no parsing."""
-    names = [f"{month.year:04}-{month.month:02}" for month in months]
-    in_range = F.col("date").between(f"{names[0]}-01", f"{names[-1]}-32")
-    return lines.where(in_range & F.substring_index("date", "-", 2).isin(names))
+        intake = Intake(self._layer, FEATURES, extracts, [_LINES, *DELIVERY_TABLES])
+        if not intake.has_news:
+            return
+        self._delivered.update(extracts)
+        if intake.is_first:
+            is_new = is_time_from("create_date", since)
+            self._load(intake[_LINES].where(~is_new), refreshed=False)
+            self._refresh(intake[_LINES].where(is_new), intake.number, [])
+        elif changes_every_move(intake):
+            self._load(intake[_LINES], refreshed=True)
+        else:
+            reweighted_months = self._lines.months_of(self._delivered.affected_by(intake))
+            self._refresh(intake.new_rows(_LINES), intake.number, reweighted_months)
+        intake.record()
+
+    def _load(self, lines: DataFrame, refreshed: bool) -> None:
+        self._lines.replace(done_lines(lines), batch_id=0)
+        self.table.replace(self._features(self._lines.of_batch(0), refreshed))
+
+    def _refresh(self, new_lines: DataFrame, batch_id: int, reweighted_months: list[date]) -> None:
+        self._lines.add(done_lines(new_lines), batch_id)
+        sold = self._delivered.weigh(self._lines.of_batch(batch_id))
+        if months := sorted({*partition_values(sold, "periode_bulan"), *reweighted_months}):
+            self.table.overwrite_partitions(self._features(self._lines.in_months(months), refreshed=True))
+
+    def _features(self, lines: DataFrame, refreshed: bool) -> DataFrame:
+        return features_of(monthly_totals(self._delivered.weigh(lines))).withColumn("refreshed", F.lit(refreshed))

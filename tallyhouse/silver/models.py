@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_concurrently, small_frame
 from tallyhouse.silver import typed
-from tallyhouse.silver.movement import movement_features
+from tallyhouse.silver.movement import DELIVERY_TABLES, movement_features
 from tallyhouse.silver.products import product_dimension
 from tallyhouse.silver.receipts import orders_with_receipts
 from tallyhouse.silver.stock_value import monthly_stock_value
@@ -16,17 +16,20 @@ from tallyhouse.sources.warehouse import Layer
 
 FEATURES = "silver_fitur_movement_bulanan"
 
+_BY_MONTH = ("periode_bulan",)
+
 
 @dataclass(frozen=True)
 class Model:
-    """A transformation with the bronze or silver tables that it takes as arguments."""
+    """A transformation with the bronze tables, or the one silver table, that it takes as arguments."""
 
     transform: Callable[..., DataFrame]
     bronze_inputs: Sequence[str] = ()
-    silver_inputs: Sequence[str] = ()
+    silver_input: str | None = None
+    partition_by: Sequence[str] = ()
 
     def compute(self, bronze: Tables, silver: Tables) -> DataFrame:
-        inputs = [bronze[name] for name in self.bronze_inputs] + [silver[name] for name in self.silver_inputs]
+        inputs = [silver[self.silver_input]] if self.silver_input else [bronze[name] for name in self.bronze_inputs]
         return self.transform(*inputs)
 
 
@@ -36,11 +39,11 @@ def _typed(table: typed.TypedTable) -> Model:
 
 # The costliest models come first, so that a concurrent build doesn't end by waiting for one of them.
 MODELS = {
-    FEATURES: Model(movement_features, ["stock_move_line", "stock_move", "stock_picking", "stock_picking_type"]),
+    FEATURES: Model(movement_features, ["stock_move_line", *DELIVERY_TABLES], partition_by=_BY_MONTH),
     "silver_stock_move_line": _typed(typed.MOVE_LINES),
     "silver_stock_move": _typed(typed.MOVES),
     "silver_stock_valuation": _typed(typed.VALUATION),
-    "silver_stock_value": Model(monthly_stock_value, silver_inputs=["silver_stock_valuation"]),
+    "silver_stock_value": Model(monthly_stock_value, silver_input="silver_stock_valuation", partition_by=_BY_MONTH),
     "silver_stock_picking": _typed(typed.PICKINGS),
     "silver_purchase_on_time": Model(orders_with_receipts, ["purchase_order", "stock_picking"]),
     "silver_sales": _typed(typed.SALES),
@@ -66,14 +69,17 @@ class SilverViews(dict[str, DataFrame]):
 
 
 def build_silver(bronze: Tables, silver: Layer) -> dict[str, DataFrame]:
-    """Replace all silver tables, each after the silver tables that it reads, and return them as stored."""
+    """Replace all silver tables, each as soon as the silver table that it reads is there, and return them as stored."""
     stored: dict[str, DataFrame] = {}
 
-    def build(name: str) -> DataFrame:
-        return silver.replace(name, MODELS[name].compute(bronze, stored))
+    def build(name: str) -> None:
+        stored[name] = silver.replace(name, MODELS[name].compute(bronze, stored), MODELS[name].partition_by)
+        build_readers_of(name)
+
+    def build_readers_of(table: str | None) -> None:
+        run_concurrently(silver.spark, build, [name for name, model in MODELS.items() if model.silver_input == table])
 
-    while ready := [name for name in MODELS if name not in stored and set(MODELS[name].silver_inputs) <= set(stored)]:
-        stored.update(zip(ready, run_concurrently(silver.spark, build, ready)))
+    build_readers_of(None)
     return stored
 
 

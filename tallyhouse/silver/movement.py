@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.cells import date_of_time, is_filled, is_word, lenient_integer, number, padded_integer
 from tallyhouse.functions.periods import days_to_next_month, month_of
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.reading import Columns, typed_rows
+from tallyhouse.operators.reading import Columns, drop_nulls, typed_rows
 from tallyhouse.sources import Tables
 
 PRODUCT_MONTH = ["id_produk", "periode_bulan"]
@@ -28,6 +28,9 @@ FEATURE_COLUMNS = (
     f"{MAX_QTY} double, {IDLE_DAYS} int"
 )
 
+# The tables that decide whether a move is a delivery.
+DELIVERY_TABLES = ("stock_move", "stock_picking", "stock_picking_type")
+
 # The transfer id that stands for a move's missing or unreadable one.
 NO_PICKING = -1
 
@@ -49,16 +52,34 @@ def movement_features(lines: DataFrame, moves: DataFrame, pickings: DataFrame, p
 
 def delivered_moves(moves: DataFrame, pickings: DataFrame, picking_types: DataFrame) -> DataFrame:
     """``(move_id, weight)`` for each move of a finished delivery; the weight counts its paths."""
+    # Moves without a transfer would all meet in one task, so they only take part if there is one to match them.
+    may_be_negative = pickings.where(F.col("id").contains("-"))
+    stand_in = typed_rows(may_be_negative, _PICKING).where(F.col("picking_id") == NO_PICKING)
+    links = move_links(moves).where((F.col("picking_id") != NO_PICKING) | stand_in.exists())
+    return move_weights(lookup_join(links, finished_deliveries(pickings, picking_types), "picking_id"))
+
+
+def move_links(moves: DataFrame) -> DataFrame:
+    """``(move_id, picking_id)`` for each raw move with a readable id."""
+    links = typed_rows(moves, _MOVE).fillna({"picking_id": NO_PICKING})
+    return drop_nulls(links, list(_MOVE))
+
+
+def finished_deliveries(pickings: DataFrame, picking_types: DataFrame) -> DataFrame:
+    """``(picking_id, weight)`` for each done transfer of an outgoing type."""
     outgoing_types = typed_rows(picking_types.where(is_word("code", "outgoing")), _TYPE)
     done_pickings = typed_rows(pickings.where(is_word("state", "done")), _PICKING, required=list(_PICKING))
-    typed_moves = typed_rows(moves, _MOVE, required=["move_id"]).fillna({"picking_id": NO_PICKING})
-    deliveries = done_pickings.join(outgoing_types, "type_id").groupBy("picking_id").agg(F.count("*").alias("weight"))
-    return lookup_join(typed_moves, deliveries, "picking_id").groupBy("move_id").agg(F.sum("weight").alias("weight"))
+    return done_pickings.join(outgoing_types, "type_id").groupBy("picking_id").agg(F.count("*").alias("weight"))
+
+
+def move_weights(paths: DataFrame) -> DataFrame:
+    """The summed ``weight`` of each ``move_id``."""
+    return paths.groupBy("move_id").agg(F.sum("weight").alias("weight"))
 
 
 def delivered_moves_of(bronze: Tables) -> DataFrame:
     """:func:`delivered_moves` over the bronze tables of the usual names."""
-    return delivered_moves(bronze["stock_move"], bronze["stock_picking"], bronze["stock_picking_type"])
+    return delivered_moves(*(bronze[name] for name in DELIVERY_TABLES))
 
 
 def outgoing_lines(lines: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -72,14 +93,14 @@ def done_lines(lines: DataFrame) -> DataFrame:
     return typed_rows(done, _LINE, required=["move_id", "id_produk", "moved_on"])
 
 
-def weighted_lines(done: DataFrame, delivered: DataFrame) -> DataFrame:
+def weighted_lines(done: DataFrame, delivered: DataFrame, *kept: str) -> DataFrame:
     """Those :func:`done_lines` that belong to ``delivered`` moves, with their month and their move's weight."""
     return lookup_join(done, delivered, "move_id").select(
-        "id_produk", month_of("moved_on").alias("periode_bulan"), "move_id", "moved_on", "quantity", "weight"
+        "id_produk", month_of("moved_on").alias("periode_bulan"), "move_id", "moved_on", "quantity", "weight", *kept
     )
 
 
-def monthly_totals(outgoing: DataFrame) -> DataFrame:
+def monthly_totals(outgoing: DataFrame, *further: Column) -> DataFrame:
     """Sums and maxima per product and month. Totals of separate batches combine by :func:`combined_totals`."""
     return outgoing.groupBy(*PRODUCT_MONTH).agg(
         F.sum("weight").alias("lines"),
@@ -87,6 +108,7 @@ def monthly_totals(outgoing: DataFrame) -> DataFrame:
         F.expr("sum(quantity * weight) AS quantity"),
         F.max("quantity").alias("max_quantity"),
         F.max("moved_on").alias("last_moved_on"),
+        *further,
     )
 
 

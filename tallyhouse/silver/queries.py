@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.inputs import bronze_tables, silver_tables
 from tallyhouse.silver import movement, products
-from tallyhouse.silver.models import FEATURES, SilverViews, build_silver, content_report
+from tallyhouse.silver.models import FEATURES, MODELS, SilverViews, build_silver, content_report
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def _rebuild(model: str, spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
     rows = SilverViews(Extracts(spark, data_dir))[model]
-    return (warehouse or Warehouse.scratch(spark)).silver.replace(model, rows)
+    return (warehouse or Warehouse.scratch(spark)).silver.replace(model, rows, MODELS[model].partition_by)
 
 
 def silver_build_all(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

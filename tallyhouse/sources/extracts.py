@@ -1,5 +1,6 @@
 """A folder of ERP extracts, with one ``<table>.parquet`` file or folder per table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,15 @@ class Extracts:
         reader = self.spark.read if self.all_columns else self.spark.read.schema(EXTRACTS[name])
         return reader.parquet(self._path(name))
 
+    def files(self, name: str) -> DataFrame:
+        """``(path, length, modified)`` of the table's files. Their content isn't read."""
+        listing = self.spark.read.format("binaryFile").load(self._path(name))
+        return listing.select("path", "length", F.unix_millis("modificationTime").alias("modified"))
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The table's declared columns in some of its files."""
+        return self.spark.read.schema(EXTRACTS[name]).parquet(*paths)
+
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's declared columns as a stream, which also picks up files that arrive later."""
         reader = self.spark.readStream.schema(EXTRACTS[name])

@@ -20,6 +20,11 @@ class StoragePath:
         """The bytes in the file, or in all files below the folder; 0 if it is absent."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def names_matching(self, pattern: str) -> list[str]:
+        """The names of the files and folders that a glob pattern matches below this folder."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return [match.getPath().getName() for match in matches or ()]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -27,6 +32,13 @@ class StoragePath:
         """Delete the file or folder. It is only for what the caller has made itself in this run."""
         self._files.delete(self._path, True)
 
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def write_text(self, content: str) -> None:
         stream = self._files.create(self._path, True)
         try:

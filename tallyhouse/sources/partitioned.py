@@ -31,10 +31,11 @@ def partition_values(rows: DataFrame, partition: Column | str) -> list:
 class PartitionedTable:
     """A table in ``layer`` with one partition column that is never null. It takes one writer at a time."""
 
-    def __init__(self, layer: Layer, name: str, columns: str, partition: str) -> None:
+    def __init__(self, layer: Layer, name: str, columns: str, partition: str, sort_by: Sequence[str] = ()) -> None:
         self._spark = layer.spark
         self._schema = StructType.fromDDL(columns)
         self._partition = partition
+        self._sort_by = sort_by
         self._path = layer.path(name)
         self._catalog_name = layer.catalog_name(name)
         self._staging_path = f"{layer.location}/_staging/{name}"
@@ -46,18 +47,19 @@ class PartitionedTable:
         rows = self._read(self._path)
         return rows if partitions is None else rows.where(F.col(self._partition).isin(list(partitions)))
 
-    def load_once(self, first_load: Callable[[], object]) -> None:
-        """Run ``first_load`` unless an earlier run has finished it. One that was stopped is run again."""
-        finished = StoragePath(self._spark, f"{self._path}/_LOADED")
-        if not finished.exists():
-            first_load()
-            finished.write_text("")
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. If this is stopped, it must be repeated before anything else."""
+        self._pending.write_text("")
+        self._write(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows``, and leave the files of all others alone."""
-        writer = rows.to(self._schema).hint("rebalance", self._partition).write.partitionBy(self._partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
-        self._spark.catalog.recoverPartitions(self._catalog_name)
+        self._write(rows, "dynamic")
+
+    def finish_merge(self) -> None:
+        """Complete the swap of a merge that was stopped, if there is one."""
+        if self._pending.size():
+            self._publish_staged()
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list:
         """Replace the partitions that ``batch`` touches by ``combine(stored, batch)``, and return their values.
@@ -67,8 +69,7 @@ class PartitionedTable:
         the swap, and the next merge starts by finishing a swap that is still pending. Repeating a
         stopped merge is safe as long as ``combine`` ignores a batch that it has already seen.
         """
-        if self._pending.size():
-            self._publish_staged()
+        self.finish_merge()
         with cached(batch):
             touched = partition_values(batch, self._partition)
             if touched:
@@ -86,5 +87,11 @@ class PartitionedTable:
         self.overwrite_partitions(self._read(self._staging_path))
         self._pending.write_text("")
 
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        dealt = rows.to(self._schema).hint("rebalance", self._partition)
+        writer = dealt.sortWithinPartitions(self._partition, *self._sort_by).write.partitionBy(self._partition)
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._path, mode="overwrite")
+        self._spark.sql(f"REPAIR TABLE {self._catalog_name} SYNC PARTITIONS")
+
     def _read(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path).select(*self._schema.names)

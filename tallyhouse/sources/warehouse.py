@@ -1,9 +1,12 @@
 """The warehouse: layers of Parquet tables that are also listed in Spark's catalog."""
 
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.cells import quoted
 from tallyhouse.session import scratch_name, shared_folder
@@ -13,24 +16,37 @@ log = logging.getLogger(__name__)
 
 DEFAULT_NAME = "erp"
 
+_SLOTS = ("even", "odd")
+_MARKERS = "_version"
+_SCHEMA = "_schema.json"
+
 
 class TableNotBuilt(LookupError):
-    """A table was never written, or its last write didn't finish."""
+    """No write of a table has finished yet."""
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A catalog namespace whose tables lie in one folder each under ``location``."""
+    """A catalog namespace whose tables lie in one folder each under ``location``.
+
+    A table that is replaced as a whole has two slots in its folder. A new version goes to the slot
+    that is not in use, and counts from the moment that its numbered marker exists. So a write that
+    fails changes nothing, and a reader of the old version can finish. A table takes one writer at a time.
+    """
 
     spark: SparkSession
     namespace: str
     location: str
 
     def path(self, table: str) -> str:
-        """The table's folder. Only a plain name is accepted, so no write can reach outside the layer."""
-        if not table.isidentifier():
-            raise ValueError(f"{table!r} is not a table name.")
-        return f"{self.location}/{table}"
+        """The folder that holds the table's present files."""
+        version = self.version(table)
+        return self._slot(table, version) if version else self._folder(table)
+
+    def version(self, table: str) -> int:
+        """How often the table has been replaced."""
+        markers = StoragePath(self.spark, self._folder(table)).names_matching(f"{{{','.join(_SLOTS)}}}/{_MARKERS}/*")
+        return max(map(int, markers), default=0)
 
     def catalog_name(self, table: str) -> str:
         return f"{quoted(self.namespace)}.{quoted(table)}"
@@ -39,36 +55,55 @@ class Layer:
         """Create the namespace if it is absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.namespace)} LOCATION ?", [self.location])
 
-    def declare(self, table: str, columns: str, partition_by: str | None = None) -> None:
-        """Create, unless it exists, an empty table whose files a job will manage itself."""
+    def declare(self, table: str, columns: str, *partition_by: str) -> None:
+        """List the table's present folder in the catalog, unless it is listed. A job may manage those files itself."""
         self.create()
-        StoragePath(self.spark, self.path(table)).make_folder()
-        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        path = self.path(table)
+        StoragePath(self.spark, path).make_folder()
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         definition = f"{self.catalog_name(table)} ({columns}) USING parquet {partitioning}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [self.path(table)])
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of ``table``, and return the table as stored."""
-        self.create()
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        # Whatever the cluster's defaults are, the whole table goes, and a finished write leaves its marker.
-        options = {
-            "path": self.path(table),
-            "partitionOverwriteMode": "static",
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
-        writer.saveAsTable(self.catalog_name(table), format="parquet", mode="overwrite", **options)
-        log.info("Replaced %s", self.path(table))
-        return self.spark.table(self.catalog_name(table))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [path])
+
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole content of ``table`` once they are all written, and return the table as stored."""
+        version = self.version(table) + 1
+        slot = self._slot(table, version)
+        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
+        writer.option("partitionOverwriteMode", "static").parquet(slot, mode="overwrite")
+        StoragePath(self.spark, f"{slot}/{_SCHEMA}").write_text(rows.schema.json())
+        StoragePath(self.spark, f"{slot}/{_MARKERS}/{version}").make_folder()
+        log.info("Replaced %s", slot)
+
+        stored = self._read(slot, rows.schema)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
+        self.declare(table, stored.schema.toDDL(), *partition_by)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(self.catalog_name(table))
+        return stored
 
     def __contains__(self, table: str) -> bool:
-        return StoragePath(self.spark, f"{self.path(table)}/_SUCCESS").exists()
+        return self.version(table) > 0
 
     def __getitem__(self, table: str) -> DataFrame:
-        """A table that this or an earlier run has replaced. What a stopped write left is never handed out."""
-        if table not in self:
-            raise TableNotBuilt(f"{self.path(table)} is missing or incomplete; run the job that writes it.")
-        return self.spark.read.parquet(self.path(table))
+        """The last whole version of a table that this or an earlier run has replaced."""
+        if not (version := self.version(table)):
+            raise TableNotBuilt(f"{self._folder(table)} is missing or incomplete; run the job that writes it.")
+        slot = self._slot(table, version)
+        schema = json.loads(StoragePath(self.spark, f"{slot}/{_SCHEMA}").read_text())
+        return self._read(slot, StructType.fromJson(schema))
+
+    def _read(self, slot: str, schema: StructType) -> DataFrame:
+        """The stored schema spares Spark a job to find it, and puts partition columns back in their place."""
+        return self.spark.read.schema(schema).parquet(slot).selectExpr(*map(quoted, schema.names))
+
+    def _slot(self, table: str, version: int) -> str:
+        return f"{self._folder(table)}/{_SLOTS[version % len(_SLOTS)]}"
+
+    def _folder(self, table: str) -> str:
+        """Only a plain name is accepted, so no write can reach outside the layer."""
+        if not table.isidentifier():
+            raise ValueError(f"{table!r} is not a table name.")
+        return f"{self.location}/{table}"
 
 
 class Warehouse:
@@ -76,7 +111,7 @@ class Warehouse:
 
     bronze  the sources as text
     silver  typed and derived tables, rebuilt in full
-    gold    the monthly KPIs, the dashboards' figures and the fitted demand model
+    gold    the monthly KPIs, the product mart, the dashboards' figures and the fitted demand model
     audit   load reports, test reports and rejected rows
     live    tables that incremental and streaming jobs keep current
     """

@@ -8,7 +8,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.silver.movement import delivered_moves_of
 from tallyhouse.sources.extracts import FILES_PER_BATCH, Extracts
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
@@ -52,11 +51,11 @@ def stream_slow_moving(
     files_per_batch: int = FILES_PER_BATCH,
     rule: SlowMovingRule = STANDARD_RULE,
 ) -> DataFrame:
-    """Update monthly movement features and slow-moving flags from newly arrived move lines."""
+    """Update monthly movement features and slow-moving flags from newly arrived move lines, moves and transfers."""
     extracts = Extracts(spark, data_dir)
     lines = extracts.stream("stock_move_line", files_per_batch)
     warehouse = warehouse or Warehouse.scratch(spark)
-    return _catch_up(SlowMovingUpdates(lines, delivered_moves_of(extracts), warehouse, rule))
+    return _catch_up(SlowMovingUpdates(lines, extracts, warehouse, rule))
 
 
 def stream_sales_conversion(

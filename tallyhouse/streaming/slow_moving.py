@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.session import cached
+from tallyhouse.plans.delivered_moves import DeliveredMoves, KeptLines, changes_every_move
 from tallyhouse.silver import movement
-from tallyhouse.silver.movement import FEATURE_COLUMNS, PRODUCT_MONTH
-from tallyhouse.sources.partitioned import PartitionedTable, id_block, partition_values
+from tallyhouse.silver.movement import DELIVERY_TABLES, FEATURE_COLUMNS, PRODUCT_MONTH
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.intake import Intake
+from tallyhouse.sources.partitioned import PartitionedTable
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import IS_SLOW, SlowMovingRule
 
 TABLE = "slow_moving_current"
-MOVES_TABLE = "delivered_moves"
 
 # The last two columns let a later batch add to a row: the divisor of its mean, and its latest batch.
 _COLUMNS = f"{FEATURE_COLUMNS}, {IS_SLOW} int, kpi_reason string, measured_lines bigint, batch_id bigint"
@@ -26,30 +27,54 @@ class SlowMovingUpdates:
     The table itself is the running state. That keeps the join with the delivered moves in a batch
     plan, where a hot move can be split and only the id blocks that the batch names are read. Every
     row records the last batch in it, so a batch that is replayed after a stop is not added twice.
+
+    Every done line is also kept. When its move or the finished transfer arrives after it, its month
+    is computed again, so the order of arrival never matters.
     """
 
-    def __init__(self, lines: DataFrame, delivered: DataFrame, warehouse: Warehouse, rule: SlowMovingRule) -> None:
+    def __init__(self, lines: DataFrame, extracts: Extracts, warehouse: Warehouse, rule: SlowMovingRule) -> None:
         self._lines = lines
-        self._delivered = delivered
+        self._extracts = extracts
         self._warehouse = warehouse
         self._rule = rule
         self._table = PartitionedTable(warehouse.live, TABLE, _COLUMNS, "periode_bulan")
+        self._delivered = DeliveredMoves(warehouse.live)
+        self._kept = KeptLines(warehouse.live, TABLE)
 
     def writer(self) -> DataStreamWriter:
-        """The job's writer. The delivered moves are stored now, and hold until the job is started again."""
-        blocked = self._delivered.select("*", id_block("move_id"))
-        moves = self._warehouse.live.replace(MOVES_TABLE, blocked, partition_by="id_block")
-        writer = movement.done_lines(self._lines).writeStream.foreachBatch(partial(self._add_batch, moves))
+        """The job's writer. New moves and transfers are taken in now, and again before each batch."""
+        self._take_in_moves()
+        writer = movement.done_lines(self._lines).writeStream.foreachBatch(self._add_batch)
         return writer.option("checkpointLocation", self._warehouse.stream_checkpoint(TABLE))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("measured_lines", "batch_id")
 
-    def _add_batch(self, moves: DataFrame, lines: DataFrame, batch_id: int) -> None:
-        with cached(lines):
-            named_moves = moves.where(F.col("id_block").isin(partition_values(lines, id_block("move_id"))))
-            totals = movement.monthly_totals(movement.weighted_lines(lines, named_moves))
-            self._table.merge(totals, partial(self._add_totals, batch_id))
+    def _take_in_moves(self) -> None:
+        intake = Intake(self._warehouse.live, TABLE, self._extracts, DELIVERY_TABLES)
+        if not intake.has_news:
+            return
+        self._delivered.update(self._extracts)
+        self._table.finish_merge()
+        if not intake.is_first:
+            self._reweigh(intake)
+        intake.record()
+
+    def _reweigh(self, intake: Intake) -> None:
+        if changes_every_move(intake):
+            self._table.replace(self._recomputed(self._kept.in_months(None)))
+        elif months := self._kept.months_of(self._delivered.affected_by(intake)):
+            self._table.overwrite_partitions(self._recomputed(self._kept.in_months(months)))
+
+    def _recomputed(self, lines: DataFrame) -> DataFrame:
+        sold = self._delivered.weigh(lines, "batch_id")
+        return self._flagged(movement.monthly_totals(sold, F.max("batch_id").alias("batch_id")))
+
+    def _add_batch(self, lines: DataFrame, batch_id: int) -> None:
+        self._take_in_moves()
+        self._kept.add(lines, batch_id)
+        totals = movement.monthly_totals(self._delivered.weigh(self._kept.of_batch(batch_id)))
+        self._table.merge(totals, partial(self._add_totals, batch_id))
 
     def _add_totals(self, batch_id: int, stored: DataFrame, totals: DataFrame) -> DataFrame:
         unseen = totals.join(stored.where(F.col("batch_id") == batch_id), PRODUCT_MONTH, "left_anti")
@@ -59,4 +84,7 @@ class SlowMovingUpdates:
             .groupBy(*PRODUCT_MONTH)
             .agg(*movement.combined_totals(), F.max("batch_id").alias("batch_id"))
         )
-        return self._rule.flag(movement.features_of(sums, "measured_lines", "batch_id"))
+        return self._flagged(sums)
+
+    def _flagged(self, totals: DataFrame) -> DataFrame:
+        return self._rule.flag(movement.features_of(totals, "measured_lines", "batch_id"))

@@ -58,6 +58,14 @@ def test_a_source_that_breaks_while_it_is_read_stops_no_other(spark, warehouse):
         require_loaded(report)
 
 
+def test_a_reload_that_breaks_midway_keeps_the_last_good_table(spark, warehouse):
+    load_bronze({"sale_order": lambda: spark.range(2)}, warehouse)
+    breaking = spark.range(900).selectExpr("IF(id = 899, raise_error('connection lost'), id) AS id")
+    assert load_bronze({"sale_order": lambda: breaking}, warehouse).first().status == "failed"
+    for table in (warehouse.bronze["sale_order"], spark.table(warehouse.bronze.catalog_name("sale_order"))):
+        assert_rows(table, [("0",), ("1",)])
+
+
 def test_every_type_has_a_text_form(spark):
     columns = {
         "`a.b` bigint": (-(2**40), "-1099511627776"),

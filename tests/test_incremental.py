@@ -5,12 +5,15 @@ from datetime import date
 import pytest
 
 from tallyhouse.plans.current_sales import TABLE, CurrentSales, order_versions
+from tallyhouse.plans.delivered_moves import MOVES_TABLE
 from tallyhouse.plans.queries import movement_features_incremental, sales_incremental_merge
 from tallyhouse.silver.models import FEATURES
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.files import StoragePath
 from tallyhouse.sources.partitioned import IDS_PER_BLOCK, PartitionedTable
 from tallyhouse.sql_specs import statement
+from tallyhouse.streaming.queries import stream_slow_moving
+from tests.hostile_data import hostile_tables
 from tests.stops import stopping
 from tests.support import (
     add_file,
@@ -108,3 +111,58 @@ def test_a_backdated_line_refreshes_its_own_month_only(spark, tmp_path, warehous
         table.select("id_produk", "periode_bulan", "total_qty_terjual_keluar", "refreshed"),
         [(1, month("2024-01"), 7.0, True), (2, month("2024-01"), 1.0, True), (1, month("2024-02"), 5.0, False)],
     )
+
+
+def test_an_order_that_arrives_late_with_an_old_time_of_change_is_merged(spark, tmp_path, warehouse):
+    order = {"id": "1", "state": "draft", "date_order": "2024-01-01 00:00:00", "write_date": "2024-01-01 00:00:00"}
+    extracts = write_extracts(tmp_path / "extracts", sale_order=[order])
+    sales_incremental_merge(spark, extracts, warehouse)
+    add_file(extracts, "sale_order", [{**order, "id": "2"}, {**order, "state": "sale"}])
+    merged = sales_incremental_merge(spark, extracts, warehouse)
+    assert_rows(merged.select("id_penjualan", "status_transaksi"), [(1, "sale"), (2, "draft")])
+
+    files = data_files(warehouse.root)
+    sales_incremental_merge(spark, extracts, warehouse)
+    assert data_files(warehouse.root) == files
+
+
+@pytest.mark.parametrize("job", [movement_features_incremental, stream_slow_moving])
+def test_lines_moves_and_transfers_may_arrive_in_any_order(spark, tmp_path, warehouse, job):
+    def quantities():
+        return job(spark, extracts, warehouse).select("periode_bulan", "total_qty_terjual_keluar")
+
+    far, january, february = str(FAR_ID), month("2024-01"), month("2024-02")
+    lines = [move_line("2024-01-20", "3"), move_line("2024-01-21", "20", move=far)]
+    extracts = write_extracts(tmp_path / "some extracts", stock_move_line=lines, **deliveries("1"))
+    add_file(extracts, "stock_move", [{"id": far, "picking_id": far}])
+    assert_rows(quantities(), [(january, 3.0)])
+
+    files = data_files(warehouse.root)
+    assert_rows(quantities(), [(january, 3.0)])
+    assert data_files(warehouse.root) == files
+
+    near_moves = data_files(f"{warehouse.live.path(MOVES_TABLE)}/id_block=0")
+    transfer = add_file(extracts, "stock_picking", [{"id": far, "picking_type_id": "1", "state": "done"}])
+    assert_rows(quantities(), [(january, 23.0)])
+
+    add_file(extracts, "stock_move", [{"id": far, "picking_id": far}])
+    add_file(extracts, "stock_move_line", [move_line("2024-02-01", "1", move=far, create_date="2020-01-01 00:00:00")])
+    with stopping(PartitionedTable, "merge"):
+        quantities()
+    assert_rows(quantities(), [(january, 43.0), (february, 2.0)])
+    assert near_moves and near_moves <= data_files(warehouse.root)
+
+    transfer.unlink()
+    assert_rows(quantities(), [(january, 3.0)])
+
+
+@pytest.mark.parametrize("job", [movement_features_incremental, stream_slow_moving])
+def test_all_tables_arriving_in_halves_give_the_batch_result(spark, tmp_path, warehouse, job):
+    tables = hostile_tables(seed=5)
+    growing = ("stock_move_line", "stock_move", "stock_picking")
+    extracts = write_extracts(tmp_path / "extracts", **tables | {name: tables[name][0::2] for name in growing})
+    job(spark, extracts, warehouse)
+    for name in growing:
+        add_file(extracts, name, tables[name][1::2])
+    features = job(spark, extracts, warehouse).drop("refreshed", "is_slow_moving_kpi", "kpi_reason")
+    assert_matches_sql(features, statement(FEATURES), extracts)

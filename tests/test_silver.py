@@ -128,7 +128,7 @@ def test_labels_come_from_the_code_and_the_translated_name(spark):
 
 
 def test_a_build_after_a_stopped_one_replaces_all_tables(spark, small_extracts, hostile_extracts, warehouse):
-    with stopping(Layer, "replace", when=lambda _, table, rows: table == "silver_stock_valuation"):
+    with stopping(Layer, "replace", when=lambda _, table, *rows: table == "silver_stock_valuation"):
         silver_build_all(spark, small_extracts, warehouse)
     assert "silver_stock_value" not in warehouse.silver
 
@@ -137,4 +137,6 @@ def test_a_build_after_a_stopped_one_replaces_all_tables(spark, small_extracts,
     assert len(contents) == 14
     assert_rows(report, [(model, len(rows), sum(row.count(None) for row in rows)) for model, rows in contents.items()])
     for model in MODELS:
-        assert_matches_sql(spark.table(warehouse.silver.catalog_name(model)), statement(model), hostile_extracts)
+        # The catalog lists a partition column last.
+        listed = spark.table(warehouse.silver.catalog_name(model)).select(warehouse.silver[model].columns)
+        assert_matches_sql(listed, statement(model), hostile_extracts)
