@@ -6,23 +6,32 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.cells import text
 from tallyhouse.functions.measures import cents_total, ratio
-from tallyhouse.operators.reading import drop_nulls
+from tallyhouse.operators.reading import typed_rows
 from tallyhouse.operators.versions import greatest_per_key
+from tallyhouse.silver.typed import VALUATION
 
 # The ages in days at which a further band begins.
 AGE_BANDS = (30, 90, 180, 365)
 
-_PRECEDENCE = ("updated_at", "created_at", "remaining_value", "remaining_qty", "id_kategori")
+# A layer's id, then what makes one of its versions the latest.
+_VERSION = ("id_valuation_layer", "updated_at", "created_at", "remaining_value", "remaining_qty", "id_kategori")
 
 
 def value_by_age(valuation: DataFrame, as_of: date, bands: Sequence[int]) -> DataFrame:
-    """What remains of the receipts up to ``as_of``, by category and age band, with its share of the category.
+    """What remained of the receipts on ``as_of``, by category and age band, with its share of the category.
 
-    ``valuation`` is the typed layer table. Each layer counts once, in its latest version, since
-    older versions still show stock that has been issued since.
+    ``valuation`` is the raw layer table. Each layer counts once, in the latest version written by that
+    day; one without a time of change is its oldest. Only that version's cells decide whether anything
+    is left, since the version that uses a layer up often has no remaining value at all.
     """
-    layers = greatest_per_key(drop_nulls(valuation, ["id_valuation_layer"]), ["id_valuation_layer"], _PRECEDENCE)
+    key, *precedence = _VERSION
+    columns = {name: VALUATION.columns[name] for name in _VERSION} | {"product": (text, "product_id")}
+    written = typed_rows(valuation, columns, required=[key]).where(
+        F.col("updated_at").isNull() | (F.to_date("updated_at") <= as_of)
+    )
+    layers = greatest_per_key(written, [key], [*precedence, "product"]).where("product IS NOT NULL")
     age = F.datediff(F.lit(as_of), "created_at")
     band = F.coalesce(*(F.when(age >= start, start) for start in sorted({0, *bands}, reverse=True)))
     aged = (

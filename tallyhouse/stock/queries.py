@@ -1,7 +1,7 @@
 """Stock reports from a warehouse or a folder of extracts."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from tallyhouse.defaults import AS_OF, HISTORY_START
 from tallyhouse.inputs import bronze_tables, silver_tables
 from tallyhouse.silver.models import FEATURES
 from tallyhouse.silver.movement import IDLE_DAYS, PRODUCT_MONTH, TOTAL_QTY
-from tallyhouse.stock import aging, backorders, balances, on_hand, slow_moving
+from tallyhouse.stock import aging, backorders, balances, on_hand, projection, slow_moving
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
 
@@ -64,6 +64,13 @@ def stock_cover(
     return on_hand.months_of_cover(stock, silver_tables(spark, data_dir)[FEATURES], as_of, months, idle_days)
 
 
+def stock_projection(spark: SparkSession, data_dir: str, first_day: date = AS_OF + timedelta(days=1)) -> DataFrame:
+    """Each product's stock carried through its open receipts and deliveries, and the days on which it runs short."""
+    bronze = bronze_tables(spark, data_dir)
+    moves = projection.open_moves(bronze["stock_move"], bronze["stock_picking_type"])
+    return projection.projected_stock(on_hand.internal_stock(bronze["stock_quant"]), moves, first_day)
+
+
 def inventory_value_month_end(
     spark: SparkSession, data_dir: str, since: date = HISTORY_START, as_of: date = AS_OF
 ) -> DataFrame:
@@ -82,7 +89,7 @@ def stock_aging(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, bands: Sequence[int] = aging.AGE_BANDS
 ) -> DataFrame:
     """The remaining stock of each category, by how long ago it was received."""
-    return aging.value_by_age(silver_tables(spark, data_dir)["silver_stock_valuation"], as_of, bands)
+    return aging.value_by_age(bronze_tables(spark, data_dir)["stock_valuation_layer"], as_of, bands)
 
 
 def backorder_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:

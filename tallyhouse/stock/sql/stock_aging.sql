@@ -1,13 +1,25 @@
-WITH latest AS (
+WITH versions AS (
+    SELECT
+        as_integer(id) AS id_valuation_layer,
+        as_time_millis(write_date) AS updated_at,
+        as_time_millis(create_date) AS created_at,
+        as_number(layer.remaining_value) AS remaining_value,
+        as_number(layer.remaining_qty) AS remaining_qty,
+        as_integer(categ_id) AS id_kategori,
+        as_text(product_id) AS product
+    FROM stock_valuation_layer AS layer
+),
+latest AS (
     SELECT DISTINCT ON (id_valuation_layer) *, DATE '2025-12-31' - created_at::DATE AS age
-    FROM silver_stock_valuation
-    WHERE id_valuation_layer IS NOT NULL
+    FROM versions
+    WHERE id_valuation_layer IS NOT NULL AND (updated_at IS NULL OR updated_at < '2026-01-01')
     ORDER BY
         updated_at DESC NULLS LAST,
         created_at DESC NULLS LAST,
-        remaining_value DESC,
+        remaining_value DESC NULLS LAST,
         remaining_qty DESC NULLS LAST,
-        id_kategori DESC NULLS LAST
+        id_kategori DESC NULLS LAST,
+        product DESC NULLS LAST
 ),
 bands AS (
     SELECT
@@ -16,9 +28,9 @@ bands AS (
             AS min_age_days,
         count(*) AS layers,
         round(sum(remaining_qty), 2) AS quantity,
-        round(sum(remaining_value), 2) AS value
+        round(coalesce(sum(remaining_value), 0), 2) AS value
     FROM latest
-    WHERE remaining_qty > 0 AND age >= 0
+    WHERE remaining_qty > 0 AND age >= 0 AND product IS NOT NULL
     GROUP BY ALL
 )
 SELECT *, value / nullif(sum(value) OVER (PARTITION BY id_kategori), 0) AS share
