@@ -8,11 +8,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.bronze.load import LoadFailed, Sources, database_sources, extract_sources, plan_file_sources
+from tallyhouse.bronze.load import (
+    BRONZE_TABLES,
+    LoadFailed,
+    Sources,
+    database_sources,
+    extract_sources,
+    plan_file_sources,
+)
 from tallyhouse.jobs import AREAS, Job, all_jobs, jobs_in, takes
 from tallyhouse.options import add_option, option_value
 from tallyhouse.plans.refresh import STAGES, refresh
+from tallyhouse.quality.suite import DataTestsFailed
 from tallyhouse.session import session_builder, size_shuffles
+from tallyhouse.silver.report_lines import REPORT_LINES
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.files import StoragePath
 from tallyhouse.sources.warehouse import DEFAULT_NAME, TableNotBuilt, Warehouse
@@ -34,6 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return _list_jobs()
     if options.command == "refresh" and "bronze" in options.stages and not _names_all_sources(options):
         parser.error("loading bronze needs --extracts, or --jdbc-url with --targets and --budgets")
+    if options.command == "refresh" and "lines" in options.stages and not (options.extracts or options.jdbc_url):
+        parser.error("loading the report lines needs --extracts or --jdbc-url")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
@@ -43,6 +54,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (LoadFailed, TableNotBuilt) as error:
         log.error("Stopped: %s", error)
         return STOPPED
+    except DataTestsFailed as failure:
+        log.error("%s", failure)
+        failure.report.where("status != 'pass'").show(SHOWN_ROWS, truncate=False)
+        return TESTS_FAILED
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--extracts", metavar="FOLDER", help="Parquet extracts, for all sources not named otherwise")
     batch.add_argument("--jdbc-url", metavar="URL", help=f"the ERP database; its password is in ${PASSWORD_VARIABLE}")
     batch.add_argument("--jdbc-user", metavar="USER")
+    batch.add_argument("--jdbc-lines", metavar="VIEW", default=REPORT_LINES, help="its view of the report lines")
     batch.add_argument("--targets", metavar="FILE", help="the sales targets, as CSV or XLSX")
     batch.add_argument("--budgets", metavar="FILE", help="the purchase budgets, as CSV or XLSX")
     batch.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
@@ -65,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = commands.add_parser("run", help="run one job").add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         single = jobs.add_parser(name, description=inspect.getdoc(job))
-        single.add_argument("folder", help="Parquet extracts or, for reports on silver, a refreshed warehouse")
+        single.add_argument("folder", help="Parquet extracts or, for reports and dashboards, a refreshed warehouse")
         single.add_argument("--output", metavar="FOLDER", help="a new folder for the result, in place of a preview")
         single.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         if takes(job, "warehouse"):
@@ -88,7 +104,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse, options.name)
     size_shuffles(spark, StoragePath(spark, options.extracts or warehouse.bronze.location).size())
     tests = refresh(_sources(spark, options), warehouse, rule, options.stages)
-    return TESTS_FAILED if options.strict and tests and not tests.passed else SUCCESS
+    if options.strict and tests:
+        tests.require_passed()
+    return SUCCESS
 
 
 def _names_all_sources(options: argparse.Namespace) -> bool:
@@ -96,10 +114,11 @@ def _names_all_sources(options: argparse.Namespace) -> bool:
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
-    sources = dict(extract_sources(spark, options.extracts)) if options.extracts else {}
+    sources = dict(extract_sources(spark, options.extracts, [*BRONZE_TABLES, REPORT_LINES])) if options.extracts else {}
     if options.jdbc_url:
         login = _given(user=options.jdbc_user, password=os.environ.get(PASSWORD_VARIABLE))
-        sources |= database_sources(Database(spark, options.jdbc_url, login))
+        database = Database(spark, options.jdbc_url, login)
+        sources |= {**database_sources(database), REPORT_LINES: lambda: database[options.jdbc_lines]}
     plan_files = _given(target_penjualan=options.targets, alokasi_anggaran=options.budgets)
     return sources | plan_file_sources(spark, plan_files)
 

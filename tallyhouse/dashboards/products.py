@@ -1,6 +1,6 @@
 """The product dashboard: what sells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.dashboards import widgets
@@ -27,12 +27,12 @@ def best_sellers(lines: DataFrame) -> DataFrame:
     return widgets.leaderboard(members, measures, by="revenue", count=1, within=["periode_bulan"]).drop("position")
 
 
-def sales_bars(lines: DataFrame) -> DataFrame:
-    """Every product's revenue and units, with its place in the order of each."""
+def sales_bars(lines: DataFrame, *further: Column) -> DataFrame:
+    """Every product's revenue, units and ``further`` aggregates, with its place in the order of the first two."""
     products = (
         confirmed_lines(lines)
         .groupBy("product_id")
-        .agg(total("price_subtotal").alias("revenue"), total("quantity").alias("units"))
+        .agg(total("price_subtotal").alias("revenue"), total("quantity").alias("units"), *further)
     )
     by_revenue = with_position(products, largest_first("revenue", "product_id"), "revenue_position")
     return with_position(by_revenue, largest_first("units", "product_id"), "units_position")

@@ -1,19 +1,19 @@
-"""Dashboard figures straight from a folder of extracts.
+"""Dashboard figures from a warehouse or a folder of extracts.
 
-``as_of`` and ``days`` choose the reporting period; where ``days`` is None, the whole history counts.
-``filters`` are the dashboard's own.
+``as_of`` and ``days`` choose the reporting period; where ``days`` is None, the whole history counts,
+up to ``as_of`` if that is given. ``filters`` are the dashboard's own.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.dashboards import estimates, inventory, invoicing, products, purchasing, sales, widgets
 from tallyhouse.dashboards.filters import ALL_LINES, ALL_STOCK, LineFilters, StockFilters
 from tallyhouse.defaults import AS_OF
-from tallyhouse.functions.periods import Period
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.functions.periods import Period, midnight
+from tallyhouse.inputs import bronze_tables, report_lines
 from tallyhouse.stock.on_hand import internal_stock
 
 QUARTER_DAYS = 90
@@ -25,40 +25,52 @@ CORE_MARKETS = LineFilters(
 )
 
 
-def _lines(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES) -> DataFrame:
-    return filters.apply(Extracts(spark, data_dir)["report_line"])
+def _lines(spark: SparkSession, data_dir: str, period: Period, filters: LineFilters) -> tuple[DataFrame, Period]:
+    """The lines that a figure for ``period`` can need, those of the period before included, and that period."""
+    return filters.apply(report_lines(spark, data_dir, period.with_previous())), period
 
 
-def _history(spark: SparkSession, data_dir: str, as_of: date, days: int | None, filters: LineFilters) -> DataFrame:
-    lines = _lines(spark, data_dir, filters)
-    return lines if days is None else lines.where(Period(as_of, days).holds("doc_date"))
+def _history(
+    spark: SparkSession, data_dir: str, as_of: date | None, days: int | None, filters: LineFilters
+) -> DataFrame:
+    if days is not None:
+        period = Period(as_of or AS_OF, days)
+        return filters.apply(report_lines(spark, data_dir, period)).where(period.holds("doc_date"))
+    lines = filters.apply(report_lines(spark, data_dir))
+    return lines.where(lines.doc_date < midnight(as_of + timedelta(days=1))) if as_of else lines
 
 
 def _sale_orders(spark: SparkSession, data_dir: str, filters: LineFilters) -> DataFrame:
-    extracts = Extracts(spark, data_dir)
-    return filters.apply_to_documents(extracts["sale_order"], sales.all_lines(extracts["report_line"]))
+    orders = bronze_tables(spark, data_dir)["sale_order"]
+    if not filters.conditions():
+        return orders
+    return filters.apply_to_documents(orders, sales.all_lines(report_lines(spark, data_dir)))
 
 
-def _purchase_orders(spark: SparkSession, data_dir: str, filters: LineFilters) -> DataFrame:
-    extracts = Extracts(spark, data_dir)
-    return filters.apply_to_documents(extracts["purchase_order"], purchasing.all_lines(extracts["report_line"]))
+def _purchase_documents(
+    spark: SparkSession, data_dir: str, filters: LineFilters, table: str = "purchase_order", name: str = "name"
+) -> DataFrame:
+    documents = bronze_tables(spark, data_dir)[table]
+    if not filters.conditions():
+        return documents
+    return filters.apply_to_documents(documents, purchasing.all_lines(report_lines(spark, data_dir)), name)
 
 
 def _stock(spark: SparkSession, data_dir: str, filters: StockFilters) -> DataFrame:
-    return filters.apply(internal_stock(Extracts(spark, data_dir)["stock_quant"]))
+    return filters.apply(internal_stock(bronze_tables(spark, data_dir)["stock_quant"]))
 
 
 def sales_rankings(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The top ten categories, customers, countries, products, teams, salespeople, sources and media by revenue."""
-    return sales.rankings(_lines(spark, data_dir, filters), Period(as_of, days))
+    return sales.rankings(*_lines(spark, data_dir, Period(as_of, days), filters))
 
 
 def sales_filtered_customers(
     spark: SparkSession,
     data_dir: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     days: int | None = None,
     filters: LineFilters = CORE_MARKETS,
 ) -> DataFrame:
@@ -70,11 +82,15 @@ def sales_scorecard(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """Quotations, orders, revenue and average order, each against the period before."""
-    return sales.scorecard(_lines(spark, data_dir, filters), Period(as_of, days))
+    return sales.scorecard(*_lines(spark, data_dir, Period(as_of, days), filters))
 
 
 def sales_monthly_series(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    days: int | None = None,
+    filters: LineFilters = ALL_LINES,
 ) -> DataFrame:
     """Confirmed sales revenue by month."""
     lines = _history(spark, data_dir, as_of, days, filters)
@@ -104,23 +120,33 @@ def sales_orders_with_category(
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES) -> DataFrame:
     """The estimated distinct orders, customers and products sold, per month and overall."""
-    return estimates.monthly_reach(_lines(spark, data_dir, filters))
+    return estimates.monthly_reach(filters.apply(report_lines(spark, data_dir)))
 
 
 def product_rankings(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = MONTH_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The top ten products and categories by revenue, with their units and line counts."""
-    return products.rankings(_lines(spark, data_dir, filters), Period(as_of, days))
+    return products.rankings(*_lines(spark, data_dir, Period(as_of, days), filters))
 
 
-def product_best_sellers(spark: SparkSession, data_dir: str, filters: LineFilters = ALL_LINES) -> DataFrame:
+def product_best_sellers(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    days: int | None = None,
+    filters: LineFilters = ALL_LINES,
+) -> DataFrame:
     """The best-selling product and category of every month."""
-    return products.best_sellers(_lines(spark, data_dir, filters))
+    return products.best_sellers(_history(spark, data_dir, as_of, days, filters))
 
 
 def product_sales_bars(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    days: int | None = None,
+    filters: LineFilters = ALL_LINES,
 ) -> DataFrame:
     """All products, numbered by revenue and by units sold."""
     return products.sales_bars(_history(spark, data_dir, as_of, days, filters))
@@ -128,25 +154,29 @@ def product_sales_bars(
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that dominate finished stock movements, with estimated line counts."""
-    return estimates.frequent_products(Extracts(spark, data_dir)["stock_move_line"])
+    return estimates.frequent_products(bronze_tables(spark, data_dir)["stock_move_line"])
 
 
 def purchase_rankings(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The top ten countries, vendors, categories, products and buyers by spend."""
-    return purchasing.rankings(_lines(spark, data_dir, filters), Period(as_of, days))
+    return purchasing.rankings(*_lines(spark, data_dir, Period(as_of, days), filters))
 
 
 def purchase_scorecard(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """Spend, orders, lines, quantity and lead times, each against the period before."""
-    return purchasing.scorecard(_lines(spark, data_dir, filters), Period(as_of, days))
+    return purchasing.scorecard(*_lines(spark, data_dir, Period(as_of, days), filters))
 
 
 def purchase_monthly_series(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    days: int | None = None,
+    filters: LineFilters = ALL_LINES,
 ) -> DataFrame:
     """Purchase spend by month, including orders that await approval."""
     lines = _history(spark, data_dir, as_of, days, filters)
@@ -154,7 +184,11 @@ def purchase_monthly_series(
 
 
 def purchase_spend_by_vendor(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    days: int | None = None,
+    filters: LineFilters = ALL_LINES,
 ) -> DataFrame:
     """All vendors, numbered by the amount of their orders in any state."""
     return purchasing.spend_by_vendor(_history(spark, data_dir, as_of, days, filters))
@@ -164,42 +198,44 @@ def purchase_top_requests(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The ten largest open requests for quotation."""
-    return purchasing.top_requests(_purchase_orders(spark, data_dir, filters), Period(as_of, days))
+    return purchasing.top_requests(_purchase_documents(spark, data_dir, filters), Period(as_of, days))
 
 
 def purchase_top_orders(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The forty largest confirmed purchase orders."""
-    return purchasing.top_orders(_purchase_orders(spark, data_dir, filters), Period(as_of, days))
+    return purchasing.top_orders(_purchase_documents(spark, data_dir, filters), Period(as_of, days))
 
 
 def purchase_late_receipts(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The ten oldest open receipts that are overdue or have a deadline issue. Filters apply to their orders."""
-    extracts = Extracts(spark, data_dir)
-    order_lines = purchasing.all_lines(extracts["report_line"])
-    pickings = filters.apply_to_documents(extracts["stock_picking"], order_lines, "origin")
-    return purchasing.late_receipts(pickings, extracts["stock_picking_type"], Period(as_of, days))
+    pickings = _purchase_documents(spark, data_dir, filters, "stock_picking", "origin")
+    return purchasing.late_receipts(pickings, bronze_tables(spark, data_dir)["stock_picking_type"], Period(as_of, days))
 
 
 def invoice_rankings(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The top ten categories, countries, products and salespeople by invoiced revenue."""
-    return invoicing.rankings(_lines(spark, data_dir, filters), Period(as_of, days))
+    return invoicing.rankings(*_lines(spark, data_dir, Period(as_of, days), filters))
 
 
 def invoice_scorecard(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The invoiced amount, invoice count, average invoice and unpaid amount."""
-    return invoicing.scorecard(_lines(spark, data_dir, filters), Period(as_of, days))
+    return invoicing.scorecard(*_lines(spark, data_dir, Period(as_of, days), filters))
 
 
 def invoice_monthly_series(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int | None = None, filters: LineFilters = ALL_LINES
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | None = None,
+    days: int | None = None,
+    filters: LineFilters = ALL_LINES,
 ) -> DataFrame:
     """Invoiced revenue net of refunds, by month."""
     lines = _history(spark, data_dir, as_of, days, filters)
@@ -210,12 +246,12 @@ def invoice_top_list(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = QUARTER_DAYS, filters: LineFilters = ALL_LINES
 ) -> DataFrame:
     """The ten largest customer invoices."""
-    return invoicing.top_invoices(_lines(spark, data_dir), Period(as_of, days), filters)
+    return invoicing.top_invoices(*_lines(spark, data_dir, Period(as_of, days), ALL_LINES), filters)
 
 
 def days_sales_outstanding(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Days sales outstanding for the year of ``as_of``, with the ledger balances behind it."""
-    return invoicing.days_sales_outstanding(_lines(spark, data_dir), as_of.year)
+    return invoicing.days_sales_outstanding(report_lines(spark, data_dir), as_of.year)
 
 
 def inventory_rankings(spark: SparkSession, data_dir: str, filters: StockFilters = ALL_STOCK) -> DataFrame:
@@ -236,9 +272,9 @@ def inventory_value(
     lot_names: Sequence[str] = (),
 ) -> DataFrame:
     """The value of stockable products over all valuation layers."""
-    return inventory.total_value(Extracts(spark, data_dir), product_ids, location_ids, lot_names)
+    return inventory.total_value(bronze_tables(spark, data_dir), product_ids, location_ids, lot_names)
 
 
 def inventory_value_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory value for every single choice of product, location or lot."""
-    return inventory.value_by_choice(Extracts(spark, data_dir))
+    return inventory.value_by_choice(bronze_tables(spark, data_dir))

@@ -107,14 +107,15 @@ def day(name: str) -> Column:
     return _leading(quoted(name), f"{_DATE}(?:{_CLOCK})?", _DATE_WIDTH, "DATE")
 
 
-def translation(name: str, language: str) -> Column:
+def translation(name: str, language: str, or_first: bool = True) -> Column:
     """The entry for ``language`` in a translation map such as ``{'en_US': 'Desk'}``.
 
-    A map without that language gives its first entry, and plain text is kept as it is.
+    With ``or_first``, a map without that language gives its first entry. Any other text is kept as it is.
     """
     cell = text(name)
     entries = F.when(cell.startswith("{"), F.from_json(cell, "map<string, string>"))
-    return F.coalesce(F.try_element_at(entries, F.lit(language)), F.get(F.map_values(entries), 0), cell)
+    fallbacks = [F.get(F.map_values(entries), 0), cell] if or_first else [cell]
+    return F.coalesce(F.try_element_at(entries, F.lit(language)), *fallbacks)
 
 
 def _matches(cell: str, shape: str) -> str:

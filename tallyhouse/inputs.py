@@ -6,11 +6,15 @@ computed on the fly: that needs no load, but every report pays for the typing an
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.periods import Period
+from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows
 from tallyhouse.session import materialize
 from tallyhouse.silver.models import FEATURES, SilverViews
+from tallyhouse.silver.report_lines import REPORT_LINES, stored_report_lines
 from tallyhouse.sources import Tables
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.stock.slow_moving import STANDARD_RULE
 
 
 def bronze_tables(spark: SparkSession, data_dir: str, all_columns: bool = False) -> Tables:
@@ -29,3 +33,26 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement features for a job that reads them several times: their four-table join runs once at most."""
     silver = silver_tables(spark, data_dir)
     return materialize(silver[FEATURES]) if isinstance(silver, SilverViews) else silver[FEATURES]
+
+
+def silver_with_segments(spark: SparkSession, data_dir: str) -> Tables:
+    """The silver models and the slow-moving table. From extracts, that is fitted when it is first asked for."""
+    warehouse = Warehouse.find(spark, data_dir)
+    return warehouse.silver if warehouse else _SegmentedViews(Extracts(spark, data_dir))
+
+
+def report_lines(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The ERP's typed analysis lines. Naming a ``period`` lets a warehouse skip all other months."""
+    warehouse = Warehouse.find(spark, data_dir)
+    return stored_report_lines(warehouse.silver, period) if warehouse else Extracts(spark, data_dir)[REPORT_LINES]
+
+
+class _SegmentedViews(SilverViews):
+    def __init__(self, bronze: Tables) -> None:
+        super().__init__(bronze)
+        self[FEATURES] = materialize(self[FEATURES])
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name != SLOW_MOVING:
+            return super().__missing__(name)
+        return self.setdefault(name, slow_moving_rows(self[FEATURES], STANDARD_RULE))

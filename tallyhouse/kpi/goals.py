@@ -13,10 +13,12 @@ class Goal:
     limit: float
     is_upper_limit: bool = False
 
+    def is_met_by(self, ratio: Column) -> Column:
+        return ratio <= F.lit(self.limit) if self.is_upper_limit else ratio >= F.lit(self.limit)
+
     def assess(self, figures: DataFrame, ratio: Column) -> DataFrame:
         """Add ``ratio`` and ``goal_met``, which is null where the ratio is."""
-        met = ratio <= F.lit(self.limit) if self.is_upper_limit else ratio >= F.lit(self.limit)
-        return figures.withColumns({"ratio": ratio, "goal_met": met})
+        return figures.withColumns({"ratio": ratio, "goal_met": self.is_met_by(ratio)})
 
 
 # The lowest or highest acceptable monthly ratio of each KPI.

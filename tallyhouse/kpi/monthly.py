@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio
@@ -49,19 +49,13 @@ def slow_moving_share(stock_value: DataFrame, flagged: DataFrame, unsold_is_slow
 def kpi_overview(silver: Tables, flagged: DataFrame) -> DataFrame:
     """All five KPIs in one table, with one row per KPI and month."""
     kpis = {
-        "sales_achievement": sales_achievement(silver["silver_sales"], silver["silver_target_penjualan"]),
-        "sales_conversion": sales_conversion(silver["silver_sales"]),
         "vendor_on_time": on_time_by_month(silver["silver_purchase_on_time"]),
         "budget_adherence": budget_adherence(silver["silver_purchase"], silver["silver_alokasi_anggaran"]),
         "slow_moving_share": slow_moving_share(silver["silver_stock_value"], flagged),
     }
-    tagged = (
-        months.select(
-            F.lit(kpi).alias("kpi"), "periode_bulan", "ratio", F.lit(GOALS[kpi].limit).alias("goal"), "goal_met"
-        )
-        for kpi, months in kpis.items()
-    )
-    return reduce(DataFrame.unionByName, tagged)
+    tagged = [months.select("periode_bulan", _judged(kpi, F.col("ratio")).alias("kpi")) for kpi, months in kpis.items()]
+    rows = reduce(DataFrame.union, tagged, _sales_kpis(silver["silver_sales"], silver["silver_target_penjualan"]))
+    return rows.select("kpi.kpi", "periode_bulan", "kpi.ratio", "kpi.goal", "kpi.goal_met")
 
 
 def month_over_month(overview: DataFrame) -> DataFrame:
@@ -96,6 +90,33 @@ def confirmed_by_month(orders: DataFrame, states: Sequence[str], name: str) -> D
     )
 
 
+def _sales_kpis(sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """:func:`sales_achievement` and :func:`sales_conversion` from a single scan of the orders."""
+    is_confirmed = F.col("status_transaksi").isin(*CONFIRMED_SALE_STATES)
+    months = sales.groupBy(month_of("tanggal_transaksi").alias("periode_bulan")).agg(
+        ratio(F.count_if(is_confirmed), F.count("*")).alias("conversion"),
+        F.sum(F.when(is_confirmed, F.col("total_belanja"))).alias("actual"),
+    )
+    plan = _planned(targets, "target_penjualan", "target").withColumn("is_planned", F.lit(True))
+    both = F.array(
+        F.when(F.col("is_planned"), _judged("sales_achievement", _share_of_plan("actual", "target"))),
+        F.when(F.col("conversion").isNotNull(), _judged("sales_conversion", F.col("conversion"))),
+    )
+    joined = months.join(plan, "periode_bulan", "full").fillna({"actual": 0.0})
+    return joined.select("periode_bulan", F.explode(both).alias("kpi")).where("kpi IS NOT NULL")
+
+
+def _judged(kpi: str, value: Column) -> Column:
+    goal = GOALS[kpi]
+    fields = {"kpi": F.lit(kpi), "ratio": value, "goal": F.lit(goal.limit), "goal_met": goal.is_met_by(value)}
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+
+def _share_of_plan(actual: str, planned: str) -> Column:
+    """A plan that isn't positive gives no ratio."""
+    return F.when(F.col(planned) > 0, ratio(actual, planned))
+
+
 def _planned(plan: DataFrame, amount: str, name: str) -> DataFrame:
     """One amount per month. The plans are kept by hand; of several entries for a month the largest holds."""
     return (
@@ -106,7 +127,7 @@ def _planned(plan: DataFrame, amount: str, name: str) -> DataFrame:
 
 
 def _against_plan(kpi: str, plan: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Compare two ``(periode_bulan, amount)`` series. A plan that isn't positive gives no ratio."""
+    """Compare two ``(periode_bulan, amount)`` series."""
     planned, actual = plan.columns[1], actuals.columns[1]
     months = plan.join(actuals, "periode_bulan", "left").fillna({actual: 0.0})
-    return GOALS[kpi].assess(months, F.when(F.col(planned) > 0, ratio(actual, planned)))
+    return GOALS[kpi].assess(months, _share_of_plan(actual, planned))

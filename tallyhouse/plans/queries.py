@@ -6,18 +6,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.bronze.load import extract_sources
-from tallyhouse.defaults import AS_OF
-from tallyhouse.functions.periods import is_time_before, is_time_from
-from tallyhouse.plans.current_sales import CurrentSales, order_versions
-from tallyhouse.plans.dashboards import DASHBOARDS, publish
+from tallyhouse.dashboards import pages
+from tallyhouse.dashboards.filters import ALL_LINES, LineFilters
+from tallyhouse.dashboards.queries import CORE_MARKETS, MONTH_DAYS, QUARTER_DAYS
+from tallyhouse.defaults import LAST_QUARTER_END
+from tallyhouse.functions.periods import Period
+from tallyhouse.inputs import report_lines, silver_with_segments
+from tallyhouse.plans.current_sales import CurrentSales
+from tallyhouse.plans.dashboards import DASHBOARDS, publish, stored_inputs
 from tallyhouse.plans.monthly_features import MonthlyFeatures
+from tallyhouse.plans.product_mart import build_mart
 from tallyhouse.plans.refresh import KPI_TABLE, refresh
-from tallyhouse.session import materialize
-from tallyhouse.silver.movement import delivered_moves_of
+from tallyhouse.segments.table import SLOW_MOVING
+from tallyhouse.silver.report_lines import REPORT_LINES, control_totals, store_report_lines
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
+# The saved view that the product dashboard opens with.
+CORE_RANGE = LineFilters(category=("Desks", "Chairs", "Lamps", "Café sets"))
+
 
 def warehouse_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, rule: SlowMovingRule = STANDARD_RULE
@@ -28,44 +36,85 @@ def warehouse_refresh(
     return warehouse.gold[KPI_TABLE]
 
 
+def warehouse_report_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the typed report lines by model and month, so dashboards need no extracts, and give control totals."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    store_report_lines(Extracts(spark, data_dir, all_columns=True)[REPORT_LINES], warehouse.silver)
+    return control_totals(report_lines(spark, warehouse.root))
+
+
+def gold_product_month(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the mart of named products with their monthly sales, slow-moving flag, segment and stock value."""
+    silver = silver_with_segments(spark, data_dir)
+    gold = (warehouse or Warehouse.scratch(spark)).gold
+    return build_mart(silver[SLOW_MOVING], silver["silver_stock_value"], silver["silver_products"], gold)
+
+
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     dashboards: Sequence[str] = tuple(DASHBOARDS),
+    days: int | None = None,
+    filters: LineFilters = ALL_LINES,
+) -> DataFrame:
+    """Store every figure of the dashboards as a gold table, and report the rows of each.
+
+    ``as_of``, ``days`` and ``filters`` hold for every figure that has such a setting. Where the first
+    two are None, each figure keeps its own default.
+    """
+    gold = (warehouse or Warehouse.scratch(spark)).gold
+    return publish(data_dir, gold, dashboards, as_of, days, filters)
+
+
+def sales_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date = LAST_QUARTER_END,
+    days: int = QUARTER_DAYS,
+    filters: LineFilters = CORE_MARKETS,
 ) -> DataFrame:
-    """Store every figure of the dashboards as a gold table, and report the rows of each."""
-    return publish(data_dir, (warehouse or Warehouse.scratch(spark)).gold, as_of, dashboards)
+    """Store the whole sales dashboard as one gold table, under one period and one set of filters."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = stored_inputs(data_dir, warehouse, ["sale_order"])
+    return warehouse.gold.replace("sales_dashboard", pages.sales_page(*inputs, Period(as_of, days), filters))
+
+
+def product_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date = LAST_QUARTER_END,
+    days: int = MONTH_DAYS,
+    filters: LineFilters = CORE_RANGE,
+) -> DataFrame:
+    """Store the whole product dashboard as one gold table with product names, under one period and set of filters."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = stored_inputs(data_dir, warehouse, pages.PRODUCT_TABLES)
+    return warehouse.gold.replace("product_dashboard", pages.product_page(*inputs, Period(as_of, days), filters))
 
 
 def sales_incremental_merge(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, since: date = date(2025, 7, 1)
 ) -> DataFrame:
-    """Merge the sales orders changed from ``since`` on into the table of current orders, and return it.
+    """Merge the sales orders in newly arrived files into the table of current orders, and return it.
 
-    A warehouse that lacks the table first gets the earlier versions. A version without a time of
-    change is always merged, since it may be new.
+    A warehouse that lacks the table first gets the versions changed before ``since``.
     """
     sales = CurrentSales((warehouse or Warehouse.scratch(spark)).live)
-    orders = Extracts(spark, data_dir)["sale_order"]
-    is_earlier = is_time_before("write_date", since)
-    sales.table.load_once(lambda: sales.merge(order_versions(orders.where(is_earlier))))
-    sales.merge(order_versions(orders.where(~is_earlier)))
+    sales.update(Extracts(spark, data_dir), since)
     return sales.read()
 
 
 def movement_features_incremental(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, since: date = date(2025, 10, 1)
 ) -> DataFrame:
-    """Refresh the feature months touched by move lines created from ``since`` on, and return the table.
+    """Refresh the feature months touched by newly arrived lines, moves and transfers, and return the table.
 
-    A warehouse that lacks the table first gets the features of the earlier lines.
+    A warehouse that lacks the table first gets the features of the lines created before ``since``.
     """
-    extracts = Extracts(spark, data_dir)
-    features = MonthlyFeatures((warehouse or Warehouse.scratch(spark)).live, materialize(delivered_moves_of(extracts)))
-    lines = extracts["stock_move_line"]
-    is_new = is_time_from("create_date", since)
-    features.table.load_once(lambda: features.load(lines.where(~is_new)))
-    features.refresh(lines, lines.where(is_new))
+    features = MonthlyFeatures((warehouse or Warehouse.scratch(spark)).live)
+    features.update(Extracts(spark, data_dir), since)
     return features.table.read()

@@ -6,37 +6,53 @@ or continued with the stage in which it stopped.
 
 from collections.abc import Collection
 
-from tallyhouse.bronze.load import Sources, load_bronze, require_loaded
+from tallyhouse.bronze.load import Sources, describe, load_bronze, require_loaded
 from tallyhouse.kpi.monthly import kpi_overview
 from tallyhouse.quality.suite import SuiteResult, run_suite
 from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows, store_slow_moving
+from tallyhouse.session import SPARK_ERRORS, run_concurrently
 from tallyhouse.silver.models import FEATURES, build_silver
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.silver.report_lines import REPORT_LINES, store_report_lines
+from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
 KPI_TABLE = "monthly_kpis"
-STAGES = ("bronze", "silver", "segments", "tests", "kpis")
+KPI_STAGES = ("bronze", "silver", "segments", "tests", "kpis")
+
+# The last stage loads the report lines, which only the dashboards read.
+STAGES = (*KPI_STAGES, "lines")
 
 
 def refresh(
-    sources: Sources, warehouse: Warehouse, rule: SlowMovingRule = STANDARD_RULE, stages: Collection[str] = STAGES
+    sources: Sources, warehouse: Warehouse, rule: SlowMovingRule = STANDARD_RULE, stages: Collection[str] = KPI_STAGES
 ) -> SuiteResult | None:
     """Run ``stages`` in their proper order, and return the result of the data tests if they are among them.
 
     A source that silver needs and that can't be loaded ends the run after the bronze stage, so
-    that old and new data are never mixed. Failing data tests are reported and end nothing.
+    that old and new data are never mixed. Failing data tests are reported and end nothing. The last
+    three stages don't depend on each other and run side by side.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
-    silver, tests = warehouse.silver, None
+    silver = warehouse.silver
     if "bronze" in stages:
-        require_loaded(load_bronze(sources, warehouse, count_empty_cells=False))
+        text_sources = {table: source for table, source in sources.items() if table != REPORT_LINES}
+        require_loaded(load_bronze(text_sources, warehouse, count_empty_cells=False))
     if "silver" in stages:
         build_silver(warehouse.bronze, silver)
     if "segments" in stages:
         store_slow_moving(slow_moving_rows(silver[FEATURES], rule), silver)
-    if "tests" in stages:
-        tests = run_suite(silver, warehouse.audit)
-    if "kpis" in stages:
-        warehouse.gold.replace(KPI_TABLE, kpi_overview(silver, silver[SLOW_MOVING]))
-    return tests
+    last_stages = {
+        "tests": lambda: run_suite(silver, warehouse.audit),
+        "kpis": lambda: warehouse.gold.replace(KPI_TABLE, kpi_overview(silver, silver[SLOW_MOVING])),
+        "lines": lambda: _load_lines(sources, silver),
+    }
+    chosen = [stage for stage in last_stages if stage in stages]
+    return dict(zip(chosen, run_concurrently(warehouse.spark, lambda stage: last_stages[stage](), chosen))).get("tests")
+
+
+def _load_lines(sources: Sources, silver: Layer) -> None:
+    try:
+        store_report_lines(sources[REPORT_LINES](), silver)
+    except SPARK_ERRORS as error:
+        raise LoadFailed(f"{REPORT_LINES}: {describe(error)}") from error

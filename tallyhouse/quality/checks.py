@@ -2,7 +2,8 @@
 
 Every kind reduces a row to a suspect value, or to null if the row is fine, and decides from the
 number of rows behind each value. Any number of tests therefore share one scan of their table and
-one aggregation, and a value that fills a third of a table costs the shuffle one row per task.
+one aggregation, and a value that fills a third of a table costs the shuffle one row per task. Only
+the tests of keys look at every row's value; a row that passes the others adds nothing for them.
 """
 
 from collections import defaultdict
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import quoted
@@ -45,6 +46,11 @@ class Check:
     failures: str
     parent: str | None = None
 
+    @property
+    def is_keyed(self) -> bool:
+        """Whether a row can only be judged together with the others that have its value."""
+        return self.failures in (_EACH_REPEATED_VALUE, _EACH_ORPHAN_ROW)
+
 
 def not_null(model: str, *columns: str) -> list[Check]:
     """Columns that must be filled. Each null is one failure."""
@@ -91,8 +97,12 @@ def by_source(checks: Sequence[Check]) -> dict[Source, list[Check]]:
 
 def outcomes(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check with ``rows_checked`` and ``failures``, also for checks that pass or find no rows."""
-    totals = _judged_values(checks, tables).groupBy("check")
-    return _named(totals.agg(F.sum("row_count").alias("rows_checked"), F.sum("failures").alias("failures")), checks)
+    groups = by_source(checks).values()
+    row_by_row = [group for group in groups if all(check.failures == _EACH_ROW for check in group)]
+    results = [_counted(group, tables) for group in row_by_row]
+    if by_value := [check for group in groups if group not in row_by_row for check in group]:
+        results.append(_totals(by_value, tables))
+    return reduce(DataFrame.unionByName, results)
 
 
 def findings(checks: Sequence[Check], tables: Tables) -> DataFrame:
@@ -105,16 +115,36 @@ def suspect_rows(check: Check, tables: Tables) -> DataFrame:
     return _rows(check.source, tables).where(f"{check.suspect} IS NOT NULL")
 
 
+def _counted(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """The outcomes of one table's checks, in each of which every suspect row is one failure."""
+    counts = ", ".join(f"count_if({check.suspect} IS NOT NULL)" for check in checks)
+    totals = _rows(checks[0].source, tables).selectExpr("count(*) AS rows_checked", f"array({counts}) AS each")
+    return _named(totals.selectExpr("rows_checked", "posexplode(each) AS (check, failures)"), checks)
+
+
+def _totals(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """The outcomes of any checks. At least one check of each table has seen all its rows."""
+    totals = _judged_values(checks, tables).groupBy("check")
+    sums = totals.agg(F.sum("row_count").alias("rows_checked"), F.sum("failures").alias("failures"))
+    sources = list(by_source(checks))
+    same_table = Window.partitionBy(F.lit([sources.index(check.source) for check in checks])[F.col("check")])
+    return _named(sums.withColumn("rows_checked", F.max("rows_checked").over(same_table)), checks)
+
+
 def _judged_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """``(check, value, row_count, failures)``, where ``check`` is the position in ``checks``."""
 
     def suspects(source: Source, chosen: Sequence[Check], weight: int) -> DataFrame:
-        return _suspects(_rows(source, tables), {checks.index(check): check.suspect for check in chosen}, weight)
+        expressions = {checks.index(check): check.suspect for check in chosen}
+        always = [checks.index(check) for check in chosen if check.is_keyed] or [checks.index(chosen[0])]
+        return _suspects(_rows(source, tables), expressions, always, weight)
 
     tested = [suspects(source, chosen, weight=1) for source, chosen in by_source(checks).items()]
     # Rows of weight 0 change no count. The parents' keys spare a join, and one row per check keeps it listed.
-    parent_keys = [suspects(check.parent, [check], weight=0) for check in checks if check.parent]
-    listed = _suspects(tested[0].sparkSession.sql("SELECT 1"), dict.fromkeys(range(len(checks)), "NULL"), weight=0)
+    parents = dict.fromkeys(check.parent for check in checks if check.parent)
+    parent_keys = [suspects(name, [check for check in checks if check.parent == name], weight=0) for name in parents]
+    every = range(len(checks))
+    listed = _suspects(tested[0].sparkSession.sql("SELECT 1"), dict.fromkeys(every, "NULL"), every, weight=0)
     rules = " ".join(f"WHEN check = {index} THEN {check.failures}" for index, check in enumerate(checks))
     failures = f"CASE WHEN id IS NULL AND text IS NULL THEN 0 {rules} END"
     return (
@@ -125,16 +155,21 @@ def _judged_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
     )
 
 
-def _suspects(rows: DataFrame, expressions: Mapping[int, str], weight: int) -> DataFrame:
-    """Each row once per check. An id stays a number, which groups faster; any other value becomes text."""
+def _suspects(rows: DataFrame, expressions: Mapping[int, str], always: Sequence[int], weight: int) -> DataFrame:
+    """Each row once for each check in ``always``, and for the others only if one of them suspects it.
+
+    An id stays a number, which groups faster; any other value becomes text.
+    """
     values = rows.selectExpr(*(f"{sql} AS value_{index}" for index, sql in expressions.items()))
-    tagged = (
-        f"struct({index} AS check, {name} AS id, string(NULL) AS text)"
+    tagged = {
+        index: f"struct({index} AS check, {name} AS id, string(NULL) AS text)"
         if sql_type == "bigint"
         else f"struct({index} AS check, bigint(NULL) AS id, string({name}) AS text)"
         for index, (name, sql_type) in zip(expressions, values.dtypes)
-    )
-    return values.selectExpr(f"inline(array({', '.join(tagged)}))", f"{weight} AS weight")
+    }
+    is_suspect = " OR ".join(["false", *(f"value_{index} IS NOT NULL" for index in tagged if index not in always)])
+    few, every = (f"array({', '.join(tagged[index] for index in chosen)})" for chosen in (always, tagged))
+    return values.selectExpr(f"inline(IF({is_suspect}, {every}, {few}))", f"{weight} AS weight")
 
 
 def _named(results: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -4,39 +4,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.inputs import bronze_tables, silver_tables
+from tallyhouse.inputs import bronze_tables, report_lines, silver_tables, silver_with_segments
 from tallyhouse.quality import audits, reconciliation, rules
 from tallyhouse.quality.checks import findings, outcomes, suspect_rows
 from tallyhouse.quality.suite import run_suite
-from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows
-from tallyhouse.session import materialize, run_concurrently
-from tallyhouse.silver.models import FEATURES, SilverViews
-from tallyhouse.sources import Tables
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.stock.slow_moving import STANDARD_RULE
 
 _STOCK_TABLES = ("stock_picking", "stock_move", "stock_move_line", "stock_valuation_layer")
 _TRANSACTION_TABLES = tuple(table.source for table in audits.TRANSACTION_TABLES)
 
 
-def _with_slow_moving(spark: SparkSession, data_dir: str) -> Tables:
-    """The silver models and the slow-moving table, which is computed here unless a warehouse holds it."""
-    silver = silver_tables(spark, data_dir)
-    if isinstance(silver, SilverViews):
-        silver[FEATURES] = materialize(silver[FEATURES])
-        silver[SLOW_MOVING] = slow_moving_rows(silver[FEATURES], STANDARD_RULE)
-    return silver
-
-
 def _whole_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
     bronze = bronze_tables(spark, data_dir, all_columns=True)
     return dict(zip(names, run_concurrently(spark, lambda name: bronze[name], names)))
 
 
-def dq_test_suite(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Run all 62 tests of the silver layer, and store and return the failures of each."""
-    return run_suite(_with_slow_moving(spark, data_dir), (warehouse or Warehouse.scratch(spark)).audit).report
+def dq_test_suite(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, strict: bool = False
+) -> DataFrame:
+    """Run all 62 tests of the silver layer, and store and return the failures of each.
+
+    For the overall outcome, pass the report to ``suite.all_passed``. With ``strict`` a run in which any
+    test fails raises ``DataTestsFailed`` instead, after the whole report is stored.
+    """
+    result = run_suite(silver_with_segments(spark, data_dir), (warehouse or Warehouse.scratch(spark)).audit)
+    if strict:
+        result.require_passed()
+    return result.report
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +57,7 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_monthly_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six assertions on the monthly tables: one row per product and month, and nothing negative."""
-    return outcomes(rules.MONTHLY_ASSERTIONS, _with_slow_moving(spark, data_dir)).drop("model", "column_name")
+    return outcomes(rules.MONTHLY_ASSERTIONS, silver_with_segments(spark, data_dir)).drop("model", "column_name")
 
 
 def dq_non_negative_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +87,8 @@ def dq_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_order_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on which the KPIs' source and the dashboards' source disagree, each with its problem.
-
-    This needs extracts, since a warehouse holds no report lines.
-    """
-    return reconciliation.order_mismatches(Extracts(spark, data_dir))
+    """The orders on which the KPIs' source and the dashboards' source disagree, each with its problem."""
+    return reconciliation.order_mismatches(bronze_tables(spark, data_dir), report_lines(spark, data_dir))
 
 
 def dq_plan_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

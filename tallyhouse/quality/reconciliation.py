@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import is_filled, number, raw, time
+from tallyhouse.functions.cells import integer, is_filled, number, raw, text, time
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.periods import month_of
 from tallyhouse.kpi.monthly import CONFIRMED_PURCHASE_STATES, CONFIRMED_SALE_STATES, confirmed_by_month
@@ -17,44 +17,56 @@ ORDER_TABLES = {"sale": "sale_order", "purchase": "purchase_order"}
 
 HALF_A_CENT = 0.005
 
-_ORDER: Columns = {
-    "doc_name": (raw, "name"),
+# What makes one of an order's versions the latest.
+_VERSION: Columns = {
     "updated_at": (time, "write_date"),
     "order_amount": (number, "amount_untaxed"),
+    "doc_name": (text, "name"),
 }
 
 
-def order_mismatches(extracts: Tables) -> DataFrame:
+def order_mismatches(bronze: Tables, report_lines: DataFrame) -> DataFrame:
     """The order numbers whose latest untaxed amount is not the sum of their report lines.
 
     The KPIs read the orders and the dashboards read the lines, so these explain where the two disagree.
+    Versions of an order share its id. Lines only know the number, so one that several orders share
+    can't be reconciled; it is a problem of its own, shown with the sum of those orders.
     """
     keys = ["model", "doc_name"]
     sales, purchases = (
-        typed_rows(extracts[table].where(is_filled("id", "name")), _ORDER).withColumn("model", F.lit(model))
-        for model, table in ORDER_TABLES.items()
+        _latest_orders(bronze[table]).withColumn("model", F.lit(model)) for model, table in ORDER_TABLES.items()
+    )
+    orders = (
+        sales.unionByName(purchases)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("orders"), F.sum("order_amount").alias("order_amount"))
     )
-    orders = greatest_per_key(sales.unionByName(purchases), keys, ["updated_at", "order_amount"])
     lines = (
-        extracts["report_line"]
-        .where(F.col("model").isin(*ORDER_TABLES))
+        report_lines.where(F.col("model").isin(*ORDER_TABLES))
         .groupBy(*keys)
         .agg(total("price_subtotal").cast("double").alias("lines_amount"))
     )
     problem = (
-        F.when(F.col("has_order").isNull(), "no_order")
+        F.when(F.col("orders").isNull(), "no_order")
+        .when(F.col("orders") > 1, "shared_name")
         .when(F.col("lines_amount").isNull(), "no_lines")
         .when(F.col("order_amount").isNull(), "unreadable_amount")
         .when(F.abs(F.col("order_amount") - F.col("lines_amount")) > HALF_A_CENT, "amounts_differ")
     )
     return (
-        orders.withColumn("has_order", F.lit(True))
-        .join(lines, keys, "full")
+        orders.join(lines, keys, "full")
         .select(*keys, problem.alias("problem"), "order_amount", "lines_amount")
         .dropna(subset=["problem"])
     )
 
 
+def _latest_orders(orders: DataFrame) -> DataFrame:
+    """The latest version of each order, if that has a number. An id that isn't readable stands for itself."""
+    versions = typed_rows(orders.where(is_filled("id")), {"cell": (raw, "id"), "id": (integer, "id"), **_VERSION})
+    keyed = versions.withColumn("id", F.coalesce(F.col("id").cast("string"), "cell"))
+    return greatest_per_key(keyed, ["id"], list(_VERSION)).dropna(subset=["doc_name"])
+
+
 def plan_gaps(silver: Tables) -> DataFrame:
     """The months with confirmed orders whose target or budget is missing, unusable or given with different amounts.
 

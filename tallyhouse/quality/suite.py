@@ -17,6 +17,15 @@ log = logging.getLogger(__name__)
 
 REPORT_TABLE = "test_report"
 _REPORT_COLUMNS = "test string, model string, column_name string, failures bigint, status string"
+_NOT_PASSED = "status != 'pass'"
+
+
+class DataTestsFailed(RuntimeError):
+    """Not every data test passed. ``report`` is the stored report of all of them."""
+
+    def __init__(self, report: DataFrame) -> None:
+        super().__init__(f"{report.where(_NOT_PASSED).count()} of {report.count()} data tests did not pass.")
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -26,6 +35,15 @@ class SuiteResult:
     report: DataFrame
     passed: bool
 
+    def require_passed(self) -> None:
+        if not self.passed:
+            raise DataTestsFailed(self.report)
+
+
+def all_passed(report: DataFrame) -> bool:
+    """The overall outcome of a report. A test that couldn't run has not passed."""
+    return report.where(_NOT_PASSED).isEmpty()
+
 
 def run_suite(silver: Tables, audit: Layer, checks: Sequence[Check] = ALL_CHECKS) -> SuiteResult:
     """Run every check and store one report line for each.

@@ -43,3 +43,15 @@ def product_labels(products: DataFrame, language: str) -> DataFrame:
         .select("id_produk", "kode_produk", translation("nama_produk", language).alias("name"))
         .withColumn("label", F.nullif(F.concat_ws(" ", code, "name"), F.lit("")))
     )
+
+
+def product_catalog(products: DataFrame, language: str = "en_US") -> DataFrame:
+    """``(id_produk, product_name, id_kategori)`` once per product; of several names or categories the lowest counts."""
+    return (
+        products.where(F.col("id_produk").isNotNull())
+        .groupBy("id_produk")
+        .agg(
+            F.min(translation("nama_produk", language, or_first=False)).alias("product_name"),
+            F.min("id_kategori").alias("id_kategori"),
+        )
+    )

@@ -102,7 +102,7 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as it finally ran, after adaptive re-planning."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

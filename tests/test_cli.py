@@ -9,6 +9,7 @@ from tallyhouse import cli
 from tallyhouse.dashboards.filters import LineFilters
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.refresh import KPI_TABLE
+from tallyhouse.quality.suite import REPORT_TABLE, all_passed
 from tallyhouse.session import PARTITIONS_SETTING, scratch_name
 from tallyhouse.sources.schemas import ERP_TABLES
 from tallyhouse.sources.warehouse import Warehouse
@@ -70,6 +71,7 @@ def test_a_strict_refresh_finishes_and_then_reports_failed_tests(spark, small_ex
     assert cli.main(command, spark) == cli.TESTS_FAILED
     achievement = Warehouse(spark, root).gold[KPI_TABLE].where("kpi = 'sales_achievement'")
     assert_rows(achievement, [("sales_achievement", month("1999-01"), 0.0, 1.0, False)])
+    assert cli.main(["run", "sales_rankings", root], spark) == cli.SUCCESS
 
 
 def test_bronze_is_loaded_from_the_database_and_the_plan_files(spark, tmp_path):
@@ -97,3 +99,13 @@ def test_a_refresh_must_be_told_all_its_sources(tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["refresh", str(tmp_path), "--targets", "targets.csv"])
     assert "loading bronze needs" in capsys.readouterr().err
+
+
+def test_the_data_tests_give_their_overall_outcome(spark, small_extracts, empty_extracts, tmp_path):
+    def run(extracts: str) -> tuple[int, bool, int]:
+        code = cli.main(["run", "dq_test_suite", extracts, "--warehouse", str(tmp_path), "--strict"], spark)
+        report = Warehouse(spark, str(tmp_path)).audit[REPORT_TABLE]
+        return code, all_passed(report), report.count()
+
+    assert run(small_extracts) == (cli.TESTS_FAILED, False, 62)
+    assert run(empty_extracts) == (cli.SUCCESS, True, 62)

@@ -44,6 +44,8 @@ def extracts(tmp_path_factory) -> str:
         sale_order=[{"id": "1", "name": "A", **order}, {"id": "2", "name": "B", **order}],
         stock_picking=[{"id": "1", "origin": "A", **receipt}, {"id": "2", "origin": "B", **receipt}],
         stock_picking_type=[{"id": "1", "code": "incoming"}],
+        product_product=[{"id": "2", "product_tmpl_id": "1"}],
+        product_template=[{"id": "1", "name": "{'en_US': 'Lamp'}"}],
     )
 
 
@@ -141,13 +143,26 @@ def test_every_figure_of_the_six_dashboards_is_stored(spark, hostile_extracts, w
     report = dashboard_refresh(spark, hostile_extracts, warehouse).collect()
     assert len({row.dashboard for row in report}) == 6
     for table, row_count in {row[1:] for row in report}:
-        assert_matches_sql(warehouse.gold[table], statement(table), hostile_extracts)
+        stored = warehouse.gold[table]
+        unlabelled = stored if table == "purchase_scorecard" else stored.drop("label")
+        assert_matches_sql(unlabelled, statement(table), hostile_extracts)
         assert row_count == len(expected_rows(table, hostile_extracts))
 
 
 def test_a_single_dashboard_is_stored_as_of_the_given_day(spark, extracts, warehouse):
     dashboard_refresh(spark, extracts, warehouse, LAST_DAY, ["invoicing"])
     assert_rows(warehouse.gold["invoice_scorecard"], [(75, 3, 25.0, 0)])
+    assert_rows(warehouse.gold["invoice_monthly_series"], [(month("2024-03"), 75)])
     assert "sales_scorecard" not in warehouse.gold
     with pytest.raises(ValueError, match="payroll"):
         dashboard_refresh(spark, extracts, warehouse, dashboards=["payroll"])
+
+
+def test_all_stored_figures_follow_one_period_and_one_filter(spark, extracts, warehouse):
+    dashboard_refresh(spark, extracts, warehouse, LAST_DAY, ["sales", "product"], 5, LineFilters(category=["Lamps"]))
+    gold = warehouse.gold
+    assert_rows(gold["sales_monthly_series"], [(month("2024-03"), 30)])
+    assert_rows(gold["sales_scorecard"].where("metric = 'revenue'").select("current_value"), [(30.0,)])
+    assert_rows(gold["product_sales_bars"].select("product_id", "revenue", "label"), [(2, 30, "Lamp")])
+    for table in ("product_rankings", "product_best_sellers"):
+        assert_rows(gold[table].select("member", "revenue", "label"), [("2", 30, "Lamp"), ("Lamps", 30, "Lamps")])

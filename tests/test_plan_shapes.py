@@ -7,9 +7,9 @@ from tallyhouse.inputs import silver_tables
 from tallyhouse.kpi import queries as kpi
 from tallyhouse.quality import checks, rules
 from tallyhouse.silver.models import FEATURES
-from tallyhouse.silver.movement import movement_features
+from tallyhouse.silver.movement import delivered_moves, movement_features
 from tallyhouse.silver.receipts import orders_with_receipts
-from tests.support import assert_rows, executed_plan, month, settings
+from tests.support import assert_rows, executed_plan, month, raw_table, settings
 
 # No side is small enough to broadcast, and a few kilobytes already make a partition large.
 AS_IF_HUGE = {
@@ -95,3 +95,37 @@ def test_all_tests_of_a_table_share_one_scan(spark, small_extracts):
     table_checks = checks.by_source(rules.ALL_CHECKS)["silver_sales"]
     assert len(table_checks) == 6
     assert len(scans(executed_plan(checks.outcomes(table_checks, silver_tables(spark, small_extracts))))) == 1
+
+
+def generated_rows(frame) -> int:
+    """The most rows that any generator made while ``frame`` was computed."""
+    frame.collect()
+    most, nodes = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Generate":
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return most
+
+
+def test_null_and_sign_checks_multiply_no_rows(spark):
+    tables = {"facts": spark.range(1000).selectExpr("id", "IF(id = 7, NULL, id) AS a", "id - 1 AS b")}
+    simple = [*checks.not_null("facts", "id", "a", "b"), checks.non_negative("signs", "facts", ["a", "b"])]
+    assert generated_rows(checks.outcomes(simple, tables)) == len(simple)
+    assert generated_rows(checks.outcomes([checks.unique("facts", "id"), *simple], tables)) == 1000 + 2 * len(simple)
+
+
+def test_relationships_read_their_parent_once_and_the_kpis_their_sales(spark, small_extracts):
+    plan = executed_plan(checks.outcomes(rules.RELATIONSHIPS, silver_tables(spark, small_extracts)))
+    assert sum("product_product.parquet" in scan for scan in scans(plan)) == 1
+    plan = executed_plan(kpi.kpi_overview(spark, small_extracts))
+    assert sum("sale_order.parquet" in scan for scan in scans(plan)) == 1
+
+
+@pytest.mark.parametrize(("transfer", "delivered"), [("1", [(1, 1)]), (" -01", [(2, 1), (3, 1)])])
+def test_moves_without_a_transfer_only_count_if_one_has_their_stand_in_id(spark, transfer, delivered):
+    moves = raw_table(spark, "stock_move", {"id": "1", "picking_id": "1"}, {"id": "2"}, {"id": "3", "picking_id": "?"})
+    pickings = raw_table(spark, "stock_picking", {"id": transfer, "picking_type_id": "1", "state": "done"})
+    assert_rows(delivered_moves(moves, pickings, spark.sql("SELECT '1' AS id, 'outgoing' AS code")), delivered)

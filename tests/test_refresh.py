@@ -1,21 +1,25 @@
 """The full refresh: what it leaves, and how it goes on after a stop."""
 
+import re
+from datetime import datetime
+
 import pytest
 
 from tallyhouse.bronze.load import BRONZE_TABLES, LoadFailed, extract_sources
-from tallyhouse.jobs import all_jobs
+from tallyhouse.jobs import all_jobs, jobs_in
 from tallyhouse.plans.refresh import KPI_TABLE, refresh
 from tallyhouse.segments.table import SLOW_MOVING
-from tallyhouse.session import SPARK_ERRORS, scratch_name
-from tallyhouse.silver.models import MODELS
-from tallyhouse.sources.warehouse import Layer, TableNotBuilt, Warehouse
+from tallyhouse.session import SPARK_ERRORS, run_concurrently, scratch_name
+from tallyhouse.silver.models import FEATURES, MODELS
+from tallyhouse.silver.report_lines import REPORT_LINES, store_report_lines, stored_report_lines
+from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.sql_specs import statement
 from tests.stops import stopping
-from tests.support import assert_matches_sql, local_path
+from tests.support import assert_matches_sql, assert_rows, executed_plan, local_path, raw_table, settings
 
 
 def test_a_stopped_refresh_is_continued_from_the_stored_tables_alone(spark, small_extracts, warehouse):
-    with stopping(Layer, "replace", when=lambda _, table, rows: table == SLOW_MOVING):
+    with stopping(Layer, "replace", when=lambda _, table, *rows: table == SLOW_MOVING):
         refresh(extract_sources(spark, small_extracts), warehouse)
     assert KPI_TABLE not in warehouse.gold
 
@@ -44,20 +48,39 @@ def test_a_table_name_cannot_lead_a_write_out_of_its_layer(spark, warehouse, nam
         warehouse.silver.replace(name, spark.range(1))
 
 
-def test_a_table_whose_write_broke_off_is_not_handed_out_until_it_is_replaced(spark, warehouse):
-    warehouse.silver.replace("numbers", spark.range(3))
-    with pytest.raises(SPARK_ERRORS):
-        warehouse.silver.replace("numbers", spark.range(80).selectExpr("IF(id = 79, raise_error('lost'), id) AS id"))
-    with pytest.raises(TableNotBuilt):
-        warehouse.silver["numbers"]
-    assert not spark.catalog.tableExists(warehouse.silver.catalog_name("numbers"))
-    assert warehouse.silver.replace("numbers", spark.range(5)).count() == warehouse.silver["numbers"].count() == 5
+@pytest.mark.parametrize("partition_by", [[], ["half"]])
+def test_a_table_stays_as_it_was_until_its_replacement_is_whole(spark, warehouse, partition_by):
+    def replace(rows):
+        return warehouse.silver.replace("numbers", rows.selectExpr("id", "id % 2 AS half"), partition_by)
+
+    def counts() -> set[int]:
+        by_path = spark.read.parquet(warehouse.silver.path("numbers"))
+        by_name = spark.table(warehouse.silver.catalog_name("numbers"))
+        return {table.count() for table in (warehouse.silver["numbers"], by_path, by_name)}
+
+    for rows in (3, 5):
+        replace(spark.range(rows))
+        with pytest.raises(SPARK_ERRORS):
+            replace(spark.range(80).selectExpr("IF(id = 79, raise_error('lost'), id) AS id"))
+        assert counts() == {rows}
+    replace(warehouse.silver["numbers"].where("id = 0"))
+    assert counts() == {1}
+
+
+def test_report_lines_are_stored_unchanged_and_vanished_months_go(spark, warehouse):
+    cells = [("sale", datetime(2024, 1, 31, 23)), ("Sale", None), (" a/b=%", datetime(2024, 2, 1)), ("", None)]
+    lines = raw_table(spark, REPORT_LINES, *({"model": model, "doc_date": moment} for model, moment in cells))
+    for source in (lines, lines.where("doc_date IS NULL")):
+        store_report_lines(source, warehouse.silver)
+        assert stored_report_lines(warehouse.silver).dtypes == source.dtypes
+        assert_rows(stored_report_lines(warehouse.silver), source.collect())
 
 
 @pytest.fixture(scope="module")
 def refreshed(spark, hostile_extracts) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    refresh(extract_sources(spark, hostile_extracts), warehouse, stages=["bronze", "silver", "segments"])
+    sources = extract_sources(spark, hostile_extracts, [*BRONZE_TABLES, REPORT_LINES])
+    refresh(sources, warehouse, stages=["bronze", "silver", "segments", "lines"])
     return warehouse
 
 
@@ -70,9 +93,35 @@ def refreshed(spark, hostile_extracts) -> Warehouse:
         ("dq_monthly_assertions", {"silver"}),
         ("stock_cover", {"bronze", "silver"}),
         ("dq_parse_loss", {"bronze"}),
+        ("dq_order_mismatches", {"bronze", "silver"}),
     ],
 )
 def test_a_report_on_a_warehouse_reads_its_stored_tables(spark, refreshed, hostile_extracts, name, layers):
     report = all_jobs()[name](spark, refreshed.root)
-    assert {local_path(path).parents[1].name for path in report.inputFiles()} == layers
+    assert {local_path(path).relative_to(local_path(refreshed.root)).parts[0] for path in report.inputFiles()} == layers
     assert_matches_sql(report, statement(name), hostile_extracts)
+
+
+@pytest.mark.parametrize("name", jobs_in("dashboards"))
+def test_a_dashboard_figure_is_the_same_from_the_warehouse(spark, refreshed, hostile_extracts, name):
+    def rows(folder: str) -> list[list]:
+        # Bronze holds null as the empty string, which only a cell that is shown as it is can reveal.
+        return [[None if cell == "" else cell for cell in row] for row in all_jobs()[name](spark, folder).collect()]
+
+    assert_rows(*run_concurrently(spark, rows, [refreshed.root, hostile_extracts]))
+
+
+def test_the_product_mart_is_the_same_from_the_warehouse_and_from_extracts(spark, refreshed, hostile_extracts):
+    for folder in (refreshed.root, hostile_extracts):
+        mart = all_jobs()["gold_product_month"](spark, folder)
+        assert_matches_sql(mart.drop("demand_segment"), statement("product_month_figures"), hostile_extracts)
+
+
+def test_readers_of_some_months_skip_the_other_partitions(spark, refreshed):
+    def partition_filters(rows) -> str:
+        return " ".join(re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(rows)))
+
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        of_lines = partition_filters(all_jobs()["product_rankings"](spark, refreshed.root))
+        assert "= sale" in of_lines and ">= 2025-11-01" in of_lines and "<= 2025-12-31" in of_lines
+        assert "= 2025-01-01" in partition_filters(refreshed.silver[FEATURES].where("periode_bulan = '2025-01-01'"))
