@@ -43,6 +43,10 @@ SESSION_SETTINGS = {
 }
 
 _shared_folder_lock = threading.Lock()
+_settings_lock = threading.Lock()
+
+# Session and key -> the value before the change, and the number of blocks that still need the changed one.
+_changed_settings: dict[tuple[SparkSession, str], tuple[str, int]] = {}
 
 
 def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
@@ -96,13 +100,20 @@ def cached(frame: DataFrame) -> Iterator[None]:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
-    """Change a setting of the session for the length of a block. It must be one that changes no result."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a setting that affects no result, until the last of the blocks that overlap in time has ended."""
+    with _settings_lock:
+        before, blocks = _changed_settings.get((spark, key)) or (spark.conf.get(key), 0)
+        _changed_settings[spark, key] = before, blocks + 1
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _settings_lock:
+            before, blocks = _changed_settings.pop((spark, key))
+            if blocks > 1:
+                _changed_settings[spark, key] = before, blocks - 1
+            else:
+                spark.conf.set(key, before)
 
 
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,13 +1,15 @@
 """Where intermediate results are kept, and that they outlive the executors."""
 
+from contextlib import ExitStack
 from unittest import mock
 
 import pytest
 
 from tallyhouse.jobs import all_jobs
-from tallyhouse.session import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tallyhouse.session import SHARED_FOLDER_SETTING, materialize, setting, shared_folder
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.sql_specs import statement
+from tests.stops import lose_all_executor_data
 from tests.support import assert_matches_sql, local_path
 
 
@@ -29,17 +31,19 @@ def test_a_cluster_without_a_shared_folder_gets_no_local_stand_in():
     cluster.sparkContext.setCheckpointDir.assert_not_called()
 
 
-def lose_all_executor_data(spark) -> None:
-    """Forget every cached block and every shuffle output, as Spark does for an executor that has died."""
-    for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
-        rdd.unpersist(True)
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-
 @pytest.mark.parametrize("name", ["backorder_chain_roots", "product_sales_bars", "segment_transitions"])
 def test_a_result_with_cut_lineage_survives_the_loss_of_all_executors(spark, hostile_extracts, name):
     result = all_jobs()[name](spark, hostile_extracts)
     result.collect()
     lose_all_executor_data(spark)
     assert_matches_sql(result, statement(name), hostile_extracts)
+
+
+def test_a_setting_comes_back_when_the_last_of_two_overlapping_blocks_ends(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key)
+    with ExitStack() as later:
+        with setting(spark, key, 8000):
+            later.enter_context(setting(spark, key, 8000))
+        assert spark.conf.get(key) == "8000"
+    assert spark.conf.get(key) == before
