@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import scratch_name, shared_folder
+from tallyhouse.session import scratch_name, setting, shared_folder
 from tallyhouse.sources.files import StoragePath
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,12 +24,8 @@ def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = folder or scratch_folder(spark)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    with setting(spark, _RELEASE_SHUFFLES, True):
         frame.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
