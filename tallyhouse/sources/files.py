@@ -1,6 +1,23 @@
-"""The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
+"""Partitioned writes, and the few file operations that DataFrames lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.session import setting
+
+
+def write_partitioned(
+    rows: DataFrame, path: str, partition_by: Sequence[str], overwrite_mode: str, sort_by: Sequence[str] = ()
+) -> None:
+    """Write Parquet with one file for a small partition and several for a large one.
+
+    Opening a file can cost more than filling it, so even a small table is spread over the free cores.
+    """
+    dealt = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    writer = dealt.write.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite_mode)
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"):
+        writer.parquet(path, mode="overwrite")
 
 
 class StoragePath:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import cached
-from tallyhouse.sources.files import StoragePath
+from tallyhouse.sources.files import StoragePath, write_partitioned
 from tallyhouse.sources.warehouse import Layer
 
 IDS_PER_BLOCK = 1_000_000
@@ -88,9 +88,7 @@ class PartitionedTable:
         self._pending.write_text("")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        dealt = rows.to(self._schema).hint("rebalance", self._partition)
-        writer = dealt.sortWithinPartitions(self._partition, *self._sort_by).write.partitionBy(self._partition)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._path, mode="overwrite")
+        write_partitioned(rows.to(self._schema), self._path, [self._partition], overwrite_mode, self._sort_by)
         self._spark.sql(f"REPAIR TABLE {self._catalog_name} SYNC PARTITIONS")
 
     def _read(self, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.cells import quoted
 from tallyhouse.session import scratch_name, shared_folder
-from tallyhouse.sources.files import StoragePath
+from tallyhouse.sources.files import StoragePath, write_partitioned
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +68,10 @@ class Layer:
         """Make ``rows`` the whole content of ``table`` once they are all written, and return the table as stored."""
         version = self.version(table) + 1
         slot = self._slot(table, version)
-        writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(slot, mode="overwrite")
+        if partition_by:
+            write_partitioned(rows, slot, partition_by, "static")
+        else:
+            rows.write.parquet(slot, mode="overwrite")
         StoragePath(self.spark, f"{slot}/{_SCHEMA}").write_text(rows.schema.json())
         StoragePath(self.spark, f"{slot}/{_MARKERS}/{version}").make_folder()
         log.info("Replaced %s", slot)
