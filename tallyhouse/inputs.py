@@ -13,6 +13,7 @@ from tallyhouse.silver.models import FEATURES, SilverViews
 from tallyhouse.silver.report_lines import REPORT_LINES, stored_report_lines
 from tallyhouse.sources import Tables
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.pending import PendingTables
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE
 
@@ -37,22 +38,18 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_with_segments(spark: SparkSession, data_dir: str) -> Tables:
     """The silver models and the slow-moving table. From extracts, that is fitted when it is first asked for."""
-    warehouse = Warehouse.find(spark, data_dir)
-    return warehouse.silver if warehouse else _SegmentedViews(Extracts(spark, data_dir))
+    silver = silver_tables(spark, data_dir)
+    if not isinstance(silver, SilverViews):
+        return silver
+    makers = {
+        FEATURES: lambda: materialize(silver[FEATURES]),
+        SLOW_MOVING: lambda: slow_moving_rows(tables[FEATURES], STANDARD_RULE),
+    }
+    tables = PendingTables(makers, silver)
+    return tables
 
 
 def report_lines(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The ERP's typed analysis lines. Naming a ``period`` lets a warehouse skip all other months."""
     warehouse = Warehouse.find(spark, data_dir)
     return stored_report_lines(warehouse.silver, period) if warehouse else Extracts(spark, data_dir)[REPORT_LINES]
-
-
-class _SegmentedViews(SilverViews):
-    def __init__(self, bronze: Tables) -> None:
-        super().__init__(bronze)
-        self[FEATURES] = materialize(self[FEATURES])
-
-    def __missing__(self, name: str) -> DataFrame:
-        if name != SLOW_MOVING:
-            return super().__missing__(name)
-        return self.setdefault(name, slow_moving_rows(self[FEATURES], STANDARD_RULE))

@@ -13,6 +13,7 @@ from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows, store_slow_
 from tallyhouse.session import SPARK_ERRORS, run_concurrently
 from tallyhouse.silver.models import FEATURES, build_silver
 from tallyhouse.silver.report_lines import REPORT_LINES, store_report_lines
+from tallyhouse.sources.pending import PendingTables
 from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.stock.slow_moving import STANDARD_RULE, SlowMovingRule
 
@@ -29,8 +30,8 @@ def refresh(
     """Run ``stages`` in their proper order, and return the result of the data tests if they are among them.
 
     A source that silver needs and that can't be loaded ends the run after the bronze stage, so
-    that old and new data are never mixed. Failing data tests are reported and end nothing. The last
-    three stages don't depend on each other and run side by side.
+    that old and new data are never mixed. Failing data tests are reported and end nothing. The stages
+    after silver run side by side, and only what reads the slow-moving table waits for it.
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
@@ -40,11 +41,12 @@ def refresh(
         require_loaded(load_bronze(text_sources, warehouse, count_empty_cells=False))
     if "silver" in stages:
         build_silver(warehouse.bronze, silver)
-    if "segments" in stages:
-        store_slow_moving(slow_moving_rows(silver[FEATURES], rule), silver)
+    segments = {SLOW_MOVING: lambda: store_slow_moving(slow_moving_rows(silver[FEATURES], rule), silver)}
+    tables = PendingTables(segments if "segments" in stages else {}, silver)
     last_stages = {
-        "tests": lambda: run_suite(silver, warehouse.audit),
-        "kpis": lambda: warehouse.gold.replace(KPI_TABLE, kpi_overview(silver, silver[SLOW_MOVING])),
+        "segments": lambda: tables[SLOW_MOVING],
+        "tests": lambda: run_suite(tables, warehouse.audit),
+        "kpis": lambda: warehouse.gold.replace(KPI_TABLE, kpi_overview(silver, tables[SLOW_MOVING])),
         "lines": lambda: _load_lines(sources, silver),
     }
     chosen = [stage for stage in last_stages if stage in stages]

@@ -83,5 +83,5 @@ MONTHLY_ASSERTIONS = (
     NON_NEGATIVE_PLANS,
 )
 
-# The largest tables come first, so that a concurrent run doesn't end by waiting for one of them.
-ALL_CHECKS = (*RELATIONSHIPS, *UNIQUE, *MONTHLY_ASSERTIONS, *NOT_NULL, *ACCEPTED_VALUES)
+# The costliest tables come first, so that a concurrent run doesn't end by waiting for one of them.
+ALL_CHECKS = (*MONTHLY_ASSERTIONS, *RELATIONSHIPS, *UNIQUE, *NOT_NULL, *ACCEPTED_VALUES)

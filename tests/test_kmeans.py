@@ -102,7 +102,7 @@ def test_a_count_that_ends_worse_than_a_lower_one_is_fitted_again_from_that(spar
 def test_a_large_heavy_tailed_table_in_four_dimensions_is_fitted_well(spark):
     random = np.random.default_rng(6)
     sales, sizes = random.pareto(2.5, 200_000) + 1, random.lognormal(1, 1, 200_000)
-    points = standardized(np.column_stack([sales, sales * sizes, sizes, sizes * (1 + random.random(200_000))]))
+    points = standardized(np.array([sales, sales * sizes, sizes, sizes * (1 + random.random(200_000))]).T)
     axes = ["a", "b", "c", "d"]
     frame = spark.createDataFrame(pa.table(list(points.T), axes))
     for count, fit in Points(frame, axes).fit([3, 6], seed=42).items():
