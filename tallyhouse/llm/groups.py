@@ -4,7 +4,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.session import PARTITIONS_SETTING
+
+
+def fair_share(spark: SparkSession, total: int) -> int:
+    """What a shuffle gives a task on average. A larger group keeps the stage waiting, even one that fits in memory."""
+    return total // int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def grouped_by(frame: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ shuffle: a longer repeat shows as deep nodes at consecutive starts, which merge
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.groups import grouped_by, whole_groups
+from tallyhouse.llm.groups import fair_share, grouped_by, whole_groups
 from tallyhouse.llm.repeats.prefixes import with_prefix
 from tallyhouse.llm.repeats.sieve import Unit, shared_passages
 from tallyhouse.llm.repeats.spans import RUN_COLUMNS, SPAN_LIST, Spans, window_starts_in, with_runs
@@ -30,6 +30,10 @@ WINDOW = 20
 SUBTREE_SUFFIXES = 100_000
 
 _TASK_TREE_BYTES = 2**20
+_SMALL_SUBTREE = 1000
+
+# Subtrees are independent, so they are shuffled in several waves, each on the disk that the last one freed.
+_WAVES = 2
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW, subtree_suffixes: int = SUBTREE_SUFFIXES) -> DataFrame:
@@ -55,11 +59,14 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, subtree_suffixe
         kindred = passages.hint("rebalance", "kin").sortWithinPartitions("kin")
         folded = space.store(map_batches(kindred, fold_copies, f"{RUN_COLUMNS}, text binary"))
 
-        suffixes = with_prefix(folded.where("text IS NOT NULL").drop("windows"), window, subtree_suffixes, space)
-        subtrees = grouped_by(suffixes.where("NOT crowded").drop("crowded"), "prefix")
-        in_subtrees = map_batches(subtrees, search_subtrees, RUN_COLUMNS)
-        in_tasks = folded.where("text IS NULL").drop("text")
-        return stored(in_subtrees.union(in_tasks).union(_all_but_first(suffixes.where("crowded"))))
+        firsts = folded.where("text IS NOT NULL").drop("windows")
+        balanced = max(fair_share(documents.sparkSession, firsts.count() // _WAVES), _SMALL_SUBTREE)
+        suffixes = with_prefix(firsts, window, min(subtree_suffixes, balanced), space)
+        found = [folded.where("text IS NULL").drop("text"), _all_but_first(suffixes.where("crowded"))]
+        for wave in range(_WAVES):
+            subtrees = suffixes.where(f"NOT crowded AND pmod(prefix, {_WAVES}) = {wave}").drop("crowded")
+            found.append(space.store(map_batches(grouped_by(subtrees, "prefix"), search_subtrees, RUN_COLUMNS)))
+        return stored(reduce(DataFrame.union, found))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW, subtree_suffixes: int = SUBTREE_SUFFIXES) -> DataFrame:
