@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.groups import grouped_by, whole_groups
+from tallyhouse.llm.groups import fair_share, grouped_by, whole_groups
 from tallyhouse.llm.repeats.anchors import anchor_runs
 from tallyhouse.llm.repeats.radix import tied_suffixes
 from tallyhouse.llm.repeats.sieve import Unit, shared_passages
@@ -28,27 +28,31 @@ from tallyhouse.llm.text.words import window_starts
 WINDOW = 200
 BUCKET_SUFFIXES = 500_000
 
+_SMALL_BUCKET = 50_000
 _BYTES = Unit(hashes=lambda texts: texts, spell=lambda texts, spans: spans.cut_from(texts))
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW, bucket_suffixes: int = BUCKET_SUFFIXES) -> DataFrame:
     """Runs ``(doc_id, start, windows)``, which may overlap, of exactly the windows that also start somewhere else.
 
-    A bucket of more than ``bucket_suffixes`` is dealt out again by anchors over longer grams, and at
-    last over the whole window. What then still meets is equal, and is folded by the tasks that cut it.
+    A bucket of more than ``bucket_suffixes``, or of more than a task's share, is dealt out again by
+    anchors over longer grams, and at last over the whole window. What then still meets is equal, and
+    is folded by the tasks that cut it.
     """
     if bucket_suffixes < 2:
         raise ValueError("A bucket must hold two suffixes at least.")
     first_gram = -(-window // 3)
     with workspace(documents.sparkSession) as space:
         pending = space.store(shared_passages(documents, _BYTES, window, first_gram))
+        suffixes = pending.select(F.sum(F.length("text") - window + 1)).first()[0] or 0
+        capacity = min(bucket_suffixes, max(fair_share(documents.sparkSession, suffixes), _SMALL_BUCKET))
         found = []
         for gram in chain([first_gram, window + 1 - isqrt(window)], repeat(window)):
             cut = partial(_cut_stretches, window=window, gram=gram)
             rows = space.store(map_batches(pending, cut, f"{RUN_COLUMNS}, anchor bigint, text binary"))
             stretches = rows.where("anchor IS NOT NULL")
             sizes = stretches.groupBy("anchor").agg(F.sum("windows").alias("suffixes"))
-            crowded = space.store(sizes.where(F.col("suffixes") > bucket_suffixes))
+            crowded = space.store(sizes.where(F.col("suffixes") > capacity))
             buckets = grouped_by(stretches.join(crowded, "anchor", "left_anti").drop("windows"), "anchor")
             found.append(map_batches(buckets, partial(_sort_buckets, window=window), RUN_COLUMNS))
             found.append(rows.where("anchor IS NULL").drop("anchor", "text"))
