@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.packing.planning import Combination, plan
@@ -57,7 +57,7 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, max_sizes: int
     kept, except that the two new ones replace any of their names. Sequences are numbered from 0 and
     filled from offset 0, both without gaps. Equal rows are pieces of their own, and no rows give none.
 
-    Only the histogram of sizes is collected. A piece's number among those of its size decides its slot.
+    Only counts by size and lane are collected. A piece's number among those of its size decides its slot.
     """
     spark = pieces.sparkSession
     step = next(step for step in range(-(-window // max_sizes), window + 1) if window % step == 0)
@@ -67,27 +67,24 @@ def pack(pieces: DataFrame, window: int = WINDOW, depth: int = 3, max_sizes: int
         F.ceil(F.col("length") / step).alias("size"),
         F.pmod(F.xxhash64("doc_id", "start"), F.lit(lanes)).alias("lane"),
     )
-    lane_counts = sized.groupBy("size", "lane").count()
-
-    histogram = np.zeros(window // step, np.int64)
-    for size, count in lane_counts.groupBy("size").sum("count").collect():
-        if size is None or not 1 <= size <= len(histogram):
-            raise ValueError(f"Every piece needs a length from 1 to {window}.")
-        histogram[size - 1] = count
+    counts = _count_lanes(sized, window // step, lanes, window)
 
     # Both broadcasts are bounded: a row per size and lane, and a row per size.
-    lane_starts = lane_counts.select("size", "lane", _before("count", Window.partitionBy("size").orderBy("lane")))
+    filled = np.nonzero(counts)
+    earlier = (counts.cumsum(axis=1) - counts)[filled]
+    lane_starts = spark.createDataFrame(pa.table({"size": filled[0] + 1, "lane": filled[1], "before": earlier}))
     in_lane = Window.partitionBy("size", "lane").orderBy("piece.doc_id", "piece.start", "piece.length")
     numbered = sized.withColumn("rank", F.row_number().over(in_lane)).join(F.broadcast(lane_starts), ["size", "lane"])
     number = F.col("before") + F.col("rank") - 1
     block = F.element_at(F.filter("blocks", lambda block: block.first_piece <= number), -1)
-    slots = numbered.join(F.broadcast(_slot_blocks(spark, plan(histogram, depth))), "size").select(
+    slots = numbered.join(F.broadcast(_slot_blocks(spark, plan(counts.sum(axis=1), depth))), "size").select(
         "piece", number.alias("number"), block.alias("block")
     )
     sequence_id = F.expr("block.first_sequence + (number - block.first_piece) div block.each")
     placed = slots.select("piece", sequence_id.alias("sequence_id"))
     in_sequence = Window.partitionBy("sequence_id").orderBy("piece.doc_id", "piece.start", "piece.length")
-    return placed.select("piece.*", "sequence_id", _before("piece.length", in_sequence).alias("offset"))
+    end = F.sum("piece.length").over(in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.select("piece.*", "sequence_id", (end - F.col("piece.length")).alias("offset"))
 
 
 def assemble(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -113,9 +110,15 @@ def assemble(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     return map_batches(columns, pad, "sequence_id bigint, doc_ids array<bigint>, lengths array<bigint>, ids array<int>")
 
 
-def _before(amount: str, order: Window) -> Column:
-    """The sum of ``amount`` over the earlier rows of a window."""
-    return (F.sum(amount).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount)).alias("before")
+def _count_lanes(sized: DataFrame, sizes: int, lanes: int, window: int) -> np.ndarray:
+    """The number of pieces of each size, from 1, in each lane."""
+    size = F.when(F.col("size").between(1, sizes), F.col("size")).alias("size")
+    found = sized.groupBy(size, "lane").count().toArrow()
+    if found["size"].null_count:
+        raise ValueError(f"Every piece needs a length from 1 to {window}.")
+    counts = np.zeros((sizes, lanes), np.int64)
+    counts[found["size"].to_numpy() - 1, found["lane"].to_numpy()] = found["count"].to_numpy()
+    return counts
 
 
 def _slot_blocks(spark: SparkSession, sequences: Counter[Combination]) -> DataFrame:
