@@ -26,33 +26,33 @@ from tallyhouse.llm.text.columns import Columns, id_and_bytes, map_batches, per_
 from tallyhouse.llm.text.words import window_starts
 
 WINDOW = 200
-BUCKET_SUFFIXES = 500_000
+BUCKET_BYTES = 2**22
 
-_SMALL_BUCKET = 50_000
+_SMALL_BUCKET = 2**17
 _BYTES = Unit(hashes=lambda texts: texts, spell=lambda texts, spans: spans.cut_from(texts))
 
 
-def repeated_windows(documents: DataFrame, window: int = WINDOW, bucket_suffixes: int = BUCKET_SUFFIXES) -> DataFrame:
+def repeated_windows(documents: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Runs ``(doc_id, start, windows)``, which may overlap, of exactly the windows that also start somewhere else.
 
-    A bucket of more than ``bucket_suffixes``, or of more than a task's share, is dealt out again by
+    A bucket with more text than ``bucket_bytes``, or than a task's share, is dealt out again by
     anchors over longer grams, and at last over the whole window. What then still meets is equal, and
     is folded by the tasks that cut it.
     """
-    if bucket_suffixes < 2:
-        raise ValueError("A bucket must hold two suffixes at least.")
+    if bucket_bytes < 2 * window:
+        raise ValueError("A bucket must hold two windows at least.")
     first_gram = -(-window // 3)
     with workspace(documents.sparkSession) as space:
         pending = space.store(shared_passages(documents, _BYTES, window, first_gram))
-        suffixes = pending.select(F.sum(F.length("text") - window + 1)).first()[0] or 0
-        capacity = min(bucket_suffixes, max(fair_share(documents.sparkSession, suffixes), _SMALL_BUCKET))
+        share = fair_share(documents.sparkSession, pending.select(F.sum(F.length("text"))).first()[0] or 0)
+        capacity = min(bucket_bytes, max(share, _SMALL_BUCKET, 2 * window))
         found = []
         for gram in chain([first_gram, window + 1 - isqrt(window)], repeat(window)):
             cut = partial(_cut_stretches, window=window, gram=gram)
             rows = space.store(map_batches(pending, cut, f"{RUN_COLUMNS}, anchor bigint, text binary"))
             stretches = rows.where("anchor IS NOT NULL")
-            sizes = stretches.groupBy("anchor").agg(F.sum("windows").alias("suffixes"))
-            crowded = space.store(sizes.where(F.col("suffixes") > capacity))
+            sizes = stretches.groupBy("anchor").agg(F.sum(F.col("windows") + window - 1).alias("bytes"))
+            crowded = space.store(sizes.where(F.col("bytes") > capacity))
             buckets = grouped_by(stretches.join(crowded, "anchor", "left_anti").drop("windows"), "anchor")
             found.append(map_batches(buckets, partial(_sort_buckets, window=window), RUN_COLUMNS))
             found.append(rows.where("anchor IS NULL").drop("anchor", "text"))
@@ -62,7 +62,7 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, bucket_suffixes
             pending = unsorted.hint("rebalance", "anchor").sortWithinPartitions("anchor")
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_suffixes: int = BUCKET_SUFFIXES) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Cut from each text's UTF-8 the bytes that are covered by a window which also starts elsewhere in the input.
 
     Returns ``(doc_id, kept, n_bytes, n_removed, spans)``. ``kept`` is binary, since a cut may split a
@@ -71,7 +71,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_suffixes:
     A null text counts as empty. A row without an id takes no part and keeps its text. Repeated rows
     are repeats of each other, and rows that share an id lose the same positions. Other columns are dropped.
     """
-    marked = with_runs(id_and_bytes(documents), repeated_windows(documents, window, bucket_suffixes))
+    marked = with_runs(id_and_bytes(documents), repeated_windows(documents, window, bucket_bytes))
     cut = per_text(partial(_cut, window=window), f"kept binary, n_bytes bigint, n_removed bigint, spans {SPAN_LIST}")
     return marked.select("doc_id", cut("text", "runs").alias("cut")).select("doc_id", "cut.*")
 

@@ -66,7 +66,7 @@ def test_equal_windows_share_an_anchor_but_never_a_run(texts, gram, slack):
     assert places == [(owner, at) for owner, text in enumerate(texts) for at in range(len(text) - window + 1)]
 
 
-@pytest.mark.parametrize(("window", "capacity"), [(1, 500_000), (30, 4), (200, 300)])
+@pytest.mark.parametrize(("window", "capacity"), [(1, 2), (30, 60), (200, 1000)])
 def test_crowded_buckets_are_split_without_losing_a_repeat(spark, window, capacity):
     draw = random.Random(window)
     passages = [prose(seed, draw.randrange(1, 90), vocabulary=50).replace("a", "é") for seed in range(12)]
