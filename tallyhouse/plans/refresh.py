@@ -6,7 +6,7 @@ or continued with the stage in which it stopped.
 
 from collections.abc import Collection
 
-from tallyhouse.bronze.load import Sources, describe, load_bronze, require_loaded
+from tallyhouse.bronze.load import LoadFailed, Sources, describe, load_bronze, require_loaded
 from tallyhouse.kpi.monthly import kpi_overview
 from tallyhouse.quality.suite import SuiteResult, run_suite
 from tallyhouse.segments.table import SLOW_MOVING, slow_moving_rows, store_slow_moving

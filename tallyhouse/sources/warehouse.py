@@ -77,10 +77,7 @@ class Layer:
         log.info("Replaced %s", slot)
 
         stored = self._read(slot, rows.schema)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name(table)}")
-        self.declare(table, stored.schema.toDDL(), *partition_by)
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.catalog_name(table))
+        self._point_catalog_at(slot, table, stored, partition_by)
         return stored
 
     def __contains__(self, table: str) -> bool:
@@ -94,6 +91,19 @@ class Layer:
         schema = json.loads(StoragePath(self.spark, f"{slot}/{_SCHEMA}").read_text())
         return self._read(slot, StructType.fromJson(schema))
 
+    def _point_catalog_at(self, slot: str, table: str, stored: DataFrame, partition_by: Sequence[str]) -> None:
+        """An entry moves in one step. Only one with partitions or other columns is missing while it is made anew."""
+        name = self.catalog_name(table)
+        listed = self.spark.sql(f"DESCRIBE TABLE {name}").collect() if self.spark.catalog.tableExists(name) else []
+        if not partition_by and [line[:2] for line in listed] == stored.dtypes:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [slot])
+            return
+        if listed:
+            self.spark.sql(f"DROP TABLE {name}")
+        self.declare(table, stored.schema.toDDL(), *partition_by)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
     def _read(self, slot: str, schema: StructType) -> DataFrame:
         """The stored schema spares Spark a job to find it, and puts partition columns back in their place."""
         return self.spark.read.schema(schema).parquet(slot).selectExpr(*map(quoted, schema.names))

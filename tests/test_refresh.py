@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -12,6 +13,7 @@ from tallyhouse.segments.table import SLOW_MOVING
 from tallyhouse.session import SPARK_ERRORS, run_concurrently, scratch_name
 from tallyhouse.silver.models import FEATURES, MODELS
 from tallyhouse.silver.report_lines import REPORT_LINES, store_report_lines, stored_report_lines
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.warehouse import Layer, Warehouse
 from tallyhouse.sql_specs import statement
 from tests.stops import stopping
@@ -67,6 +69,32 @@ def test_a_table_stays_as_it_was_until_its_replacement_is_whole(spark, warehouse
     assert counts() == {1}
 
 
+def test_a_catalog_entry_outlives_a_replacement_unless_its_layout_changes(spark, warehouse):
+    name, numbers = warehouse.gold.catalog_name("numbers"), spark.range(2).selectExpr("id", "1 AS one")
+    warehouse.gold.replace("numbers", spark.range(1))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('team' = 'finance')")
+    assert_rows(spark.table(name), [(0,)])
+    warehouse.gold.replace("numbers", spark.range(5, 6))
+    assert_rows(spark.table(name), [(5,)])
+    assert_rows(spark.sql(f"SHOW TBLPROPERTIES {name}"), [("team", "finance")])
+    for partition_by in ([], ["one"], []):
+        warehouse.gold.replace("numbers", numbers, partition_by)
+        assert_rows(spark.table(name), [(0, 1), (1, 1)])
+
+
+def test_report_lines_come_from_the_database_and_stay_when_their_view_is_missing(spark, warehouse):
+    url = f"jdbc:derby:memory:{scratch_name()};create=true"
+    line = {"model": "sale", "doc_date": datetime(2024, 1, 31, 23, 30), "price_total": Decimal("-12.50")}
+    lines = raw_table(spark, REPORT_LINES, {"id": 1, **line}, {"id": 2**33, "model": "ledger"})
+    lines.withColumnRenamed("id", "ID").write.jdbc(url, "lines")
+    database = Database(spark, url, max_connections=2)
+
+    refresh({REPORT_LINES: lambda: database["lines"]}, warehouse, stages=["lines"])
+    with pytest.raises(LoadFailed, match=f"{REPORT_LINES}: .*ABSENT"):
+        refresh({REPORT_LINES: lambda: database["absent"]}, warehouse, stages=["lines"])
+    assert_rows(stored_report_lines(warehouse.silver), lines.collect())
+
+
 def test_report_lines_are_stored_unchanged_and_vanished_months_go(spark, warehouse):
     cells = [("sale", datetime(2024, 1, 31, 23)), ("Sale", None), (" a/b=%", datetime(2024, 2, 1)), ("", None)]
     lines = raw_table(spark, REPORT_LINES, *({"model": model, "doc_date": moment} for model, moment in cells))
