@@ -33,14 +33,16 @@ _VERDICT = "score double, terms array<string>, evidence array<struct<doc_id: big
 class ToxicityModel:
     """An index of labelled vectors. Examples with equal vectors are one neighbour, which votes their toxic share."""
 
-    def __init__(self, space: TermSpace, examples: Vectors, doc_ids: np.ndarray, labels: np.ndarray, k: int) -> None:
+    def __init__(
+        self, space: TermSpace, examples: Vectors, doc_ids: np.ndarray, labels: np.ndarray, k: int, calibrate_on: int
+    ) -> None:
         firsts, entries = examples.distinct()
         self.space, self._k, self._doc_ids = space, k, doc_ids[firsts]
         self._index = BlockMaxIndex(examples.take(firsts), len(space.idf))
         self._members = np.bincount(entries)
         self._shares = np.bincount(entries, labels) / self._members
 
-        cases = list(zip(entries[:CALIBRATION_EXAMPLES], labels, strict=False))
+        cases = list(zip(entries[:calibrate_on], labels, strict=False))
         votes = {case: self._vote_without(examples[firsts[case[0]]], *case) for case in set(cases)}
         self.calibration = calibrate(np.array([votes[case] for case in cases]), labels[: len(cases)])
 
@@ -76,11 +78,13 @@ def fit_model(
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
+    calibration_examples: int = CALIBRATION_EXAMPLES,
 ) -> ToxicityModel:
     """A model of ``labels.toxic`` from at most ``max_examples`` labelled documents.
 
-    Document frequencies are counted over all documents. Null labels and examples without words are
-    ignored; with no example at all, every score is 0.5.
+    They choose at most ``max_terms`` terms, and at most ``calibration_examples`` of them, each voted on
+    by all others, fit the curve from votes to scores. Document frequencies are counted over all documents.
+    Null labels and examples without words are ignored; with no example at all, every score is 0.5.
     """
     examples = labelled_examples(documents, labels, "toxic", max_examples)
     toxic_share = examples.select(F.avg("label")).first()[0] or 0.0
@@ -97,7 +101,7 @@ def fit_model(
     table = vectorized.where("size(terms) > 0").toArrow().sort_by("draw")
     terms, weights = (Ragged.of_lists(table[name].combine_chunks()) for name in ("terms", "weights"))
     doc_ids, marks = table["doc_id"].to_numpy(), table["label"].to_numpy()
-    return ToxicityModel(space, Vectors(terms, weights.values), doc_ids, marks, neighbours)
+    return ToxicityModel(space, Vectors(terms, weights.values), doc_ids, marks, neighbours, calibration_examples)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -105,6 +105,12 @@ def test_without_both_classes_the_score_is_the_softened_base_rate(spark, labels,
     assert [verdict.score for verdict in verdicts] == pytest.approx([expected] * 2, abs=0.01)
 
 
+def test_the_curve_is_fitted_on_no_more_examples_than_asked(spark):
+    docs, labels = documents(spark, [(1, "one text"), (2, "another")]), small_frame(spark, [(1, 0), (2, 0)], LABELS)
+    verdicts = score(docs, fit_model(docs, labels, calibration_examples=1)).collect()
+    assert [verdict.score for verdict in verdicts] == pytest.approx([1 / 3] * 2, abs=0.01)
+
+
 def test_held_out_documents_are_scored_as_their_labels_say(spark, data_root):
     folder = str(data_root / "sf0.1")
     labelled = queries.toxicity_scores(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id")
