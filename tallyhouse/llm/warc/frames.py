@@ -1,7 +1,7 @@
 """The framing of a Zstandard archive (RFC 8878), with the dictionary frame that web archives put first."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import zstandard
@@ -35,45 +35,79 @@ def skippable_header(magic: int, size: int) -> bytes:
     return struct.pack("<II", magic, size)
 
 
-def data_frames(archive: bytes, max_bytes: int) -> Iterator[Frame]:
-    """Each data frame, decoded on its own with the archive's dictionary, if it has one.
+def data_frames(chunks: Iterable[bytes], max_bytes: int) -> Iterator[Frame]:
+    """Each data frame of an archive that arrives in chunks, decoded on its own with the dictionary, if there is one.
 
     Other skippable frames are passed over. After damage, reading goes on at the next frame that can
     be found. A frame that decodes to more than ``max_bytes`` is reported instead of being held in memory.
     """
     decompressor = zstandard.ZstdDecompressor()
-    offset = 0
-    while offset < len(archive):
+    unread = _Unread(chunks)
+    while unread.has(1):
+        offset = unread.offset
         try:
-            end = _frame_end(archive, offset)
-            if archive.startswith(FRAME_MAGIC, offset):
-                yield Frame(offset, end - offset, _decode(decompressor, archive[offset:end], max_bytes))
-            elif struct.unpack_from("<I", archive, offset)[0] == DICTIONARY_FRAME:
+            frame = unread[: _frame_size(unread, max_bytes)]
+            if frame.startswith(FRAME_MAGIC):
+                yield Frame(offset, len(frame), _decode(decompressor, frame, max_bytes))
+            elif struct.unpack_from("<I", frame)[0] == DICTIONARY_FRAME:
                 if offset:
                     raise ArchiveError("a dictionary frame may only come first")
-                decompressor = _with_dictionary(archive[_SKIPPABLE_HEADER : end], max_bytes)
+                decompressor = _with_dictionary(frame[_SKIPPABLE_HEADER:], max_bytes)
+            unread.skip(len(frame))
         except (ArchiveError, zstandard.ZstdError) as error:
-            following = archive.find(FRAME_MAGIC, offset + 1)
-            end = following if following > 0 else len(archive)
-            yield Frame(offset, end - offset, None, str(error))
-        offset = end
+            unread.skip_to_next(FRAME_MAGIC)
+            yield Frame(offset, unread.offset - offset, None, str(error))
 
 
-def _frame_end(archive: bytes, offset: int) -> int:
-    """Where the frame at ``offset`` ends, from its header and those of its blocks."""
-    header = archive[offset : offset + _MAX_FRAME_HEADER]
+class _Unread:
+    """An archive from ``offset`` on. Only the chunks that have been looked at and not yet skipped are held."""
+
+    def __init__(self, chunks: Iterable[bytes]) -> None:
+        self.offset = 0
+        self._chunks = iter(chunks)
+        self._held = bytearray()
+
+    def __getitem__(self, part: slice) -> bytes:
+        self.has(part.stop)
+        return bytes(self._held[part])
+
+    def has(self, size: int) -> bool:
+        while len(self._held) < size and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return len(self._held) >= size
+
+    def skip(self, size: int) -> None:
+        del self._held[:size]
+        self.offset += size
+
+    def skip_to_next(self, marker: bytes) -> None:
+        """Go on by at least one byte, to where ``marker`` starts or else to the end."""
+        self.skip(1)
+        while self.has(len(marker)) and marker not in self._held:
+            self.skip(len(self._held) - len(marker) + 1)
+        found = self._held.find(marker)
+        self.skip(found if found >= 0 else len(self._held))
+
+
+def _frame_size(unread: _Unread, max_bytes: int) -> int:
+    """The stored size of the next frame, from its header and those of its blocks."""
+    # Content that can't be compressed grows a little. Beyond this, a damaged size would only fill the memory.
+    limit = 2 * (max_bytes + _MAX_FRAME_HEADER)
+    header = unread[:_MAX_FRAME_HEADER]
     if header.startswith(FRAME_MAGIC):
-        end, last = offset + zstandard.frame_header_size(header), False
-        while not last and end <= len(archive):
-            block = int.from_bytes(archive[end : end + 3], "little")
+        end, last = zstandard.frame_header_size(header), False
+        while not last and end <= limit and unread.has(end):
+            block = int.from_bytes(unread[end : end + 3], "little")
             last, kind, size = block & 1, block >> 1 & 3, block >> 3
             end += 3 + (1 if kind == _RUN_LENGTH_BLOCK else size)
         end += 4 * zstandard.get_frame_parameters(header).has_checksum
     elif int.from_bytes(header[:4], "little") in SKIPPABLE_FRAMES:
-        end = offset + _SKIPPABLE_HEADER + int.from_bytes(header[4:8], "little")
+        end = _SKIPPABLE_HEADER + int.from_bytes(header[4:8], "little")
     else:
         raise ArchiveError("no Zstandard frame starts here")
-    if end > len(archive):
+    if end > limit:
+        raise ArchiveError(f"the frame holds more than {max_bytes} bytes")
+    if not unread.has(end):
         raise ArchiveError("the archive ends inside a frame")
     return end
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.text.columns import Columns, map_batches
+from tallyhouse.llm.warc.chunks import archive_chunks, scan_archives
 from tallyhouse.llm.warc.frames import ArchiveError, Frame, data_frames
 from tallyhouse.llm.warc.records import parse_record
 from tallyhouse.operators.joins import lookup_join
@@ -26,24 +27,24 @@ def read_archives(
     ``fields`` is the header by lower-case name. A damaged or invalid record stops the job; without
     ``strict`` it gives a row with only its place and ``error``, and the other records are still read.
 
-    Archives are read through Spark, so they may lie in any store that it reaches. A task holds one
-    archive compressed, which Spark limits to 2 GB, and a few megabytes of it decoded. No archives give no rows.
+    Archives are read through Spark, so they may lie in any store that it reaches. Each streams through
+    one task, which holds a batch of its frames at a time, however large it is. Only a file whose name
+    has no ending such as ``.zst`` is held whole. No archives, or empty ones, give no rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                rows, size = [], 0
-                for frame in data_frames(content.as_py(), max_record_bytes):
-                    rows.append((name, frame.offset, frame.length, *_record_or_error(name, frame, strict)))
-                    size += len(frame.content or frame.error or "")
-                    if size >= _BATCH_BYTES:
-                        yield zip(*rows, strict=True)
-                        rows, size = [], 0
-                if rows:
+        rows, size = [], 0
+        for archive, chunks in archive_chunks(batches):
+            for frame in data_frames(chunks, max_record_bytes):
+                rows.append((archive, frame.offset, frame.length, *_record_or_error(archive, frame, strict)))
+                size += len(archive) + len(frame.content or b"")
+                if size >= _BATCH_BYTES:
                     yield zip(*rows, strict=True)
+                    rows, size = [], 0
+        if rows:
+            yield zip(*rows, strict=True)
 
-    return map_batches(spark.read.format("binaryFile").load(path).select("path", "content"), read, _RECORDS)
+    return map_batches(scan_archives(spark, path), read, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:

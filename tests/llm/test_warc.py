@@ -2,20 +2,22 @@
 
 import base64
 import hashlib
+import random
 import struct
 from datetime import UTC, datetime
+from itertools import accumulate, chain, islice, repeat
 
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.warc.frames import ArchiveError, data_frames
+from tallyhouse.llm.warc.frames import FRAME_MAGIC, ArchiveError, data_frames
 from tallyhouse.llm.warc.reading import read_archives, resolve_revisits
 from tallyhouse.llm.warc.records import parse_record
 from tallyhouse.llm.warc.writing import page_id_of, write_archives
 from tallyhouse.session import SPARK_ERRORS, small_frame
 from tests.llm.corpus import prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 PAGES = "page_id bigint, url string, html string"
 NOON = datetime(2024, 5, 6, 12, tzinfo=UTC)
@@ -38,7 +40,9 @@ def archive_parts(packed_dictionary: bool = False) -> list[bytes]:
 
 
 def contents(archive: bytes, max_bytes: int = 10**6) -> list[bytes | None]:
-    frames = list(data_frames(archive, max_bytes))
+    frames = list(data_frames([archive], max_bytes))
+    for size in (1, 7):
+        assert list(data_frames((archive[at : at + size] for at in range(0, len(archive), size)), max_bytes)) == frames
     assert all((frame.content is None) == (frame.error is not None) for frame in frames)
     return [frame.content for frame in frames]
 
@@ -67,6 +71,11 @@ def test_damage_costs_only_the_frames_that_it_touches():
     assert contents(b"".join(parts)) == [RECORDS[0], None, RECORDS[2], None, *RECORDS[4:-1], None]
 
 
+def test_frames_are_decoded_before_the_archive_ends_even_after_a_wrong_size():
+    endless = chain([struct.pack("<II", 0x184D2A53, 2**32 - 1)], repeat(zstandard.compress(RECORDS[0])))
+    assert [frame.content for frame in islice(data_frames(endless, 10**6), 3)] == [None, RECORDS[0], RECORDS[0]]
+
+
 def test_folded_and_repeatable_fields_and_base32_digests_are_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     extra = b"WARC-Block-Digest: sha1:%b\r\nNote: one\r\n\ttwo\r\nWARC-Protocol: h2\r\nWARC-Protocol: tls\r\n" % digest
@@ -105,6 +114,25 @@ def test_a_bad_record_stops_the_job_or_is_reported_in_its_place(spark, tmp_path)
     assert_rows(rows, [(0, size, b"body", True), (size, len(bad), None, False), (size + len(bad), size, b"body", True)])
 
 
+def test_archives_of_any_name_stream_unchanged_across_splits_and_batches(spark, tmp_path):
+    noise = random.Random(1).randbytes
+    bodies = [noise(9000) + FRAME_MAGIC[: n % 4] + FRAME_MAGIC + noise(9000) for n in range(40)]
+    frames = [zstandard.compress(record(body)) for body in bodies]
+    assert b"".join(frames).count(FRAME_MAGIC) > len(frames)
+    names = ("a.warc.zst", "b.warc.zst", "c.WARC.ZST", "d.zstd", "e.txt", "f")
+    for name in names:
+        (tmp_path / name).write_bytes(b"".join(frames) + FRAME_MAGIC)
+    (tmp_path / "empty.warc.zst").touch()
+
+    places = list(zip(accumulate(map(len, frames), initial=0), [*bodies, None], strict=True))
+    small = {"spark.sql.files.maxPartitionBytes": 50_000, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    for values in (small, {"spark.sql.files.openCostInBytes": 0}):
+        with settings(spark, values):
+            found = read_archives(spark, str(tmp_path), strict=False)
+            rows = found.select(F.substring_index("archive", "/", -1), "offset", "payload")
+            assert_rows(rows, [(name, *place) for name in names for place in places])
+
+
 def test_odd_pages_come_back_with_their_payloads(spark, tmp_path):
     large, small, forged = "é" * 50, "x" * 99, record(b"inner").decode()
     htmls = [None, "", small, small, large, large, forged, prose(0, 300_000)]
