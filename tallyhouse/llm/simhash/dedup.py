@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.scratch import stored, workspace
 from tallyhouse.llm.simhash.components import component_roots
 from tallyhouse.llm.simhash.fingerprints import SHINGLE_WORDS, simhash
+from tallyhouse.llm.simhash.golay import KEY_SEGMENTS, FuzzyKeys
 from tallyhouse.llm.simhash.links import TILE_SIZE, spanning_links
 from tallyhouse.operators.joins import lookup_join
 
@@ -13,25 +14,35 @@ MAX_DISTANCE = 4
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    key_segments: int = KEY_SEGMENTS,
 ) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each row: the smallest id that links of close fingerprints reach.
 
     No link within ``max_distance`` bits is missed. Null texts and those without words have fingerprint
     0, which links like any other. Repeated rows stay, a null id is never a component's smallest unless
     it has no other, and other columns are dropped.
+
+    ``key_segments`` changes the cost and never the result. Take 3 for billions of documents: more keys
+    are shuffled, and far fewer unrelated fingerprints are compared.
     """
     fingerprints = stored(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
-    return link_fingerprints(fingerprints, max_distance)
+    return link_fingerprints(fingerprints, max_distance, key_segments=key_segments)
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
+    fingerprints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    tile_size: int = TILE_SIZE,
+    key_segments: int = KEY_SEGMENTS,
 ) -> DataFrame:
     """``near_duplicates`` for a stored table of ``(doc_id, fingerprint)``. Equal fingerprints are searched once."""
+    keys = FuzzyKeys(max_distance, key_segments)
     with workspace(fingerprints.sparkSession) as space:
         distinct = space.store(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        roots = component_roots(spanning_links(distinct, max_distance, space, tile_size), space)
+        roots = component_roots(spanning_links(distinct, keys, space, tile_size), space)
         rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -40,8 +51,11 @@ def link_fingerprints(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    key_segments: int = KEY_SEGMENTS,
 ) -> DataFrame:
     """The rows, with all their columns, whose id is the smallest of its group or null. Repeated rows stay."""
-    copies = near_duplicates(documents, shingle_words, max_distance).where("doc_id != component_id")
+    copies = near_duplicates(documents, shingle_words, max_distance, key_segments).where("doc_id != component_id")
     return documents.join(copies, documents.doc_id == copies.doc_id, "left_anti")

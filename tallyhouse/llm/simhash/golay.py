@@ -7,9 +7,12 @@ A fingerprint is cut into three segments. If two fingerprints differ in d bits,
 holds at least a third of them, so the other two together hold at most ``2 * d // 3``. There is then
 a word halfway between the two in those segments. Each fingerprint takes the decoded pairs of all
 words within that half distance as its keys, and both arrive at the pair of the halfway word.
+
+The same holds for keys of all three segments. A fingerprint has more of those, but unrelated ones
+share them far more rarely, which pays off from some billions of distinct fingerprints on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -22,6 +25,7 @@ INDEX_BITS = CODE_BITS - CHECK_BITS
 # The lowest bit and the width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
+KEY_SEGMENTS = 2
 MAX_DISTANCE = 7
 
 
@@ -30,7 +34,7 @@ class GolayDecoder:
 
     def __init__(self) -> None:
         self._high_syndromes = _remainders(np.arange(2**INDEX_BITS) << CHECK_BITS)
-        errors = flips(CODE_BITS, 3)
+        errors = flips(range(CODE_BITS), 3)
         self._errors = errors[np.argsort(_remainders(errors))]
 
     def index(self, words: np.ndarray) -> np.ndarray:
@@ -39,29 +43,36 @@ class GolayDecoder:
         return (words ^ self._errors[syndromes]) >> CHECK_BITS
 
 
-def flips(width: int, most: int) -> np.ndarray:
-    """All masks of ``width`` bits in which at most ``most`` are set."""
-    chosen = (bits for count in range(most + 1) for bits in combinations(range(width), count))
-    return np.array([sum(1 << bit for bit in bits) for bits in chosen])
+def flips(positions: Sequence[int], most: int) -> np.ndarray:
+    """All masks in which at most ``most`` of the bits at ``positions`` are set."""
+    chosen = (bits for count in range(most + 1) for bits in combinations(positions, count))
+    return np.array([sum(1 << bit for bit in bits) for bits in chosen], np.uint64).view(np.int64)
 
 
 class FuzzyKeys:
-    """The keys for one greatest distance. At distance 4 a fingerprint has about thirty."""
+    """The keys for one greatest distance, each made of the codeword indices of ``key_segments`` segments."""
 
-    def __init__(self, max_distance: int) -> None:
+    def __init__(self, max_distance: int, key_segments: int = KEY_SEGMENTS) -> None:
         if not 0 <= max_distance <= MAX_DISTANCE:
             raise ValueError(f"The distance must lie between 0 and {MAX_DISTANCE} bits.")
-        reach = (2 * max_distance // 3 + 1) // 2
+        if not 1 <= key_segments <= len(SEGMENTS):
+            raise ValueError(f"A key must have between 1 and {len(SEGMENTS)} segments.")
+        self.max_distance = max_distance
         self._decoder = GolayDecoder()
-        self._tables = [(low, high, flips(low[1] + high[1], reach)) for low, high in combinations(SEGMENTS, 2)]
+        reach = (key_segments * max_distance // len(SEGMENTS) + 1) // 2
+        self._tables = [
+            (segments, flips([lowest + bit for lowest, width in segments for bit in range(width)], reach))
+            for segments in combinations(SEGMENTS, key_segments)
+        ]
 
     def of(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every distinct ``(key, fingerprint)``, in blocks."""
-        for table, (low, high, masks) in enumerate(self._tables):
+        for table, (segments, masks) in enumerate(self._tables):
             for block in np.array_split(fingerprints, 1 + len(fingerprints) * len(masks) // 2**19):
-                lows = self._decoder.index(_segment(block, low)[:, None] ^ _segment(masks, (0, low[1])))
-                highs = self._decoder.index(_segment(block, high)[:, None] ^ masks >> low[1])
-                keys = np.sort((table << INDEX_BITS | highs) << INDEX_BITS | lows, axis=1)
+                nearby, keys = block[:, None] ^ masks, table
+                for segment in segments:
+                    keys = keys << INDEX_BITS | self._decoder.index(_segment(nearby, segment))
+                keys.sort(axis=1)
                 distinct = np.diff(keys, axis=1, prepend=-1) != 0
                 yield keys[distinct], np.repeat(block, distinct.sum(axis=1))
 

@@ -17,13 +17,12 @@ from tallyhouse.llm.text.columns import Columns, map_batches
 TILE_SIZE = 4096
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, space: Workspace, tile_size: int) -> DataFrame:
-    """Links ``(high, low)`` that connect just what the pairs within ``max_distance`` bits connect.
+def spanning_links(fingerprints: DataFrame, fuzzy_keys: FuzzyKeys, space: Workspace, tile_size: int) -> DataFrame:
+    """Links ``(high, low)`` that connect just what the pairs within the keys' distance connect.
 
     ``fingerprints`` holds distinct values in its column ``fingerprint``. Every pair that shares a key
     is verified, but a task only reports a spanning forest of what it found, never the pairs.
     """
-    fuzzy_keys = FuzzyKeys(max_distance)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -31,9 +30,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, space: Workspace,
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "tile"):
-            yield _forest(batch["tile"].to_numpy(), batch["fingerprint"].to_numpy(), max_distance)
+            yield _forest(batch["tile"].to_numpy(), batch["fingerprint"].to_numpy(), fuzzy_keys.max_distance)
 
-    keyed = map_batches(fingerprints.select("fingerprint"), keys, "key int, fingerprint bigint")
+    keyed = map_batches(fingerprints.select("fingerprint"), keys, "key bigint, fingerprint bigint")
     crowded = space.store(keyed.groupBy("key").count().where(F.col("count") > tile_size))
 
     # A crowded key is cut into bands. A fingerprint meets each band, its own included, in one tile.
@@ -50,15 +49,18 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, space: Workspace,
 
 
 def _forest(tiles: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> Columns:
-    """Compare the rows of all tiles at once, one distance between rows at a time, and unite the close ones."""
-    values, nodes = np.unique(fingerprints, return_inverse=True)
-    roots = np.arange(len(values))
-    starts, sizes = runs(changes(tiles))
-    rows = np.arange(len(tiles))
-    later_rows = np.repeat(starts + sizes, sizes) - rows - 1
-    for gap in range(1, sizes.max()):
-        rows = rows[later_rows[rows] >= gap]
-        close = rows[np.bitwise_count((fingerprints[rows] ^ fingerprints[rows + gap]).view(np.uint64)) <= max_distance]
+    """Compare the rows of all tiles at once, one distance between rows at a time, and unite the close ones.
+
+    With the largest tiles last, those that still have rows so far apart are one slice. Rows of
+    neighbouring tiles meet as well, which is harmless: any close pair is a link.
+    """
+    _, sizes = runs(changes(tiles))
+    tile_sizes = np.repeat(sizes, sizes)
+    order = np.argsort(tile_sizes, kind="stable")
+    values, nodes = np.unique(fingerprints[order], return_inverse=True)
+    bits, roots = fingerprints[order].view(np.uint64), np.arange(len(values))
+    for gap, first in enumerate(np.searchsorted(tile_sizes[order], np.arange(1, sizes.max()), "right"), 1):
+        close = first + np.flatnonzero(np.bitwise_count(bits[first:-gap] ^ bits[first + gap :]) <= max_distance)
         roots = _unite(roots, nodes[close], nodes[close + gap])
     linked = np.flatnonzero(roots != np.arange(len(values)))
     return values[linked], values[roots[linked]]

@@ -1,6 +1,7 @@
 """Fingerprints, fuzzy keys and groups against brute force."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -45,31 +46,43 @@ def test_the_code_is_perfect():
     assert set(np.bincount(GolayDecoder().index(np.arange(2**23)))) == {2048}
 
 
-@pytest.mark.parametrize("distance", range(MAX_DISTANCE + 1))
-def test_fingerprints_within_the_distance_always_share_a_key(distance):
+@pytest.mark.parametrize(("distance", "segments"), [*product(range(MAX_DISTANCE + 1), [1, 2]), *product(range(5), [3])])
+def test_fingerprints_within_the_distance_always_share_a_key(distance, segments):
     draw = random.Random(distance)
     pairs = [(value, flipped(value, distance, draw)) for value in (signed(draw.getrandbits(64)) for _ in range(2000))]
     keys = {value: set() for pair in pairs for value in pair}
-    for block in FuzzyKeys(distance).of(np.array(list(keys))):
+    for block in FuzzyKeys(distance, segments).of(np.array(list(keys))):
         for key, value in zip(*(column.tolist() for column in block), strict=True):
             keys[value].add(key)
     assert all(keys[one] & keys[other] for one, other in pairs)
 
 
+def test_unrelated_fingerprints_meet_far_less_often_on_keys_of_three_segments():
+    unrelated = np.random.default_rng(2).integers(-(2**63), 2**63, 10_000)
+
+    def meetings(segments: int) -> int:
+        keys = np.concatenate([keys for keys, _ in FuzzyKeys(4, segments).of(unrelated)])
+        sizes = np.unique(keys, return_counts=True)[1]
+        return sizes @ (sizes - 1) // 2
+
+    assert 4 * meetings(3) < meetings(2)
+
+
 def test_a_distance_that_the_keys_cannot_guarantee_is_refused():
     with pytest.raises(ValueError, match="between 0 and 7"):
         FuzzyKeys(MAX_DISTANCE + 1)
 
 
-@pytest.mark.parametrize("tile_size", [16, 4096])
-def test_no_link_is_lost_in_chains_crowds_and_copies(spark, tile_size):
+@pytest.mark.parametrize(("tile_size", "key_segments"), [(16, 2), (4096, 2), (64, 3)])
+def test_no_link_is_lost_in_chains_crowds_and_copies(spark, tile_size, key_segments):
     draw = random.Random(4)
     values = [signed(draw.getrandbits(64))]
     for _ in range(300):
         values.append(flipped(values[-1], draw.choice([3, 4, 4, 4, 4, 5]), draw))
     values += [flipped(-1, draw.randrange(7), draw) for _ in range(500)] + [0] * 400
     draw.shuffle(values)
-    found = link_fingerprints(small_frame(spark, enumerate(values), "doc_id bigint, fingerprint bigint"), 4, tile_size)
+    fingerprints = small_frame(spark, enumerate(values), "doc_id bigint, fingerprint bigint")
+    found = link_fingerprints(fingerprints, 4, tile_size, key_segments)
     assert_rows(found, zip(range(len(values)), values, plain_components(values), strict=True))
 
 
