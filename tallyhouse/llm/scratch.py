@@ -34,9 +34,16 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self.folder = scratch_folder(spark)
-
-    def store(self, frame: DataFrame) -> DataFrame:
-        return stored(frame, f"{self.folder}/{scratch_name()}")
+        self._tables: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+        """Write ``frame`` and read it back. Then remove the table ``replaces``, if this workspace stored it."""
+        folder = f"{self.folder}/{scratch_name()}"
+        table = stored(frame, folder)
+        self._tables[table] = folder
+        if replaces in self._tables:
+            StoragePath(frame.sparkSession, self._tables.pop(replaces)).remove()
+        return table
 
 
 @contextmanager

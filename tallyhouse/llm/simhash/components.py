@@ -16,7 +16,7 @@ def component_roots(links: DataFrame, space: Workspace) -> DataFrame:
     a number of passes that grows with the logarithm of a component's size, not with its diameter.
     The links never grow in number, and hubs meet only partial aggregates and joins that Spark splits.
     """
-    links = _distinct(links.withColumn("moved", F.lit(True)), space)
+    links = space.store(_distinct(links.withColumn("moved", F.lit(True))))
     while not links.where("moved").isEmpty():
         parents = links.groupBy("high").agg(F.min("low").alias("parent"))
         ends = lookup_join(lookup_join(links, parents, "high"), parents.toDF("low", "low_parent"), "low", "left")
@@ -27,9 +27,9 @@ def component_roots(links: DataFrame, space: Workspace) -> DataFrame:
             F.least(one, other).alias("low"),
             (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
         )
-        links = _distinct(altered, space)
+        links = space.store(_distinct(altered), replaces=links)
     return links.selectExpr("high AS node", "low AS root")
 
 
-def _distinct(links: DataFrame, space: Workspace) -> DataFrame:
-    return space.store(links.groupBy("high", "low").agg(F.max("moved").alias("moved")))
+def _distinct(links: DataFrame) -> DataFrame:
+    return links.groupBy("high", "low").agg(F.max("moved").alias("moved"))
