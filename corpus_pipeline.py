@@ -4,10 +4,13 @@ Every stage takes the documents that the one before kept, and all but the last r
 The folder is where the labels come from.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.packing.sequences import cut_pieces, pack
+from tallyhouse.llm.packing.sequences import assemble, cut_pieces, pack
 from tallyhouse.llm.quality.filtering import fit_rules, keep_good
 from tallyhouse.llm.queries import END_OF_DOCUMENT, TOKENIZER_FILE, table, tokenizer_path, training_labels
 from tallyhouse.llm.repeats.substrings import remove_repeats
@@ -15,6 +18,11 @@ from tallyhouse.llm.scratch import stored, workspace
 from tallyhouse.llm.simhash.dedup import drop_near_duplicates
 from tallyhouse.llm.tokens.pretrained import read_tokenizer
 from tallyhouse.llm.toxicity.scoring import fit_model, keep_harmless
+from tallyhouse.session import session_builder, size_shuffles
+from tallyhouse.sources.files import StoragePath
+
+# Cutting repeated passages shuffles more than it reads, so a partition stands for little of the input.
+CORPUS_BYTES_PER_PARTITION = 128 * 2**20
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +62,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read again.
+
+    A result is removed once the next is whole, so the shared folder holds two of them at most.
+    """
     docs = table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     with workspace(spark) as space:
         for _, stage in cleaning:
-            docs = space.store(stage(spark, docs, sf_dir))
+            docs = space.store(stage(spark, docs, sf_dir), replaces=docs)
         return stored(last_stage(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """The command line: write a corpus as padded training sequences, with shuffles that fit its size."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, tokenize and pack a corpus.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills a sequence up; default: 0")
+    options = parser.parse_args(argv)
+
+    # Only the last stage needs the tokenizer and the output folder, which is too late to find fault with them.
+    try:
+        read_tokenizer(tokenizer_path(TOKENIZER_FILE))
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
+    spark = spark or session_builder("corpus-pipeline").getOrCreate()
+    if StoragePath(spark, options.output).exists():
+        parser.error(f"{options.output} already exists")
+
+    size_shuffles(spark, StoragePath(spark, f"{options.corpus}/documents.parquet").size(), CORPUS_BYTES_PER_PARTITION)
+    assemble(run(spark, options.corpus), options.pad_id).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
