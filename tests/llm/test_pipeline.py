@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm.queries import table
 from tallyhouse.llm.scratch import stored, workspace
+from tallyhouse.session import SPARK_ERRORS
 from tests.llm.corpus import odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, local_path
 
@@ -58,6 +59,30 @@ def test_a_whole_run_packs_what_is_left(spark, tmp_path, rows):
     assert_rows(packed.select("doc_id", "start", "sequence_id", "offset"), [(1, 0, 0, 0)] if rows else [])
 
 
+def test_the_command_writes_padded_sequences_and_refuses_to_overwrite_them(spark, tmp_path, capsys):
+    output = str(tmp_path / "sequences")
+    arguments = [write_corpus(tmp_path, [(1, prose(1, 50)), (2, prose(1, 50))]), output, "--pad-id", "7"]
+    corpus_pipeline.main(arguments, spark)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments, spark)
+    assert "already exists" in capsys.readouterr().err
+
+    (sequence,) = spark.read.parquet(output).collect()
+    (used,) = sequence.lengths
+    assert sequence.doc_ids == [1] and sequence.ids[used - 1 :] == [1] + [7] * (2048 - used)
+
+
+def test_a_workspace_gives_up_only_its_own_tables_and_only_for_a_whole_successor(spark):
+    foreign = stored(spark.range(3))
+    with workspace(spark) as space:
+        first = space.store(foreign, replaces=foreign)
+        with pytest.raises(SPARK_ERRORS):
+            space.store(first.selectExpr("IF(id = 2, raise_error('lost'), id) AS id"), replaces=first)
+        second = space.store(first.where("id > 0"), replaces=first)
+        assert (foreign.count(), second.count()) == (3, 2)
+        assert not any(local_path(path).exists() for path in first.inputFiles())
+
+
 def test_a_workspace_is_removed_even_if_its_job_fails(spark):
     with pytest.raises(ZeroDivisionError), workspace(spark) as space:
         assert space.store(spark.range(3)).count() / 0
