@@ -58,9 +58,9 @@ def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
-def size_shuffles(spark: SparkSession, input_bytes: int, per_partition: int = INPUT_BYTES_PER_PARTITION) -> None:
+def size_shuffles(spark: SparkSession, input_bytes: int, per_partition: int | None = None) -> None:
     """Raise the session's shuffle partitions to what the input needs. Adaptive execution merges small ones again."""
-    needed = input_bytes // per_partition
+    needed = input_bytes // (per_partition or INPUT_BYTES_PER_PARTITION)
     if needed > int(spark.conf.get(PARTITIONS_SETTING)):
         spark.conf.set(PARTITIONS_SETTING, needed)
 
