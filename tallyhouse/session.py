@@ -38,10 +38,6 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Listing a few years of monthly partitions is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    # A refresh generates more classes than the hundred that Spark keeps, and would compile many of them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # No job adds classes to its session, so executors needn't look for any while they compile.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column costs more than planning a small report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
