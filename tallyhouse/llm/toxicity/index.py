@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallyhouse.llm.text.arrays import ranges
+from tallyhouse.llm.text.arrays import changes, ranges, runs
 from tallyhouse.llm.toxicity.terms import Vectors
 
 BLOCK_SIZE = 128
@@ -16,6 +16,7 @@ class BlockMaxIndex:
 
     The maxima bound what any vector of a block can score. A search takes blocks in the order of
     their bounds and stops at the first that can't beat the k-th best, so the result is that of a full scan.
+    A cell is one term's postings in one block. Empty cells aren't stored, so the size follows the postings.
     """
 
     def __init__(self, vectors: Vectors, dimensions: int, block_size: int = BLOCK_SIZE) -> None:
@@ -23,27 +24,29 @@ class BlockMaxIndex:
         heaviest = np.lexsort((vectors.weights, vectors.terms.owners()))[vectors.terms.offsets[1:] - 1]
         self._rows = np.lexsort((vectors.weights[heaviest], vectors.terms.values[heaviest]))
         self._block_size = block_size
-        blocks = -(-len(self._rows) // block_size)
+        self._block_count = -(-len(self._rows) // block_size)
 
         arranged = vectors.take(self._rows)
         order = np.argsort(arranged.terms.values, kind="stable")
         slots, self._weights = arranged.terms.owners()[order], arranged.weights[order]
-        cells = arranged.terms.values[order] * blocks + slots // block_size
+        terms, blocks = arranged.terms.values[order], slots // block_size
         self._places = slots % block_size
-        bounds = np.searchsorted(cells, np.arange(dimensions * blocks + 1)).astype(np.int32)
-        self._starts, self._sizes = bounds[:-1].reshape(dimensions, blocks), np.diff(bounds).reshape(dimensions, blocks)
-        self._maxima = np.zeros((dimensions, blocks))
-        np.maximum.at(self._maxima.ravel(), cells, self._weights)
+        self._starts, self._sizes = runs(changes(terms, blocks))
+        self._blocks, self._maxima = blocks[self._starts], np.maximum.reduceat(self._weights, self._starts)
+        self._first_cells = np.searchsorted(terms[self._starts], np.arange(dimensions + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows and cosines of the k most similar vectors that share a term, best first, ties to the lower row."""
-        bounds = weights @ self._maxima[terms]
+        firsts = self._first_cells[terms]
+        counts = self._first_cells[terms + 1] - firsts
+        cells, cell_weights = ranges(firsts, counts), np.repeat(weights, counts)
+        bounds = np.bincount(self._blocks[cells], cell_weights * self._maxima[cells])
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         rows, cosines = np.empty(0, np.int64), np.empty(0)
         step, floor = 4, 10.0**-_DECIMALS
         while len(waiting):
             blocks, waiting = waiting[:step], waiting[step:]
-            scores = self._score(terms, weights, blocks)
+            scores = self._score(cells, cell_weights, blocks)
             hits = np.flatnonzero(scores >= floor)
             slots = blocks[hits // self._block_size] * self._block_size + hits % self._block_size
             rows, cosines = np.concatenate([rows, self._rows[slots]]), np.concatenate([cosines, scores[hits]])
@@ -55,10 +58,14 @@ class BlockMaxIndex:
             step *= 4
         return rows, cosines
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The cosines of all vectors in ``blocks``, block after block."""
-        sizes = self._sizes[terms[:, None], blocks]
-        postings = ranges(self._starts[terms[:, None], blocks].ravel(), sizes.ravel())
-        block_starts = np.arange(sizes.size) % len(blocks) * self._block_size
-        targets = np.repeat(block_starts, sizes.ravel()) + self._places[postings]
-        return np.bincount(targets, np.repeat(weights, sizes.sum(axis=1)) * self._weights[postings]).round(_DECIMALS)
+    def _score(self, cells: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The cosines of all vectors in ``blocks``, block after block, from a query's cells and its weight in each."""
+        block_starts = np.full(self._block_count, -1)
+        block_starts[blocks] = np.arange(len(blocks)) * self._block_size
+        starts = block_starts[self._blocks[cells]]
+        inside = starts >= 0
+        cells, weights, starts = cells[inside], weights[inside], starts[inside]
+        sizes = self._sizes[cells]
+        postings = ranges(self._starts[cells], sizes)
+        targets = np.repeat(starts, sizes) + self._places[postings]
+        return np.bincount(targets, np.repeat(weights, sizes) * self._weights[postings]).round(_DECIMALS)

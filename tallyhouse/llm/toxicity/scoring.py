@@ -17,9 +17,8 @@ from tallyhouse.llm.toxicity.terms import SLICE_BYTES, TermSpace, Vectors, choos
 THRESHOLD = 0.7
 NEIGHBOURS = 5
 
-# These two bound the model, and so what is collected and sent to the tasks.
+# The model's terms and vectors all come from its examples, so this bounds what is collected and sent to the tasks.
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 2048
 
 # The curve from votes to scores has two parameters, which this many of the examples settle.
 CALIBRATION_EXAMPLES = 5000
@@ -77,18 +76,16 @@ def fit_model(
     labels: DataFrame,
     neighbours: int = NEIGHBOURS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     calibration_examples: int = CALIBRATION_EXAMPLES,
 ) -> ToxicityModel:
     """A model of ``labels.toxic`` from at most ``max_examples`` labelled documents.
 
-    They choose at most ``max_terms`` terms, and at most ``calibration_examples`` of them, each voted on
+    Every term that they single out is a dimension. At most ``calibration_examples`` of them, each voted on
     by all others, fit the curve from votes to scores. Document frequencies are counted over all documents.
     Null labels and examples without words are ignored; with no example at all, every score is 0.5.
     """
     examples = labelled_examples(documents, labels, "toxic", max_examples)
-    toxic_share = examples.select(F.avg("label")).first()[0] or 0.0
-    space = weigh_terms(documents, choose_terms(examples, toxic_share, max_terms))
+    space = weigh_terms(documents, choose_terms(examples))
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, texts in text_slices(batches, SLICE_BYTES):

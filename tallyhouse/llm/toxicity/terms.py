@@ -71,8 +71,13 @@ class TermSpace:
         return Vectors(dimensions, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
 
 
-def choose_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.Array:
-    """At most ``max_terms`` terms that mark the examples ``(text, label)`` with label 1, the most telling first."""
+def choose_terms(examples: DataFrame) -> pa.Array:
+    """All terms that mark the examples ``(text, label)`` with label 1, the most telling first.
+
+    Equal texts count once for each label they have, or the copies of one toxic text would make all its words telling.
+    """
+    texts = examples.select(valid_utf8("text").alias("text"), "label").distinct()
+    toxic_share = texts.select(F.avg("label")).first()[0] or 0.0
     if not 0 < toxic_share < 1:
         return pa.array([], pa.string())
 
@@ -84,13 +89,13 @@ def choose_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> pa.
             toxic = np.bincount(held.values, rows["label"].to_numpy()[held.owners()], len(coded.dictionary))
             yield coded.dictionary, toxic.astype(np.int64), np.bincount(held.values, minlength=len(toxic))
 
-    texts = examples.select(valid_utf8("text").alias("text"), "label")
     counts = map_batches(texts, count, "term string, toxic bigint, texts bigint").groupBy("term")
     toxic, holders = F.sum("toxic"), F.sum("texts")
     statistic = _surprise(toxic, holders * toxic_share) + _surprise(holders - toxic, holders * (1 - toxic_share))
     scored = counts.agg(statistic.alias("g"), (toxic / holders).alias("share"))
     telling = scored.where((scored.g >= MIN_G) & (scored.share > max(MIN_TOXIC_SHARE, toxic_share)))
-    return pa.array([row.term for row in telling.orderBy(F.desc("g"), "term").take(max_terms)], pa.string())
+    ranked = telling.select("term", "g").toArrow().sort_by([("g", "descending"), ("term", "ascending")])
+    return ranked["term"].combine_chunks()
 
 
 def weigh_terms(documents: DataFrame, terms: pa.Array) -> TermSpace:

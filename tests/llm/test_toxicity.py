@@ -1,15 +1,18 @@
 """The index against a full scan, and the scores against labels that the model hasn't seen."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.examples import is_held_out
 from tallyhouse.llm.text.arrays import Ragged, offsets_of
 from tallyhouse.llm.toxicity.calibration import calibrate
 from tallyhouse.llm.toxicity.index import BlockMaxIndex
-from tallyhouse.llm.toxicity.scoring import fit_model, keep_harmless, score
+from tallyhouse.llm.toxicity.scoring import THRESHOLD, fit_model, keep_harmless, score
 from tallyhouse.llm.toxicity.terms import Vectors, weigh_terms
 from tallyhouse.session import small_frame
 from tests.llm.corpus import documents, odd_rows, prose
@@ -61,6 +64,36 @@ def test_a_search_skips_most_blocks(monkeypatch):
     assert len(visited) < 0.3 * 50 * 500
 
 
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    count = 10_000
+    vectors = Vectors(Ragged(np.arange(count), np.arange(count + 1)), np.ones(count))
+    index = BlockMaxIndex(vectors, count + 1)
+    assert len(pickle.dumps(index)) < 100 * count
+    rows, cosines = index.nearest(np.array([0, count - 1, count]), np.array([0.48, 0.64, 0.6]), 5)
+    assert rows.tolist() == [count - 1, 0] and cosines.tolist() == [0.64, 0.48]
+
+
+def test_every_telling_term_has_its_own_dimension_however_many_rank_above_it(spark):
+    # Insults made up for the test, too short to have stems.
+    common, rare = [f"{number:03x}" for number in range(3000)], "zug"
+    toxic = [(seed, " ".join([*(common if seed < 10 else [rare]), f"#{seed}"])) for seed in range(16)]
+    clean = [(seed, f"fine #{seed}") for seed in range(16, 100)]
+    labels = small_frame(spark, [(doc_id, int(doc_id < 16)) for doc_id in range(100)], LABELS)
+    model = fit_model(documents(spark, [*toxic, *clean]), labels)
+    assert model.space.terms.to_pylist() == [*common, rare]
+    (verdict,) = score(documents(spark, [(1, f"you {rare}")]), model).collect()
+    assert verdict.terms == [rare] and verdict.score > 0.7
+
+
+def test_equal_texts_count_once_when_terms_are_chosen(spark):
+    toxic = [(seed, f"{INSULTS[0]} {prose(seed, 5)}") for seed in range(5)]
+    clean = [(seed, prose(seed, 5)) for seed in range(5, 50)]
+    copies = [*((doc_id, toxic[0][1]) for doc_id in range(50, 350)), *[toxic[1]] * 50]
+    labels = small_frame(spark, [(doc_id, int(not 5 <= doc_id < 50)) for doc_id in range(350)], LABELS)
+    model = fit_model(documents(spark, [*toxic, *clean, *copies]), labels)
+    assert model.space.terms.to_pylist() == ["snor-", "snorgl-", "snorgle"]
+
+
 def test_vectors_weigh_words_and_stems_by_their_frequency_in_all_documents(spark):
     texts = ["“Wumpus,” WUMPUS! wumping and so on", "and", "and so", None]
     space = weigh_terms(documents(spark, enumerate(texts)), pa.array(["wumpus", "wump-"]))
@@ -116,3 +149,18 @@ def test_held_out_documents_are_scored_as_their_labels_say(spark, data_root):
     labelled = queries.toxicity_scores(spark, folder).join(queries.table(spark, folder, "labels"), "doc_id")
     flagged = dict(labelled.where("held_out").groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] > 0.88 and flagged[0] < 0.005
+
+
+def test_copies_of_one_long_toxic_document_do_not_hide_the_held_out_ones(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    docs = queries.table(spark, folder, "documents").select("doc_id", "text")
+    # A long toxic text made up for the test.
+    text = F.lit(f"{prose(0, 5000)} {' '.join(INSULTS)}")
+    copies = spark.range(-300, 0).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit(1).alias("toxic"))
+    labels = queries.training_labels(spark, folder).select("doc_id", "toxic")
+    model = fit_model(docs.union(copies.drop("toxic")), labels.union(copies.drop("text")))
+
+    held_out = queries.table(spark, folder, "labels").where(is_held_out(F.col("doc_id")))
+    labelled = score(docs, model).join(held_out, "doc_id")
+    flagged = dict(labelled.groupBy("toxic").agg(F.avg((labelled.score >= THRESHOLD).cast("int"))).collect())
+    assert flagged[1] > 0.88 and flagged[0] < 0.005
